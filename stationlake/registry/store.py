@@ -1,0 +1,77 @@
+"""The registry in the lake: loading it, publishing snapshots, and the maintenance job."""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from stationlake.feed.payloads import decode_stations
+from stationlake.lake.layout import Lake
+from stationlake.operators.coordinates import check_coordinates
+from stationlake.registry.documents import export_documents
+from stationlake.registry.records import (
+    dedupe_locations,
+    is_cached,
+    register_locations,
+    resolve_locations,
+)
+from stationlake.schemas import COORDINATE, REGISTRY_FIELDS
+from stationlake.session import materialize
+from stationlake.sources.service import WeatherService
+
+
+def load_registry(lake: Lake, entries: DataFrame | None = None) -> DataFrame:
+    """The lake's newest snapshot, plus any valid `entries` whose coordinate it lacks.
+
+    A lake without a snapshot has an empty registry.
+    """
+    stored = lake.registry.read()
+    if entries is None:
+        return stored
+    added = dedupe_locations(entries).join(stored, list(COORDINATE), "anti")
+    return stored.unionByName(added.select(*REGISTRY_FIELDS))
+
+
+def write_registry(lake: Lake, registry: DataFrame) -> str:
+    """Publish the registry as a new snapshot, and return the folder of its JSON export.
+
+    The snapshot appears whole or not at all, and earlier ones stay readable by their version.
+    """
+    lake.registry.overwrite(registry)
+    folder = f"{lake.root}/registry/exports/{lake.registry.version().number}-{uuid.uuid4().hex}"
+    export_documents(lake.registry.read(), folder)
+    return folder
+
+
+def update_registry(
+    lake: Lake,
+    requests: DataFrame,
+    service: WeatherService,
+    run_time: datetime,
+    entries: DataFrame | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Register the requested coordinates, look up what is uncached, and save a new snapshot.
+
+    Invalid coordinates and failed lookups are reported in `lake.registry_rejects`. If `strict`, a
+    failed lookup raises `RejectedRowsError` instead and nothing is saved. Returns the saved
+    records with `is_new` and `outcome`.
+    """
+    registered, invalid = register_locations(load_registry(lake, entries), requests)
+    registered = materialize(registered)
+    lookups = decode_stations(service.fetch_nearest(registered.where(~is_cached())))
+    updated = materialize(resolve_locations(registered, lookups.settle(strict), run_time))
+
+    rejects = _report(invalid, "request").union(_report(lookups.rejected, "lookup"))
+    if entries is not None:
+        rejects = rejects.union(_report(check_coordinates(entries).rejected, "entry"))
+    lake.registry_rejects.overwrite(rejects)
+    lake.registry.overwrite(updated)
+    outcomes = updated.select(*COORDINATE, "is_new", "outcome")
+    return lake.registry.read().join(outcomes, list(COORDINATE))
+
+
+def _report(rejected: DataFrame, stage: str) -> DataFrame:
+    return rejected.selectExpr(*COORDINATE, f"'{stage}' AS stage", "reason")
