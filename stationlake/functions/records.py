@@ -153,20 +153,21 @@ def array_issues(text: ColumnOrName, record_format: StructType, allow_many: bool
     """
     text = column(text).cast("string")
 
-    def element_issues(elements: Column) -> Column:
+    def has_right_length(elements: Column) -> Column:
         size = F.array_size(elements)
-        wrong_length = (size == 0) if allow_many else (size != 1)
+        return (size >= 1) if allow_many else (size == 1)
+
+    def element_issues(elements: Column) -> Column:
         found = F.flatten(F.transform(elements, lambda item: _record_issues(item, record_format)))
-        return F.array_compact(
-            F.array_append(found, F.when(wrong_length, _issue(WHOLE, "wrong_length")))
-        )
+        wrong_length = F.when(~has_right_length(elements), _issue(WHOLE, "wrong_length"))
+        return F.array_compact(F.array_append(found, wrong_length))
 
     def value_issues(value: Column) -> Column:
         shape = F.when(value.isNull(), "not_json").otherwise("not_array")
         return F.coalesce(let(json_elements(value), element_issues), F.array(_issue(WHOLE, shape)))
 
-    is_unusual = _read_plain_array(text, record_format).isNull()
-    return F.when(is_unusual, let(parse_json(text), value_issues)).otherwise(F.array())
+    is_flawless = has_right_length(_read_plain_array(text, record_format))
+    return F.when(is_flawless, F.array()).otherwise(let(parse_json(text), value_issues))
 
 
 def _record_issues(element: Column, record_format: StructType) -> Column:
@@ -203,7 +204,7 @@ def _read_plain_array(text: Column, record_format: StructType) -> Column:
     proves that, and `from_json` then reads them several times faster than a check of each value.
     """
     if not all(map(_has_plain_spelling, record_format)):
-        return F.lit(None)
+        return F.lit(None).cast(ArrayType(record_format))
 
     def spaced(*tokens: str) -> str:
         return r"[ \t\r\n]*+".join(tokens)

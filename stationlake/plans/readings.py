@@ -249,13 +249,13 @@ def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEIGHBOUR_CHECK_SQL = f"""{WITH_SHARED},
 neighbours AS (
-    SELECT a.geohash AS one, b.geohash AS other
-    FROM sites a, sites b WHERE a.geohash <> b.geohash AND {km_between("a", "b")} <= 15)
+    SELECT a.geohash, list(b.geohash) AS others
+    FROM sites a, sites b WHERE a.geohash <> b.geohash AND {km_between("a", "b")} <= 15
+    GROUP BY ALL)
 SELECT own.geohash, own.datetime, own.temperature, count(*) AS n_neighbours,
     median(near.temperature) AS neighbour_median,
     round(own.temperature - neighbour_median, 4) AS deviation
-FROM usable own
-JOIN neighbours ON one = own.geohash
+FROM (SELECT usable.*, unnest(others) AS other FROM usable JOIN neighbours USING (geohash)) own
 JOIN usable near ON near.geohash = other AND near.datetime = own.datetime
 GROUP BY own.geohash, own.datetime, own.temperature
 HAVING n_neighbours >= 3 AND abs(deviation) > 8

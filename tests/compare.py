@@ -13,7 +13,7 @@ from stationlake.schemas import TABLE_SCHEMAS
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with each table of the folder as a view."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
     connection.execute("SET TimeZone = 'UTC'")
     for name in TABLE_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
