@@ -63,12 +63,6 @@ def haversine_km(
     return F.rint(angle * EARTH_RADIUS_KM * 100) / 100
 
 
-def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> list[Column]:
-    """The coordinate as x, y, z on the unit sphere, which has no seam at 180° or the poles."""
-    lat, lon = F.radians(lat), F.radians(lon)
-    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-
-
 def geohash_centre(geohash: ColumnOrName) -> Column:
     """The `lat` and `lon` of a geohash cell's centre; null unless it has 1 to 12 valid digits."""
     geohash = column(geohash)

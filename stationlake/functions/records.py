@@ -3,6 +3,8 @@
 A record format is a `StructType` of `field`s. `from_json` alone cannot enforce one: it takes a
 missing key for null, a number for a string and a bare object for an array, and it ignores
 trailing text. So the text is parsed to a variant, which keeps those differences.
+
+The expression for a whole format is large, so it is built once per process and cached.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import math
 import operator
 import re
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -125,13 +127,14 @@ def read_elements(value: Column, element_type: DataType) -> Column:
     return F.transform(json_elements(value), lambda element: read_value(element, element_type))
 
 
-def read_array(text: ColumnOrName, record_format: StructType) -> Column:
-    """Read text or bytes that should be a JSON array of records.
+@cache
+def read_array(name: str, record_format: StructType) -> Column:
+    """Read a column of text or bytes that should be a JSON array of records.
 
     Gives a struct of `is_json` and `records`. The latter is null if there is no array, and holds
     null in place of each bad element.
     """
-    text = column(text).cast("string")
+    text = F.col(name).cast("string")
 
     def result(value: Column, records: Column) -> Column:
         return F.struct(value.isNotNull().alias("is_json"), records.alias("records"))
@@ -145,13 +148,14 @@ def read_array(text: ColumnOrName, record_format: StructType) -> Column:
     )
 
 
-def array_issues(text: ColumnOrName, record_format: StructType, allow_many: bool) -> Column:
+@cache
+def array_issues(name: str, record_format: StructType, allow_many: bool) -> Column:
     """Every way in which text differs from an array of records, as (`field`, `issue`) structs.
 
     The whole may be 'not_json', 'not_array' or of 'wrong_length', and an element 'not_object'. A
     key may be 'missing', a forbidden 'null_value', of 'wrong_type' or an 'unknown_key'.
     """
-    text = column(text).cast("string")
+    text = F.col(name).cast("string")
 
     def has_right_length(elements: Column) -> Column:
         size = F.array_size(elements)

@@ -5,7 +5,9 @@ Everything here counts microseconds since 1970, so no result depends on the sess
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,6 +74,17 @@ def in_trailing(time: ColumnOrName, end: Column | datetime, span: timedelta) ->
     return (column(time) > shifted(end, -span)) & (column(time) <= end)
 
 
+def on_days(time: str, days: Iterable[str]) -> Column:
+    """Whether `time` falls on one of the ISO dates, as ranges that a Parquet scan can skip by."""
+    numbers = sorted({date.fromisoformat(day).toordinal() - _EPOCH.toordinal() for day in days})
+    ranges = []
+    for _, run in groupby(enumerate(numbers), key=lambda pair: pair[1] - pair[0]):
+        midnights = [number * micros(DAY) for _, number in run]
+        start, end = midnights[0], midnights[-1] + micros(DAY)
+        ranges.append(f"{time} >= timestamp_micros({start}) AND {time} < timestamp_micros({end})")
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def time_form(text: ColumnOrName) -> Column:
     """Which of `TIME_FORMS` the text is shaped like, or null. The time may still be impossible."""
     text = column(text)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import finite
+from stationlake.functions.times import on_days
 from stationlake.lake.layout import Lake
 from stationlake.lake.silver import current_readings, with_station, with_utc_day
 from stationlake.operators.keyed import skew_join
@@ -44,27 +47,24 @@ def rebuild_gold(lake: Lake, readings: DataFrame) -> None:
     lake.gold.overwrite(daily_metrics(current_readings(readings)))
 
 
-def refresh_gold(lake: Lake, readings: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Recompute only the station-days that `arrivals` touch, and merge them into gold.
+def refresh_gold(lake: Lake, readings: DataFrame, since: datetime) -> DataFrame:
+    """Recompute only the station-days that readings fetched `since` touch, and merge them in.
 
-    `readings` is all of bronze, the arrivals included. Returns gold with a `refresh_action`:
-    'kept', 'inserted' or 'recomputed'.
+    `readings` is all of bronze. Returns gold with a `refresh_action`: 'kept', 'recomputed', or
+    'inserted' for a station-day that had no reading before. A rerun gives the same result.
     """
-    touched = materialize(with_utc_day(arrivals).select(*STATION_DAY).distinct())
-    days = lake.gold.days_of(touched)
-    on_those_days = with_utc_day(readings).where(F.col("utc_day").isin(*days))
-    affected = skew_join(on_those_days, touched, STATION_DAY, "semi")
-    former = lake.gold.read(days)
-    merged = former.join(touched, STATION_DAY, "anti").unionByName(
-        daily_metrics(current_readings(affected))
-    )
-    lake.gold.replace_days(merged, days)
-
-    action = F.when(F.col("n_readings").isNull(), "inserted").otherwise("recomputed")
-    actions = touched.join(former, STATION_DAY, "left").select(
-        *STATION_DAY, action.alias("refresh_action")
+    days = lake.gold.days_of(with_utc_day(readings.where(F.col("fetched_at") >= since)))
+    candidates = with_utc_day(readings.where(on_days("datetime", days)))
+    action = F.when(F.min("fetched_at") < since, "recomputed").otherwise("inserted")
+    touched = materialize(
+        candidates.groupBy(*STATION_DAY)
+        .agg(F.when(F.max("fetched_at") >= since, action).alias("refresh_action"))
+        .dropna()
     )
-    return lake.gold.read().join(actions, STATION_DAY, "left").fillna({"refresh_action": "kept"})
+    fresh = daily_metrics(skew_join(current_readings(candidates), touched, STATION_DAY, "semi"))
+    unaffected = lake.gold.read(days).join(touched, STATION_DAY, "anti")
+    lake.gold.replace_days(unaffected.unionByName(fresh), days)
+    return lake.gold.read().join(touched, STATION_DAY, "left").fillna({"refresh_action": "kept"})
 
 
 def follow_silver(lake: Lake) -> None:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.grid import clique_cell
 from stationlake.functions.measures import plausible
 from stationlake.functions.times import HOUR, time_slot
 from stationlake.operators.coordinates import on_globe
 from stationlake.operators.keyed import skew_join
-from stationlake.operators.proximity import clique_cell
 from stationlake.operators.sequences import with_hourly_lags
 from stationlake.schemas import READING_KEY
 from stationlake.session import materialize

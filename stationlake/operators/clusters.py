@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions import grid
 from stationlake.operators.components import EDGES_PER_TASK, with_components
 from stationlake.operators.keyed import skew_join
-from stationlake.operators.proximity import (
-    SLACK_KM,
-    bounding_caps,
-    clique_cell,
-    distance_bounds,
-    having_site_within,
-    join_within,
-)
+from stationlake.operators.proximity import having_site_within, join_within
+from stationlake.session import materialize
 
 
 def with_clusters(
@@ -25,19 +20,24 @@ def with_clusters(
     The graph is built on cells so small that each is connected within, and a cell has a fixed
     number of possible neighbours. So a crowd of points adds no edges.
     """
-    located = points.withColumn("node", clique_cell(link_km))
+    located = points.withColumn("node", grid.clique_cell(link_km))
     spots = located.select("node", "lat", "lon").distinct()
-    cells = bounding_caps(spots, "node").selectExpr(
-        "node",
-        "cap",
-        "degrees(atan2(cap.z, hypot(cap.x, cap.y))) AS lat",
-        "degrees(atan2(cap.y, cap.x)) AS lon",
+    cells = (
+        located.withColumn("spot", grid.spot())
+        .groupBy("node")
+        .agg(grid.bounding_cap("spot").alias("cap"))
+        .selectExpr(
+            "*",
+            "degrees(atan2(cap.z, hypot(cap.x, cap.y))) AS lat",
+            "degrees(atan2(cap.y, cap.x)) AS lon",
+        )
+        .transform(materialize)
     )
-    least_distance, _ = distance_bounds("cap", "other_cap")
+    least_distance, _ = grid.distance_bounds("cap", "other_cap")
     others = cells.toDF("other", "other_cap", "site_lat", "site_lon")
     near_cells = (
         join_within(cells, others, 2 * link_km)
-        .where((F.col("node") < F.col("other")) & (least_distance <= link_km + SLACK_KM))
+        .where((F.col("node") < F.col("other")) & (least_distance <= link_km + grid.SLACK_KM))
         .select("node", "other")
     )
     linked = having_site_within(

@@ -1,34 +1,28 @@
 """Exact nearest-neighbour and radius joins on the globe, built from equi-joins on grid cells.
 
 Points have the columns `lat` and `lon`; sites have `site_lat` and `site_lon`. All must be valid
-coordinates. Cells are cubes around the unit sphere, so the poles and the 180th meridian need no
-special treatment.
+coordinates.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from stationlake.functions import grid
+from stationlake.functions.geo import EARTH_RADIUS_KM, haversine_km
+from stationlake.functions.grid import SLACK_KM
 from stationlake.operators.keyed import skew_join, top_per_key
 from stationlake.session import materialize
 
 SITE = ("site_lat", "site_lon")
-# Distances are compared to two decimals, so bounds on the exact distance leave this much room.
-SLACK_KM = 0.011
 
-# A cell's id packs three indexes of 21 bits; keeping their leading bits gives a coarser cell.
-# The cells of these levels are about 1600 km, 200 km, 25 km, 3 km, 400 m, 50 m and 6 m wide.
-_INDEX_BITS = 21
-_FINEST_WIDTH = 2 / (2**_INDEX_BITS - 1)
+# The cells of these grid levels are about 1600 km, 200 km, 25 km, 3 km, 400 m, 50 m and 6 m wide.
 _LEVELS = (3, 6, 9, 12, 15, 18, 21)
 _TILE_LEVEL = 9
 _SITES_PER_CELL = 128
-_AXES = ("x", "y", "z")
 _SEARCH_CELL = ("_x", "_y", "_z")
 
 
@@ -67,73 +61,41 @@ def join_nearest(
     only those that could hold a winner for one of its points. The walk goes deeper where sites
     crowd, so a point is measured against few sites whether it lies in a city or in mid-ocean.
     """
-    site_cell = _cell_id(unit_vector(*SITE))
-    point_cell = _cell_id(unit_vector())
     # Of the sites on one spot, only the first few can ever win.
-    sites = top_per_key(sites, SITE, [tie_break], count, "_rank").drop("_rank")
-    sites = materialize(sites.withColumn("_cell", site_cell))
-    levels = _levels_needed(sites)
-    points = points.withColumn("_tile", point_cell)
+    contenders = top_per_key(sites, SITE, [tie_break], count, "_rank")
+    site_grid = materialize(_on_grid(contenders, *SITE))
+    point_grid = _on_grid(points, "lat", "lon")
+    levels = _levels_needed(site_grid)
 
     def tiles(level: int) -> DataFrame:
-        located = points.withColumn("_tile", _coarsen("_tile", level))
-        return bounding_caps(located, "_tile").withColumnRenamed("cap", "_tile_cap")
+        tile = grid.coarsen("_cell", level).alias("_tile")
+        return point_grid.groupBy(tile).agg(grid.bounding_cap("_spot").alias("_tile_cap"))
 
     def cells(level: int) -> DataFrame:
-        return bounding_caps(sites.withColumn("_cell", _coarsen("_cell", level)), "_cell", SITE)
+        cell = grid.coarsen("_cell", level).alias("_cell")
+        return site_grid.groupBy(cell).agg(grid.bounding_cap("_spot").alias("_cap"))
 
-    def descend(pairs: DataFrame, children: DataFrame, name: str, above: int) -> DataFrame:
-        children = children.withColumn("_parent", _coarsen(name, above))
-        parents = pairs.withColumnRenamed(name, "_parent")
-        return skew_join(parents, children, ["_parent"]).drop("_parent")
+    def step_down(pairs: DataFrame, children: DataFrame, above: int) -> DataFrame:
+        is_child = grid.coarsen("_cell", above) == F.col("_parent")
+        return _possible_winners(pairs.join(children, is_child), count)
 
-    pairs = tiles(_TILE_LEVEL).withColumn("_cell", _coarsen("_tile", 0))
+    pairs = tiles(_TILE_LEVEL).withColumn("_parent", grid.coarsen("_tile", 0))
     for above, level in zip((0, *levels), levels):
         if level > _TILE_LEVEL:
-            pairs = descend(pairs.drop("_tile_cap"), tiles(level), "_tile", above)
-        pairs = _possible_winners(descend(pairs, cells(level), "_cell", above), count)
-    single_sites = sites.withColumn("cap", _cap(unit_vector(*SITE), F.lit(0.0)))
-    candidates = _possible_winners(descend(pairs, single_sites, "_cell", levels[-1]), count)
-
-    measured = skew_join(
-        points.withColumn("_tile", _coarsen("_tile", levels[-1])),
-        candidates.drop("_tile_cap", "_cell"),
-        ["_tile"],
-        "left",
-    ).withColumn("distance_km", haversine_km("lat", "lon", *SITE))
-    return top_per_key(measured.drop("_tile"), key, ["distance_km", tie_break], count, "site_rank")
-
-
-def bounding_caps(
-    rows: DataFrame, group: str, coordinate: Sequence[str] = ("lat", "lon")
-) -> DataFrame:
-    """Per group, a `cap`: a centre (`x`, `y`, `z`) and a `radius_km` that hold all its rows.
-
-    A group must be less than an Earth radius across.
-    """
-    spans = [(F.min(position), F.max(position)) for position in unit_vector(*coordinate)]
-    middle = [(low + high) / 2 for low, high in spans]
-    length = F.sqrt(sum(part * part for part in middle))
-    half_diagonal = F.sqrt(sum((high - low) ** 2 for low, high in spans)) / 2
-    cap = _cap([part / length for part in middle], F.asin(half_diagonal) * EARTH_RADIUS_KM)
-    return rows.groupBy(group).agg(cap.alias("cap"))
-
-
-def distance_bounds(cap: str, other: str) -> tuple[Column, Column]:
-    """The least and greatest distance in kilometres between the contents of two caps."""
-    cosine = " + ".join(f"{cap}.{axis} * {other}.{axis}" for axis in _AXES)
-    apart = f"acos(greatest(-1, least(1, {cosine}))) * {EARTH_RADIUS_KM}D"
-    radii = f"({cap}.radius_km + {other}.radius_km)"
-    return F.expr(f"{apart} - {radii}"), F.expr(f"{apart} + {radii}")
-
-
-def clique_cell(link_km: float) -> Column:
-    """The id of a cell so small that any two points in it are at most `link_km` apart."""
-    diagonal = 2 * math.sin((link_km - SLACK_KM) / EARTH_RADIUS_KM / 2)
-    width = diagonal / math.sqrt(3)
-    if width < _FINEST_WIDTH:
-        raise ValueError(f"{link_km} km is below the resolution of the grid")
-    return _cell_id(unit_vector(), width)
+            is_part = grid.coarsen("_tile", above) == F.col("_whole")
+            pairs = pairs.selectExpr("_tile AS _whole", "_parent").join(tiles(level), is_part)
+        pairs = step_down(pairs, cells(level), above).selectExpr(
+            "_tile", "_tile_cap", "_cell AS _parent"
+        )
+    candidates = step_down(pairs, site_grid.withColumnRenamed("_spot", "_cap"), levels[-1])
+
+    tiled = point_grid.select(*points.columns, grid.coarsen("_cell", levels[-1]).alias("_tile"))
+    measured = (
+        skew_join(tiled, candidates.selectExpr("_tile", *sites.columns), ["_tile"], "left")
+        .drop("_tile")
+        .withColumn("distance_km", haversine_km("lat", "lon", *SITE))
+    )
+    return top_per_key(measured, key, ["distance_km", tie_break], count, "site_rank")
 
 
 def _in_search_cells(
@@ -144,58 +106,39 @@ def _in_search_cells(
     Cells are as wide as the circle, so that is two cells along each axis.
     """
     width = 2 * (radius_km + SLACK_KM) / EARTH_RADIUS_KM
-    for name, position in zip(_SEARCH_CELL, unit_vector()):
-        lower = F.floor(position / width - 0.5)
-        points = points.withColumn(name, F.explode(F.array(lower, lower + 1)))
-    cell = (F.floor(position / width) for position in unit_vector(*SITE))
-    return points, sites.withColumns(dict(zip(_SEARCH_CELL, cell)))
-
+    for name, position in zip(_SEARCH_CELL, grid.unit_vector("lat", "lon")):
+        lower = f"floor({position} / {width}D - 0.5)"
+        points = points.selectExpr("*", f"explode(array({lower}, {lower} + 1)) AS {name}")
+    cell = zip(_SEARCH_CELL, grid.unit_vector(*SITE))
+    return points, sites.selectExpr("*", *(f"floor({p} / {width}D) AS {name}" for name, p in cell))
 
-def _cap(centre: Sequence[Column], radius_km: Column) -> Column:
-    named = (position.alias(axis) for axis, position in zip(_AXES, centre))
-    return F.struct(*named, radius_km.alias("radius_km"))
 
-
-def _cell_id(vector: Sequence[Column], width: float = _FINEST_WIDTH) -> Column:
-    return sum(
-        F.shiftleft(F.floor((position + 1) / width), _INDEX_BITS * place)
-        for place, position in enumerate(vector)
-    )
+def _on_grid(rows: DataFrame, lat: str, lon: str) -> DataFrame:
+    return rows.withColumns({"_spot": grid.spot(lat, lon), "_cell": grid.cell_id(lat, lon)})
 
 
-def _coarsen(cell: str, level: int) -> Column:
-    leading = (2**level - 1) << (_INDEX_BITS - level)
-    return F.col(cell).bitwiseAND(sum(leading << (_INDEX_BITS * place) for place in range(3)))
-
-
-def _levels_needed(sites: DataFrame) -> list[int]:
+def _levels_needed(site_grid: DataFrame) -> Sequence[int]:
     """The levels down to the first, no coarser than a tile, at which no cell is crowded."""
-    cells = F.array(*(_coarsen("_cell", level) for level in _LEVELS))
-    deepest_crowded = (
-        sites.select(F.posexplode(cells).alias("depth", "cell"))
-        .where(F.col("depth") >= _LEVELS.index(_TILE_LEVEL))
+    n_always = _LEVELS.index(_TILE_LEVEL) + 1
+    cells = F.array(*(grid.coarsen("_cell", level) for level in _LEVELS[n_always - 1 : -1]))
+    deepest_crowd = (
+        site_grid.select(F.posexplode(cells).alias("depth", "cell"))
         .groupBy("depth", "cell")
         .count()
-        .where(F.col("count") > _SITES_PER_CELL)
+        .where(f"count > {_SITES_PER_CELL}")
         .orderBy(F.desc("depth"))
         .first()
     )
-    if deepest_crowded is None:
-        return [level for level in _LEVELS if level <= _TILE_LEVEL]
-    return list(_LEVELS[: deepest_crowded["depth"] + 2])
+    return _LEVELS[: n_always + (deepest_crowd["depth"] + 1 if deepest_crowd else 0)]
 
 
 def _possible_winners(pairs: DataFrame, count: int) -> DataFrame:
     """Drop the cells that, from anywhere in a tile, are certainly beaten by `count` others."""
-    least, most = distance_bounds("_tile_cap", "cap")
-    by_reach = (
-        Window.partitionBy("_tile")
-        .orderBy("_most")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    least, most = grid.distance_bounds("_tile_cap", "_cap")
+    limit = f"""nth_value(_most, {count}) OVER (
+        PARTITION BY _tile ORDER BY _most ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
     return (
         pairs.withColumns({"_least": least, "_most": most})
-        .withColumn("_limit", F.nth_value("_most", count).over(by_reach))
+        .selectExpr("*", f"{limit} AS _limit")
         .where(f"_limit IS NULL OR _least <= _limit + {SLACK_KM}D")
-        .drop("cap", "_least", "_most", "_limit")
     )

@@ -32,7 +32,7 @@ class Version(NamedTuple):
 class LakeTable:
     """A table under `uri`, with one folder per value of the date column `day` if that is given.
 
-    Files are clustered by `order`, which lets filters on those columns skip most of them.
+    Each file is sorted by `order`, which lets filters on those columns skip most of it.
     """
 
     def __init__(
@@ -132,11 +132,9 @@ class LakeTable:
         """Write evenly sized files: a busy day is shared among tasks, a quiet one gets one file."""
         name = f"write={uuid.uuid4()}"
         days = [self.day] if self.day else []
+        rows = rows.hint("rebalance", *days)
         if self.order:
-            layout = [*days, *self.order]
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        else:
-            rows = rows.hint("rebalance", *days)
+            rows = rows.sortWithinPartitions(*days, *self.order)
         rows.write.partitionBy(days).parquet(f"{self.folder.uri}/{name}")
         if not self.day:
             return [name]

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from stationlake.schemas import TABLE_SCHEMAS
 
@@ -18,7 +19,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLE_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        # Parquet statistics leave NaN out, and DuckDB would otherwise trust them.
+        scan = f"read_parquet('{files}', can_have_nan = true)"
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {scan}")
     return connection
 
 
@@ -27,6 +30,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     return pa.table(duck(data_dir).sql(sql))
 
 
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+    """The result equals that of a statement over the folder's tables."""
+    assert_same_table(result.toArrow(), run_sql(data_dir, sql))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
     assert _shape(actual) == _shape(expected)
