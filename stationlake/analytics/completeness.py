@@ -92,4 +92,4 @@ def fill_hourly_gaps(current: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataF
 
 
 def _with_previous_reading(rows: DataFrame) -> DataFrame:
-    return with_previous(rows, ["geohash"], ["datetime"], time_slot("datetime", DAY))
+    return with_previous(rows, ["geohash"], ["datetime"], time_slot("datetime", HOUR))

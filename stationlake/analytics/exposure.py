@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.analytics.network import REACH_KM, stations_within_radius
+from stationlake.analytics.network import REACH_KM, station_sites
 from stationlake.functions.measures import FROST_BELOW, HEAT_FROM, is_plausible, plausible
 from stationlake.lake.gold import STATION_DAY
 from stationlake.lake.silver import with_utc_day
 from stationlake.operators.keyed import skew_join
+from stationlake.operators.proximity import SITE, join_within
 from stationlake.schemas import READING_KEY
 
 # A day with fewer readings may have missed its minimum or maximum.
@@ -115,16 +116,25 @@ def location_daily_exposure(registry: DataFrame, current: DataFrame) -> DataFram
 def interpolate_location_temperature(
     locations: DataFrame, stations: DataFrame, current: DataFrame, radius_km: float = REACH_KM
 ) -> DataFrame:
-    """Daily temperature at each location, from the stations in reach by inverse square distance."""
-    weights = stations_within_radius(locations, stations, radius_km).withColumn(
+    """Daily temperature at each location, from the stations in reach by inverse square distance.
+
+    Stations on one spot have the same weight, so they are pooled before they meet any location.
+    """
+    sites = station_sites(stations).select("geohash", *SITE)
+    spot_days = (
+        skew_join(daily_temperatures(current), sites, ["geohash"])
+        .groupBy(*SITE, "utc_day")
+        .agg(F.count("*").alias("n"), F.sum("mean_temperature").alias("total"))
+    )
+    weights = join_within(locations, sites.select(*SITE).distinct(), radius_km).withColumn(
         "weight", F.greatest("distance_km", F.lit(0.01)) ** -2
     )
     return (
-        skew_join(weights, daily_temperatures(current), ["geohash"])
+        skew_join(weights, spot_days, SITE)
         .groupBy(*locations.columns, "utc_day")
         .agg(
-            F.count("*").alias("n_stations"),
-            F.expr("sum(weight * mean_temperature) / sum(weight)").alias("temperature"),
+            F.sum("n").alias("n_stations"),
+            F.expr("sum(weight * total) / sum(weight * n)").alias("temperature"),
         )
     )
 

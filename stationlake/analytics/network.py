@@ -32,17 +32,21 @@ def station_sites(stations: DataFrame) -> DataFrame:
     return on_globe(stations).withColumnsRenamed(dict(zip(COORDINATE, SITE)))
 
 
-def nearest_stations(
-    locations: DataFrame, stations: DataFrame, key: Sequence[str] = COORDINATE, count: int = 1
-) -> DataFrame:
-    """Each location, identified by `key`, with its `count` nearest stations and `distance_km`.
+def nearest_stations(locations: DataFrame, stations: DataFrame, count: int = 1) -> DataFrame:
+    """Each distinct location with its `count` nearest stations, `station_rank` and `distance_km`.
 
     Distances that agree to two decimals go by catalogue order. There is no maximum distance.
     """
-    nearest = join_nearest(locations, station_sites(stations), key, "station_ord", count)
+    nearest = join_nearest(locations, station_sites(stations), "station_ord", count)
     return nearest.drop(*SITE).withColumnRenamed("site_rank", "station_rank")
 
 
+def with_nearest_station(locations: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the nearest station to rows whose coordinates may repeat; each is searched for once."""
+    nearest = nearest_stations(locations.select(*COORDINATE).distinct(), stations)
+    return skew_join(locations, nearest.drop("station_rank"), COORDINATE)
+
+
 def active_stations(stations: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
     """The stations that reported any measure in the 48 hours up to `as_of`."""
     reporting = (
@@ -80,23 +84,19 @@ def minimal_polling_set(
 
     Gives every station's `n_covered` and `is_chosen`. No chosen station is redundant.
     """
+    sites = station_sites(stations)
+    # Stations on one spot cover the same locations, so only the first of them can be chosen.
+    spots = sites.groupBy(*SITE).agg(F.min("station_ord").alias("set_id"))
     # Sorting locations by whole degrees first keeps neighbours in the same task.
-    place = ["degree_lat", "degree_lon", *COORDINATE]
-    members = materialize(
-        stations_within_radius(locations.select(*COORDINATE), stations, radius_km).selectExpr(
-            "station_ord AS set_id",
-            "floor(lat) AS degree_lat",
-            "floor(lon) AS degree_lon",
-            *COORDINATE,
-        )
+    places = locations.selectExpr("floor(lat) AS degree_lat", "floor(lon) AS degree_lon", *COORDINATE)
+    members = materialize(join_within(places, spots, radius_km).select("set_id", *places.columns))
+    chosen = minimal_cover(members, places.columns).selectExpr(
+        "set_id AS station_ord", "true AS is_chosen"
     )
-    chosen = minimal_cover(members, place).withColumn("is_chosen", F.lit(True))
-    coverage = members.groupBy("set_id").agg(F.count("*").alias("n_covered"))
+    coverage = members.groupBy("set_id").agg(F.count("*").alias("n_covered")).join(spots, "set_id")
     return (
-        on_globe(stations)
-        .selectExpr("geohash", "station_ord AS set_id")
-        .join(coverage, "set_id", "left")
-        .join(chosen, "set_id", "left")
-        .drop("set_id")
+        skew_join(sites, coverage, SITE, "left")
+        .join(chosen, "station_ord", "left")
+        .select("geohash", "n_covered", "is_chosen")
         .fillna({"n_covered": 0, "is_chosen": False})
     )

@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.analytics.network import nearest_stations
+from stationlake.analytics.network import with_nearest_station
 from stationlake.functions.measures import is_plausible
 from stationlake.functions.times import (
     DAY,
     HISTORY_SPAN,
+    HOUR,
     MINUTE,
     floor_div,
     in_trailing,
@@ -26,7 +27,7 @@ from stationlake.functions.times import (
 from stationlake.operators.checked import Checked
 from stationlake.operators.coordinates import check_coordinates
 from stationlake.operators.keyed import skew_join
-from stationlake.operators.sequences import join_best_so_far
+from stationlake.operators.sequences import join_best_so_far, number_rows
 from stationlake.schemas import COORDINATE, MEASURES, READING_KEY
 
 
@@ -41,7 +42,7 @@ def location_observations(requests: DataFrame, stations: DataFrame, current: Dat
     days = F.sequence(
         time_slot(shifted("requested_at", -HISTORY_SPAN), DAY), time_slot("requested_at", DAY)
     )
-    matched = nearest_stations(valid, catalogue, ["request_id"]).withColumn("day", F.explode(days))
+    matched = with_nearest_station(valid, catalogue).withColumn("day", F.explode(days))
     observed = skew_join(
         matched,
         current.withColumn("day", time_slot("datetime", DAY)),
@@ -77,10 +78,11 @@ def unknown_stations(calls: DataFrame, readings: DataFrame) -> DataFrame:
 
 def recent_history(current: DataFrame, as_of: datetime) -> DataFrame:
     """Each station's readings of the 48 hours up to `as_of`; `recency` 1 is the newest."""
-    newest_first = Window.partitionBy("geohash").orderBy(F.desc("datetime"))
-    return current.where(in_trailing("datetime", as_of, HISTORY_SPAN)).select(
-        *READING_KEY, F.row_number().over(newest_first).alias("recency"), *MEASURES
+    recent = current.where(in_trailing("datetime", as_of, HISTORY_SPAN)).withColumn(
+        "age", micros_between("datetime", F.lit(as_of))
     )
+    numbered = number_rows(recent, ["geohash"], ["age"], floor_div(F.col("age"), micros(HOUR)))
+    return numbered.selectExpr(*READING_KEY, "CAST(position AS INT) AS recency", *MEASURES)
 
 
 def known_by(readings: DataFrame, as_of: datetime) -> DataFrame:
@@ -119,7 +121,7 @@ def weather_known_at_request(calls: DataFrame, readings: DataFrame) -> DataFrame
     )
     probes = calls.withColumnRenamed("requested_at", "moment")
     answered = join_best_so_far(
-        probes, facts, ["geohash"], "moment", "best", time_slot("moment", DAY)
+        probes, facts, ["geohash"], "moment", "best", time_slot("moment", HOUR)
     )
     return answered.select(
         "call_id",

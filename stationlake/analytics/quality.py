@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.analytics.network import REACH_KM, stations_within_radius
+from stationlake.functions.grid import clique_cell
 from stationlake.functions.measures import (
     COMPASS_POINTS,
     PLAUSIBLE_RANGES,
@@ -16,13 +16,16 @@ from stationlake.functions.measures import (
     is_plausible,
     plausible,
 )
-from stationlake.functions.times import DAY, HOUR, micros, micros_between, time_slot
+from stationlake.functions.times import HOUR, micros, micros_between, time_slot
 from stationlake.operators.coordinates import on_globe
 from stationlake.operators.keyed import first_per_key, skew_join
+from stationlake.operators.proximity import cell_pairs
 from stationlake.operators.sequences import collapse_runs, with_previous
 from stationlake.schemas import COORDINATE, MEASURES, READING_KEY
 from stationlake.session import materialize
 
+_SCREEN_CELL_KM = 5.0
+
 
 def implausible_readings(current: DataFrame) -> DataFrame:
     """One row per reading and physical check that it fails. A null fails nothing."""
@@ -32,14 +35,26 @@ def implausible_readings(current: DataFrame) -> DataFrame:
         "gust_below_speed": plausible("wind_gust") < plausible("wind_speed"),
         "future_time": F.col("datetime") > F.col("fetched_at"),
     }
-    return current.select("reading_id", _each_true(failures).alias("check_name"), *READING_KEY).where(
-        F.col("check_name").isNotNull()
-    )
+    failed = F.explode(F.array(*(F.when(fails, name) for name, fails in failures.items())))
+    return current.select("reading_id", failed.alias("check_name"), *READING_KEY).dropna()
 
 
 def reading_revisions(readings: DataFrame) -> DataFrame:
-    """One row per measure that a poll 'filled', 'withdrawn' or 'corrected' since the one before."""
-    polls = first_per_key(readings, [*READING_KEY, "fetched_at"], ["reading_id"])
+    """One row per measure that a poll 'filled', 'withdrawn' or 'corrected' since the one before.
+
+    Most readings are the same in every poll. A hash finds the others, and only they are ordered.
+    """
+    content = F.xxhash64(*MEASURES, *map(F.isnull, MEASURES))
+    unsettled = (
+        readings.groupBy(*READING_KEY)
+        .agg((F.min(content) != F.max(content)).alias("differs"))
+        .where("differs")
+    )
+    polls = first_per_key(
+        skew_join(readings, unsettled, READING_KEY, "semi"),
+        [*READING_KEY, "fetched_at"],
+        ["reading_id"],
+    )
 
     def revision(measure: str) -> Column:
         old, new = F.col(f"previous.{measure}"), F.col(measure)
@@ -48,7 +63,7 @@ def reading_revisions(readings: DataFrame) -> DataFrame:
 
     revised = ["reading_id", "previous_reading_id", *READING_KEY, "fetched_at"]
     return (
-        with_previous(polls, READING_KEY, ["fetched_at"], time_slot("fetched_at", DAY))
+        with_previous(polls, READING_KEY, ["fetched_at"], time_slot("fetched_at", HOUR))
         .where(F.col("previous").isNotNull())
         .withColumn("previous_reading_id", F.col("previous.reading_id"))
         .select(*revised, *map(revision, MEASURES))
@@ -68,8 +83,9 @@ def stuck_sensors(
         return is_prompt & (earlier["temperature"] == later["temperature"])
 
     measured = current.where(finite("temperature").isNotNull()).select(*READING_KEY, "temperature")
-    day = time_slot("datetime", DAY)
-    return collapse_runs(measured, ["geohash"], ["datetime"], day, repeats, min_readings).selectExpr(
+    block = time_slot("datetime", 6 * HOUR)
+    runs = collapse_runs(measured, ["geohash"], ["datetime"], block, repeats, min_readings)
+    return runs.selectExpr(
         "geohash",
         "first.datetime AS run_start",
         "last.datetime AS run_end",
@@ -87,42 +103,60 @@ def neighbour_check(
 ) -> DataFrame:
     """Temperatures more than `tolerance` from the median of nearby stations at the same time.
 
-    A median lies within one standard deviation of the mean. That bound comes from sums, which
-    fold up before the shuffle, and it clears nearly all readings; exact medians are only taken
-    for the rest.
+    Exact medians are only taken for the few readings that a bound from sums cannot clear.
     """
-    centres = on_globe(stations).selectExpr("geohash AS centre", *COORDINATE)
-    circles = materialize(
-        stations_within_radius(centres, stations, radius_km).select("centre", "geohash")
-    )
-    usable = materialize(
-        current.where(is_plausible("temperature")).select(*READING_KEY, "temperature")
-    )
-    is_centre = F.col("geohash") == F.col("centre")
-    around = F.when(~is_centre, F.col("temperature"))
-    suspects = (
-        skew_join(usable, circles, ["geohash"])
-        .groupBy("centre", "datetime")
-        .agg(
-            F.max(F.when(is_centre, F.col("temperature"))).alias("own"),
-            F.count(around).alias("n_neighbours"),
-            F.avg(around).alias("mean"),
-            F.stddev_pop(around).alias("spread"),
-        )
-        .where(F.col("n_neighbours") >= min_neighbours)
-        .where(F.abs(F.col("own") - F.col("mean")) + F.col("spread") >= tolerance)
+    placed = on_globe(stations).select("geohash", *COORDINATE)
+    in_cells = placed.select("geohash", clique_cell(_SCREEN_CELL_KM).alias("cell"))
+    usable = current.where(is_plausible("temperature")).select(*READING_KEY, "temperature")
+    usable = materialize(skew_join(usable, in_cells, ["geohash"]))
+    near_cells = cell_pairs(placed, _SCREEN_CELL_KM, radius_km)
+    suspects = _far_from_surroundings(usable, near_cells, min_neighbours, tolerance)
+    centres = skew_join(suspects, placed, ["geohash"]).withColumnsRenamed(
+        {"geohash": "centre", "temperature": "own"}
     )
-    neighbours = skew_join(suspects, circles.where(~is_centre), ["centre"])
+    neighbours = stations_within_radius(centres, placed, radius_km).where("geohash != centre")
     return (
         skew_join(neighbours, usable, READING_KEY)
-        .groupBy("centre", "datetime", "own", "n_neighbours")
-        .agg(F.median("temperature").alias("neighbour_median"))
+        .groupBy("centre", "datetime", "own")
+        .agg(F.count("*").alias("n_neighbours"), F.median("temperature").alias("neighbour_median"))
         .withColumn("deviation", F.round(F.col("own") - F.col("neighbour_median"), 4))
-        .where(F.abs("deviation") > tolerance)
+        .where((F.col("n_neighbours") >= min_neighbours) & (F.abs("deviation") > tolerance))
         .withColumnsRenamed({"centre": "geohash", "own": "temperature"})
     )
 
 
-def _each_true(conditions: Mapping[str, Column]) -> Column:
-    """One row per condition: its name if it holds, otherwise null."""
-    return F.explode(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+def _far_from_surroundings(
+    usable: DataFrame, near_cells: DataFrame, min_neighbours: int, tolerance: float
+) -> DataFrame:
+    """The readings that might be more than `tolerance` from the median of their neighbours.
+
+    Half the neighbours must then be that far away, which puts a floor under the sum of squared
+    differences. That sum follows from three totals per cell, so a crowd is never paired up.
+    """
+    totals = usable.groupBy("cell", "datetime").agg(
+        F.count("*").alias("n"),
+        F.sum("temperature").alias("total"),
+        F.expr("sum(temperature * temperature) AS squares"),
+        F.min("temperature").alias("low"),
+        F.max("temperature").alias("high"),
+    )
+    surroundings = (
+        skew_join(totals.withColumnRenamed("cell", "other"), near_cells, ["other"])
+        .groupBy("cell", "datetime")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n", "total", "squares")),
+            F.expr("sum(n) FILTER (WHERE is_certain) AS n_certain"),
+            F.expr("min(low) FILTER (WHERE cell = other) AS low"),
+            F.expr("max(high) FILTER (WHERE cell = other) AS high"),
+        )
+    )
+
+    def is_suspect(value: str) -> Column:
+        squared_differences = F.expr(f"squares - 2 * {value} * total + n * {value} * {value}")
+        fewest_neighbours = F.greatest(F.col("n_certain") - 1, F.lit(min_neighbours))
+        return squared_differences >= fewest_neighbours / 2 * tolerance**2
+
+    uneven = surroundings.where(
+        (F.col("n") > min_neighbours) & (is_suspect("low") | is_suspect("high"))
+    )
+    return skew_join(usable, uneven, ["cell", "datetime"], "semi", is_suspect("temperature"))

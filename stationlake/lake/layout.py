@@ -19,6 +19,9 @@ from stationlake.session import scratch_path
 from stationlake.sources.lake_table import LakeTable
 from stationlake.sources.storage import Storage
 
+# Decoding is slow per stored byte, so raw answers must be divisible into small tasks.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
 _ANSWER = "response_id bigint, geohash string, fetched_at timestamp"
 _SPAN = "first_at timestamp, last_at timestamp, last_day date"
 _DAILY_FIGURES = (
@@ -41,10 +44,15 @@ class Lake:
         return cls(spark, storage.connect(spark, root) if root else scratch_path(spark, "lake"))
 
     def table(
-        self, folder: str, schema: str, day: str | None = None, order: Sequence[str] = ()
+        self,
+        folder: str,
+        schema: str,
+        day: str | None = None,
+        order: Sequence[str] = (),
+        **write_options: str,
     ) -> LakeTable:
         """The table in `folder` below the root."""
-        return LakeTable(self.spark, f"{self.root}/{folder}", schema, day, order)
+        return LakeTable(self.spark, f"{self.root}/{folder}", schema, day, order, **write_options)
 
     @cached_property
     def registry(self) -> LakeTable:
@@ -65,7 +73,7 @@ class Lake:
     def bronze_answers(self) -> LakeTable:
         """Each history answer once, its bytes unchanged, by the day it was fetched."""
         schema = f"{TABLE_SCHEMAS['history_responses']}, ingest_date date"
-        return self.table("bronze/answers", schema, "ingest_date")
+        return self.table("bronze/answers", schema, "ingest_date", **_SMALL_ROW_GROUPS)
 
     @cached_property
     def bronze_readings(self) -> LakeTable:

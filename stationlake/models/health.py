@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.schemas import COORDINATE
@@ -25,15 +25,21 @@ def health_outcome_association(
         "frost_share": F.col("n_frost") / F.col("n_readings"),
         "heat_share": F.col("n_hot") / F.col("n_readings"),
     }
-    lagged = (
-        exposure.withColumns(exposures)
-        .withColumn("lag_days", F.explode(F.lit(list(range(max_lag_days + 1)))))
-        .withColumn("utc_day", F.date_add("utc_day", "lag_days"))
-    )
+    weather = F.struct("geohash", *(value.alias(name) for name, value in exposures.items()))
     cases = outcomes.groupBy(*place_day).agg(F.sum("n_cases").alias("y"))
+    # A location has one row per day here, so the calendar bounds the window.
+    by_day = Window.partitionBy(*COORDINATE).orderBy(F.unix_date("utc_day"))
+    lags = (
+        F.first("weather").over(by_day.rangeBetween(-lag, -lag)) for lag in range(max_lag_days + 1)
+    )
     effect = ["exposure", "lag_days"]
     by_location = (
-        lagged.join(cases, place_day)
+        exposure.select(*place_day, weather.alias("weather"))
+        .join(cases, place_day, "full")
+        .withColumn("lags", F.array(*lags))
+        .select(*COORDINATE, "y", F.posexplode("lags").alias("lag_days", "weather"))
+        .dropna()
+        .select(*COORDINATE, "y", "lag_days", "weather.*")
         .unpivot([*COORDINATE, "geohash", "lag_days", "y"], list(exposures), "exposure", "x")
         .groupBy(*effect, "geohash", *COORDINATE)
         .agg(

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ class LinearModel:
 
 def fit_linear(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
     """Least squares in one pass over the rows. Without rows, the model always says 0."""
-    return _fit(LinearRegression(solver="normal", regParam=_RIDGE), rows, features, label)
+    return _fit(GeneralizedLinearRegression(regParam=_RIDGE), rows, features, label)
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
@@ -69,7 +69,7 @@ def mean_of_known(values: Sequence[Column]) -> Column:
 
 
 def _fit(
-    estimator: LinearRegression | LogisticRegression,
+    estimator: GeneralizedLinearRegression | LogisticRegression,
     rows: DataFrame,
     features: Sequence[str],
     label: Column,
@@ -78,4 +78,4 @@ def _fit(
         return LinearModel(0.0, {})
     vectors = array_to_vector(F.array(*features)).alias("features")
     fitted = estimator.fit(rows.select(vectors, label.cast("double").alias("label")))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stationlake.functions import grid
 from stationlake.operators.components import EDGES_PER_TASK, with_components
 from stationlake.operators.keyed import skew_join
-from stationlake.operators.proximity import having_site_within, join_within
-from stationlake.session import materialize
+from stationlake.operators.proximity import cell_pairs, having_site_within
 
 
 def with_clusters(
@@ -22,23 +20,10 @@ def with_clusters(
     """
     located = points.withColumn("node", grid.clique_cell(link_km))
     spots = located.select("node", "lat", "lon").distinct()
-    cells = (
-        located.withColumn("spot", grid.spot())
-        .groupBy("node")
-        .agg(grid.bounding_cap("spot").alias("cap"))
-        .selectExpr(
-            "*",
-            "degrees(atan2(cap.z, hypot(cap.x, cap.y))) AS lat",
-            "degrees(atan2(cap.y, cap.x)) AS lon",
-        )
-        .transform(materialize)
-    )
-    least_distance, _ = grid.distance_bounds("cap", "other_cap")
-    others = cells.toDF("other", "other_cap", "site_lat", "site_lon")
     near_cells = (
-        join_within(cells, others, 2 * link_km)
-        .where((F.col("node") < F.col("other")) & (least_distance <= link_km + grid.SLACK_KM))
-        .select("node", "other")
+        cell_pairs(points, link_km, link_km)
+        .where("cell < other")
+        .selectExpr("cell AS node", "other")
     )
     linked = having_site_within(
         skew_join(spots, near_cells, ["node"]),

@@ -49,13 +49,35 @@ def having_site_within(
     return found.drop(*_SEARCH_CELL).distinct()
 
 
-def join_nearest(
-    points: DataFrame, sites: DataFrame, key: Sequence[str], tie_break: str, count: int = 1
-) -> DataFrame:
-    """Join every point to its `count` nearest sites, however far away they are.
+def cell_pairs(points: DataFrame, cell_km: float, radius_km: float) -> DataFrame:
+    """The pairs (`cell`, `other`) of `grid.clique_cell(cell_km)` that may hold points in range.
+
+    `is_certain` says that all their points are. A cell is also paired with itself, and the grid
+    bounds its number of partners however many points there are.
+    """
+    cells = materialize(
+        points.withColumn("spot", grid.spot())
+        .groupBy(grid.clique_cell(cell_km).alias("cell"))
+        .agg(grid.bounding_cap("spot").alias("cap"))
+        .selectExpr(
+            "*",
+            "degrees(atan2(cap.z, hypot(cap.x, cap.y))) AS lat",
+            "degrees(atan2(cap.y, cap.x)) AS lon",
+        )
+    )
+    least, most = grid.distance_bounds("cap", "other_cap")
+    return (
+        join_within(cells, cells.toDF("other", "other_cap", *SITE), radius_km + cell_km)
+        .where(least <= radius_km + SLACK_KM)
+        .select("cell", "other", (most <= radius_km - SLACK_KM).alias("is_certain"))
+    )
+
+
+def join_nearest(points: DataFrame, sites: DataFrame, tie_break: str, count: int = 1) -> DataFrame:
+    """Join points with distinct coordinates to their `count` nearest sites, however far away.
 
-    `key` identifies a point. Adds `distance_km` and `site_rank`; equal distances are ranked by
-    the sites' column `tie_break`. Without any site, each point keeps one row of nulls.
+    Adds `distance_km` and `site_rank`; equal distances are ranked by the sites' column
+    `tie_break`. Without any site, each point keeps one row of nulls.
 
     Points are grouped into tiles. Each tile walks down a grid of ever finer site cells and keeps
     only those that could hold a winner for one of its points. The walk goes deeper where sites
@@ -95,7 +117,7 @@ def join_nearest(
         .drop("_tile")
         .withColumn("distance_km", haversine_km("lat", "lon", *SITE))
     )
-    return top_per_key(measured, key, ["distance_km", tie_break], count, "site_rank")
+    return top_per_key(measured, ["lat", "lon"], ["distance_km", tie_break], count, "site_rank")
 
 
 def _in_search_cells(

@@ -28,10 +28,11 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`: the key's row before this one as a struct, null for its first row."""
     across = _across_seams(keys, order)
+    previous = F.coalesce("previous", F.lag("_row").over(across))
     return (
         _scan_blocks(rows, keys, order, block)
         .withColumn("_lane", _lane(F.col("previous").isNull() | F.col("_ends_block")))
-        .select(*rows.columns, F.coalesce("previous", F.lag("_row").over(across)).alias("previous"))
+        .select(*keys, "_row.*", previous.alias("previous"))
     )
 
 

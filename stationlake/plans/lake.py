@@ -158,10 +158,9 @@ def refresh_gold(
     """Recompute the station-days of gold that readings fetched since `last_refresh` touch."""
     lake = Lake.open(spark, lake_root)
     readings = read_table(spark, data_dir, "readings")
-    has_arrived_since = F.col("fetched_at") >= last_refresh
     if not lake.gold.stored_days():
-        gold.rebuild_gold(lake, readings.where(~has_arrived_since))
-    return gold.refresh_gold(lake, readings, readings.where(has_arrived_since))
+        gold.rebuild_gold(lake, readings.where(F.col("fetched_at") < last_refresh))
+    return gold.refresh_gold(lake, readings, since=last_refresh)
 
 
 REFRESH_GOLD_SQL = f"""{WITH_SHARED},

@@ -48,7 +48,7 @@ SELECT * FROM location_requests WHERE lat BETWEEN 49 AND 61 AND lon BETWEEN -11
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every valid request to its nearest station, anywhere on the globe."""
     requests, stations = read_tables(spark, data_dir, "location_requests", "stations")
-    matched = network.nearest_stations(coordinates.on_globe(requests), stations, ["request_id"])
+    matched = network.with_nearest_station(coordinates.on_globe(requests), stations)
     return matched.select("request_id", *COORDINATE, "station_ord", *STATION_FIELDS, "distance_km")
 
 
@@ -62,8 +62,8 @@ def nearest_active_stations(
 ) -> DataFrame:
     """Give each registered location its closest stations that are actually reporting."""
     active = network.active_stations(*read_tables(spark, data_dir, "stations", "readings"), as_of)
-    ranked = network.nearest_stations(inputs.registry(spark, data_dir), active, count=count)
-    return ranked.select("entry_id", "station_rank", "geohash", "distance_km")
+    ranked = network.nearest_stations(inputs.registry(spark, data_dir), active, count)
+    return ranked.dropna(subset="geohash").select("entry_id", "station_rank", "geohash", "distance_km")
 
 
 NEAREST_ACTIVE_STATIONS_SQL = f"""{WITH_SHARED}

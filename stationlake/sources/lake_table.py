@@ -42,8 +42,10 @@ class LakeTable:
         schema: str,
         day: str | None = None,
         order: Sequence[str] = (),
+        **write_options: str,
     ):
         self.spark, self.schema, self.day, self.order = spark, schema, day, order
+        self.write_options = write_options
         self.folder = Folder(spark, uri)
         self._empty = empty_table(spark, schema)
 
@@ -135,7 +137,8 @@ class LakeTable:
         rows = rows.hint("rebalance", *days)
         if self.order:
             rows = rows.sortWithinPartitions(*days, *self.order)
-        rows.write.partitionBy(days).parquet(f"{self.folder.uri}/{name}")
+        writer = rows.write.options(**self.write_options).partitionBy(days)
+        writer.parquet(f"{self.folder.uri}/{name}")
         if not self.day:
             return [name]
         return [f"{name}/{day}" for day in self.folder.names(f"{name}/{self.day}=*")]

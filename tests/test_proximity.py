@@ -53,6 +53,7 @@ def numbered(spark, places, schema):
 )
 def test_nearest_sites(large_scale, name, count):
     points, sites = layout(name)
+    points = list(dict.fromkeys(points))
     expected = [
         (number, rank, site, distance)
         for number, point in enumerate(points)
@@ -61,19 +62,19 @@ def test_nearest_sites(large_scale, name, count):
         )
     ]
     tables = numbered(large_scale, points, POINTS), numbered(large_scale, sites, SITES)
-    found = join_nearest(*tables, ["point"], "site", count)
+    found = join_nearest(*tables, "site", count)
     assert tuples(found, "point", "site_rank", "site", "distance_km") == expected
 
 
 def test_a_tie_to_two_decimals_goes_to_the_first_site_even_if_it_is_farther(spark):
     sites = numbered(spark, [(0.0, -1.00003), (0.0, 1.00001)], SITES)
-    found = join_nearest(numbered(spark, [(0.0, 0.0)], POINTS), sites, ["point"], "site")
+    found = join_nearest(numbered(spark, [(0.0, 0.0)], POINTS), sites, "site")
     assert tuples(found, "site", "distance_km") == [(0, 111.2)]
 
 
 def test_points_stay_when_there_is_no_site(spark):
     tables = numbered(spark, [(0.0, 0.0)], POINTS), numbered(spark, [], SITES)
-    found = join_nearest(*tables, ["point"], "site")
+    found = join_nearest(*tables, "site")
     assert tuples(found, "point", "site", "distance_km") == [(0, None, None)]
 
 
