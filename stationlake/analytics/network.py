@@ -88,7 +88,7 @@ def minimal_polling_set(
     # Stations on one spot cover the same locations, so only the first of them can be chosen.
     spots = sites.groupBy(*SITE).agg(F.min("station_ord").alias("set_id"))
     # Sorting locations by whole degrees first keeps neighbours in the same task.
-    places = locations.selectExpr("floor(lat) AS degree_lat", "floor(lon) AS degree_lon", *COORDINATE)
+    places = locations.selectExpr("floor(lat) AS band", "floor(lon) AS sector", *COORDINATE)
     members = materialize(join_within(places, spots, radius_km).select("set_id", *places.columns))
     chosen = minimal_cover(members, places.columns).selectExpr(
         "set_id AS station_ord", "true AS is_chosen"

@@ -24,6 +24,7 @@ from stationlake.functions.times import (
     shifted,
     time_slot,
 )
+from stationlake.lake.silver import current_readings
 from stationlake.operators.checked import Checked
 from stationlake.operators.coordinates import check_coordinates
 from stationlake.operators.keyed import skew_join
@@ -54,10 +55,10 @@ def location_observations(requests: DataFrame, stations: DataFrame, current: Dat
     )
 
 
-def station_history(calls: DataFrame, current: DataFrame) -> DataFrame:
-    """All readings of the stations that were asked for by their exact key, once each."""
-    asked = calls.select("geohash").distinct()
-    return skew_join(current, asked, ["geohash"], "semi").select(*READING_KEY, *MEASURES)
+def station_history(calls: DataFrame, readings: DataFrame) -> DataFrame:
+    """All current readings of the stations that were asked for by their exact key, once each."""
+    asked = skew_join(readings, calls.select("geohash").distinct(), ["geohash"], "semi")
+    return current_readings(asked).select(*READING_KEY, *MEASURES)
 
 
 def unknown_stations(calls: DataFrame, readings: DataFrame) -> DataFrame:
@@ -71,9 +72,7 @@ def unknown_stations(calls: DataFrame, readings: DataFrame) -> DataFrame:
             F.max("requested_at").alias("last_requested"),
         )
     )
-    stored = readings.groupBy("geohash").count()
-    # An anti join would be pushed below the aggregation, and shuffle every call of a hot key.
-    return asked.join(stored, "geohash", "left").where(F.col("count").isNull()).drop("count")
+    return asked.join(readings.select("geohash").distinct(), "geohash", "anti")
 
 
 def recent_history(current: DataFrame, as_of: datetime) -> DataFrame:

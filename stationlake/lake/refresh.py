@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stationlake.lake import bronze, gold, silver
 from stationlake.lake.layout import Lake
-from stationlake.registry.store import load_registry
+from stationlake.registry.store import load_registry, write_registry
 
 
 def refresh_lake(lake: Lake, responses: DataFrame, entries: DataFrame | None = None) -> None:
@@ -16,7 +16,7 @@ def refresh_lake(lake: Lake, responses: DataFrame, entries: DataFrame | None = N
     has taken in, so a stopped run resumes where it was and a repeated one changes no rows.
     """
     if entries is not None:
-        lake.registry.overwrite(load_registry(lake, entries))
+        write_registry(lake, load_registry(lake, entries))
     bronze.ingest_bronze(lake, lake.registry.read(), responses)
     silver.follow_bronze(lake)
     gold.follow_silver(lake)

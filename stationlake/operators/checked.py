@@ -27,11 +27,11 @@ class Checked(NamedTuple):
     def settle(self, strict: bool = False, rejects_to: str | None = None) -> DataFrame:
         """Deal with the rejected rows and return the accepted ones.
 
-        Rejected rows are appended to the Parquet folder `rejects_to`, if one is given. If
+        Rejected rows are written to the new Parquet folder `rejects_to`, if one is given. If
         `strict`, any rejected row then raises `RejectedRowsError`.
         """
         if rejects_to:
-            self.rejected.write.mode("append").parquet(rejects_to)
+            self.rejected.write.parquet(rejects_to)
         if strict and (example := self.rejected.drop("body").first()):
             raise RejectedRowsError(f"rejected in strict mode: {example.asDict()}")
         return self.accepted

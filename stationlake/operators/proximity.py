@@ -22,6 +22,7 @@ SITE = ("site_lat", "site_lon")
 # The cells of these grid levels are about 1600 km, 200 km, 25 km, 3 km, 400 m, 50 m and 6 m wide.
 _LEVELS = (3, 6, 9, 12, 15, 18, 21)
 _TILE_LEVEL = 9
+_FIRST_LEVEL_CELLS = 256
 _SITES_PER_CELL = 128
 _SEARCH_CELL = ("_x", "_y", "_z")
 
@@ -140,18 +141,22 @@ def _on_grid(rows: DataFrame, lat: str, lon: str) -> DataFrame:
 
 
 def _levels_needed(site_grid: DataFrame) -> Sequence[int]:
-    """The levels down to the first, no coarser than a tile, at which no cell is crowded."""
-    n_always = _LEVELS.index(_TILE_LEVEL) + 1
-    cells = F.array(*(grid.coarsen("_cell", level) for level in _LEVELS[n_always - 1 : -1]))
-    deepest_crowd = (
+    """From the finest level that has only a few cells, to the first at which none is crowded."""
+    cells = F.array(*(grid.coarsen("_cell", level) for level in _LEVELS))
+    per_level = (
         site_grid.select(F.posexplode(cells).alias("depth", "cell"))
         .groupBy("depth", "cell")
         .count()
-        .where(f"count > {_SITES_PER_CELL}")
-        .orderBy(F.desc("depth"))
-        .first()
+        .groupBy("depth")
+        .agg(F.count("*").alias("n_cells"), F.max("count").alias("crowd"))
+        .collect()
     )
-    return _LEVELS[: n_always + (deepest_crowd["depth"] + 1 if deepest_crowd else 0)]
+    tile_depth = _LEVELS.index(_TILE_LEVEL)
+    sparse = [row.depth for row in per_level if row.n_cells <= _FIRST_LEVEL_CELLS]
+    crowded = [row.depth for row in per_level if row.crowd > _SITES_PER_CELL]
+    first = min(max(sparse, default=0), tile_depth)
+    last = max(max(crowded, default=0) + 1, tile_depth)
+    return _LEVELS[first : last + 1]
 
 
 def _possible_winners(pairs: DataFrame, count: int) -> DataFrame:

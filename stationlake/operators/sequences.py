@@ -116,9 +116,11 @@ def join_best_so_far(
     timeline = (
         facts.select(*moment, value)
         .unionByName(probes.select(*moment, F.lit(True).alias("_asked")), allowMissingColumns=True)
+        .dropna(subset=moment)
         .groupBy(*moment)
         .agg(F.max(value).alias(value), F.max("_asked").alias("_asked"))
-        .withColumn("_block", block)
+        # With no null left to filter out, both uses below share one scan and shuffle.
+        .withColumn("_block", F.coalesce(block, F.lit(0)))
     )
     carried = (
         timeline.groupBy(*block_keys)

@@ -121,5 +121,7 @@ def _spare_sets(cover: DataFrame, item: Sequence[str]) -> DataFrame:
         skew_join(cover, sole_covers, ["set_id"], "left")
         .groupBy(*item)
         .agg(preferred.alias("set_id"))
+        .select("set_id")
+        .distinct()
     )
-    return cover.select("set_id").distinct().join(kept.select("set_id").distinct(), "set_id", "anti")
+    return skew_join(cover.select("set_id").distinct(), kept, ["set_id"], "anti")

@@ -12,7 +12,8 @@ from stationlake.registry.records import dedupe_locations
 from stationlake.sources.service import Endpoint, RecordedTransport, WeatherService
 from stationlake.sources.tables import read_table
 
-# No job reads the wall clock, so every run can be reproduced. Scheduled runs pass their own times.
+# Jobs are told the time rather than reading the clock, so that a run can be reproduced. Scheduled
+# runs pass their own times in place of these.
 AS_OF = datetime(2026, 4, 12, tzinfo=UTC)
 RUN_TIME = datetime(2026, 4, 16, tzinfo=UTC)
 LAST_REFRESH = datetime(2026, 4, 10, tzinfo=UTC)
@@ -49,4 +50,4 @@ def service(spark: SparkSession, data_dir: str, live: bool, *endpoints: Endpoint
     if live:
         return WeatherService.from_environment()
     recordings = {endpoint: responses(spark, data_dir, endpoint) for endpoint in endpoints}
-    return WeatherService(RecordedTransport(recordings))
+    return WeatherService(RecordedTransport(recordings, RUN_TIME))

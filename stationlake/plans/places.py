@@ -63,7 +63,7 @@ def nearest_active_stations(
     """Give each registered location its closest stations that are actually reporting."""
     active = network.active_stations(*read_tables(spark, data_dir, "stations", "readings"), as_of)
     ranked = network.nearest_stations(inputs.registry(spark, data_dir), active, count)
-    return ranked.dropna(subset="geohash").select("entry_id", "station_rank", "geohash", "distance_km")
+    return ranked.select("entry_id", "station_rank", "geohash", "distance_km").dropna()
 
 
 NEAREST_ACTIVE_STATIONS_SQL = f"""{WITH_SHARED}

@@ -34,8 +34,8 @@ WHERE datetime > requested_at - INTERVAL 48 HOUR AND datetime <= requested_at
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the whole stored history of every station that users asked for by key."""
-    calls = read_table(spark, data_dir, "station_requests")
-    return observations.station_history(calls, inputs.current(spark, data_dir))
+    calls, readings = read_tables(spark, data_dir, "station_requests", "readings")
+    return observations.station_history(calls, readings)
 
 
 STATION_HISTORY_SQL = f"""{WITH_SHARED}

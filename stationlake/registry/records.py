@@ -116,8 +116,9 @@ def with_station_distance(records: DataFrame, stations: DataFrame) -> DataFrame:
     """Add each record's station `geohash` and the `distance_km` to it, where both have a place."""
     sites = station_sites(stations).select("geohash", *SITE)
     keyed = records.withColumn("geohash", F.col("station_meta.geohash"))
+    placed = skew_join(keyed, sites, ["geohash"], "left")
     distance = F.when(GLOBE.contains(), haversine_km(*COORDINATE, *SITE))
-    return skew_join(keyed, sites, ["geohash"], "left").withColumn("distance_km", distance).drop(*SITE)
+    return placed.withColumn("distance_km", distance).drop(*SITE)
 
 
 def stale_records(registry: DataFrame, stations: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from stationlake.feed.payloads import decode_stations
 from stationlake.lake.layout import Lake
 from stationlake.operators.coordinates import check_coordinates
-from stationlake.registry.documents import export_documents
+from stationlake.registry.documents import DOCUMENT_NAME, export_documents, load_document
 from stationlake.registry.records import (
     dedupe_locations,
     is_cached,
@@ -21,6 +20,9 @@ from stationlake.schemas import COORDINATE, REGISTRY_FIELDS
 from stationlake.session import materialize
 from stationlake.sources.service import WeatherService
 
+# The underscore hides the export from readers of the Parquet files around it.
+_EXPORT = "_export"
+
 
 def load_registry(lake: Lake, entries: DataFrame | None = None) -> DataFrame:
     """The lake's newest snapshot, plus any valid `entries` whose coordinate it lacks.
@@ -28,21 +30,30 @@ def load_registry(lake: Lake, entries: DataFrame | None = None) -> DataFrame:
     A lake without a snapshot has an empty registry.
     """
     stored = lake.registry.read()
-    if entries is None:
-        return stored
-    added = dedupe_locations(entries).join(stored, list(COORDINATE), "anti")
-    return stored.unionByName(added.select(*REGISTRY_FIELDS))
+    return stored if entries is None else _with_missing(stored, dedupe_locations(entries))
 
 
-def write_registry(lake: Lake, registry: DataFrame) -> str:
-    """Publish the registry as a new snapshot, and return the folder of its JSON export.
+def write_registry(lake: Lake, registry: DataFrame) -> None:
+    """Publish the registry as a new snapshot, together with its JSON export.
 
-    The snapshot appears whole or not at all, and earlier ones stay readable by their version.
+    Both appear whole or not at all, and earlier snapshots stay readable by their version.
     """
-    lake.registry.overwrite(registry)
-    folder = f"{lake.root}/registry/exports/{lake.registry.version().number}-{uuid.uuid4().hex}"
-    export_documents(lake.registry.read(), folder)
-    return folder
+    table = lake.registry
+    (folder,) = table.stage(registry)
+    export_documents(table.read_folders([folder]), table.uri_of(f"{folder}/{_EXPORT}"))
+    table.publish([folder])
+
+
+def export_folder(lake: Lake, version: int | None = None) -> str:
+    """Where the JSON documents of a snapshot lie; by default those of the newest."""
+    (folder,) = lake.registry.version(version).folders
+    return lake.registry.uri_of(f"{folder}/{_EXPORT}")
+
+
+def import_document(lake: Lake, folder: str, name: str = DOCUMENT_NAME) -> None:
+    """Add the records of a JSON document to the lake's registry. Stored records win."""
+    imported = load_document(lake.spark, folder, name)
+    write_registry(lake, _with_missing(lake.registry.read(), imported))
 
 
 def update_registry(
@@ -68,10 +79,15 @@ def update_registry(
     if entries is not None:
         rejects = rejects.union(_report(check_coordinates(entries).rejected, "entry"))
     lake.registry_rejects.overwrite(rejects)
-    lake.registry.overwrite(updated)
+    write_registry(lake, updated)
     outcomes = updated.select(*COORDINATE, "is_new", "outcome")
     return lake.registry.read().join(outcomes, list(COORDINATE))
 
 
+def _with_missing(stored: DataFrame, others: DataFrame) -> DataFrame:
+    missing = others.select(*REGISTRY_FIELDS).join(stored, list(COORDINATE), "anti")
+    return stored.unionByName(missing)
+
+
 def _report(rejected: DataFrame, stage: str) -> DataFrame:
     return rejected.selectExpr(*COORDINATE, f"'{stage}' AS stage", "reason")

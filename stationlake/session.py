@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A size estimated from compressed files is trusted less than one measured at run time.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Payloads and readings compress tenfold, so a small split still holds a lot of work.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",

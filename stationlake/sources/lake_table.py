@@ -61,11 +61,13 @@ class LakeTable:
     def read(self, days: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The table's rows, or only those of `days`. An unwritten table is empty."""
         folders = self.version(version).folders
-        return self._read([name for name in folders if days is None or _day_of(name) in days])
+        if days is not None:
+            folders = [name for name in folders if _day_of(name) in days]
+        return self.read_folders(folders)
 
     def read_added(self, since: int) -> DataFrame:
         """The rows that were written after version `since`."""
-        return self._read(sorted({*self.version().folders} - {*self.version(since).folders}))
+        return self.read_folders({*self.version().folders} - {*self.version(since).folders})
 
     def stored_days(self) -> set[str]:
         """The days that have rows, as ISO dates."""
@@ -81,19 +83,28 @@ class LakeTable:
         days = rows.select(self.day).distinct().select(F.col(self.day).cast("string"))
         return {day for (day,) in days.collect()}
 
-    def overwrite(self, rows: DataFrame, upstream: int | None = None) -> None:
+    def unused_folders(self, keep_from: int) -> list[str]:
+        """The URIs that only versions before `keep_from` need, for a retention job to expire."""
+        if keep_from > self.version().number:
+            raise ValueError("the newest version must be kept")
+        once_used = {name for number in range(keep_from) for name in self.version(number).folders}
+        return sorted(map(self.uri_of, once_used - {*self.version(keep_from).folders}))
+
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._write(rows, lambda folder: False, upstream)
+        self.publish(self.stage(rows))
 
     def append(self, rows: DataFrame, upstream: int | None = None) -> None:
         """Add rows."""
-        self._write(rows, lambda folder: True, upstream)
+        self.replace_days(rows, (), upstream)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[str], upstream: int | None = None
     ) -> None:
-        """Put `rows` in place of what `days` held. Other days are neither read nor rewritten."""
-        self._write(rows, lambda folder: _day_of(folder) not in days, upstream)
+        """Add `rows` and drop what `days` held before. Other days are not read or rewritten."""
+        staged = self.stage(rows)
+        kept = [name for name in self.version().folders if _day_of(name) not in days]
+        self.publish([*kept, *staged], upstream)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], upstream: int | None = None) -> None:
         """Add the rows whose `key` is not yet stored in their day; repeating this adds nothing."""
@@ -112,37 +123,40 @@ class LakeTable:
         both = self.read(days).unionByName(rows, allowMissingColumns=True)
         self.replace_days(combine(both), days, upstream)
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self._empty
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
-        rows = reader.parquet(*(f"{self.folder.uri}/{name}" for name in folders))
-        return rows.selectExpr(*self._empty.columns)
-
-    def _write(self, rows: DataFrame, keeps: Callable[[str], bool], upstream: int | None) -> None:
-        before = self.version()
-        written = self._write_folders(rows.selectExpr(*self._empty.columns))
-        after = Version(
-            before.number + 1,
-            [*filter(keeps, before.folders), *written],
-            before.upstream if upstream is None else upstream,
-        )
-        if (after.folders, after.upstream) != (before.folders, before.upstream):
-            self.folder.publish_text(f"_versions/{after.number}.json", json.dumps(after._asdict()))
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write rows where no reader sees them yet, and return the names of their folders.
 
-    def _write_folders(self, rows: DataFrame) -> list[str]:
-        """Write evenly sized files: a busy day is shared among tasks, a quiet one gets one file."""
+        Files are evenly sized: a busy day is shared among tasks, and a quiet one gets one file.
+        """
         name = f"write={uuid.uuid4()}"
         days = [self.day] if self.day else []
-        rows = rows.hint("rebalance", *days)
+        rows = rows.selectExpr(*self._empty.columns).hint("rebalance", *days)
         if self.order:
             rows = rows.sortWithinPartitions(*days, *self.order)
-        writer = rows.write.options(**self.write_options).partitionBy(days)
-        writer.parquet(f"{self.folder.uri}/{name}")
+        rows.write.options(**self.write_options).partitionBy(days).parquet(self.uri_of(name))
         if not self.day:
             return [name]
         return [f"{name}/{day}" for day in self.folder.names(f"{name}/{self.day}=*")]
 
+    def publish(self, folders: list[str], upstream: int | None = None) -> None:
+        """Make these folders the table's newest version, unless they already are."""
+        before = self.version()
+        upstream = before.upstream if upstream is None else upstream
+        if (folders, upstream) != (before.folders, before.upstream):
+            after = Version(before.number + 1, folders, upstream)
+            self.folder.publish_text(f"_versions/{after.number}.json", json.dumps(after._asdict()))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders, published or not."""
+        if not folders:
+            return self._empty
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
+        return reader.parquet(*map(self.uri_of, sorted(folders))).selectExpr(*self._empty.columns)
+
+    def uri_of(self, folder: str) -> str:
+        """Where one of the table's folders lies."""
+        return f"{self.folder.uri}/{folder}"
+
 
 def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -6,6 +6,7 @@ import os
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple, Protocol
 from urllib.parse import urlsplit
@@ -93,10 +94,12 @@ class HttpTransport:
 class RecordedTransport:
     """Answers each call with its latest recorded answer, even a failed one; needs no network.
 
-    Recordings are joined to the calls, so they may be of any size.
+    Recordings are joined to the calls, so they may be of any size. A call without a recording is
+    answered at `run_time`: with 404 for a station, and not at all for a coordinate.
     """
 
     recordings: Mapping[Endpoint, DataFrame]
+    run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def prepare(self, calls: DataFrame, endpoint: Endpoint) -> DataFrame:
         newest_first = [F.desc("fetched_at"), F.desc(endpoint.answer_id)]
@@ -104,7 +107,7 @@ class RecordedTransport:
             *endpoint.key, F.struct("fetched_at", "status", "body").alias("recording")
         )
         unknown = F.struct(
-            F.current_timestamp().alias("fetched_at"),
+            F.lit(self.run_time).alias("fetched_at"),
             F.lit(endpoint.status_if_unknown).cast("int").alias("status"),
             F.lit(None).cast("binary").alias("body"),
         )

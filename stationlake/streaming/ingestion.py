@@ -37,6 +37,6 @@ def stream_dedupe(lake: Lake, readings: DataFrame) -> DataFrame:
 
 
 def stream_silver_upsert(lake: Lake, readings: DataFrame) -> DataFrame:
-    """Merge new bronze readings into silver: corrections replace stored rows, stale copies don't."""
+    """Merge new readings into silver: corrections replace stored rows, stale copies don't."""
     catch_up(lake, "silver", readings, partial(upsert_silver, lake))
     return lake.silver.read()

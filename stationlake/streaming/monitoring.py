@@ -55,7 +55,10 @@ def stream_exposure_alerts(lake: Lake, readings: DataFrame) -> DataFrame:
     temperature = plausible("temperature")
     kind = F.when(temperature < FROST_BELOW, "frost").when(temperature >= HEAT_FROM, "heat")
     signals = readings.where(is_timely() & kind.isNotNull()).select(
-        "geohash", kind.alias("alert_kind"), *_instant("datetime"), temperature.alias("peak_temperature")
+        "geohash",
+        kind.alias("alert_kind"),
+        *_instant("datetime"),
+        temperature.alias("peak_temperature"),
     )
     peak = (
         F.when(F.col("alert_kind") == "frost", F.min("peak_temperature"))

@@ -70,7 +70,9 @@ def stream_match_lookups(lake: Lake, requests: DataFrame, lookups: DataFrame) ->
     """
     matches, answers = lake.lookup_matches, lake.lookup_answers
     asked = on_globe(requests).selectExpr("request_id", *COORDINATE, "requested_at AS time")
-    answered = lookups.where(is_success()).selectExpr("lookup_id", *COORDINATE, "fetched_at AS time")
+    answered = lookups.where(is_success()).selectExpr(
+        "lookup_id", *COORDINATE, "fetched_at AS time"
+    )
 
     def match(batch: DataFrame) -> None:
         new_answers = drop_copies(batch.where("lookup_id IS NOT NULL"), ["lookup_id"])

@@ -151,5 +151,6 @@ def _file(dice: random.Random) -> str:
         items.append(item)
     good = json.dumps({"items": items})
     bad_item = dice.choice([None, {"lat": 91, "lon": 0}, {"lat": 0, "lon": None, "long": 0}])
-    bad = [good[:-1], good + "}", "[]", '{"items": null}', json.dumps({"items": [*items, bad_item]})]
+    with_bad_item = json.dumps({"items": [*items, bad_item]})
+    bad = [good[:-1], good + "}", "[]", '{"items": null}', with_bad_item]
     return good if dice.random() < 0.8 else dice.choice(bad)

@@ -36,7 +36,7 @@ def test_distinct_locations(spark, data_dir):
 
 def test_distinct_locations_beyond_what_a_sketch_holds_exactly(spark):
     requests = spark.range(400_000).selectExpr(
-        "id % 500 / 10 AS lat", "id div 500 / 10 AS lon", "timestamp_seconds(id % 2) AS requested_at"
+        "id % 500 / 10 AS lat", "id div 500 / 10 AS lon", "timestamp_millis(id) AS requested_at"
     )
     (row,) = demand.approx_distinct_locations(requests).collect()
     assert row.locations_day == pytest.approx(400_000, rel=0.05)

@@ -11,7 +11,7 @@ from stationlake.sources.tables import read_tables
 from tests.compare import assert_matches_sql, assert_same_table, run_sql
 from tests.samples import Stop, at, body, element, station, tuples, write_tables
 
-LAYERS = ["bronze/answers", "bronze/readings", "bronze/quarantine", "silver/readings", "station_days"]
+LAYERS = ["bronze/answers", "bronze/readings", "quarantine", "silver/readings", "station_days"]
 
 
 def test_a_refresh_resumes_after_a_stop_at_every_layer(spark, awkward_dir, lake, stop_at):

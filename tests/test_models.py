@@ -37,7 +37,12 @@ ZONE_ROWS = f"""{WITH_SHARED}
     SELECT geohash, avg(temperature) FILTER (temperature BETWEEN -90 AND 60) AS mean_temperature,
         avg(humidity) FILTER (humidity BETWEEN 0 AND 100) AS mean_humidity,
         avg(wind_speed) FILTER (wind_speed BETWEEN 0 AND 120) AS mean_wind_speed
-    FROM latest GROUP BY ALL HAVING mean_temperature + mean_humidity + mean_wind_speed IS NOT NULL"""
+    FROM latest GROUP BY ALL
+    HAVING mean_temperature + mean_humidity + mean_wind_speed IS NOT NULL"""
+
+
+def mean_error(rows, guess):
+    return (rows[guess] - rows.actual).abs().mean()
 
 
 def area_under_roc(labels, scores):
@@ -63,8 +68,7 @@ def test_every_row_gets_a_sane_value(spark, awkward_dir, job, sql, learned, low,
 
 def test_the_temperature_forecast_beats_assuming_no_change(spark, medium_dir):
     rows = models.forecast_temperature(spark, medium_dir).toArrow().to_pandas()
-    error, baseline = ((rows[name] - rows.actual).abs().mean() for name in ("predicted", "baseline"))
-    assert error <= 0.5 * baseline
+    assert mean_error(rows, "predicted") <= 0.5 * mean_error(rows, "baseline")
 
 
 def test_the_fog_model_ranks_better_than_visibility_alone(spark, medium_dir):
@@ -75,7 +79,10 @@ def test_the_fog_model_ranks_better_than_visibility_alone(spark, medium_dir):
 
 @pytest.mark.parametrize(
     "forecast, lead_hours, learned",
-    [(forecasts.forecast_temperature, 6, "predicted"), (forecasts.predict_fog, 3, "fog_probability")],
+    [
+        (forecasts.forecast_temperature, 6, "predicted"),
+        (forecasts.predict_fog, 3, "fog_probability"),
+    ],
 )
 def test_forecasts_ignore_the_future(spark, small_dir, forecast, lead_hours, learned):
     current, cut = inputs.current(spark, small_dir), inputs.TEST_FROM
@@ -98,8 +105,7 @@ def test_imputed_humidity_beats_the_station_mean(spark, medium_dir):
     sql = f"""{HUMIDITY_KINDS}
         SELECT geohash, avg(humidity) AS usual FROM kinds WHERE row_kind IS NULL GROUP BY ALL"""
     rows = rows.dropna().merge(run_sql(medium_dir, sql).to_pandas())
-    error, baseline = ((rows[name] - rows.actual).abs().mean() for name in ("estimated", "usual"))
-    assert error <= 0.25 * baseline
+    assert mean_error(rows, "estimated") <= 0.25 * mean_error(rows, "usual")
 
 
 def test_held_out_humidity_is_never_seen(spark, small_dir):
@@ -176,7 +182,8 @@ def test_health_association_equals_a_regression_with_a_level_for_each_location(s
         [(p, 0.0, days[d + lag], cases[p, d]) for p, d in cells] + [(None, 0.0, days[0], 1.0)],
         "lat double, lon double, utc_day date, n_cases double",
     )
-    found = {row[:2]: row for row in health.health_outcome_association(exposure, outcomes).collect()}
+    effects = health.health_outcome_association(exposure, outcomes)
+    found = {row[:2]: row for row in effects.collect()}
 
     x, y = (values - values.mean(axis=1, keepdims=True) for values in (warmth, cases))
     slope = (x * y).sum() / (x * x).sum()

@@ -98,8 +98,9 @@ def test_answers_are_rejected_whole_with_a_reason(spark, tmp_path):
             (None, None),
         )
     )
-    assert decoded.settle(rejects_to=str(tmp_path)).count() == 47
-    assert tuples(spark.read.parquet(str(tmp_path)), "response_id", "reason", "first_bad_pos") == [
+    rejects = str(tmp_path / "rejects")
+    assert decoded.settle(rejects_to=rejects).count() == 47
+    assert tuples(spark.read.parquet(rejects), "response_id", "reason", "first_bad_pos") == [
         (1, "bad_element", 47),
         (2, "http_401", None),
         (3, "no_answer", None),

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 from datetime import UTC, datetime
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
+from stationlake.lake.layout import Lake
 from stationlake.operators.checked import RejectedRowsError
 from stationlake.plans import inputs, registry
 from stationlake.registry import documents, records, store
@@ -27,12 +30,12 @@ def update(spark, lake, tmp_path):
     transport = RecordedTransport({NEAREST: frame(spark, lookups, "nearest_responses")})
     service = WeatherService(transport, archive=str(tmp_path / "calls"))
     requests = frame(spark, [(lat, lat, 0.0, at(0)) for lat in (1, 3, 4, 99)], "location_requests")
-    return lambda hour, **options: store.update_registry(lake, requests, service, at(hour), **options)
+    return partial(store.update_registry, lake, requests, service)
 
 
 def test_a_document_may_say_long_for_lon(spark, tmp_path):
     time = datetime(2026, 6, 6, 18, 38, 39, 209063, tzinfo=UTC)
-    item = {"lat": 50.72, "long": -3.53, "station_meta": station("a"), "added_to_registry": str(time)}
+    item = dict(lat=50.72, long=-3.53, station_meta=station("a"), added_to_registry=str(time))
     (tmp_path / "registry.json").write_text(json.dumps({"items": [item]}, indent=2))
     loaded = records.flag_cached(documents.load_document(spark, str(tmp_path)))
     assert tuples(loaded, "lon", "added_to_registry", "is_cached") == [(-3.53, time, True)]
@@ -86,23 +89,23 @@ def test_a_snapshot_and_its_json_hold_the_surviving_entries(spark, awkward_dir):
 
 def test_an_update_looks_up_only_what_is_uncached(spark, lake, update, tmp_path):
     expected = [(1.0, "old", at(-9)), (2.0, "new", at(1)), (3.0, "new", at(1)), (4.0, None, None)]
-    assert tuples(update(1), *BRIEF) == expected
+    assert tuples(update(at(1)), *BRIEF) == expected
     asked = spark.read.parquet(str(tmp_path / "calls/nearest/*"))
     assert tuples(asked, "lat") == [(2.0,), (3.0,), (4.0,)]
     assert tuples(lake.registry_rejects.read(), "lat", "stage", "reason") == [
         (4.0, "lookup", "no_answer"),
         (99.0, "request", "bad_lat"),
     ]
-    assert tuples(update(2), *BRIEF) == expected
+    assert tuples(update(at(2)), *BRIEF) == expected
 
 
 def test_a_strict_or_stopped_update_leaves_the_previous_registry(lake, update, stop_at):
     before = tuples(lake.registry.read(), *BRIEF)
     with pytest.raises(RejectedRowsError, match="no_answer"):
-        update(1, strict=True)
+        update(at(1), strict=True)
     stop_at("registry/records")
     with pytest.raises(Stop):
-        update(1)
+        update(at(1))
     assert tuples(lake.registry.read(), *BRIEF) == before
 
 
@@ -110,3 +113,15 @@ def test_records_stay_pending_without_a_catalogue(spark):
     half_filled = frame(spark, [(2.0, 0.0, station("half"), None)], REGISTRY_COLUMNS)
     refreshed = records.refresh_registry(half_filled, frame(spark, [], "stations"), at(0))
     assert tuples(refreshed, *BRIEF, "outcome") == [(2.0, "half", None, "pending")]
+
+
+def test_a_snapshot_is_not_published_without_its_export(spark, lake, monkeypatch, tmp_path):
+    store.write_registry(lake, frame(spark, [(1.0, 2.0, station("a"), at(0))], REGISTRY_COLUMNS))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(store, "export_documents", Mock(side_effect=Stop))
+        store.write_registry(lake, frame(spark, [(3.0, 4.0)], REGISTRY_COLUMNS))
+    assert tuples(lake.registry.read(), *BRIEF) == [(1.0, "a", at(0))]
+
+    other = Lake(spark, str(tmp_path / "other"))
+    store.import_document(other, store.export_folder(lake), documents.EXPORT_PATTERN)
+    assert tuples(other.registry.read(), *FLAT) == tuples(lake.registry.read(), *FLAT)

@@ -1,4 +1,4 @@
-"""Storage backends, lake tables and the shared folder. All credentials are made up for the tests."""
+"""Backends, lake tables and the shared folder. All credentials are made up for the tests."""
 
 from __future__ import annotations
 
@@ -113,6 +113,8 @@ def test_only_the_named_days_are_replaced(spark, table):
     assert keys(table.read()) == ["a", "d"]
     assert table.read({"2026-04-01"}).inputFiles() == untouched
     assert table.changed_days(since=1) == {"2026-04-02", "2026-04-03"}
+    assert [uri[-10:] for uri in table.unused_folders(keep_from=2)] == ["2026-04-02", "2026-04-03"]
+    assert table.unused_folders(keep_from=1) == []
 
 
 def test_appending_known_keys_makes_no_version(spark, table):
