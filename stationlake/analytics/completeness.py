@@ -23,25 +23,27 @@ from stationlake.schemas import READING_KEY
 
 
 def hourly_coverage(stations: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
-    """Per listed or reporting station: how many of the 48 hours up to `as_of` hold a reading.
+    """Per listed or reporting station: how many of the 48 hours up to `as_of` hold a reading."""
+    return _slot_marks(stations, readings, as_of).selectExpr(
+        "geohash",
+        "regexp_count(marks, '1') AS n_present",
+        "regexp_count(marks, '0') AS n_missing",
+        "length(array_max(split(marks, '1'))) AS longest_gap",
+    )
+
 
-    A station's hours are the bits of one number, so its rows fold up before the shuffle.
+def backfill_queue(polled: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
+    """The `polled` stations that miss hours which the service still holds at `as_of`.
+
+    Adds `n_missing`, and `poll_by`: when the oldest of those hours will have left the history.
     """
-    n_slots = HISTORY_SPAN // HOUR
-    slot = floor_div(micros_between("datetime", F.lit(as_of)), micros(HOUR))
-    bit = F.when(in_trailing("datetime", as_of, HISTORY_SPAN), F.pow(2, slot).cast("bigint"))
-    filled = (
-        readings.select("geohash", bit.alias("bit"))
-        .unionByName(stations.select("geohash"), allowMissingColumns=True)
-        .groupBy("geohash")
-        .agg(F.coalesce(F.bit_or("bit"), F.lit(0)).alias("slots"))
-    )
-    gaps = F.split(F.lpad(F.bin("slots"), n_slots, "0"), "1")
-    return filled.select(
-        "geohash",
-        F.bit_count("slots").alias("n_present"),
-        (n_slots - F.bit_count("slots")).alias("n_missing"),
-        F.length(F.array_max(gaps)).alias("longest_gap"),
+    hours_left = F.instr("marks", "0")
+    poll_by = F.timestamp_micros(F.unix_micros(F.lit(as_of)) + hours_left * micros(HOUR))
+    return (
+        polled.join(_slot_marks(polled, readings, as_of), "geohash")
+        .where(hours_left > 0)
+        .withColumns({"n_missing": F.regexp_count("marks", F.lit("0")), "poll_by": poll_by})
+        .drop("marks")
     )
 
 
@@ -91,5 +93,21 @@ def fill_hourly_gaps(current: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataF
     )
 
 
+def _slot_marks(stations: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
+    """Per station, its `marks`: a 1 or 0 for each of the last 48 hours, oldest first.
+
+    The hours are the bits of one number, so a station's rows fold up before the shuffle.
+    """
+    slot = floor_div(micros_between("datetime", F.lit(as_of)), micros(HOUR))
+    bit = F.when(in_trailing("datetime", as_of, HISTORY_SPAN), F.pow(2, slot).cast("bigint"))
+    marks = F.lpad(F.bin(F.zeroifnull(F.bit_or("bit"))), HISTORY_SPAN // HOUR, "0")
+    return (
+        readings.select("geohash", bit.alias("bit"))
+        .unionByName(stations.select("geohash"), allowMissingColumns=True)
+        .groupBy("geohash")
+        .agg(marks.alias("marks"))
+    )
+
+
 def _with_previous_reading(rows: DataFrame) -> DataFrame:
     return with_previous(rows, ["geohash"], ["datetime"], time_slot("datetime", HOUR))

@@ -6,12 +6,12 @@ a valid coordinate take no part.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.geo import GLOBE, haversine_km
 from stationlake.functions.times import HISTORY_SPAN, in_trailing
 from stationlake.operators.clusters import with_clusters
 from stationlake.operators.coordinates import on_globe
@@ -47,6 +47,13 @@ def with_nearest_station(locations: DataFrame, stations: DataFrame) -> DataFrame
     return skew_join(locations, nearest.drop("station_rank"), COORDINATE)
 
 
+def with_station_distance(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the `distance_km` to the station `geohash`; null unless both have a valid coordinate."""
+    placed = skew_join(rows, station_sites(stations).select("geohash", *SITE), ["geohash"], "left")
+    distance = F.when(GLOBE.contains(), haversine_km(*COORDINATE, *SITE))
+    return placed.withColumn("distance_km", distance).drop(*SITE)
+
+
 def active_stations(stations: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
     """The stations that reported any measure in the 48 hours up to `as_of`."""
     reporting = (

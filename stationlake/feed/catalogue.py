@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.analytics.network import with_nearest_station, with_station_distance
 from stationlake.functions.geo import geohash_centre
-from stationlake.functions.times import HOUR, time_slot
+from stationlake.functions.times import HOUR, time_slot, utc_day
+from stationlake.operators.coordinates import on_globe
 from stationlake.operators.sequences import collapse_runs, number_rows
-from stationlake.schemas import STATION_DESCRIPTION
+from stationlake.schemas import COORDINATE, STATION_DESCRIPTION
 from stationlake.session import materialize
 
 _ANSWER_ORDER = ("fetched_at", "lookup_id")
@@ -53,3 +55,25 @@ def station_metadata_history(decoded: DataFrame) -> DataFrame:
         "following.fetched_at AS valid_to",
         "length AS n_answers",
     )
+
+
+def lookup_agreement(decoded: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per day: how often the service names the catalogue's nearest station, and its mean detour.
+
+    This tells whether resolving against the catalogue, which costs no calls, gives the same
+    stations as asking.
+    """
+    chosen = with_station_distance(on_globe(decoded), stations).select(
+        *COORDINATE, utc_day("fetched_at").alias("utc_day"), F.col("distance_km").alias("chosen_km")
+    )
+    detour = F.col("chosen_km") - F.col("distance_km")
+    return (
+        with_nearest_station(materialize(chosen), stations)
+        .groupBy("utc_day")
+        .agg(
+            F.count("*").alias("n_answers"),
+            F.count_if(detour == 0).alias("n_nearest"),
+            F.count_if(detour.isNull()).alias("n_unlisted"),
+            F.avg(detour).alias("mean_detour_km"),
+        )
+    )

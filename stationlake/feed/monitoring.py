@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.feed.payloads import distinct_answers
+from stationlake.feed.payloads import decode_observations, decode_stations, distinct_answers
 from stationlake.functions.records import array_issues
-from stationlake.functions.times import MINUTE, time_slot, utc_day
+from stationlake.functions.times import (
+    HISTORY_SPAN,
+    MINUTE,
+    micros,
+    micros_between,
+    time_slot,
+    utc_day,
+)
 from stationlake.operators.checked import Checked
 from stationlake.schemas import READING_FORMAT, STATION_FORMAT
 from stationlake.sources.service import HISTORY, NEAREST, Endpoint, is_success
@@ -91,6 +98,40 @@ def feed_health(history_responses: DataFrame, nearest_responses: DataFrame) -> D
     )
 
 
+def rejected_answers(history_responses: DataFrame, nearest_responses: DataFrame) -> DataFrame:
+    """Every answer of either endpoint that yields no rows, with the reason."""
+    decoded = {
+        HISTORY: decode_observations(distinct_answers(history_responses, HISTORY)),
+        NEAREST: decode_stations(distinct_answers(nearest_responses, NEAREST)),
+    }
+    history, nearest = (
+        checked.rejected.selectExpr(
+            f"'{endpoint.name}' AS endpoint",
+            f"{endpoint.answer_id} AS answer_id",
+            "fetched_at",
+            "reason",
+        )
+        for endpoint, checked in decoded.items()
+    )
+    return history.unionByName(nearest)
+
+
+def polling_efficiency(readings: DataFrame) -> DataFrame:
+    """Per station: its polls, the readings they brought, and the calls that could be saved.
+
+    One poll per 48 hours loses nothing, so `n_spare_polls` counts those beyond that.
+    """
+    period = micros_between(F.min("fetched_at"), F.max("fetched_at"))
+    n_polls, n_readings = F.count_distinct("fetched_at"), F.count_distinct("datetime")
+    n_needed = F.ceil(period / micros(HISTORY_SPAN)) + 1
+    return readings.groupBy("geohash").agg(
+        n_polls.alias("n_polls"),
+        n_readings.alias("n_readings"),
+        (n_readings / n_polls).alias("new_readings_per_poll"),
+        F.greatest(n_polls - n_needed, F.lit(0)).alias("n_spare_polls"),
+    )
+
+
 def _issues(
     responses: DataFrame, endpoint: Endpoint, record_format: StructType, allow_many: bool
 ) -> DataFrame:

@@ -14,9 +14,11 @@ from stationlake.plans.shared_sql import (
     READING_KEYS,
     STATION_KEYS,
     STATION_LIST,
+    VALID,
     WITH_SHARED,
     day_of,
     json_issue,
+    km_between,
 )
 from stationlake.schemas import READING_FORMAT, STATION_FORMAT
 from stationlake.sources.service import HISTORY, NEAREST, Endpoint, is_success
@@ -280,6 +282,62 @@ GROUP BY endpoint, utc_day
 """
 
 
+def rejected_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every failed or malformed answer with the reason, to be retried or reported."""
+    return monitoring.rejected_answers(
+        *read_tables(spark, data_dir, "history_responses", "nearest_responses")
+    )
+
+
+REJECTED_ANSWERS_SQL = f"""
+SELECT DISTINCT endpoint, answer_id, fetched_at,
+    CASE WHEN status IS NULL THEN 'no_answer' WHEN status BETWEEN 200 AND 299 THEN verdict
+        ELSE 'http_' || status END AS reason
+FROM (
+    SELECT 'history' AS endpoint, response_id AS answer_id, fetched_at, status, verdict
+    FROM history_responses JOIN ({EXPECT_SOME_SQL}) USING (response_id)
+    UNION ALL
+    SELECT 'nearest', lookup_id, fetched_at, status, verdict
+    FROM nearest_responses JOIN ({EXPECT_ONE_SQL}) USING (lookup_id))
+WHERE reason <> 'ok'
+"""
+
+
+def polling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stations that are polled more often than their 48-hour history requires."""
+    return monitoring.polling_efficiency(read_table(spark, data_dir, "readings"))
+
+
+POLLING_EFFICIENCY_SQL = """
+SELECT geohash, count(DISTINCT fetched_at) AS n_polls, count(DISTINCT datetime) AS n_readings,
+    n_readings / n_polls AS new_readings_per_poll,
+    greatest(0, n_polls - 1 - ceil(epoch(max(fetched_at) - min(fetched_at)) / 172800))::BIGINT
+        AS n_spare_polls
+FROM readings GROUP BY geohash
+"""
+
+
+def lookup_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stations that the service chooses with the catalogue's nearest, day by day."""
+    decoded, stations = decode_stations(spark, data_dir), inputs.stations(spark, data_dir)
+    return catalogue.lookup_agreement(decoded, stations)
+
+
+LOOKUP_AGREEMENT_SQL = f"""{WITH_SHARED},
+answers AS (SELECT lookup_id, lat, lon, fetched_at, geohash FROM nearest_accepted WHERE {VALID}),
+detours AS (
+    SELECT lookup_id, min(km) FILTER (is_chosen) - min(km) AS detour
+    FROM (
+        SELECT lookup_id, a.geohash = s.geohash AS is_chosen, {km_between("a", "s")} AS km
+        FROM answers a, sites s)
+    GROUP BY ALL)
+SELECT {day_of("fetched_at")} AS utc_day, count(*) AS n_answers,
+    count(*) FILTER (detour = 0) AS n_nearest, count(*) - count(detour) AS n_unlisted,
+    avg(detour) AS mean_detour_km
+FROM answers LEFT JOIN detours USING (lookup_id) GROUP BY ALL
+"""
+
+
 def build_station_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a catalogue from the service's answers, placing each station by its geohash."""
     return catalogue.build_station_catalogue(decode_stations(spark, data_dir))

@@ -11,7 +11,7 @@ from stationlake.functions.measures import COMPASS_POINTS
 from stationlake.lake.silver import current_readings
 from stationlake.plans import inputs
 from stationlake.plans.shared_sql import AS_OF_TIME, MEASURE_LIST, RECENT, WITH_SHARED, km_between
-from stationlake.registry.records import only_registered
+from stationlake.registry.records import only_registered, station_keys
 from stationlake.schemas import MEASURES
 from stationlake.sources.tables import read_table, read_tables
 
@@ -142,6 +142,27 @@ GROUP BY geohash
 """
 
 
+def backfill_queue(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = inputs.AS_OF
+) -> DataFrame:
+    """List the registered stations to poll again, and by when, before missing hours are lost."""
+    polled = station_keys(inputs.registry(spark, data_dir)).select("geohash", "n_locations")
+    return completeness.backfill_queue(polled, read_table(spark, data_dir, "readings"), as_of)
+
+
+BACKFILL_QUEUE_SQL = f"""{WITH_SHARED},
+slots AS (
+    SELECT geohash, n_locations, {AS_OF_TIME} - to_hours(unnest(range(48))) AS slot_end
+    FROM (SELECT geohash, count(*) AS n_locations FROM registry GROUP BY ALL)
+    WHERE geohash IS NOT NULL)
+SELECT geohash, n_locations, count(*)::INT AS n_missing, min(slot_end) + INTERVAL 48 HOUR AS poll_by
+FROM slots s
+ANTI JOIN readings r
+    ON r.geohash = s.geohash AND datetime > slot_end - INTERVAL 1 HOUR AND datetime <= slot_end
+GROUP BY ALL
+"""
+
+
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every hole in the stations' hourly series."""
     return completeness.station_outages(read_table(spark, data_dir, "readings"))

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.analytics.network import with_station_distance
 from stationlake.lake.layout import Lake
 from stationlake.plans import inputs
 from stationlake.plans.shared_sql import (
@@ -232,8 +233,9 @@ FROM periods p LEFT JOIN versions v ON v.folder = p.folder AND v.version_no = p.
 
 def haversine_km(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the great-circle distance from each registry entry to the station it was given."""
-    tables = read_tables(spark, data_dir, "registry_entries", "stations")
-    return records.with_station_distance(*tables).select("entry_id", "geohash", "distance_km")
+    entries, stations = read_tables(spark, data_dir, "registry_entries", "stations")
+    measured = with_station_distance(records.with_station_key(entries), stations)
+    return measured.select("entry_id", "geohash", "distance_km")
 
 
 HAVERSINE_KM_SQL = f"""{WITH_SHARED}

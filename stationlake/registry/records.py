@@ -11,12 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.analytics.network import nearest_stations, station_sites
-from stationlake.functions.geo import GLOBE, canonical_coordinate, haversine_km
+from stationlake.analytics.network import nearest_stations, with_station_distance
+from stationlake.functions.geo import canonical_coordinate
 from stationlake.operators.checked import Checked
 from stationlake.operators.coordinates import check_coordinates, on_globe
 from stationlake.operators.keyed import skew_join
-from stationlake.operators.proximity import SITE
 from stationlake.schemas import COORDINATE, STATION_FIELDS
 from stationlake.session import materialize
 
@@ -112,21 +111,18 @@ def only_registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return skew_join(rows, keys, ["geohash"], "semi")
 
 
-def with_station_distance(records: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add each record's station `geohash` and the `distance_km` to it, where both have a place."""
-    sites = station_sites(stations).select("geohash", *SITE)
-    keyed = records.withColumn("geohash", F.col("station_meta.geohash"))
-    placed = skew_join(keyed, sites, ["geohash"], "left")
-    distance = F.when(GLOBE.contains(), haversine_km(*COORDINATE, *SITE))
-    return placed.withColumn("distance_km", distance).drop(*SITE)
+def with_station_key(records: DataFrame) -> DataFrame:
+    """Add the `geohash` of each record's station, null without one."""
+    return records.withColumn("geohash", F.col("station_meta.geohash"))
 
 
 def stale_records(registry: DataFrame, stations: DataFrame) -> DataFrame:
     """Cached records whose station is 'unlisted' in the catalogue, or 'farther' than another."""
-    cached = with_station_distance(registry.where(is_cached()), stations).withColumnsRenamed(
-        {"geohash": "cached_geohash", "distance_km": "cached_km"}
+    cached = materialize(
+        with_station_distance(with_station_key(registry.where(is_cached())), stations)
+        .withColumnsRenamed({"geohash": "cached_geohash", "distance_km": "cached_km"})
+        .drop("station_meta")
     )
-    cached = materialize(cached.drop("station_meta"))
     reason = F.when(F.col("cached_km").isNull(), "unlisted").when(
         F.col("cached_km") > F.col("distance_km"), "farther"
     )

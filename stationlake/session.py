@@ -32,6 +32,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # When a JSON object repeats a key, the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # These let queries and stream triggers reuse each other's generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python stack for every column expression makes plans six times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

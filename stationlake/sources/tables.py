@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import TABLE_SCHEMAS
 
+_STREAM_OPTIONS = {
+    # A large backlog is taken in steps, so that a stop loses little work.
+    "maxBytesPerTrigger": str(256 * 2**30),
+    # By default, a file whose modification time lags the others by a week would be skipped.
+    "maxFileAge": "36500d",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table."""
@@ -20,13 +27,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**_STREAM_OPTIONS)
     # A stream's plain path must be a folder, whereas a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

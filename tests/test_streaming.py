@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -102,3 +103,12 @@ def test_a_late_reading_joins_two_episodes(spark, lake, tmp_path):
 
     assert alerts_after(23, 29) == [(at(23), at(23), -23), (at(29), at(29), -29)]
     assert alerts_after(26) == [(at(23), at(29), -29)]
+
+
+def test_a_file_that_lands_with_an_old_modification_time_is_read(spark, lake, tmp_path):
+    for hour, modified in enumerate([at(0), at(-9_000)]):
+        write_tables(tmp_path, {"readings": [(hour, "a", at(1), at(hour))]})
+        for file in tmp_path.glob("readings.parquet/*"):
+            os.utime(file, (modified.timestamp(),) * 2)
+        result = streams.stream_silver_upsert(spark, str(tmp_path), lake_root=lake.root)
+    assert result.count() == 2
