@@ -52,6 +52,15 @@ class CallLimits:
     retries: int = 0
     backoff_seconds: float = 1.0
 
+    def __post_init__(self):
+        if self.calls_per_minute and not self.concurrency:
+            raise ValueError("a call rate can only be shared among a fixed number of tasks")
+
+    @property
+    def spacing_seconds(self) -> float:
+        """The least time between the starts of one task's calls."""
+        return 60 * self.concurrency / self.calls_per_minute if self.calls_per_minute else 0.0
+
 
 class HttpConnection:
     """A kept-alive HTTP or HTTPS connection, reopened after a network error."""
@@ -93,10 +102,8 @@ def make_calls(
     connect: Callable[[], Connection],
     headers: Mapping[str, str],
     limits: CallLimits,
-    n_tasks: int,
 ) -> Iterator[pa.RecordBatch]:
     """Answer one task's calls in turn, within its share of the job's call rate."""
-    spacing = 60 * n_tasks / limits.calls_per_minute if limits.calls_per_minute else 0.0
     next_call_at = 0.0
 
     def ask(connection: Connection, call: Mapping[str, Any]) -> Answer:
@@ -105,7 +112,7 @@ def make_calls(
             backoff = limits.backoff_seconds * 2 ** (attempt - 1) if attempt else 0.0
             if (wait := max(backoff, next_call_at - time.monotonic())) > 0:
                 time.sleep(wait)
-            next_call_at = time.monotonic() + spacing
+            next_call_at = time.monotonic() + limits.spacing_seconds
             answer = connection.get(call, headers)
             if not answer.is_temporary_failure:
                 break

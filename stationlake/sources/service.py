@@ -161,21 +161,19 @@ class WeatherService:
 
     def _fetch(self, keys: DataFrame, endpoint: Endpoint, path: Column, strict: bool) -> DataFrame:
         spark = keys.sparkSession
-        n_tasks = self.limits.concurrency or int(spark.conf.get("spark.sql.shuffle.partitions"))
         calls = self.transport.prepare(keys.withColumn("path", path), endpoint)
+        if self.limits.concurrency:
+            calls = calls.repartition(self.limits.concurrency, *endpoint.key)
         caller = partial(
             make_calls,
             key=keys.columns,
             connect=self.transport.connector(),
             headers={KEY_HEADER: self.api_key, "accept": "application/json"},
             limits=self.limits,
-            n_tasks=n_tasks,
         )
-        answers = map_partitions(
-            calls.repartition(n_tasks, *endpoint.key),
-            caller,
-            f"{keys.schema.toDDL()}, {ANSWER_COLUMNS}",
-        ).select(F.xxhash64(*endpoint.key, "fetched_at").alias(endpoint.answer_id), "*")
+        answers = map_partitions(calls, caller, f"{keys.schema.toDDL()}, {ANSWER_COLUMNS}").select(
+            F.xxhash64(*endpoint.key, "fetched_at").alias(endpoint.answer_id), "*"
+        )
 
         folder = self.archive or scratch_path(spark, "answers")
         target = f"{folder}/{endpoint.name}/{uuid.uuid4().hex}"

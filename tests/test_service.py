@@ -100,8 +100,7 @@ def test_calls_are_paced_and_only_temporary_failures_retried(monkeypatch):
         key=["geohash"],
         connect=lambda: Mock(get=get),
         headers={},
-        limits=CallLimits(calls_per_minute=40, retries=2, backoff_seconds=2),
-        n_tasks=2,
+        limits=CallLimits(concurrency=2, calls_per_minute=40, retries=2, backoff_seconds=2),
     )
     assert answers["status"].to_pylist() == [200, 404, 503]
     assert started == [0, 3, 7, 10, 13, 16, 20]
