@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.analytics import completeness, observations, quality
+from stationlake.analytics import completeness, neighbours, observations, quality
 from stationlake.functions.measures import COMPASS_POINTS
 from stationlake.lake.silver import current_readings
 from stationlake.plans import inputs
@@ -263,7 +263,7 @@ GROUP BY geohash, run HAVING n_readings >= 6
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch spikes and biased thermometers by comparing readings with nearby stations."""
-    return quality.neighbour_check(
+    return neighbours.neighbour_check(
         inputs.current(spark, data_dir), inputs.stations(spark, data_dir)
     )
 

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from stationlake.plans import streams
 from stationlake.plans.shared_sql import VALID, WITH_SHARED
 from stationlake.schemas import TABLE_SCHEMAS
-from stationlake.sources.tables import read_table
+from stationlake.sources.tables import read_table, stream_table
+from stationlake.streaming.triggers import catch_up
 from tests.compare import assert_matches_sql
 from tests.samples import at, land, tuples, write_tables
 
@@ -112,3 +113,13 @@ def test_a_file_that_lands_with_an_old_modification_time_is_read(spark, lake, tm
             os.utime(file, (modified.timestamp(),) * 2)
         result = streams.stream_silver_upsert(spark, str(tmp_path), lake_root=lake.root)
     assert result.count() == 2
+
+
+def test_batches_are_planned_adaptively_so_that_hot_keys_and_days_are_split(spark, small_dir, lake):
+    settings = []
+
+    def note_setting(batch):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    catch_up(lake, "settings", stream_table(spark, small_dir, "readings"), note_setting)
+    assert settings == ["true"]
