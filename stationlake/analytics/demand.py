@@ -7,12 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.analytics.network import nearest_stations, station_sites
 from stationlake.functions.geo import canonical_coordinate
 from stationlake.functions.times import utc_day
 from stationlake.operators.components import with_components
 from stationlake.operators.coordinates import on_globe
 from stationlake.operators.proximity import SITE, having_site_within
+from stationlake.operators.stations import nearest_stations, station_sites
 from stationlake.schemas import COORDINATE
 from stationlake.session import materialize
 

@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.analytics.network import REACH_KM, station_sites
+from stationlake.analytics.network import REACH_KM
 from stationlake.functions.measures import FROST_BELOW, HEAT_FROM, is_plausible, plausible
-from stationlake.lake.gold import STATION_DAY
-from stationlake.lake.silver import with_utc_day
 from stationlake.operators.keyed import skew_join
 from stationlake.operators.proximity import SITE, join_within
-from stationlake.schemas import READING_KEY
+from stationlake.operators.readings import with_utc_day
+from stationlake.operators.stations import station_sites
+from stationlake.schemas import READING_KEY, STATION_DAY
 
 # A day with fewer readings may have missed its minimum or maximum.
 MIN_READINGS_PER_DAY = 18

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.measures import COMPASS_POINTS, is_plausible, plausible
 from stationlake.functions.times import DAY, HOUR, micros, time_slot, utc_day
-from stationlake.lake.gold import STATION_DAY
-from stationlake.lake.silver import with_station, with_utc_day
 from stationlake.operators.keyed import top_per_key
-from stationlake.schemas import READING_KEY
+from stationlake.operators.readings import with_utc_day
+from stationlake.operators.stations import with_station
+from stationlake.schemas import READING_KEY, STATION_DAY
 
 NIGHT_ENDS = 6 * HOUR
 PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}

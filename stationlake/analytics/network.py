@@ -11,13 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.geo import GLOBE, haversine_km
 from stationlake.functions.times import HISTORY_SPAN, in_trailing
 from stationlake.operators.clusters import with_clusters
 from stationlake.operators.coordinates import on_globe
 from stationlake.operators.keyed import skew_join
-from stationlake.operators.proximity import SITE, join_nearest, join_within
+from stationlake.operators.proximity import SITE, join_within
 from stationlake.operators.set_cover import minimal_cover
+from stationlake.operators.stations import station_sites
 from stationlake.schemas import COORDINATE, MEASURES
 from stationlake.session import materialize
 
@@ -27,33 +27,6 @@ REACH_KM = 15.0
 LINK_KM = 10.0
 
 
-def station_sites(stations: DataFrame) -> DataFrame:
-    """The stations that have a place, with it named `site_lat` and `site_lon`."""
-    return on_globe(stations).withColumnsRenamed(dict(zip(COORDINATE, SITE)))
-
-
-def nearest_stations(locations: DataFrame, stations: DataFrame, count: int = 1) -> DataFrame:
-    """Each distinct location with its `count` nearest stations, `station_rank` and `distance_km`.
-
-    Distances that agree to two decimals go by catalogue order. There is no maximum distance.
-    """
-    nearest = join_nearest(locations, station_sites(stations), "station_ord", count)
-    return nearest.drop(*SITE).withColumnRenamed("site_rank", "station_rank")
-
-
-def with_nearest_station(locations: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the nearest station to rows whose coordinates may repeat; each is searched for once."""
-    nearest = nearest_stations(locations.select(*COORDINATE).distinct(), stations)
-    return skew_join(locations, nearest.drop("station_rank"), COORDINATE)
-
-
-def with_station_distance(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the `distance_km` to the station `geohash`; null unless both have a valid coordinate."""
-    placed = skew_join(rows, station_sites(stations).select("geohash", *SITE), ["geohash"], "left")
-    distance = F.when(GLOBE.contains(), haversine_km(*COORDINATE, *SITE))
-    return placed.withColumn("distance_km", distance).drop(*SITE)
-
-
 def active_stations(stations: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
     """The stations that reported any measure in the 48 hours up to `as_of`."""
     reporting = (

@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.analytics.network import with_nearest_station
 from stationlake.functions.measures import is_plausible
 from stationlake.functions.times import (
     DAY,
@@ -24,11 +23,12 @@ from stationlake.functions.times import (
     shifted,
     time_slot,
 )
-from stationlake.lake.silver import current_readings
 from stationlake.operators.checked import Checked
 from stationlake.operators.coordinates import check_coordinates
-from stationlake.operators.keyed import skew_join
+from stationlake.operators.keyed import having_key_in, skew_join
+from stationlake.operators.readings import current_readings
 from stationlake.operators.sequences import join_best_so_far, number_rows
+from stationlake.operators.stations import with_nearest_station
 from stationlake.schemas import COORDINATE, MEASURES, READING_KEY
 
 
@@ -57,7 +57,7 @@ def location_observations(requests: DataFrame, stations: DataFrame, current: Dat
 
 def station_history(calls: DataFrame, readings: DataFrame) -> DataFrame:
     """All current readings of the stations that were asked for by their exact key, once each."""
-    asked = skew_join(readings, calls.select("geohash").distinct(), ["geohash"], "semi")
+    asked = having_key_in(readings, calls, "geohash")
     return current_readings(asked).select(*READING_KEY, *MEASURES)
 
 

@@ -32,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, data_dir, output = (options.pop(name) for name in ("job", "data_dir", "output"))
+    if output and "rejects_to" in options:
+        options["rejects_to"] = options["rejects_to"] or f"{output.rstrip('/')}_rejects"
     try:
         result = job(build_session(), data_dir, **options)
     except RejectedRowsError as error:

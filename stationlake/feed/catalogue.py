@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.analytics.network import with_nearest_station, with_station_distance
 from stationlake.functions.geo import geohash_centre
 from stationlake.functions.times import HOUR, time_slot, utc_day
 from stationlake.operators.coordinates import on_globe
 from stationlake.operators.sequences import collapse_runs, number_rows
+from stationlake.operators.stations import with_nearest_station, with_station_distance
 from stationlake.schemas import COORDINATE, STATION_DESCRIPTION
 from stationlake.session import materialize
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from stationlake.functions.measures import finite
 from stationlake.functions.times import on_days
 from stationlake.lake.layout import Lake
-from stationlake.lake.silver import current_readings, with_station, with_utc_day
 from stationlake.operators.keyed import skew_join
+from stationlake.operators.readings import current_readings, with_utc_day
+from stationlake.operators.stations import with_station
+from stationlake.schemas import STATION_DAY
 from stationlake.session import materialize
 
-STATION_DAY = ["geohash", "utc_day"]
-
 
 def daily_metrics(current: DataFrame) -> DataFrame:
     """Figures over the finite values of each station and day. No range check applies."""
@@ -62,9 +62,10 @@ def refresh_gold(lake: Lake, readings: DataFrame, since: datetime) -> DataFrame:
         .dropna()
     )
     fresh = daily_metrics(skew_join(current_readings(candidates), touched, STATION_DAY, "semi"))
-    unaffected = lake.gold.read(days).join(touched, STATION_DAY, "anti")
+    unaffected = skew_join(lake.gold.read(days), touched, STATION_DAY, "anti")
     lake.gold.replace_days(unaffected.unionByName(fresh), days)
-    return lake.gold.read().join(touched, STATION_DAY, "left").fillna({"refresh_action": "kept"})
+    refreshed = skew_join(lake.gold.read(), touched, STATION_DAY, "left")
+    return refreshed.fillna({"refresh_action": "kept"})
 
 
 def follow_silver(lake: Lake) -> None:

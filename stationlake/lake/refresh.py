@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stationlake.lake import bronze, gold, silver
 from stationlake.lake.layout import Lake
-from stationlake.registry.store import load_registry, write_registry
+from stationlake.lake.registry_store import load_registry, write_registry
 
 
 def refresh_lake(lake: Lake, responses: DataFrame, entries: DataFrame | None = None) -> None:

@@ -10,41 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.feed.payloads import distinct_answers, judge_histories, unpack_histories
-from stationlake.functions.times import utc_day
 from stationlake.lake.bronze import ANSWER_KEY, with_ingest_date
 from stationlake.lake.layout import Lake
-from stationlake.operators.keyed import first_per_key, skew_join
+from stationlake.operators.readings import current_readings, with_utc_day
+from stationlake.operators.stations import with_station
 from stationlake.schemas import READING_KEY, STATION_DESCRIPTION
 from stationlake.session import materialize
 from stationlake.sources.service import HISTORY
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """The row with the latest `fetched_at` for each station and time.
-
-    Among equally late rows, the lowest `reading_id` wins; then, for rows decoded from answers,
-    the highest `response_id` and the lowest `pos`.
-    """
-    precedence = {
-        "fetched_at": F.desc,
-        "reading_id": F.asc_nulls_last,
-        "response_id": F.desc,
-        "pos": F.asc,
-    }
-    order = [direction(name) for name, direction in precedence.items() if name in readings.columns]
-    return first_per_key(readings, READING_KEY, order)
-
-
-def with_utc_day(readings: DataFrame) -> DataFrame:
-    """Add the UTC day on which a reading was observed."""
-    return readings.withColumn("utc_day", utc_day("datetime"))
-
-
-def with_station(rows: DataFrame, stations: DataFrame, *fields: str) -> DataFrame:
-    """Add catalogue fields by `geohash`; they are null for a station that is not listed."""
-    return skew_join(rows, stations.select("geohash", *fields), ["geohash"], "left")
-
-
 def publish_observations(lake: Lake, current: DataFrame, stations: DataFrame) -> None:
     """Replace the published table with the current readings and their stations' descriptions."""
     described = with_station(current, stations, *STATION_DESCRIPTION)

@@ -14,15 +14,15 @@ from stationlake.operators.sequences import with_hourly_lags
 from stationlake.schemas import READING_KEY
 from stationlake.session import materialize
 
-# The least scatter that a healthy sensor is assumed to have. Visibility is on a log scale, and
-# legitimately jumps when fog forms.
+# The least scatter that a healthy sensor is assumed to have. Visibility is compared on a log
+# scale and wind on a square-root scale, because both vary more when they are high.
 _MIN_SCATTER = {
     "temperature": 0.4,
     "humidity": 2.0,
     "mslp": 1.0,
     "visibility": 0.8,
-    "wind_speed": 0.8,
-    "wind_gust": 1.2,
+    "wind_speed": 0.3,
+    "wind_gust": 0.4,
 }
 _PEER_KM = 200.0
 _MIN_PEERS = 4
@@ -37,9 +37,9 @@ def score_sensor_anomalies(
     """Score each reading by its most unusual measure, in robust standard deviations.
 
     Each measure has two kinds of `evidence`. Its 'jump' from the closer of the adjacent hours
-    shows spikes. Its 'drift' from the median of the surrounding stations shows frozen and
-    wandering sensors. A station's usual level and scatter of both are learned from its quartiles,
-    so a hilltop that is always colder is not a fault, and faults don't widen their own limits.
+    shows spikes. Its 'drift' from the median of the surrounding stations shows wandering
+    sensors. A station's usual level and scatter of both are learned from its quartiles, so a
+    hilltop that is always colder is not a fault, and faults don't widen their own limits.
     """
     residuals = materialize(_residuals(current, stations))
     signals = [(kind, measure) for kind in ("jump", "drift") for measure in _MIN_SCATTER]
@@ -72,7 +72,8 @@ def score_sensor_anomalies(
 
 def _residuals(current: DataFrame, stations: DataFrame) -> DataFrame:
     values = {measure: plausible(measure).cast("double") for measure in _MIN_SCATTER}
-    values["visibility"] = F.log1p(values["visibility"])
+    for measure, scale in (("visibility", F.log1p), ("wind_speed", F.sqrt), ("wind_gust", F.sqrt)):
+        values[measure] = scale(values[measure])
     areas = on_globe(stations).select("geohash", clique_cell(_PEER_KM).alias("area"))
     readings = materialize(
         skew_join(current, areas, ["geohash"], "left").select(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.keyed import skew_join
-from stationlake.session import map_partitions, materialize
+from stationlake.session import map_partitions, materialize, tasks_for
 
 EDGES_PER_TASK = 1_000_000
 
@@ -21,7 +20,7 @@ def with_components(
 ) -> DataFrame:
     """Add `component` to `nodes`: the least `node` that chains of edges (`node`, `other`) reach.
 
-    Edges are cut into ranges of about `edges_per_task`, and every task contracts its own range.
+    Edges are cut into ranges of up to `edges_per_task`, and every task collapses its own range.
     Only nodes that several ranges share leave edges for the next, much smaller, graph. When
     nearby nodes have nearby ids, a few such steps settle chains of any length.
     """
@@ -33,7 +32,7 @@ def with_components(
 
 def _label_graph(edges: DataFrame, edges_per_task: int) -> DataFrame:
     edges = materialize(edges.select("node", "other"))
-    n_tasks = max(1, math.ceil(edges.count() / edges_per_task))
+    n_tasks = tasks_for(edges, edges_per_task)
     ranges = edges.repartitionByRange(n_tasks, "node", "other")
     local = map_partitions(ranges, _label_range, "node bigint, component bigint")
     if n_tasks == 1:
@@ -41,14 +40,14 @@ def _label_graph(edges: DataFrame, edges_per_task: int) -> DataFrame:
 
     local = materialize(local)
     least = local.groupBy("node").agg(F.min("component").alias("least"))
-    contracted = (
+    remaining = (
         skew_join(local, least, ["node"])
         .where("component != least")
         .selectExpr("component AS node", "least AS other")
         .distinct()
     )
     roots = least.selectExpr("node AS member", "least AS node")
-    return with_components(roots, contracted, edges_per_task).selectExpr(
+    return with_components(roots, remaining, edges_per_task).selectExpr(
         "member AS node", "component"
     )
 

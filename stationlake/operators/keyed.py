@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import ColumnOrName
+from stationlake.session import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What a broadcast hash table needs for each entry besides the text, which it holds twice.
+_BYTES_PER_ENTRY = 80
 
 
 def top_per_key(
@@ -52,3 +57,17 @@ def skew_join(
     on = F.expr(" AND ".join(equalities))
     renamed = other.withColumnsRenamed(dict(zip(keys, other_keys)))
     return rows.join(renamed, on if condition is None else on & condition, how).drop(*other_keys)
+
+
+def having_key_in(
+    rows: DataFrame, other: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The rows whose text column `key` occurs in `other`, however often it does.
+
+    Spark cannot foresee how few the distinct keys are, and would shuffle `rows` while finding out.
+    So they are measured first: if they fit a broadcast, `rows` is filtered where it lies.
+    """
+    keys = materialize(other.select(key).dropna().distinct())
+    (n_bytes,) = keys.agg(F.sum(2 * F.octet_length(key) + _BYTES_PER_ENTRY)).first()
+    fits = (n_bytes or 0) <= max_broadcast_bytes
+    return skew_join(rows, F.broadcast(keys) if fits else keys, [key], "semi")

@@ -7,7 +7,6 @@ that share sets should sort close together, so that most sets fall inside one ta
 from __future__ import annotations
 
 import heapq
-import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.keyed import skew_join
-from stationlake.session import map_partitions, materialize
+from stationlake.session import map_partitions, materialize, tasks_for
 
 MEMBERS_PER_TASK = 500_000
 
@@ -48,8 +47,8 @@ def greedy_cover(
     items, and a set that spans several tasks is chosen once all of them vote for it.
     """
     chosen = members.select("set_id").limit(0)
-    while n_members := members.count():
-        n_tasks = math.ceil(n_members / members_per_task)
+    while True:
+        n_tasks = tasks_for(members, members_per_task)
         gains = members.groupBy("set_id").agg(F.count("*").alias("gain"))
         ranges = skew_join(members, gains, ["set_id"]).repartitionByRange(n_tasks, *item)
         votes = map_partitions(
@@ -63,10 +62,9 @@ def greedy_cover(
         )
         chosen = chosen.union(winners)
         if n_tasks == 1:
-            break
+            return chosen
         covered = skew_join(members, winners, ["set_id"], "semi").select(*item)
         members = materialize(skew_join(members, covered, item, "anti"))
-    return chosen
 
 
 def _vote(batches: Iterator[pa.RecordBatch], item: Sequence[str]) -> Iterator[pa.RecordBatch]:

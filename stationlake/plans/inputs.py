@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.feed.payloads import distinct_answers
-from stationlake.lake.silver import current_readings
+from stationlake.operators.readings import current_readings
 from stationlake.registry.records import dedupe_locations
 from stationlake.sources.service import Endpoint, RecordedTransport, WeatherService
 from stationlake.sources.tables import read_table

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationlake.feed.payloads import body_fingerprint
 from stationlake.lake import bronze, gold, refresh, silver
 from stationlake.lake.layout import Lake
+from stationlake.lake.registry_store import load_registry
 from stationlake.plans import inputs
 from stationlake.plans.shared_sql import (
     DAILY_FIGURES,
@@ -18,7 +19,6 @@ from stationlake.plans.shared_sql import (
     WITH_SHARED,
     day_of,
 )
-from stationlake.registry.store import load_registry
 from stationlake.schemas import MEASURES, READING_KEY, STATION_DESCRIPTION
 from stationlake.sources.service import HISTORY
 from stationlake.sources.tables import read_table, read_tables

@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.analytics import demand, network
 from stationlake.operators import coordinates
+from stationlake.operators.stations import nearest_stations, with_nearest_station
 from stationlake.plans import inputs
-from stationlake.plans.shared_sql import (
-    MEASURE_LIST,
-    RECENT,
-    STATION_LIST,
-    WITH_SHARED,
-    km_between,
-)
+from stationlake.plans.shared_sql import MEASURE_LIST, RECENT, STATION_LIST, WITH_SHARED, km_between
 from stationlake.schemas import COORDINATE, STATION_FIELDS
 from stationlake.sources.tables import read_table, read_tables
 
@@ -48,7 +43,7 @@ SELECT * FROM location_requests WHERE lat BETWEEN 49 AND 61 AND lon BETWEEN -11
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every valid request to its nearest station, anywhere on the globe."""
     requests, stations = read_tables(spark, data_dir, "location_requests", "stations")
-    matched = network.with_nearest_station(coordinates.on_globe(requests), stations)
+    matched = with_nearest_station(coordinates.on_globe(requests), stations)
     return matched.select("request_id", *COORDINATE, "station_ord", *STATION_FIELDS, "distance_km")
 
 
@@ -62,7 +57,7 @@ def nearest_active_stations(
 ) -> DataFrame:
     """Give each registered location its closest stations that are actually reporting."""
     active = network.active_stations(*read_tables(spark, data_dir, "stations", "readings"), as_of)
-    ranked = network.nearest_stations(inputs.registry(spark, data_dir), active, count)
+    ranked = nearest_stations(inputs.registry(spark, data_dir), active, count)
     return ranked.select("entry_id", "station_rank", "geohash", "distance_km").dropna()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.analytics import completeness, neighbours, observations, quality
 from stationlake.functions.measures import COMPASS_POINTS
-from stationlake.lake.silver import current_readings
+from stationlake.operators.readings import current_readings
 from stationlake.plans import inputs
 from stationlake.plans.shared_sql import AS_OF_TIME, MEASURE_LIST, RECENT, WITH_SHARED, km_between
 from stationlake.registry.records import only_registered, station_keys

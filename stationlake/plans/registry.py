@@ -6,17 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.analytics.network import with_station_distance
+from stationlake.lake import registry_store
 from stationlake.lake.layout import Lake
+from stationlake.operators.stations import with_station_distance
 from stationlake.plans import inputs
-from stationlake.plans.shared_sql import (
-    RESOLVE_TIME,
-    STATION_LIST,
-    VALID,
-    WITH_SHARED,
-    km_between,
-)
-from stationlake.registry import documents, history, records, store
+from stationlake.plans.shared_sql import RESOLVE_TIME, STATION_LIST, VALID, WITH_SHARED, km_between
+from stationlake.registry import documents, history, records
 from stationlake.schemas import COORDINATE, REGISTRY_COLUMNS
 from stationlake.sources.service import NEAREST
 from stationlake.sources.tables import empty_table, read_table, read_tables
@@ -138,7 +133,7 @@ def update_registry(
     entries, requests = read_tables(spark, data_dir, "registry_entries", "location_requests")
     service = inputs.service(spark, data_dir, live, NEAREST)
     lake = Lake.open(spark, lake_root)
-    saved = store.update_registry(lake, requests, service, run_time, entries, strict)
+    saved = registry_store.update_registry(lake, requests, service, run_time, entries, strict)
     return saved.select(*_FLAT_RECORD, "is_new", "outcome")
 
 
@@ -166,7 +161,7 @@ def write_registry(
 ) -> DataFrame:
     """Publish the registry as a snapshot with a JSON export, and read the snapshot back."""
     lake = Lake.open(spark, lake_root)
-    store.write_registry(lake, inputs.registry(spark, data_dir))
+    registry_store.write_registry(lake, inputs.registry(spark, data_dir))
     return records.flag_cached(lake.registry.read()).select(
         *COORDINATE,
         "has_station",

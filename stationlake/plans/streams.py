@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.lake.layout import Lake
+from stationlake.lake.registry_store import load_registry
 from stationlake.plans import inputs
 from stationlake.plans.shared_sql import MEASURE_LIST, WITH_SHARED
-from stationlake.registry.store import load_registry
 from stationlake.schemas import MEASURES, READING_KEY
 from stationlake.sources.tables import read_table, stream_table
 from stationlake.streaming import ingestion, monitoring, requests

@@ -11,11 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.analytics.network import nearest_stations, with_station_distance
 from stationlake.functions.geo import canonical_coordinate
 from stationlake.operators.checked import Checked
 from stationlake.operators.coordinates import check_coordinates, on_globe
-from stationlake.operators.keyed import skew_join
+from stationlake.operators.keyed import having_key_in
+from stationlake.operators.stations import nearest_stations, with_station_distance
 from stationlake.schemas import COORDINATE, STATION_FIELDS
 from stationlake.session import materialize
 
@@ -107,8 +107,7 @@ def station_keys(registry: DataFrame) -> DataFrame:
 
 def only_registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows whose `geohash` some record names, not multiplied by how many do."""
-    keys = station_keys(registry).select("geohash")
-    return skew_join(rows, keys, ["geohash"], "semi")
+    return having_key_in(rows, with_station_key(registry), "geohash")
 
 
 def with_station_key(records: DataFrame) -> DataFrame:

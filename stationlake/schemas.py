@@ -43,6 +43,7 @@ REGISTRY_ITEM_FORMAT = StructType(
 
 COORDINATE = ("lat", "lon")
 READING_KEY = ("geohash", "datetime")
+STATION_DAY = ("geohash", "utc_day")
 MEASURES = tuple(name for name in READING_FORMAT.names if name != "datetime")
 STATION_FIELDS = tuple(STATION_FORMAT.names)
 STATION_DESCRIPTION = tuple(name for name in STATION_FIELDS if name != "geohash")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 import stationlake
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MIN_ROWS_PER_TASK = 2_000
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -86,3 +88,10 @@ def map_partitions(
     """`mapInArrow` with a function of this package, which executors need not have installed."""
     cloudpickle.register_pickle_by_value(stationlake)
     return rows.mapInArrow(function, schema)
+
+
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks that each holds at most about `rows_per_task`; more if cores would be idle."""
+    n_rows = rows.count()
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(n_rows / rows_per_task), min(n_cores, n_rows // _MIN_ROWS_PER_TASK))

@@ -52,11 +52,11 @@ class LakeTable:
     def version(self, number: int | None = None) -> Version:
         """The newest version, or the one with that number. Version 0 is the empty table."""
         if number is None:
-            published = self.folder.names("_versions/*.json")
-            number = max((int(name.removesuffix(".json")) for name in published), default=0)
+            newest = self.folder.last_name("_versions/*.json")
+            number = int(newest.removesuffix(".json")) if newest else 0
         if number == 0:
             return Version(0, [], 0)
-        return Version(**json.loads(self.folder.read_text(f"_versions/{number}.json")))
+        return Version(**json.loads(self.folder.read_text(_version_file(number))))
 
     def read(self, days: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The table's rows, or only those of `days`. An unwritten table is empty."""
@@ -144,7 +144,7 @@ class LakeTable:
         upstream = before.upstream if upstream is None else upstream
         if (folders, upstream) != (before.folders, before.upstream):
             after = Version(before.number + 1, folders, upstream)
-            self.folder.publish_text(f"_versions/{after.number}.json", json.dumps(after._asdict()))
+            self.folder.publish_text(_version_file(after.number), json.dumps(after._asdict()))
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders, published or not."""
@@ -158,5 +158,9 @@ class LakeTable:
         return f"{self.folder.uri}/{folder}"
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
 def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -36,8 +37,10 @@ class Storage:
 
     def connect(self, spark: SparkSession, location: str) -> str:
         """Give the session access to the backend, and return the URI of `location`."""
+        # Unlike the session's own settings, these are not logged with every query.
+        hadoop_settings = spark.sparkContext._jsc.hadoopConfiguration()
         for name, value in self.settings.items():
-            spark.conf.set(name, value)
+            hadoop_settings.set(name, value)
         return self.uri(location)
 
 
@@ -91,8 +94,12 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last part of each path that matches a glob pattern, in order."""
-        matches = self._files.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of those names, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -114,5 +121,8 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
-    def _path(self, name: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._files.globStatus(self._path(pattern)) or []
+
+    def _path(self, name: str) -> JavaObject:
         return self._new_path(f"{self.uri}/{name}")

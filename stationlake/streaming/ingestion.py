@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from stationlake.lake.bronze import ingest_bronze, with_ingest_date
 from stationlake.lake.layout import Lake
-from stationlake.lake.silver import current_readings, upsert_silver, with_utc_day
+from stationlake.lake.silver import upsert_silver
 from stationlake.operators.keyed import drop_copies
+from stationlake.operators.readings import current_readings, with_utc_day
 from stationlake.schemas import READING_KEY
 from stationlake.streaming.triggers import catch_up, is_timely
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stationlake.functions.measures import FROST_BELOW, HEAT_FROM, plausible
 from stationlake.functions.times import HISTORY_SPAN, HOUR, micros, shifted, utc_day
 from stationlake.lake.layout import Lake
-from stationlake.lake.silver import with_station
 from stationlake.operators.sequences import merge_spans
+from stationlake.operators.stations import with_station
 from stationlake.sources.lake_table import LakeTable
 from stationlake.streaming.triggers import catch_up, is_timely
 

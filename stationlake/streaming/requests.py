@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.analytics.network import nearest_stations
 from stationlake.functions.geo import canonical_coordinate
 from stationlake.functions.times import DAY, MINUTE, floor_div, micros, shifted, utc_day
 from stationlake.lake.layout import Lake
 from stationlake.operators.coordinates import check_coordinates, on_globe
-from stationlake.operators.keyed import drop_copies, first_per_key, skew_join
+from stationlake.operators.keyed import drop_copies, skew_join
 from stationlake.operators.sequences import join_best_so_far
+from stationlake.operators.stations import nearest_stations
 from stationlake.schemas import COORDINATE
 from stationlake.session import materialize
 from stationlake.sources.service import is_success

@@ -24,6 +24,12 @@ def test_options_reach_the_job_and_its_result_is_written(spark, data_dir, tmp_pa
     assert tuples(spark.read.parquet(output), "recency", "datetime") == [(1, at(48)), (2, at(1))]
 
 
+def test_rejects_are_reported_beside_the_output(spark, data_dir, tmp_path):
+    cli.main(["location_observations", data_dir, "--output", str(tmp_path / "found")])
+    rejects = spark.read.parquet(str(tmp_path / "found_rejects"))
+    assert tuples(rejects, "request_id", "reason") == [(1, "bad_lat")]
+
+
 def test_a_strict_job_exits_with_the_reason(data_dir, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["validate_coordinates", data_dir, "--strict"])

@@ -8,7 +8,7 @@ from stationlake.lake import refresh
 from stationlake.plans import feed, registry
 from stationlake.plans import lake as jobs
 from stationlake.sources.tables import read_tables
-from tests.compare import assert_matches_sql, assert_same_table, run_sql
+from tests.compare import assert_matches_sql, assert_same_table
 from tests.samples import Stop, at, body, element, station, tuples, write_tables
 
 LAYERS = ["bronze/answers", "bronze/readings", "quarantine", "silver/readings", "station_days"]

@@ -9,10 +9,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from stationlake.lake import registry_store
 from stationlake.lake.layout import Lake
 from stationlake.operators.checked import RejectedRowsError
 from stationlake.plans import inputs, registry
-from stationlake.registry import documents, records, store
+from stationlake.registry import documents, records
 from stationlake.schemas import REGISTRY_COLUMNS, REGISTRY_FIELDS, STATION_FIELDS
 from stationlake.sources.service import NEAREST, RecordedTransport, WeatherService
 from tests.samples import Stop, at, body, frame, station, tuples
@@ -30,7 +31,7 @@ def update(spark, lake, tmp_path):
     transport = RecordedTransport({NEAREST: frame(spark, lookups, "nearest_responses")})
     service = WeatherService(transport, archive=str(tmp_path / "calls"))
     requests = frame(spark, [(lat, lat, 0.0, at(0)) for lat in (1, 3, 4, 99)], "location_requests")
-    return partial(store.update_registry, lake, requests, service)
+    return partial(registry_store.update_registry, lake, requests, service)
 
 
 def test_a_document_may_say_long_for_lon(spark, tmp_path):
@@ -44,7 +45,7 @@ def test_a_document_may_say_long_for_lon(spark, tmp_path):
 def test_a_missing_document_is_an_empty_typed_registry(spark, lake, tmp_path):
     loaded = documents.load_document(spark, str(tmp_path / "nowhere"))
     assert loaded.isEmpty()
-    assert loaded.dtypes == store.load_registry(lake).dtypes
+    assert loaded.dtypes == registry_store.load_registry(lake).dtypes
 
 
 def test_a_file_in_place_of_the_folder_is_refused(spark, tmp_path):
@@ -116,12 +117,13 @@ def test_records_stay_pending_without_a_catalogue(spark):
 
 
 def test_a_snapshot_is_not_published_without_its_export(spark, lake, monkeypatch, tmp_path):
-    store.write_registry(lake, frame(spark, [(1.0, 2.0, station("a"), at(0))], REGISTRY_COLUMNS))
+    first = frame(spark, [(1.0, 2.0, station("a"), at(0))], REGISTRY_COLUMNS)
+    registry_store.write_registry(lake, first)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(store, "export_documents", Mock(side_effect=Stop))
-        store.write_registry(lake, frame(spark, [(3.0, 4.0)], REGISTRY_COLUMNS))
+        patch.setattr(registry_store, "export_documents", Mock(side_effect=Stop))
+        registry_store.write_registry(lake, frame(spark, [(3.0, 4.0)], REGISTRY_COLUMNS))
     assert tuples(lake.registry.read(), *BRIEF) == [(1.0, "a", at(0))]
 
-    other = Lake(spark, str(tmp_path / "other"))
-    store.import_document(other, store.export_folder(lake), documents.EXPORT_PATTERN)
+    other, export = Lake(spark, str(tmp_path / "other")), registry_store.export_folder(lake)
+    registry_store.import_document(other, export, documents.EXPORT_PATTERN)
     assert tuples(other.registry.read(), *FLAT) == tuples(lake.registry.read(), *FLAT)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from stationlake.operators.keyed import skew_join
+from stationlake.operators.keyed import having_key_in, skew_join
 from stationlake.plans import feed, readings, weather
 from tests.samples import executed_plan
 
@@ -23,6 +23,14 @@ def test_a_hot_key_is_split_even_against_an_aggregate(large_scale, how, n_rows):
     assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
+def test_keys_are_broadcast_only_if_measured_to_be_small(large_scale, limit, join):
+    rows, wanted = (large_scale.range(900).selectExpr(f"string(id % {n}) AS key") for n in (90, 30))
+    found = having_key_in(rows, wanted, "key", max_broadcast_bytes=limit)
+    assert join in executed_plan(found)
+    assert found.count() == 300
+
+
 def test_repeated_polls_are_thinned_before_the_first_shuffle(large_scale, small_dir):
     plan = executed_plan(weather.degree_days(large_scale, small_dir))
     below_last_exchange = plan.rpartition("Exchange")[2]

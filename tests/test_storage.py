@@ -37,7 +37,7 @@ def test_the_file_backend_takes_locations_as_they_are(environment, location):
     assert Storage.from_environment(environment).uri(location) == location
 
 
-def test_the_aws_backend_reads_its_endpoint_and_keys(large_scale):
+def test_the_aws_backend_reads_its_endpoint_and_keys(spark):
     storage = Storage.from_environment(
         {
             "STORAGE_BACKEND": "AWS",
@@ -46,9 +46,10 @@ def test_the_aws_backend_reads_its_endpoint_and_keys(large_scale):
             "AWS_SECRET_ACCESS_KEY": "made-up-secret",
         }
     )
-    assert storage.connect(large_scale, "bucket/lake") == "s3a://bucket/lake"
-    assert large_scale.conf.get("fs.s3a.endpoint") == "http://store.example:9000"
-    assert large_scale.conf.get("fs.s3a.secret.key") == "made-up-secret"
+    assert storage.connect(spark, "bucket/lake") == "s3a://bucket/lake"
+    hadoop_settings = spark.sparkContext._jsc.hadoopConfiguration()
+    assert hadoop_settings.get("fs.s3a.endpoint") == "http://store.example:9000"
+    assert hadoop_settings.get("fs.s3a.secret.key") == "made-up-secret"
     assert "made-up" not in repr(storage)
 
 
@@ -130,3 +131,9 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.publish_text("1.json", "second")
     assert folder.read_text("1.json") == "first"
+
+
+def test_the_newest_of_many_versions_is_current(table):
+    for upstream in range(1, 13):
+        table.publish([], upstream)
+    assert table.version() == (12, [], 12)
