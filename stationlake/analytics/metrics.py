@@ -35,7 +35,7 @@ def regional_metrics(current: DataFrame, stations: DataFrame) -> DataFrame:
         "max_wind_gust": F.max("max_wind_gust"),
     }
     return (
-        with_station(_station_days(current), stations, "country", "region")
+        with_station(_station_days(current), stations, "country", "region", spread_by="utc_day")
         .groupingSets([group, ["country", "utc_day"], ["utc_day"]], *group)
         .agg(grain.alias("grain"), *(figure.alias(name) for name, figure in figures.items()))
         .select("grain", *group, *figures)
@@ -49,8 +49,9 @@ def daily_extremes(current: DataFrame, stations: DataFrame, count: int = 3) -> D
         "min_temperature": "coldest",
         "max_wind_gust": "gustiest",
     }
+    days = _station_days(current)
     entrants = (
-        with_station(_station_days(current), stations, "country", "station_ord")
+        with_station(days, stations, "country", "station_ord", spread_by="utc_day")
         .withColumnsRenamed(categories)
         .unpivot(
             ["country", "station_ord", *STATION_DAY],

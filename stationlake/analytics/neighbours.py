@@ -15,7 +15,7 @@ from stationlake.functions.geo import haversine_km
 from stationlake.functions.grid import clique_cell
 from stationlake.functions.measures import is_plausible
 from stationlake.operators.coordinates import on_globe
-from stationlake.operators.keyed import skew_join
+from stationlake.operators.keyed import join_dimension, skew_join
 from stationlake.operators.proximity import SITE, cell_pairs
 from stationlake.schemas import COORDINATE, READING_KEY
 from stationlake.session import materialize
@@ -43,7 +43,7 @@ def neighbour_check(
     placed = on_globe(stations).select("geohash", *COORDINATE, clique_cell(cell_km).alias("cell"))
     near_cells = materialize(cell_pairs(placed, cell_km, radius_km))
     usable = current.where(is_plausible("temperature")).select(*READING_KEY, "temperature")
-    usable = materialize(skew_join(usable, placed, ["geohash"]))
+    usable = materialize(join_dimension(usable, placed, "geohash", "inner", spread_by="datetime"))
 
     uneven = _surroundings(usable, near_cells).where(
         (F.col("n") > min_neighbours) & (is_suspect("low") | is_suspect("high"))

@@ -57,7 +57,7 @@ def location_observations(requests: DataFrame, stations: DataFrame, current: Dat
 
 def station_history(calls: DataFrame, readings: DataFrame) -> DataFrame:
     """All current readings of the stations that were asked for by their exact key, once each."""
-    asked = having_key_in(readings, calls, "geohash")
+    asked = having_key_in(readings, calls, "geohash", spread_by="datetime")
     return current_readings(asked).select(*READING_KEY, *MEASURES)
 
 

@@ -16,6 +16,23 @@ from stationlake.session import build_session
 
 Job = Callable[..., DataFrame]
 
+_OPTION_HELP = {
+    "archive": "a folder in which to keep the raw answers",
+    "as_of": "the moment to report on",
+    "count": "how many stations to find for each location",
+    "lake_root": "the lake to write to; without it, a new scratch lake is used",
+    "last_refresh": "when gold was last refreshed",
+    "link_km": "the distance up to which two stations are linked",
+    "live": "call the weather service instead of replaying its recorded answers",
+    "n_zones": "the number of zones",
+    "radius_km": "the distance up to which a station is in reach",
+    "rejects_to": "a new folder for the rejected rows; without it, OUTPUT_rejects is used",
+    "run_time": "the time to stamp resolved records with",
+    "strict": "fail instead of setting rows aside",
+    "test_from": "the end of the training data",
+    "to_gold": "carry the new readings on to silver and gold",
+}
+
 
 def named_jobs() -> dict[str, Job]:
     """Every public function of the `plans` modules, by name."""
@@ -55,12 +72,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result, as Parquet")
         types = typing.get_type_hints(job)
         for option, default in (job.__kwdefaults__ or {}).items():
-            flag = f"--{option.replace('_', '-')}"
+            flag, text = f"--{option.replace('_', '-')}", _OPTION_HELP.get(option, "")
             if types[option] is bool:
-                command.add_argument(flag, action="store_true")
+                command.add_argument(flag, action="store_true", help=text)
             else:
                 parse = {datetime: _instant, int: int, float: float}.get(types[option], str)
-                command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+                text += f" (default: {default})" if default is not None else ""
+                command.add_argument(flag, type=parse, default=default, help=text)
     return parser
 
 

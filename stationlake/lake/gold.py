@@ -39,7 +39,8 @@ def daily_metrics(current: DataFrame) -> DataFrame:
 
 def publish_weather_metrics(lake: Lake, metrics: DataFrame, stations: DataFrame) -> None:
     """Replace the published table with daily figures and their stations' region and country."""
-    lake.weather_metrics.overwrite(with_station(metrics, stations, "region", "country"))
+    described = with_station(metrics, stations, "region", "country", spread_by="utc_day")
+    lake.weather_metrics.overwrite(described)
 
 
 def rebuild_gold(lake: Lake, readings: DataFrame) -> None:

@@ -18,5 +18,10 @@ def refresh_lake(lake: Lake, responses: DataFrame, entries: DataFrame | None = N
     if entries is not None:
         write_registry(lake, load_registry(lake, entries))
     bronze.ingest_bronze(lake, lake.registry.read(), responses)
+    promote(lake)
+
+
+def promote(lake: Lake) -> None:
+    """Carry whatever is new in bronze on to silver and gold."""
     silver.follow_bronze(lake)
     gold.follow_silver(lake)

@@ -11,6 +11,7 @@ from stationlake.functions.times import HOUR, time_slot
 from stationlake.operators.coordinates import on_globe
 from stationlake.operators.keyed import skew_join
 from stationlake.operators.sequences import with_hourly_lags
+from stationlake.operators.stations import with_station
 from stationlake.schemas import READING_KEY
 from stationlake.session import materialize
 
@@ -62,7 +63,7 @@ def score_sensor_anomalies(
         )
 
     return (
-        skew_join(residuals, normal, ["geohash"])
+        with_station(residuals, materialize(normal), *normal.columns[1:])
         .withColumn("worst", F.greatest(*(finding(*signal) for signal in signals)))
         .withColumn("worst", F.when(F.col("worst.anomaly_score").isNotNull(), F.col("worst")))
         .select(*READING_KEY, "worst.*")
@@ -76,7 +77,7 @@ def _residuals(current: DataFrame, stations: DataFrame) -> DataFrame:
         values[measure] = scale(values[measure])
     areas = on_globe(stations).select("geohash", clique_cell(_PEER_KM).alias("area"))
     readings = materialize(
-        skew_join(current, areas, ["geohash"], "left").select(
+        with_station(current, areas, "area").select(
             *READING_KEY,
             "area",
             time_slot("datetime", HOUR).alias("hour"),

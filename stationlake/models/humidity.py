@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stationlake.functions.measures import PLAUSIBLE_RANGES, is_plausible, plausible
 from stationlake.functions.times import HOUR, time_slot
 from stationlake.models.linear import as_features, clipped, daily_cycle, fit_linear
-from stationlake.operators.keyed import skew_join
 from stationlake.operators.sequences import with_hourly_lags
+from stationlake.operators.stations import with_station
 from stationlake.schemas import READING_KEY
 from stationlake.session import materialize
 
@@ -55,7 +55,7 @@ def impute_humidity(current: DataFrame, hold_out_every: int = 7) -> DataFrame:
         **daily_cycle("datetime"),
     }
     neighbourhood = {"nearby": F.col("nearby"), "warming": clipped(F.col("warming"), -3, 3)}
-    examples = skew_join(readings, materialize(climate), ["geohash"]).select(
+    examples = with_station(readings, materialize(climate), "usual", "usual_temperature").select(
         *READING_KEY,
         "actual",
         "known",

@@ -12,8 +12,10 @@ from stationlake.functions.columns import ColumnOrName
 from stationlake.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-# What a broadcast hash table needs for each entry besides the text, which it holds twice.
-_BYTES_PER_ENTRY = 80
+_HASH_TABLE_BYTES_PER_ROW = 80
+_N_SALTS = 16
+
+JoinKind = Literal["inner", "left", "semi", "anti"]
 
 
 def top_per_key(
@@ -42,7 +44,7 @@ def skew_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left", "semi", "anti"] = "inner",
+    how: JoinKind = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
     """Join on equal `keys` and `condition`, splitting the rows of a hot key over many tasks.
@@ -59,15 +61,29 @@ def skew_join(
     return rows.join(renamed, on if condition is None else on & condition, how).drop(*other_keys)
 
 
-def having_key_in(
-    rows: DataFrame, other: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: JoinKind,
+    spread_by: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """The rows whose text column `key` occurs in `other`, however often it does.
+    """Join a large table to a far smaller, stored or materialised one with a row per `key`.
 
-    Spark cannot foresee how few the distinct keys are, and would shuffle `rows` while finding out.
-    So they are measured first: if they fit a broadcast, `rows` is filtered where it lies.
+    The dimension is measured first. If it fits a broadcast, `rows` are never shuffled. Otherwise
+    they are salted by the column `spread_by`, and the dimension is copied once for each salt.
     """
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_BYTES_PER_ROW
+    (n_bytes,) = dimension.agg(F.sum(row_bytes)).first()
+    if (n_bytes or 0) <= max_broadcast_bytes:
+        return skew_join(rows, F.broadcast(dimension), [key], how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _N_SALTS))
+    copies = dimension.withColumn("_salt", F.explode(F.expr(f"sequence(0L, {_N_SALTS - 1})")))
+    return skew_join(salted, copies, [key, "_salt"], how).drop("_salt")
+
+
+def having_key_in(rows: DataFrame, other: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows whose `key` occurs in `other`, not multiplied by how often it does."""
     keys = materialize(other.select(key).dropna().distinct())
-    (n_bytes,) = keys.agg(F.sum(2 * F.octet_length(key) + _BYTES_PER_ENTRY)).first()
-    fits = (n_bytes or 0) <= max_broadcast_bytes
-    return skew_join(rows, F.broadcast(keys) if fits else keys, [key], "semi")
+    return join_dimension(rows, keys, key, "semi", spread_by)

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.geo import GLOBE, haversine_km
 from stationlake.operators.coordinates import on_globe
-from stationlake.operators.keyed import skew_join
+from stationlake.operators.keyed import join_dimension, skew_join
 from stationlake.operators.proximity import SITE, join_nearest
 from stationlake.schemas import COORDINATE
 
 
-def with_station(rows: DataFrame, stations: DataFrame, *fields: str) -> DataFrame:
-    """Add catalogue fields by `geohash`; they are null for a station that is not listed."""
-    return skew_join(rows, stations.select("geohash", *fields), ["geohash"], "left")
+def with_station(
+    rows: DataFrame, stations: DataFrame, *fields: str, spread_by: str = "datetime"
+) -> DataFrame:
+    """Add `fields` from a table with a row per `geohash`; null for a station it does not list."""
+    return join_dimension(rows, stations.select("geohash", *fields), "geohash", "left", spread_by)
 
 
 def station_sites(stations: DataFrame) -> DataFrame:
@@ -43,6 +45,6 @@ def with_nearest_station(locations: DataFrame, stations: DataFrame) -> DataFrame
 
 def with_station_distance(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the `distance_km` to the station `geohash`; null unless both have a valid coordinate."""
-    placed = skew_join(rows, station_sites(stations).select("geohash", *SITE), ["geohash"], "left")
+    placed = with_station(rows, station_sites(stations), *SITE, spread_by="lon")
     distance = F.when(GLOBE.contains(), haversine_km(*COORDINATE, *SITE))
     return placed.withColumn("distance_km", distance).drop(*SITE)

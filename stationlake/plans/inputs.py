@@ -10,7 +10,7 @@ from stationlake.feed.payloads import distinct_answers
 from stationlake.operators.readings import current_readings
 from stationlake.registry.records import dedupe_locations
 from stationlake.sources.service import Endpoint, RecordedTransport, WeatherService
-from stationlake.sources.tables import read_table
+from stationlake.sources.tables import read_optional_table, read_table
 
 # Jobs are told the time rather than reading the clock, so that a run can be reproduced. Scheduled
 # runs pass their own times in place of these.
@@ -35,6 +35,11 @@ def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_locations(read_table(spark, data_dir, "registry_entries")).drop("n_entries")
 
 
+def new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries to add to a lake's own registry. The table may be missing."""
+    return read_optional_table(spark, data_dir, "registry_entries")
+
+
 def responses(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFrame:
     """An endpoint's recorded answers as they were delivered."""
     return read_table(spark, data_dir, f"{endpoint.name}_responses")

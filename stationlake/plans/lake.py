@@ -21,7 +21,7 @@ from stationlake.plans.shared_sql import (
 )
 from stationlake.schemas import MEASURES, READING_KEY, STATION_DESCRIPTION
 from stationlake.sources.service import HISTORY
-from stationlake.sources.tables import read_table, read_tables
+from stationlake.sources.tables import read_table
 
 _ANSWER = ("response_id", "geohash", "fetched_at")
 
@@ -58,8 +58,8 @@ FROM history_responses
 def ingest_bronze(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Land the answers for the registry's stations in bronze, raw and as typed readings."""
     lake = Lake.open(spark, lake_root)
-    entries, responses = read_tables(spark, data_dir, "registry_entries", "history_responses")
-    bronze.ingest_bronze(lake, load_registry(lake, entries), responses)
+    registry = load_registry(lake, inputs.new_entries(spark, data_dir))
+    bronze.ingest_bronze(lake, registry, inputs.responses(spark, data_dir, HISTORY))
     return bronze.ingestion_report(lake)
 
 
@@ -76,12 +76,19 @@ WHERE geohash IN (SELECT geohash FROM registry)
 
 
 def ingest_live_feed(
-    spark: SparkSession, data_dir: str, *, lake_root: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_root: str | None = None,
+    live: bool = False,
+    to_gold: bool = False,
 ) -> DataFrame:
     """Poll the service once for every registered station, within its limits, into bronze."""
     lake = Lake.open(spark, lake_root)
-    registry = load_registry(lake, read_table(spark, data_dir, "registry_entries"))
+    registry = load_registry(lake, inputs.new_entries(spark, data_dir))
     bronze.poll_stations(lake, registry, inputs.service(spark, data_dir, live, HISTORY))
+    if to_gold:
+        refresh.promote(lake)
     return bronze.ingestion_report(lake)
 
 
@@ -178,8 +185,8 @@ FROM latest JOIN actions USING (geohash, utc_day) GROUP BY ALL
 def refresh_lake(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Run the whole flow from registry and raw answers to gold; a stopped run can be resumed."""
     lake = Lake.open(spark, lake_root)
-    responses, entries = read_tables(spark, data_dir, "history_responses", "registry_entries")
-    refresh.refresh_lake(lake, responses, entries)
+    responses = inputs.responses(spark, data_dir, HISTORY)
+    refresh.refresh_lake(lake, responses, inputs.new_entries(spark, data_dir))
     return lake.gold.read()
 
 

@@ -130,7 +130,8 @@ def update_registry(
     strict: bool = False,
 ) -> DataFrame:
     """Load the registry, register new coordinates, look up uncached ones and save it atomically."""
-    entries, requests = read_tables(spark, data_dir, "registry_entries", "location_requests")
+    entries = inputs.new_entries(spark, data_dir)
+    requests = read_table(spark, data_dir, "location_requests")
     service = inputs.service(spark, data_dir, live, NEAREST)
     lake = Lake.open(spark, lake_root)
     saved = registry_store.update_registry(lake, requests, service, run_time, entries, strict)

@@ -12,7 +12,7 @@ from stationlake.lake.registry_store import load_registry
 from stationlake.plans import inputs
 from stationlake.plans.shared_sql import MEASURE_LIST, WITH_SHARED
 from stationlake.schemas import MEASURES, READING_KEY
-from stationlake.sources.tables import read_table, stream_table
+from stationlake.sources.tables import stream_table
 from stationlake.streaming import ingestion, monitoring, requests
 
 _READING = (*READING_KEY, "reading_id", "fetched_at", *MEASURES)
@@ -21,7 +21,7 @@ _READING = (*READING_KEY, "reading_id", "fetched_at", *MEASURES)
 def stream_ingest(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Decode newly landed answers for registered stations and append their readings to bronze."""
     lake = Lake.open(spark, lake_root)
-    registry = load_registry(lake, read_table(spark, data_dir, "registry_entries"))
+    registry = load_registry(lake, inputs.new_entries(spark, data_dir))
     responses = stream_table(spark, data_dir, "history_responses")
     return ingestion.stream_ingest(lake, responses, registry).select(
         "response_id", "pos", "geohash", "fetched_at", "datetime", *MEASURES
@@ -116,7 +116,7 @@ def stream_register_locations(
 ) -> DataFrame:
     """Register and resolve coordinates as they are submitted, each new one exactly once."""
     lake = Lake.open(spark, lake_root)
-    registry = load_registry(lake, read_table(spark, data_dir, "registry_entries"))
+    registry = load_registry(lake, inputs.new_entries(spark, data_dir))
     submitted = stream_table(spark, data_dir, "location_requests")
     stations = inputs.stations(spark, data_dir)
     return requests.stream_register_locations(lake, submitted, registry, stations)

@@ -106,8 +106,8 @@ def station_keys(registry: DataFrame) -> DataFrame:
 
 
 def only_registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """The rows whose `geohash` some record names, not multiplied by how many do."""
-    return having_key_in(rows, with_station_key(registry), "geohash")
+    """The fetched rows whose `geohash` some record names, not multiplied by how many do."""
+    return having_key_in(rows, with_station_key(registry), "geohash", spread_by="fetched_at")
 
 
 def with_station_key(records: DataFrame) -> DataFrame:

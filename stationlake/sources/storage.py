@@ -83,7 +83,7 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.uri = uri.rstrip("/")
+        self.uri = os.fspath(uri).rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path("").getFileSystem(hadoop_settings)

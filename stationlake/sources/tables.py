@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import TABLE_SCHEMAS
+from stationlake.sources.storage import Folder
 
 _STREAM_OPTIONS = {
     # A large backlog is taken in steps, so that a stop loses little work.
@@ -27,6 +28,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a whole table, or give an empty one if the folder has none of that name."""
+    if Folder(spark, data_dir).names(f"{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return empty_table(spark, TABLE_SCHEMAS[name])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**_STREAM_OPTIONS)

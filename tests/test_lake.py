@@ -78,7 +78,7 @@ def test_publishing_replaces_the_table(spark, small_dir, awkward_dir, lake, job,
     assert_matches_sql(job(spark, awkward_dir, lake_root=lake.root), awkward_dir, sql)
 
 
-def test_a_poll_lands_one_answer_for_each_registered_station(spark, tmp_path):
+def test_a_poll_lands_one_answer_for_each_registered_station(spark, lake, tmp_path):
     entries = [(n, n, 0.0, station(key), None) for n, key in enumerate("aab")]
     histories = [
         (1, "a", at(0), 200, body(element())),
@@ -86,9 +86,11 @@ def test_a_poll_lands_one_answer_for_each_registered_station(spark, tmp_path):
         (3, "unregistered", at(1), 200, body(element())),
     ]
     data_dir = write_tables(tmp_path, {"registry_entries": entries, "history_responses": histories})
-    landed = jobs.ingest_live_feed(spark, data_dir)
+    jobs.ingest_live_feed(spark, data_dir, lake_root=lake.root)
+    landed = jobs.ingest_live_feed(spark, data_dir, lake_root=lake.root, to_gold=True)
     assert tuples(landed, "geohash") == tuples(registry.station_keys(spark, data_dir), "geohash")
     assert tuples(landed, "status", "outcome", "n_readings") == [
         (200, "accepted", 2),
         (404, "failed", 0),
     ]
+    assert tuples(lake.gold.read(), "geohash", "n_readings") == [("a", 2)]

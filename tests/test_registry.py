@@ -127,3 +127,14 @@ def test_a_snapshot_is_not_published_without_its_export(spark, lake, monkeypatch
     other, export = Lake(spark, str(tmp_path / "other")), registry_store.export_folder(lake)
     registry_store.import_document(other, export, documents.EXPORT_PATTERN)
     assert tuples(other.registry.read(), *FLAT) == tuples(lake.registry.read(), *FLAT)
+
+
+def test_an_update_starts_from_nothing_when_there_is_no_registry(spark, tmp_path):
+    tables = {
+        "location_requests": [(1, 5.0, 0.0, at(0))],
+        "nearest_responses": [(1, 5.0, 0.0, at(0), 200, body(station("a")))],
+    }
+    for name, rows in tables.items():
+        frame(spark, rows, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    saved = registry.update_registry(spark, str(tmp_path), run_time=at(1))
+    assert tuples(saved, "geohash", "added_to_registry", "is_new") == [("a", at(1), True)]

@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from stationlake.operators.keyed import having_key_in, skew_join
+from stationlake.operators.keyed import join_dimension, skew_join
 from stationlake.plans import feed, readings, weather
-from tests.samples import executed_plan
+from tests.samples import executed_plan, tuples
 
 
 @pytest.mark.parametrize(
@@ -24,11 +25,17 @@ def test_a_hot_key_is_split_even_against_an_aggregate(large_scale, how, n_rows):
 
 
 @pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
-def test_keys_are_broadcast_only_if_measured_to_be_small(large_scale, limit, join):
-    rows, wanted = (large_scale.range(900).selectExpr(f"string(id % {n}) AS key") for n in (90, 30))
-    found = having_key_in(rows, wanted, "key", max_broadcast_bytes=limit)
-    assert join in executed_plan(found)
-    assert found.count() == 300
+def test_a_dimension_is_broadcast_if_measured_to_be_small_and_else_salted(large_scale, limit, join):
+    large_scale.conf.set("spark.sql.adaptive.enabled", "false")
+    numbers = large_scale.range(0, 9_000, numPartitions=8)
+    rows = numbers.selectExpr("id", "CASE WHEN id % 3 > 0 THEN 0 WHEN id > 0 THEN id END AS key")
+    dimension = large_scale.range(30).selectExpr("id AS key", "id + 1 AS value")
+    joined = join_dimension(rows, dimension, "key", "left", "id", max_broadcast_bytes=limit)
+
+    assert join in executed_plan(joined)
+    assert tuples(joined) == tuples(rows.join(dimension, "key", "left"), *joined.columns)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("n"))
+    assert max(tuples(per_task, "n")) < (2_500,)
 
 
 def test_repeated_polls_are_thinned_before_the_first_shuffle(large_scale, small_dir):
