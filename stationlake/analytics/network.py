@@ -35,7 +35,7 @@ def active_stations(stations: DataFrame, readings: DataFrame, as_of: datetime) -
         .select("geohash")
         .distinct()
     )
-    return stations.join(reporting, "geohash", "semi")
+    return materialize(stations.join(reporting, "geohash", "semi"))
 
 
 def stations_within_radius(

@@ -35,7 +35,8 @@ from stationlake.functions.times import PLAIN_TIME, parse_time
 # The name under which issues of a whole payload or element are reported.
 WHOLE = "$"
 
-_NUMBER = r"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+# A longer exponent fits no double, and would stall the conversion to a whole number.
+_NUMBER = r"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?0*\d{1,3})?\z"
 
 # Spellings of a value that `from_json` reads exactly as `read_value` does.
 _PLAIN_VALUES = {

@@ -39,7 +39,7 @@ def structure_answers(lake: Lake) -> None:
 
     @cache
     def decoded_after(version: int) -> Checked:
-        judged = judge_histories(lake.bronze_answers.read_added(since=version))
+        judged = judge_histories(lake.bronze_answers.read_added(since=version, until=landed))
         return unpack_histories(materialize(judged))
 
     if (done := lake.bronze_readings.version().upstream) < landed:

@@ -42,7 +42,7 @@ def follow_bronze(lake: Lake) -> None:
     """Merge the bronze readings that silver has not seen yet."""
     available = lake.bronze_readings.version().number
     if (done := lake.silver.version().upstream) < available:
-        upsert_silver(lake, lake.bronze_readings.read_added(since=done), available)
+        upsert_silver(lake, lake.bronze_readings.read_added(done, available), available)
 
 
 def with_merge_actions(lake: Lake, since: int) -> DataFrame:

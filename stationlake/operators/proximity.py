@@ -78,17 +78,15 @@ def join_nearest(points: DataFrame, sites: DataFrame, tie_break: str, count: int
     """Join points with distinct coordinates to their `count` nearest sites, however far away.
 
     Adds `distance_km` and `site_rank`; equal distances are ranked by the sites' column
-    `tie_break`. Without any site, each point keeps one row of nulls.
+    `tie_break`. Without any site, each point keeps one row of nulls. Both tables are read more
+    than once, so one that is costly to compute should be materialised first.
 
     Points are grouped into tiles. Each tile walks down a grid of ever finer site cells and keeps
     only those that could hold a winner for one of its points. The walk goes deeper where sites
     crowd, so a point is measured against few sites whether it lies in a city or in mid-ocean.
     """
-    # Of the sites on one spot, only the first few can ever win.
-    contenders = top_per_key(sites, SITE, [tie_break], count, "_rank")
-    site_grid = materialize(_on_grid(contenders, *SITE))
-    point_grid = _on_grid(points, "lat", "lon")
-    levels = _levels_needed(site_grid)
+    point_grid, site_grid = _on_grid(points, "lat", "lon"), _on_grid(sites, *SITE)
+    levels = _levels_needed(sites)
 
     def tiles(level: int) -> DataFrame:
         tile = grid.coarsen("_cell", level).alias("_tile")
@@ -110,7 +108,9 @@ def join_nearest(points: DataFrame, sites: DataFrame, tie_break: str, count: int
         pairs = step_down(pairs, cells(level), above).selectExpr(
             "_tile", "_tile_cap", "_cell AS _parent"
         )
-    candidates = step_down(pairs, site_grid.withColumnRenamed("_spot", "_cap"), levels[-1])
+    # Of the sites on one spot, only the first few can ever win.
+    contenders = top_per_key(site_grid, SITE, [tie_break], count, "_rank")
+    candidates = step_down(pairs, contenders.withColumnRenamed("_spot", "_cap"), levels[-1])
 
     tiled = point_grid.select(*points.columns, grid.coarsen("_cell", levels[-1]).alias("_tile"))
     measured = (
@@ -140,11 +140,13 @@ def _on_grid(rows: DataFrame, lat: str, lon: str) -> DataFrame:
     return rows.withColumns({"_spot": grid.spot(lat, lon), "_cell": grid.cell_id(lat, lon)})
 
 
-def _levels_needed(site_grid: DataFrame) -> Sequence[int]:
+def _levels_needed(sites: DataFrame) -> Sequence[int]:
     """From the finest level that has only a few cells, to the first at which none is crowded."""
     cells = F.array(*(grid.coarsen("_cell", level) for level in _LEVELS))
     per_level = (
-        site_grid.select(F.posexplode(cells).alias("depth", "cell"))
+        sites.select(*SITE, grid.cell_id(*SITE).alias("_cell"))
+        .distinct()
+        .select(F.posexplode(cells).alias("depth", "cell"))
         .groupBy("depth", "cell")
         .count()
         .groupBy("depth")

@@ -27,7 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Payloads and readings compress tenfold, so a small split still holds a lot of work.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     # Listing a table's day folders would otherwise take a task for every folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # The default encoding of timestamps has no statistics, so time filters could skip nothing.

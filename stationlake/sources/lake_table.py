@@ -65,9 +65,9 @@ class LakeTable:
             folders = [name for name in folders if _day_of(name) in days]
         return self.read_folders(folders)
 
-    def read_added(self, since: int) -> DataFrame:
-        """The rows that were written after version `since`."""
-        return self.read_folders({*self.version().folders} - {*self.version(since).folders})
+    def read_added(self, since: int, until: int) -> DataFrame:
+        """The rows that were written after version `since`, up to version `until`."""
+        return self.read_folders({*self.version(until).folders} - {*self.version(since).folders})
 
     def stored_days(self) -> set[str]:
         """The days that have rows, as ISO dates."""

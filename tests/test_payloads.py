@@ -73,6 +73,7 @@ def test_values_are_typed_strictly(spark):
     ]
     rejected = [
         *(("humidity", value) for value in (80.5, "80.5", "", "0x10", 1e-30, 2**63, [80], True)),
+        ("mslp", "1e-99999999"),
         *(("temperature", value) for value in ("n/a", "1d", "NaN", "1e999", {"c": 1})),
         *(("wind_direction", value) for value in (5, False, ["N"])),
         *(("datetime", value) for value in (None, "2026-02-30T00:00:00Z")),

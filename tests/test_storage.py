@@ -94,7 +94,7 @@ def test_earlier_versions_stay_readable(spark, table):
     table.overwrite(rows(spark, ("b", 2)))
     table.append(rows(spark, ("c", 2)))
     assert [keys(table.read(version=n)) for n in range(4)] == [[], ["012"], ["b"], ["b", "c"]]
-    assert keys(table.read_added(since=2)) == ["c"]
+    assert keys(table.read_added(since=2, until=3)) == ["c"]
 
 
 def test_a_failed_or_stopped_write_changes_nothing(spark, table, stop_at):
