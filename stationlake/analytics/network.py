@@ -28,10 +28,10 @@ LINK_KM = 10.0
 
 
 def active_stations(stations: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
-    """The stations that reported any measure in the 48 hours up to `as_of`."""
+    """The stations that reported any measure, even a NaN, in the 48 hours up to `as_of`."""
     reporting = (
         readings.where(in_trailing("datetime", as_of, HISTORY_SPAN))
-        .dropna(how="all", subset=MEASURES)
+        .where(" OR ".join(f"{measure} IS NOT NULL" for measure in MEASURES))
         .select("geohash")
         .distinct()
     )

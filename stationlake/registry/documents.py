@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stationlake.functions.columns import let
 from stationlake.functions.geo import canonical_coordinate
 from stationlake.functions.records import parse_json, read_elements, write_json
-from stationlake.operators.checked import Checked
+from stationlake.operators.checked import Checked, RejectedRowsError
 from stationlake.operators.keyed import first_per_key
-from stationlake.schemas import COORDINATE, REGISTRY_FIELDS, REGISTRY_ITEM_FORMAT
+from stationlake.schemas import COORDINATE, REGISTRY_COLUMNS, REGISTRY_FIELDS, REGISTRY_ITEM_FORMAT
 from stationlake.sources.storage import Folder
 from stationlake.sources.tables import empty_table
 
@@ -77,15 +77,16 @@ def load_document(spark: SparkSession, folder: str, name: str = DOCUMENT_NAME) -
     location = Folder(spark, folder)
     if location.is_file():
         raise NotADirectoryError(f"{folder} is a file, not a registry's folder")
-    if location.names(name):
-        files = spark.read.format("binaryFile").load(f"{location.uri}/{name}")
-        # Spark skips files without any bytes, but such a file is a damaged registry.
-        if files.select("path").isEmpty():
-            files = spark.createDataFrame([(name, b"")], "path string, content binary")
-    else:
-        files = empty_table(spark, "path string, content binary")
+    n_files = len(location.names(name))
+    if not n_files:
+        return empty_table(spark, REGISTRY_COLUMNS)
+    files = spark.read.format("binaryFile").load(f"{location.uri}/{name}")
+    # Spark skips files without any bytes, but such a file is a damaged registry.
+    if files.count() < n_files:
+        raise RejectedRowsError(f"not_json: {folder} holds an empty document")
     judged = judge_documents(files.selectExpr("path AS file_id", "content AS file_text"))
-    return document_records(Checked.split(judged).settle(strict=True)).select(*REGISTRY_FIELDS)
+    items = document_records(Checked.split(judged).settle(strict=True))
+    return first_per_key(items, COORDINATE, ["file_id"]).select(*REGISTRY_FIELDS)
 
 
 def item_json() -> Column:

@@ -14,7 +14,7 @@ from stationlake.models import anomalies, forecasts, health, humidity, zones
 from stationlake.plans import inputs, models
 from stationlake.plans.shared_sql import WITH_SHARED
 from tests.compare import assert_matches_sql, assert_same_table, run_sql
-from tests.samples import at, frame, tuples
+from tests.samples import at, frame, tuples, write_tables
 
 TESTED = "r.datetime >= TIMESTAMPTZ '2026-04-08 00:00:00+00'"
 FORECAST_ROWS = f"""{WITH_SHARED}
@@ -41,6 +41,17 @@ ZONE_ROWS = f"""{WITH_SHARED}
     HAVING mean_temperature + mean_humidity + mean_wind_speed IS NOT NULL"""
 
 
+@pytest.fixture(scope="module")
+def unchanging_dir(spark, tmp_path_factory):
+    """One station whose weather never varies, so that there is nothing to learn."""
+    weather = {"temperature": 5.0, "humidity": 80, "visibility": 9_000, "wind_speed": 1.0}
+    rows = [
+        {"reading_id": hour, "geohash": "a", "fetched_at": at(200), "datetime": at(hour), **weather}
+        for hour in range(160, 180)
+    ]
+    return write_tables(tmp_path_factory.mktemp("unchanging"), {"readings": rows})
+
+
 def mean_error(rows, guess):
     return (rows[guess] - rows.actual).abs().mean()
 
@@ -60,9 +71,11 @@ def area_under_roc(labels, scores):
     ],
     ids=["temperature", "fog", "humidity", "zones"],
 )
-def test_every_row_gets_a_sane_value(spark, awkward_dir, job, sql, learned, low, high):
-    result = job(spark, awkward_dir)
-    assert_matches_sql(result.drop(learned), awkward_dir, sql)
+@pytest.mark.parametrize("folder", ["awkward_dir", "unchanging_dir"])
+def test_every_row_gets_a_sane_value(spark, request, folder, job, sql, learned, low, high):
+    data_dir = request.getfixturevalue(folder)
+    result = job(spark, data_dir)
+    assert_matches_sql(result.drop(learned), data_dir, sql)
     assert all(low <= value <= high for (value,) in tuples(result, learned))
 
 
