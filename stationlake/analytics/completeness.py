@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,7 @@ from stationlake.functions.times import (
     micros_between,
     time_slot,
 )
-from stationlake.operators.sequences import with_previous
-from stationlake.schemas import READING_KEY
+from stationlake.operators.sequences import with_previous, with_recent_value
 
 
 def hourly_coverage(stations: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
@@ -54,36 +54,53 @@ def station_outages(readings: DataFrame, max_delay: timedelta = 30 * DAY) -> Dat
     ignored.
     """
     has_sound_clock = micros_between("datetime", "fetched_at").between(0, micros(max_delay))
-    times = readings.where(has_sound_clock).select(*READING_KEY).distinct()
-    gap = micros_between("previous.datetime", "datetime")
+    # No gap lies inside an hour, so each hour is reduced to its ends before the shuffle.
+    hours = (
+        readings.where(has_sound_clock)
+        .groupBy("geohash", time_slot("datetime", HOUR).alias("hour"))
+        .agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
+    )
+    gap = micros_between("previous.last", "first")
     return (
-        _with_previous_reading(times)
+        with_previous(hours, ["geohash"], ["hour"], time_slot("first", 30 * DAY))
         .where(gap > micros(HOUR))
         .select(
             "geohash",
-            F.col("previous.datetime").alias("last_before"),
-            F.col("datetime").alias("first_after"),
+            F.col("previous.last").alias("last_before"),
+            F.col("first").alias("first_after"),
             floor_div(gap - 1, micros(HOUR)).alias("missing_hours"),
         )
     )
 
 
 def fill_hourly_gaps(current: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataFrame:
-    """A temperature for each whole hour: as observed, or interpolated across up to `max_gap`."""
-    usable = current.where(is_plausible("temperature")).select(*READING_KEY, "temperature")
-    gap = micros_between("previous.datetime", "datetime")
+    """A temperature for each whole hour: as observed, or interpolated across up to `max_gap`.
+
+    Only the first and the last reading of an hour can be the closest to a whole hour.
+    """
+    hours = (
+        current.where(is_plausible("temperature"))
+        .groupBy("geohash", time_slot("datetime", HOUR).alias("hour"))
+        .agg(
+            F.min("datetime").alias("first_at"),
+            F.min_by("temperature", "datetime").alias("first"),
+            F.struct(
+                F.max("datetime").alias("at"), F.max_by("temperature", "datetime").alias("value")
+            ).alias("last"),
+        )
+    )
+    gap = micros_between("before.at", "first_at")
     is_bridged = gap <= micros(max_gap)
-    # Each reading supplies the whole hours after the reading before it, up to its own time.
-    start = F.when(is_bridged, F.col("previous.datetime")).otherwise(F.col("datetime"))
-    hours = F.sequence(time_slot(start, HOUR), time_slot("datetime", HOUR))
-    hour_at = F.timestamp_micros(F.col("hour") * micros(HOUR))
-    is_filled = hour_at != F.col("datetime")
-    before, after = F.col("previous.temperature"), F.col("temperature")
-    interpolated = before + (after - before) * micros_between("previous.datetime", hour_at) / gap
+    # Each hour supplies its own start, and the starts of the empty hours just before it.
+    earliest = F.when(is_bridged, time_slot("before.at", HOUR) + 1).otherwise(F.col("hour"))
+    hour_at = F.timestamp_micros(F.col("supplied") * micros(HOUR))
+    is_filled = hour_at != F.col("first_at")
+    before, after = F.col("before.value"), F.col("first")
+    interpolated = before + (after - before) * micros_between("before.at", hour_at) / gap
     return (
-        _with_previous_reading(usable)
-        .withColumn("hour", F.explode(hours))
-        .where(~is_filled | (hour_at > start))
+        with_recent_value(hours, ["geohash"], "hour", "last", math.ceil(max_gap / HOUR), "before")
+        .withColumn("supplied", F.explode(F.sequence(earliest, "hour")))
+        .where(is_bridged | ~is_filled)
         .select(
             "geohash",
             hour_at.alias("hour_at"),
@@ -107,7 +124,3 @@ def _slot_marks(stations: DataFrame, readings: DataFrame, as_of: datetime) -> Da
         .groupBy("geohash")
         .agg(marks.alias("marks"))
     )
-
-
-def _with_previous_reading(rows: DataFrame) -> DataFrame:
-    return with_previous(rows, ["geohash"], ["datetime"], time_slot("datetime", HOUR))

@@ -14,7 +14,7 @@ from stationlake.functions.measures import (
     is_plausible,
     plausible,
 )
-from stationlake.functions.times import HOUR, micros, micros_between, time_slot
+from stationlake.functions.times import DAY, HOUR, micros, micros_between, time_slot
 from stationlake.operators.keyed import first_per_key, skew_join
 from stationlake.operators.sequences import collapse_runs, with_previous
 from stationlake.schemas import MEASURES, READING_KEY
@@ -76,7 +76,7 @@ def stuck_sensors(
         return is_prompt & (earlier["temperature"] == later["temperature"])
 
     measured = current.where(finite("temperature").isNotNull()).select(*READING_KEY, "temperature")
-    block = time_slot("datetime", 6 * HOUR)
+    block = time_slot("datetime", DAY)
     runs = collapse_runs(measured, ["geohash"], ["datetime"], block, repeats, min_readings)
     return runs.selectExpr(
         "geohash",

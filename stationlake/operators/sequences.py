@@ -147,22 +147,27 @@ def with_hourly_lags(
     Negative hours look ahead. Only rows at the same offset within the hour can see each other, so
     a window holds at most one row per hour of its block and of the margins copied into it.
     """
-    hour = time_slot(time, HOUR)
-    reach = [0, *(hours for _, hours in lags.values())]
-    blocks = (floor_div(hour + hours, _HOURS_PER_BLOCK) for hours in (min(reach), max(reach)))
-    placed = rows.select(
-        "*",
-        hour.alias("_hour"),
-        F.pmod(F.unix_micros(time), micros(HOUR)).alias("_offset"),
-        F.explode(F.sequence(*blocks)).alias("_block"),
+    placed = rows.withColumns(
+        {"_hour": time_slot(time, HOUR), "_offset": F.pmod(F.unix_micros(time), micros(HOUR))}
     )
     series = _window([*keys, "_offset", "_block"], ["_hour"])
     lagged = {
         name: F.first(source).over(series.rangeBetween(-hours, -hours))
         for name, (source, hours) in lags.items()
     }
-    is_original = F.col("_block") == floor_div(F.col("_hour"), _HOURS_PER_BLOCK)
-    return placed.withColumns(lagged).where(is_original).drop("_hour", "_offset", "_block")
+    reach = [hours for _, hours in lags.values()]
+    return _add_in_padded_blocks(placed, "_hour", reach, lagged).drop("_hour", "_offset")
+
+
+def with_recent_value(
+    rows: DataFrame, keys: Sequence[str], hour: str, source: str, max_hours: int, name: str
+) -> DataFrame:
+    """Add as `name` the key's latest `source` of the `max_hours` before, or null.
+
+    `rows` has at most one row per key and `hour`, a whole number.
+    """
+    recent = _window([*keys, "_block"], [hour]).rangeBetween(-max_hours, -1)
+    return _add_in_padded_blocks(rows, hour, [max_hours], {name: F.last(source).over(recent)})
 
 
 def merge_spans(
@@ -227,6 +232,18 @@ def _scan_blocks(
     )
 
 
+def _add_in_padded_blocks(
+    rows: DataFrame, hour: str, reach: Sequence[int], columns: Mapping[str, Column]
+) -> DataFrame:
+    """Add windows over `_block`, after copying rows into the blocks that look back at them."""
+    first, own, last = (
+        floor_div(F.col(hour) + hours, _HOURS_PER_BLOCK)
+        for hours in (min(0, *reach), 0, max(0, *reach))
+    )
+    padded = rows.withColumn("_block", F.explode(F.sequence(first, last)))
+    return padded.withColumns(columns).where(F.col("_block") == own).drop("_block")
+
+
 def _lane(at_seam: Column) -> Column:
     """A key's rows at the seams share one lane. The others are settled and stay in their block."""
     return F.when(~at_seam, F.col("_block"))
