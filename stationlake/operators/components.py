@@ -13,6 +13,7 @@ from stationlake.operators.keyed import skew_join
 from stationlake.session import map_partitions, materialize, tasks_for
 
 EDGES_PER_TASK = 1_000_000
+_LABELS = "node bigint, component bigint"
 
 
 def with_components(
@@ -30,15 +31,31 @@ def with_components(
     )
 
 
+def label_edges(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of one task's edges, given as two rows, and the least node that each reaches.
+
+    Roots are hooked together and the trees flattened until no edge joins two trees.
+    """
+    ids, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(ids))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return ids, ids[root]
+
+
 def _label_graph(edges: DataFrame, edges_per_task: int) -> DataFrame:
     edges = materialize(edges.select("node", "other"))
     n_tasks = tasks_for(edges, edges_per_task)
-    ranges = edges.repartitionByRange(n_tasks, "node", "other")
-    local = map_partitions(ranges, _label_range, "node bigint, component bigint")
     if n_tasks == 1:
-        return local
+        return map_partitions(edges.coalesce(1), _label_range, _LABELS)
 
-    local = materialize(local)
+    ranges = edges.repartitionByRange(n_tasks, "node", "other")
+    local = materialize(map_partitions(ranges, _label_range, _LABELS))
     least = local.groupBy("node").agg(F.min("component").alias("least"))
     remaining = (
         skew_join(local, least, ["node"])
@@ -53,17 +70,7 @@ def _label_graph(edges: DataFrame, edges_per_task: int) -> DataFrame:
 
 
 def _label_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the nodes of one task's edges by hooking roots together and flattening the trees."""
     parts = [np.stack([batch["node"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
-    if not parts:
-        return
-    ids, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(ids))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": ids, "component": ids[root]})
+    if parts:
+        nodes, components = label_edges(np.concatenate(parts, axis=1))
+        yield pa.record_batch({"node": nodes, "component": components})

@@ -61,6 +61,13 @@ def skew_join(
     return rows.join(renamed, on if condition is None else on & condition, how).drop(*other_keys)
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether a stored or materialised table is small enough to send to every executor."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_BYTES_PER_ROW
+    (n_bytes,) = rows.agg(F.sum(row_bytes)).first()
+    return (n_bytes or 0) <= max_bytes
+
+
 def join_dimension(
     rows: DataFrame,
     dimension: DataFrame,
@@ -74,9 +81,7 @@ def join_dimension(
     The dimension is measured first. If it fits a broadcast, `rows` are never shuffled. Otherwise
     they are salted by the column `spread_by`, and the dimension is copied once for each salt.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_BYTES_PER_ROW
-    (n_bytes,) = dimension.agg(F.sum(row_bytes)).first()
-    if (n_bytes or 0) <= max_broadcast_bytes:
+    if fits_broadcast(dimension, max_broadcast_bytes):
         return skew_join(rows, F.broadcast(dimension), [key], how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _N_SALTS))
     copies = dimension.withColumn("_salt", F.explode(F.expr(f"sequence(0L, {_N_SALTS - 1})")))
