@@ -53,7 +53,10 @@ def skew_join(
     partitions. It cannot split them if a side is already partitioned by the join keys, as it is
     after an aggregation. Joining on a hash of the keys as well rules that case out.
     """
-    other_keys = [f"_other_{key}" for key in keys]
+    prefix = "_other_"
+    while any(name.lower().startswith(prefix) for name in rows.columns):
+        prefix += "_"
+    other_keys = [prefix + key for key in keys]
     equalities = [f"{key} = {other_key}" for key, other_key in zip(keys, other_keys)]
     equalities.append(f"hash({', '.join(keys)}) = hash({', '.join(other_keys)})")
     on = F.expr(" AND ".join(equalities))
