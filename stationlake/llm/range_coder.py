@@ -36,8 +36,10 @@ _TOTAL = 2**_TOTAL_BITS
 _LOW_BITS, _DIGIT_BITS = 30, 32
 _FULL_WIDTH = 2 ** (_LOW_BITS + _DIGIT_BITS) - 1
 _PAIR_SLOTS = 4096
-_LEARNING_SHIFT = 5
-_LEAST_WEIGHT, _WEIGHT_RANGE = _TOTAL >> 10, _TOTAL - (_TOTAL >> 5)
+_N_SELECTIONS = 16
+_PRIOR_WINS = np.array([4, 1, 1])
+# The rest always goes to order 0, so that every symbol keeps a frequency.
+_MIXED_TOTAL = _TOTAL - 2 * BLOCK_IDS
 
 
 class CorruptBlockError(ValueError):
@@ -47,58 +49,64 @@ class CorruptBlockError(ValueError):
 class MixingModel:
     """The frequency of each symbol in each lane, as a weighted sum of three predictions.
 
-    Order 0 is the counts of the symbols so far, summed up anew at growing intervals. Orders 1 and
-    2 each predict the symbol that last followed the same one or two symbols. Their weights depend
-    on how often both have lately been right in that context, and move after each symbol towards
-    the share of its frequency that they contributed. Order 0 has the remaining weight.
+    Order 0 is the counts of the symbols so far. Orders 1 and 2 each predict the symbol that last
+    followed the same one or two symbols, with a confidence that grows while they are right. The two
+    confidences select a set of weights, in which each order has the share of symbols for which it
+    was the highest right one. Contexts learn from every symbol at once; counts and weights are
+    summed up anew at growing intervals.
     """
 
     def __init__(self, n_symbols: np.ndarray, n_steps: int):
-        n_lanes = len(n_symbols)
-        offsets = offsets_of(n_symbols)
+        n_lanes, offsets = len(n_symbols), offsets_of(n_symbols)
         self.history = np.zeros((n_steps, n_lanes), np.int16)
+        self._selections = np.zeros((n_steps + 1, n_lanes), np.int16)
+        self._right = np.zeros((n_steps, 2, n_lanes), bool)
         self._step = self._counted = 0
         self._n_symbols, self._alphabets = n_symbols, offsets[:-1]
         self._ranks = expand_ranges(0, n_symbols).astype(np.int16)
-        self._counts = np.ones(offsets[-1], np.int32)
-        # A context's entry is its last successor times 4, plus a confidence of 1 to 3; 0 if new.
-        self._contexts = np.zeros(offsets[-1] + n_lanes * _PAIR_SLOTS, np.int16)
-        self._tables = np.stack([offsets[:-1], offsets[-1] + _PAIR_SLOTS * np.arange(n_lanes)])
-        self._context = np.zeros((2, n_lanes), np.int64)
-        self._all_weights = np.full(n_lanes * 32, _TOTAL >> 4)
-        self._mixers = 32 * np.arange(n_lanes) + np.array([[0], [1]])
+        self._wins = np.tile(_PRIOR_WINS, (n_lanes * _N_SELECTIONS, 1))
+        self._mixers = _N_SELECTIONS * np.arange(n_lanes)
+
+        # A context holds its last successor times 4, plus a confidence of 1 to 3; 0 if it is new.
+        # A symbol's four cells share a cache line: its context, the counts below it, and its count.
+        self._cells = np.zeros(4 * offsets[-1] + n_lanes * _PAIR_SLOTS, np.int16)
+        self._symbol_cells = self._cells[: 4 * offsets[-1]].reshape(-1, 4)
+        self._symbol_cells[:, 2] = 1
+        pair_tables = 4 * offsets[-1] + _PAIR_SLOTS * np.arange(n_lanes)
+        self._tables = np.stack([4 * self._alphabets, pair_tables])
+        self._slots, self._context = self._tables, np.zeros((2, n_lanes), np.int16)
         self._recount()
         self._predict()
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold these points."""
         if self._owners is None:
-            self._owners = np.repeat(self._ranks, self._counts)
-        guesses, weights = self._guesses, self._weights
+            self._owners = np.repeat(self._ranks, self._symbol_cells[:, 2])
+        guesses, unit, extras = self._guesses, self._weights[0], self._weights[1:]
         # Taking out the two guesses' extra frequency leaves a point among the plain counts.
-        extras = (self._below[self._alphabets + guesses] - self._floors) * self._unit
+        beyond = points - self._cells[1:].take(self._tables[0] + 4 * guesses) * unit
         first_is_lower = guesses[0] <= guesses[1]
-        extras[0] += weights[1] * ~first_is_lower
-        extras[1] += weights[0] * first_is_lower
-        passed = np.minimum(np.maximum(points - extras, 0), weights)
-        plain = np.minimum((points - passed[0] - passed[1]) // self._unit, self._n_counted - 1)
-        return self._owners[self._floors + plain].astype(np.int64)
+        beyond[0] -= extras[1] * ~first_is_lower
+        beyond[1] -= extras[0] * first_is_lower
+        passed = np.minimum(np.maximum(beyond, 0), extras)
+        plain = np.minimum((points - passed[0] - passed[1]) // unit, self._last_plain)
+        return self._owners.take(self._floors + plain)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's interval. The model then learns these symbols."""
-        guesses, weights = self._guesses, self._weights
-        entries = self._alphabets + symbols
-        below = self._below[entries]
-        right = guesses == symbols
-        gains, passed = weights * right, weights * (guesses < symbols)
-        starts = (below - self._floors) * self._unit + passed[0] + passed[1]
-        sizes = (self._below[1:][entries] - below) * self._unit + gains[0] + gains[1]
-
-        shares = gains * _WEIGHT_RANGE // sizes + _LEAST_WEIGHT
-        self._all_weights[self._mixer] = weights + ((shares - weights) >> _LEARNING_SHIFT)
-        self._contexts[self._slots] = np.minimum(self._confidence, 2) * right + (4 * symbols + 1)
-        self._context[1] = (self._context[0] * 2531 + symbols) & (_PAIR_SLOTS - 1)
-        self._context[0] = self.history[self._step] = symbols
+        guesses, unit, extras = self._guesses, self._weights[0], self._weights[1:]
+        context, confidence = self._context, self._confidence
+        right = np.equal(guesses, symbols, self._right[self._step])
+        np.bitwise_and(context[0] * 633 + symbols, _PAIR_SLOTS - 1, context[1])
+        np.multiply(symbols, 4, context[0])
+        earned = (confidence - (confidence == 3)) * right
+        self._cells.put(self._slots, earned + (context[0] + 1))
+        self._slots = self._tables + context
+
+        gains, passed = extras * right, extras * (guesses < symbols)
+        starts = self._cells[1:].take(self._slots[0]) * unit + passed[0] + passed[1]
+        sizes = self._cells[2:].take(self._slots[0]) * unit + gains[0] + gains[1]
+        self.history[self._step] = symbols
         self._step += 1
         if self._step >= self._counted + max(32, self._counted // 2):
             self._recount()
@@ -106,19 +114,29 @@ class MixingModel:
         return starts, sizes
 
     def _predict(self) -> None:
-        self._slots = self._tables + self._context
-        entries = self._contexts[self._slots].astype(np.int64)
-        self._guesses, self._confidence = entries >> 2, entries & 3
-        self._mixer = self._mixers + (8 * self._confidence[0] + 2 * self._confidence[1])
-        self._weights = self._all_weights[self._mixer]
-        self._unit = (_TOTAL - self._weights[0] - self._weights[1]) // self._n_counted
+        contexts = self._cells.take(self._slots)
+        self._guesses, self._confidence = contexts >> 2, contexts & 3
+        selection = self._selections[self._step]
+        np.add(4 * self._confidence[0], self._confidence[1], selection)
+        self._weights = self._all_weights.take(self._mixers + selection, axis=1)
 
     def _recount(self) -> None:
-        seen = self.history[self._counted : self._step].T + self._alphabets[:, None]
-        self._counts += np.bincount(seen.ravel(), minlength=len(self._counts))
-        self._counted, self._n_counted = self._step, self._n_symbols + self._step
-        self._below = offsets_of(self._counts).astype(np.int32)
-        self._floors, self._owners = self._below[self._alphabets], None
+        recent = slice(self._counted, self._step)
+        seen = np.add(self.history[recent].T, self._alphabets[:, None], order="C").ravel()
+        counts = self._symbol_cells[:, 2] + np.bincount(seen, minlength=len(self._ranks))
+        totals = self._n_symbols + self._step
+        self._floors, self._last_plain = offsets_of(totals)[:-1], (totals - 1).astype(np.int32)
+        self._symbol_cells[:, 1] = offsets_of(counts)[:-1] - self._floors.repeat(self._n_symbols)
+        self._symbol_cells[:, 2] = counts
+
+        right = self._right[recent].view(np.int8)
+        outcomes = 3 * self._selections[recent] + np.maximum(right[:, 0], 2 * right[:, 1])
+        wins = np.bincount((3 * self._mixers + outcomes).ravel(), minlength=self._wins.size)
+        self._wins += wins.reshape(-1, 3)
+        weights = self._wins.T * (_MIXED_TOTAL // self._wins.sum(axis=1))
+        weights[0] = (_TOTAL - weights[1] - weights[2]) // totals.repeat(_N_SELECTIONS)
+        self._all_weights = weights.astype(np.int32, order="C")
+        self._counted, self._owners = self._step, None
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
@@ -184,11 +202,11 @@ def _encode_lanes(symbols: np.ndarray, lengths: np.ndarray, n_symbols: np.ndarra
     last_steps = set(lengths.tolist())
     codes = [b""] * len(lengths)
     for step, column in enumerate(symbols, 1):
-        starts, sizes = model.advance(column.astype(np.int64))
+        starts, sizes = model.advance(column)
         width >>= _TOTAL_BITS
         low += starts * width
         width *= sizes
-        narrow = np.flatnonzero(width < 2**_LOW_BITS)
+        (narrow,) = (width < 2**_LOW_BITS).nonzero()
         lows, places = low[narrow], cursors[narrow]
         digits[places], cursors[narrow] = lows >> _LOW_BITS, places + 1
         low[narrow] = (lows & (2**_LOW_BITS - 1)) << _DIGIT_BITS
@@ -220,12 +238,12 @@ def _decode_lanes(codes: Sequence[np.ndarray], n_steps: int, n_symbols: np.ndarr
     digits, cursors, width = digits.ravel(), cursors + 2, np.full(len(codes), _FULL_WIDTH)
     for _ in range(n_steps):
         width >>= _TOTAL_BITS
-        starts, sizes = model.advance(model.symbols_at(point // width))
+        starts, sizes = model.advance(model.symbols_at((point // width).astype(np.int32)))
         point -= starts * width
         width *= sizes
         # A lane runs on after its block has ended, and must stay inside its interval even then.
         np.minimum(point, width - 1, out=point)
-        narrow = np.flatnonzero(width < 2**_LOW_BITS)
+        (narrow,) = (width < 2**_LOW_BITS).nonzero()
         places = cursors[narrow]
         point[narrow], cursors[narrow] = point[narrow] << _DIGIT_BITS | digits[places], places + 1
         width[narrow] <<= _DIGIT_BITS
