@@ -88,17 +88,21 @@ def words_where(
     return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
-def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash spans of any length, eight bytes at a time."""
+def leading_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Up to the first eight bytes of each span, as a little-endian number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    sizes = ends - starts
-    hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+    return eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+
 
+def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash spans of any length, eight bytes at a time."""
+    sizes = ends - starts
+    hashes = mix(leading_bytes(data, starts, sizes))
     longer = np.flatnonzero(sizes > 8)
     n_further = (sizes[longer] - 1) // 8
     span, skipped = np.repeat(longer, n_further), expand_ranges(8, n_further, 8)
-    further = eights[starts[span] + skipped] & _LOW_BYTES[np.minimum(sizes[span] - skipped, 8)]
+    further = leading_bytes(data, starts[span] + skipped, sizes[span] - skipped)
     hashes[longer] += sum_groups(mix(further + mix(skipped)), offsets_of(n_further))
     return mix(hashes + sizes.astype(np.uint64))
 

@@ -9,8 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stationlake.llm.arrays import from_binary, offsets_of, reduce_groups, sum_groups
-from stationlake.llm.text import Words, byte_shares, hash_bytes, is_one_of, words_where
+from stationlake.llm.arrays import from_binary, mix, offsets_of, reduce_groups, sum_groups
+from stationlake.llm.text import Words, byte_shares, is_one_of, leading_bytes, words_where
 
 # Common insults and the second-person pronouns of English, German, French and Spanish.
 INSULTS = (
@@ -25,7 +25,7 @@ SECOND_PERSON = (
 _STAND_INS = bytes.maketrans(b"013457@$!", b"oieastasi")
 _ASCII_LETTERS = string.ascii_lowercase.encode()
 _LETTERS = _ASCII_LETTERS + bytes(range(128, 256))
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = range(4, 8)
 # The evidence from which a learned term belongs to the weak, the fair and the strong lexicon.
 TIERS = (0.3, 0.5, 0.7)
 _NEAR_WORDS = 3
@@ -85,10 +85,8 @@ def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 def terms_of(words: Words) -> np.ndarray:
     """One row of hashes for the words, and one for each length of their stems."""
-    stems = (
-        hash_bytes(words.data, words.starts, np.minimum(words.ends, words.starts + size)) + size
-        for size in _STEM_BYTES
-    )
+    heads = leading_bytes(words.data, words.starts, words.ends - words.starts)
+    stems = (mix(heads & (256**size - 1)) for size in _STEM_BYTES)
     return np.stack([words.hashes(), *stems]).view(np.int64)
 
 
