@@ -124,11 +124,12 @@ class Segmenter:
             word_ends = n_bytes[group].cumsum().tolist()
             starts, ends = positions[group].tolist(), positions[group + 1].tolist()
             usual = [best.ids[start:end].tolist() for start, end in zip(starts, ends)]
+            origin = int(positions[words.offsets[text]])
             for loss, path in lattice.paths(text):
                 patches = []
                 for word, steps in groupby(path, lambda step: bisect_right(word_ends, step[0])):
                     if (ids := [piece for _, piece in steps]) != usual[word]:
-                        patches.append((starts[word], len(usual[word]), ids))
+                        patches.append((starts[word] - origin, len(usual[word]), ids))
                 if patches:
                     yield (scores[text] - loss) * SCORE_UNIT, patches
 
