@@ -7,7 +7,7 @@ longer words are rarer; a shingle weighs as much as its words.
 from __future__ import annotations
 
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -29,6 +29,8 @@ _MAX_WORD_WEIGHT = 8
 # item is indexed at every offset, so documents need a window only at every stride.
 _WINDOWS = np.unique(np.rint(2 ** (np.arange(37) / 3))).astype(np.int64)
 _STRIDES = np.maximum(_WINDOWS // 6, 1)
+# Single words forgive edits best, but longer windows of one language share too many of them.
+_MAX_WINDOW_OF_SINGLE_WORDS, _LONG_FEATURE_WORDS = 64, 3
 _MATCH = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, similarity double"
 
 
@@ -114,21 +116,25 @@ class WeightedWords:
         self._weights = np.minimum(self.words.ends - self.words.starts, _MAX_WORD_WEIGHT)
 
     def fingerprints(self, firsts: list[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
-        """For each size of window, the SimHash of the windows that begin at its `firsts`."""
-        counts, starts = [len(group) for group in firsts], np.concatenate(firsts)
-        ends = starts + np.repeat(sizes, counts)
-        fingerprints = window_fingerprints(self._hashes, self._weights, starts, ends)
-        return np.split(fingerprints, offsets_of(counts)[1:-1])
-
-    def shingles(self, first: int, end: int, width: int) -> Counter[int]:
-        """The summed weight of each shingle in a run of words."""
-        starts = np.arange(end - first - width + 1)
-        hashes = Runs(self._hashes[first:end]).hashes(starts, starts + width)
-        running = offsets_of(self._weights[first:end])
-        weights = Counter()
-        for shingle, weight in zip(hashes.tolist(), (running[width:] - running[starts]).tolist()):
-            weights[shingle] += weight
-        return weights
+        """For each rising size of window, the SimHash of the windows that begin at its `firsts`."""
+        widths = np.where(sizes > _MAX_WINDOW_OF_SINGLE_WORDS, _LONG_FEATURE_WORDS, 1)
+        fingerprints = []
+        for width in np.unique(widths):
+            groups = np.flatnonzero(widths == width)
+            counts = [len(firsts[group]) for group in groups]
+            starts = np.concatenate([firsts[group] for group in groups])
+            ends = starts + np.repeat(sizes[groups] - width + 1, counts)
+            found = window_fingerprints(*self.shingles(0, len(self._hashes), width), starts, ends)
+            fingerprints += np.split(found, offsets_of(counts)[1:-1])
+        return fingerprints
+
+    def shingles(self, first: int, end: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the weight of each shingle in a run of words."""
+        hashes, weights = self._hashes[first:end], self._weights[first:end]
+        if width == 1:
+            return hashes, weights
+        starts, running = np.arange(len(hashes) - width + 1), offsets_of(weights)
+        return Runs(hashes).hashes(starts, starts + width), running[width:] - running[starts]
 
 
 class ItemIndex:
@@ -148,7 +154,7 @@ class ItemIndex:
             expand_ranges(starts[classes == number], self._lengths[classes == number] - size + 1)
             for number, size in zip(used, self._sizes)
         ]
-        groups = self._items.fingerprints(self._firsts, self._sizes) if used.size else []
+        groups = self._items.fingerprints(self._firsts, self._sizes)
         self._indexes = [HammingIndex(fingerprints, radius) for fingerprints in groups]
 
     def matches(self, batch: pa.RecordBatch) -> Columns:
@@ -156,33 +162,60 @@ class ItemIndex:
         docs = WeightedWords(batch["text"])
         doc_ids, offsets = batch["doc_id"].to_pylist(), docs.words.offsets.tolist()
         best = {}
-        for row, item, first in sorted(self._candidates(docs)):
-            length = int(self._lengths[item])
-            first, end = max(first, offsets[row]), min(first + length, offsets[row + 1])
-            width = min(self._shingle_words, length)
-            ours = self._items.shingles(*self._items.words.offsets[item : item + 2], width)
-            theirs = docs.shingles(first, end, width)
-            shared = (ours & theirs).total()
-            similarity = shared / (ours.total() + theirs.total() - shared)
+        for (row, item), begins in sorted(self._candidates(docs).items()):
+            places = np.unique(begins)[:, None] + [0, self._lengths[item]]
+            similarity, first, end = self._best_passage(docs, item, places.clip(*offsets[row : row + 2]))
             key = row, self._ids[item]
             if similarity >= self._threshold and (key not in best or similarity > best[key][-1]):
                 best[key] = doc_ids[row], key[1], first - offsets[row], end - first, similarity
         return [[match[field] for match in best.values()] for field in range(5)]
 
-    def _candidates(self, docs: WeightedWords) -> set[tuple[int, int, int]]:
-        """The row, the item and the word at which it would begin, for all close windows."""
-        if not self._indexes:
-            return set()
+    def _best_passage(
+        self, docs: WeightedWords, item: int, passages: np.ndarray
+    ) -> tuple[float, int, int]:
+        """The exact similarity, first word and end of the best of some passages, given in order.
+
+        The weight of a passage's shingles that the item has at all bounds its similarity, and
+        prefix sums give that for all passages at once. So only the most promising are compared.
+        """
+        width, origin = min(self._shingle_words, self._lengths[item]), passages[0, 0]
+        item_shingles = self._items.shingles(*self._items.words.offsets[item : item + 2], width)
+        ours, total = _bag(*item_shingles), item_shingles[1].sum()
+        hashes, weights = docs.shingles(origin, passages[-1, 1], width)
+        starts, ends = (passages - [origin, origin + width - 1]).clip(0, len(hashes)).T
+        running = offsets_of(weights), offsets_of(weights * np.isin(hashes, item_shingles[0]))
+        sizes, known = (sums[np.maximum(ends, starts)] - sums[starts] for sums in running)
+        bounds = np.minimum(known, total) / (total + sizes - np.minimum(known, total))
+
+        best = (0.0, 0)
+        for number in np.argsort(-bounds, stable=True):
+            if bounds[number] < self._threshold or (bounds[number], -number) < best:
+                break
+            inside = slice(starts[number], ends[number])
+            shared = (ours & _bag(hashes[inside], weights[inside])).total()
+            best = max(best, (shared / (total + sizes[number] - shared), -number))
+        return best[0], *passages[-best[1]]
+
+    def _candidates(self, docs: WeightedWords) -> dict[tuple[int, int], list[int]]:
+        """For each row and item with close windows, the words at which the item would begin."""
         starts, lengths, items = docs.words.offsets[:-1], docs.words.counts, self._items.words
         firsts = [
             expand_ranges(starts, np.maximum((lengths - size) // stride + 1, 0), stride)
             for size, stride in zip(self._sizes, self._strides)
         ]
-        candidates = set()
+        candidates = defaultdict(list)
         for group, fingerprints in enumerate(docs.fingerprints(firsts, self._sizes)):
             windows, entries = self._indexes[group].search(fingerprints)
             in_docs, in_items = firsts[group][windows], self._firsts[group][entries]
             rows, found = docs.words.texts_at(in_docs), items.texts_at(in_items)
             begins = in_docs - (in_items - items.offsets[found])
-            candidates.update(zip(rows.tolist(), found.tolist(), begins.tolist()))
+            for row, item, begin in zip(rows.tolist(), found.tolist(), begins.tolist()):
+                candidates[row, item].append(begin)
         return candidates
+
+
+def _bag(hashes: np.ndarray, weights: np.ndarray) -> Counter[int]:
+    bag = Counter()
+    for shingle, weight in zip(hashes.tolist(), weights.tolist()):
+        bag[shingle] += weight
+    return bag
