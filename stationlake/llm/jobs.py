@@ -1,11 +1,14 @@
 """The named corpus jobs: functions of `(spark, data_dir)` that apply one operator to whole tables.
 
 Further parameters are keyword-only and become options of `python -m stationlake.llm`. A job that
-writes files puts them in the new folder `store_at`, or else in the shared scratch folder.
+writes files puts them in the new folder `store_at`, or else in the shared scratch folder. Where a
+result is fully determined, brute-force DuckDB SQL beside the job states it for the tests.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from stationlake.llm.training import in_fold
 from stationlake.session import scratch_path
 
 _RECORD_HEADER_BYTES = 8
+_WORDS_SQL = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+')"""
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
@@ -47,6 +52,18 @@ def language_model_scores(
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+UNIGRAM_BASELINE_SQL = f"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append({_WORDS_SQL}, ' ')) AS token
+    FROM documents JOIN folds USING (doc_id)),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY ALL),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
+"""
+
+
 def hilbert_shards(
     spark: SparkSession, data_dir: str, *, n_shards: int = 24, store_at: str | None = None
 ) -> DataFrame:
@@ -91,6 +108,24 @@ def embedding_duplicates(
     return embedding_dedup.similar_vectors(embeddings, threshold=threshold)
 
 
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.93),
+reach AS (
+    SELECT vec_id, vec_id AS reached FROM embeddings
+    UNION
+    SELECT reach.vec_id, other FROM reach JOIN links ON links.vec_id = reached)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+    min(reached) AS component_id, vec_id = component_id AS kept
+FROM reach GROUP BY vec_id
+"""
+
+
 def token_files(
     spark: SparkSession,
     data_dir: str,
@@ -115,6 +150,31 @@ def document_duplicates(
     return near_dedup.near_duplicates(docs, shingle_words=shingle_words, threshold=threshold)
 
 
+DOCUMENT_DUPLICATES_SQL = f"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 2, 1)),
+        lambda i: array_to_string(words[i + 1:i + 3], ' '))) AS shingle
+    FROM (SELECT doc_id, {_WORDS_SQL} AS words FROM documents) WHERE len(words) > 0),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY ALL),
+links AS (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 85 * (a.n + b.n - shared)),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT doc_id, other FROM reach JOIN links ON one = reached)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = component_id AS kept
+FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def piece_segmentations(
     spark: SparkSession, data_dir: str, *, tokenizer: str = "piece_bpe_32k.model", n_best: int = 4
 ) -> DataFrame:
