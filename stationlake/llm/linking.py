@@ -63,12 +63,11 @@ def with_classes(
     labels = with_components(colliding.selectExpr("id AS node"), leader_links)
     labels = scratch.store(labels.selectExpr("node AS id", "component AS label"))
     mixed = scratch.store(_mixed_buckets(skew_join(followers, labels, ["id"])))
-    further_links = links(mixed, skew_join(sets, labels, ["id"]))
+    further_links = links(scratch.store(_pooled(mixed)), skew_join(sets, labels, ["id"]))
     classes = with_components(labels.selectExpr("id AS original", "label AS node"), further_links)
 
-    copies = skew_join(
-        sketches.drop("sketch"), originals.selectExpr("digest", "id AS original"), ["digest"], "left"
-    )
+    firsts = originals.selectExpr("digest", "id AS original")
+    copies = skew_join(sketches.drop("sketch"), firsts, ["digest"], "left")
     return (
         skew_join(copies, classes.drop("node"), ["original"], "left")
         .withColumn("component", F.coalesce("component", "original", "id"))
@@ -100,17 +99,36 @@ def _stars(followers: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several labels; those with the commonest label are settled."""
-    commonest = (
+    """The members of buckets with several labels, with the `top` label and the `n_blocks`."""
+    buckets = (
         members.groupBy("bucket", "label")
-        .count()
+        .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("n_labels"))
+        .agg(
+            F.max(F.struct("load", "label"))["label"].alias("top"),
+            F.ceil(F.sum("load")).alias("n_blocks"),
+            F.count("*").alias("n_labels"),
+        )
         .where("n_labels > 1")
     )
-    return skew_join(members, commonest, ["bucket"]).selectExpr(
-        "bucket", "id", "load", "label = top.label AS settled"
+    return skew_join(members, buckets, ["bucket"]).selectExpr(
+        "bucket", "id", "load", "label = top AS settled", "top", "n_blocks"
+    )
+
+
+def _pooled(mixed: DataFrame) -> DataFrame:
+    """Make one bucket of those with the same top label, wherever that takes less work.
+
+    A crowd fills a bucket in every band with much the same members, and is then compared only once.
+    """
+    pooling = (
+        mixed.groupBy("top", "id")
+        .agg(F.max("load").alias("load"), F.expr("sum(load * n_blocks) AS work"))
+        .groupBy("top")
+        .agg(F.expr("sum(load) * ceil(sum(load)) < sum(work) AS pays"))
     )
+    bucket = "IF(pays, xxhash64(top), bucket) AS bucket"
+    return skew_join(mixed, pooling, ["top"]).selectExpr(bucket, "id", "load", "settled").distinct()
 
 
 def _link_tile(
