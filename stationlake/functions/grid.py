@@ -72,3 +72,9 @@ def distance_bounds(cap: str, other: str) -> tuple[Column, Column]:
     apart = f"acos(greatest(-1D, least(1D, {cosine}))) * {EARTH_RADIUS_KM}D"
     radii = f"({cap}.radius_km + {other}.radius_km)"
     return F.expr(f"{apart} - {radii}"), F.expr(f"{apart} + {radii}")
+
+
+def reach(cap: str, other: str, radius_km: float) -> tuple[Column, Column]:
+    """Whether some contents of two caps may be within `radius_km`, and whether all must be."""
+    least, most = distance_bounds(cap, other)
+    return least <= radius_km + SLACK_KM, most <= radius_km - SLACK_KM

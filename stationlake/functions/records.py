@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import operator
 import re
+from collections.abc import Callable
 from functools import cache, reduce
 
 from pyspark.sql import Column
@@ -30,14 +31,12 @@ from pyspark.sql.types import (
 )
 
 from stationlake.functions.columns import ColumnOrName, column, let
+from stationlake.functions.numbers import NUMBER, whole_number
 from stationlake.functions.times import PLAIN_TIME, parse_time
 
 # The name under which issues of a whole payload or element are reported.
 WHOLE = "$"
 
-# A longer exponent fits no double, and would stall the conversion to a whole number.
-_NUMBER = r"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?0*\d{1,3})?\z"
-
 # Spellings of a value that `from_json` reads exactly as `read_value` does.
 _PLAIN_VALUES = {
     StringType(): r'"[^"\\\x00-\x1f]*+"',
@@ -46,6 +45,7 @@ _PLAIN_VALUES = {
     TimestampType(): f'"{PLAIN_TIME}"',
 }
 
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -95,6 +95,32 @@ def parse_json(text: ColumnOrName) -> Column:
     return F.when(F.is_valid_utf8(text), value)
 
 
+def split_member(text: ColumnOrName, key: str) -> Column:
+    """Split the array under `key` of a JSON object into `elements`, and say if the text `is_json`.
+
+    A variant holds at most 128 MiB. Here the text is streamed and only each element becomes one, so
+    the text may be as long as any string. Trailing text is detected as in `parse_json`.
+    """
+    text = column(text).cast("string")
+    seal = F.to_json(F.struct(F.array(F.xxhash64(text)).alias(key)))
+    valid = F.when(F.is_valid_utf8(text), text)
+    wrapped = F.concat(F.lit("["), valid, F.lit(","), seal, F.lit("]"))
+
+    def sealed(element: str, spelling: Callable[[Column], Column]) -> Column:
+        return let(
+            F.from_json(wrapped, f"array<{element}>", _STRICT_OPTIONS),
+            lambda parts: F.when(
+                (F.array_size(parts) == 2) & (spelling(F.get(parts, 1)) == seal), parts
+            ),
+        )
+
+    def described(elements: Column) -> Column:
+        is_json = elements.isNotNull() | sealed("string", lambda part: part).isNotNull()
+        return F.struct(is_json.alias("is_json"), elements.alias("elements"))
+
+    return let(sealed(f"struct<{key}: array<variant>>", F.to_json)[0][key], described)
+
+
 def json_elements(value: Column) -> Column:
     """The elements of a variant array; null if the variant is no array."""
     return value.try_cast("array<variant>")
@@ -113,7 +139,7 @@ def read_value(value: Column, data_type: DataType) -> Column:
         case DoubleType():
             return let(_number_text(value).try_cast("double"), _finite_number)
         case LongType():
-            return let(_number_text(value), _whole_number)
+            return let(_number_text(value), whole_number)
         case TimestampType():
             return let(value.try_cast("string"), parse_time)
         case ArrayType():
@@ -128,6 +154,12 @@ def read_elements(value: Column, element_type: DataType) -> Column:
     return F.transform(json_elements(value), lambda element: read_value(element, element_type))
 
 
+@cache
+def read_record(name: str, record_format: StructType) -> Column:
+    """Read a column of variants that should each be one record; null where it does not fit."""
+    return read_value(F.col(name), record_format)
+
+
 @cache
 def read_array(name: str, record_format: StructType) -> Column:
     """Read a column of text or bytes that should be a JSON array of records.
@@ -239,19 +271,13 @@ def _has_plain_spelling(item: StructField) -> bool:
 
 
 def _number_text(value: Column) -> Column:
-    return F.regexp_extract(value.try_cast("string"), _NUMBER, 0)
+    return F.regexp_extract(value.try_cast("string"), rf"\A{NUMBER}\z", 0)
 
 
 def _finite_number(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def _whole_number(text: Column) -> Column:
-    is_whole = text.try_cast("double") % 1 == 0
-    spelled_out = F.when(is_whole, text.try_cast("decimal(19,0)").try_cast("bigint"))
-    return F.coalesce(text.try_cast("bigint"), spelled_out)
-
-
 def _without_gaps(elements: Column) -> Column:
     return F.when(F.forall(elements, F.isnotnull), elements)
 

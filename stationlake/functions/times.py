@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import ColumnOrName, column, let
+from stationlake.functions.numbers import NUMBER, whole_number
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -27,7 +28,7 @@ TIME_FORMS = {
     "zoned": _DATE + _CLOCK + _ZONE,
     "naive": _DATE + _CLOCK,
     "date": _DATE,
-    "epoch": r"-?\d+",
+    "epoch": NUMBER,
 }
 # The usual spelling, which Spark reads correctly without help.
 PLAIN_TIME = r"[12]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+Z"
@@ -114,7 +115,7 @@ def parse_time(text: ColumnOrName) -> Column:
 
 
 def _epoch_micros(text: Column) -> Column:
-    number = text.try_cast("bigint")
+    number = whole_number(text)
     return F.try_multiply(number, F.when(number > MAX_EPOCH_SECONDS, 1_000).otherwise(1_000_000))
 
 
