@@ -6,6 +6,7 @@ from them remember how far they have read.
 
 from __future__ import annotations
 
+import math
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,10 @@ from stationlake.operators.checked import Checked
 from stationlake.registry.records import only_registered, station_keys
 from stationlake.session import materialize
 from stationlake.sources.service import HISTORY, WeatherService, call_fault
+from stationlake.sources.storage import Folder
 
 ANSWER_KEY = ["response_id", "fetched_at"]
+STATIONS_PER_STEP = 5_000
 
 
 def with_ingest_date(rows: DataFrame) -> DataFrame:
@@ -27,6 +30,15 @@ def with_ingest_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ingest_date", utc_day("fetched_at"))
 
 
+def archive_answers(lake: Lake, responses: DataFrame) -> DataFrame:
+    """Add the delivered rows that the raw archive lacks, repeats included, and read it back."""
+    reader = lake.spark.read.schema(responses.schema)
+    if Folder(lake.spark, lake.raw_archive).names("*.parquet"):
+        responses = responses.exceptAll(reader.parquet(lake.raw_archive))
+    responses.write.mode("append").parquet(lake.raw_archive)
+    return reader.parquet(lake.raw_archive)
+
+
 def write_bronze(lake: Lake, responses: DataFrame) -> None:
     """Land each history answer that bronze does not hold yet, its bytes unchanged."""
     answers = with_ingest_date(distinct_answers(responses, HISTORY))
@@ -35,6 +47,7 @@ def write_bronze(lake: Lake, responses: DataFrame) -> None:
 
 def structure_answers(lake: Lake) -> None:
     """Decode the newly landed answers into typed readings, and quarantine the rejected ones."""
+    lake = lake.pinned()
     landed = lake.bronze_answers.version().number
 
     @cache
@@ -55,9 +68,25 @@ def ingest_bronze(lake: Lake, registry: DataFrame, responses: DataFrame) -> None
     structure_answers(lake)
 
 
-def poll_stations(lake: Lake, registry: DataFrame, service: WeatherService) -> None:
-    """Ask the service once for every registered station, and ingest what it answers."""
-    write_bronze(lake, service.fetch_observations(station_keys(registry)))
+def poll_stations(
+    lake: Lake,
+    registry: DataFrame,
+    service: WeatherService,
+    stations_per_step: int = STATIONS_PER_STEP,
+) -> None:
+    """Ask the service once for every registered station, and ingest what it answers.
+
+    Answers land in steps of about `stations_per_step`. After a stop, the next run finishes that
+    poll instead of starting another, and so repeats the calls of one step at most.
+    """
+    queue = lake.poll_queue.pinned()
+    if not queue.stored_days():
+        keys = materialize(station_keys(registry))
+        n_steps = max(1, math.ceil(keys.count() / stations_per_step))
+        queue.overwrite(keys.withColumn("step", F.pmod(F.xxhash64("geohash"), n_steps)))
+    for step in sorted(queue.stored_days()):
+        write_bronze(lake, service.fetch_observations(queue.read({step})))
+        queue.drop_days({step})
     structure_answers(lake)
 
 

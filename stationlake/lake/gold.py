@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import operator
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import finite
-from stationlake.functions.times import on_days
+from stationlake.functions.times import on_days, utc_day
 from stationlake.lake.layout import Lake
 from stationlake.operators.keyed import skew_join
 from stationlake.operators.readings import current_readings, with_utc_day
 from stationlake.operators.stations import with_station
 from stationlake.schemas import STATION_DAY
 from stationlake.session import materialize
+from stationlake.sources.lake_table import LakeTable
 
 
 def daily_metrics(current: DataFrame) -> DataFrame:
@@ -43,35 +46,92 @@ def publish_weather_metrics(lake: Lake, metrics: DataFrame, stations: DataFrame)
     lake.weather_metrics.overwrite(described)
 
 
-def rebuild_gold(lake: Lake, readings: DataFrame) -> None:
-    """Replace gold with the figures of these bronze readings."""
+def start_gold(lake: Lake, readings: DataFrame, files: DataFrame, before: datetime | None) -> None:
+    """Build gold from the readings in `files`, or from those that were fetched `before` a time."""
+    lake = lake.pinned()
+    # Should the job stop in between, gold is still unwritten and is started again.
+    taken = files.withColumn("taken_before", F.lit(before).cast("timestamp"))
+    lake.gold_sources.overwrite(taken)
+    if before:
+        readings = readings.where(F.col("fetched_at") < before)
     lake.gold.overwrite(daily_metrics(current_readings(readings)))
 
 
-def refresh_gold(lake: Lake, readings: DataFrame, since: datetime) -> DataFrame:
-    """Recompute only the station-days that readings fetched `since` touch, and merge them in.
+def refresh_gold(lake: Lake, readings: DataFrame, files: DataFrame) -> DataFrame:
+    """Recompute only the station-days that newly arrived readings touch, and merge them in.
 
-    `readings` is all of bronze. Returns gold with a `refresh_action`: 'kept', 'recomputed', or
-    'inserted' for a station-day that had no reading before. A rerun gives the same result.
+    `readings` is a scan of all of bronze, and `files` its files as listed just before. What has
+    arrived is told by the files that gold has not taken in, so a row counts however long ago it was
+    fetched. Returns gold with the `refresh_action` of the latest refresh that had anything to do:
+    'kept', 'recomputed', or 'inserted' for a new station-day. So a rerun gives the same result.
     """
-    days = lake.gold.days_of(with_utc_day(readings.where(F.col("fetched_at") >= since)))
-    candidates = with_utc_day(readings.where(on_days("datetime", days)))
-    action = F.when(F.min("fetched_at") < since, "recomputed").otherwise("inserted")
-    touched = materialize(
-        candidates.groupBy(*STATION_DAY)
-        .agg(F.when(F.max("fetched_at") >= since, action).alias("refresh_action"))
-        .dropna()
+    lake = lake.pinned()
+    sources = lake.gold_sources.read().withColumn("is_known", F.lit(True))
+    pending = (
+        files.join(sources, files.columns, "left")
+        .where("is_known IS NULL OR taken_before IS NOT NULL")
+        .groupBy(F.unix_micros("taken_before").alias("since"))
+        .agg(F.collect_list("path").alias("paths"))
+        .collect()
     )
-    fresh = daily_metrics(skew_join(current_readings(candidates), touched, STATION_DAY, "semi"))
-    unaffected = skew_join(lake.gold.read(days), touched, STATION_DAY, "anti")
-    lake.gold.replace_days(unaffected.unionByName(fresh), days)
-    refreshed = skew_join(lake.gold.read(), touched, STATION_DAY, "left")
+    if pending:
+        is_new = reduce(operator.or_, (_has_arrived(*group) for group in pending))
+        _recompute(lake, readings, with_utc_day(readings.where(is_new)).select(*STATION_DAY))
+        whole = files.withColumn("taken_before", F.lit(None).cast("timestamp"))
+        lake.gold_sources.overwrite(whole)
+    refreshed = skew_join(lake.gold.read(), lake.gold_actions.read(), STATION_DAY, "left")
     return refreshed.fillna({"refresh_action": "kept"})
 
 
 def follow_silver(lake: Lake) -> None:
     """Recompute the days of silver that changed since gold last followed it."""
+    lake = lake.pinned()
     available = lake.silver.version().number
     if (done := lake.gold.version().upstream) < available:
         days = lake.silver.changed_days(since=done)
         lake.gold.replace_days(daily_metrics(lake.silver.read(days)), days, available)
+
+
+def serve_metrics(gold: LakeTable, calls: DataFrame, n_days: int = 7) -> DataFrame:
+    """Answer each call with its station's stored figures for the `n_days` before the call's day.
+
+    A call without any gets one empty row, whose `outcome` is not 'served' but 'no_data' if gold has
+    the station on other days, and else 'unknown_station'. Calls for one station on one day share
+    one lookup, and of the days that no call needs only the keys are read.
+    """
+    gold = gold.pinned()
+    calls = calls.select("call_id", "geohash", utc_day("requested_at").alias("asked_on"))
+    question = ["geohash", "asked_on"]
+    past = F.explode(F.sequence(F.date_sub("asked_on", n_days), F.date_sub("asked_on", 1)))
+    wanted = calls.select(*question).dropna().distinct().withColumn("utc_day", past)
+    figures = gold.read(gold.days_of(wanted)).drop("region", "country")
+    answers = skew_join(wanted, figures, STATION_DAY)
+
+    known = gold.read().select("geohash").distinct().withColumn("is_known", F.lit(True))
+    outcome = (
+        F.when(F.col("utc_day").isNotNull(), "served")
+        .when(F.col("is_known"), "no_data")
+        .otherwise("unknown_station")
+    )
+    answered = skew_join(skew_join(calls, known, ["geohash"], "left"), answers, question, "left")
+    names = figures.drop(*STATION_DAY).columns
+    return answered.select("call_id", "utc_day", "geohash", outcome.alias("outcome"), *names)
+
+
+def _has_arrived(since: int | None, paths: list[str]) -> Column:
+    """Whether a row is in these files, which are the only ones opened, and not yet in gold."""
+    in_files = F.col("_metadata.file_path").isin(paths)
+    return in_files if since is None else in_files & (F.unix_micros("fetched_at") >= since)
+
+
+def _recompute(lake: Lake, readings: DataFrame, arrived: DataFrame) -> None:
+    n_arrived = materialize(arrived.groupBy(*STATION_DAY).agg(F.count("*").alias("n_arrived")))
+    days = lake.gold.days_of(n_arrived)
+    candidates = with_utc_day(readings.where(on_days("datetime", days)))
+    action = F.when(F.col("count") > F.col("n_arrived"), "recomputed").otherwise("inserted")
+    compared = candidates.groupBy(*STATION_DAY).count().join(n_arrived, list(STATION_DAY))
+
+    fresh = daily_metrics(skew_join(current_readings(candidates), n_arrived, STATION_DAY, "semi"))
+    unaffected = skew_join(lake.gold.read(days), n_arrived, STATION_DAY, "anti")
+    lake.gold.replace_days(unaffected.unionByName(fresh), days)
+    lake.gold_actions.overwrite(compared.withColumn("refresh_action", action))

@@ -18,6 +18,7 @@ from stationlake.schemas import (
 from stationlake.session import scratch_path
 from stationlake.sources.lake_table import LakeTable
 from stationlake.sources.storage import Storage
+from stationlake.sources.tables import FILE_COLUMNS
 
 # Decoding is slow per stored byte, so raw answers must be divisible into small tasks.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
@@ -34,8 +35,8 @@ _DAILY_FIGURES = (
 class Lake:
     """All tables below one root. A table that was never written reads as empty."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, pins_tables: bool = False):
+        self.spark, self.root, self._pins_tables = spark, root.rstrip("/"), pins_tables
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Lake:
@@ -43,6 +44,10 @@ class Lake:
         storage = Storage.from_environment()
         return cls(spark, storage.connect(spark, root) if root else scratch_path(spark, "lake"))
 
+    def pinned(self) -> Lake:
+        """The lake with each table pinned at its first use, for a job that reads and rewrites."""
+        return self if self._pins_tables else Lake(self.spark, self.root, pins_tables=True)
+
     def table(
         self,
         folder: str,
@@ -52,7 +57,8 @@ class Lake:
         **write_options: str,
     ) -> LakeTable:
         """The table in `folder` below the root."""
-        return LakeTable(self.spark, f"{self.root}/{folder}", schema, day, order, **write_options)
+        table = LakeTable(self.spark, f"{self.root}/{folder}", schema, day, order, **write_options)
+        return table.pinned() if self._pins_tables else table
 
     @cached_property
     def registry(self) -> LakeTable:
@@ -64,10 +70,15 @@ class Lake:
         """The coordinates that the latest registry update could not register or resolve."""
         return self.table("registry/rejects", "lat double, lon double, stage string, reason string")
 
+    @property
+    def raw_archive(self) -> str:
+        """A plain Parquet folder of history answers as they were delivered, repeats included."""
+        return f"{self.root}/raw_weather/v1"
+
     @cached_property
-    def raw_archive(self) -> LakeTable:
-        """History answers exactly as they were delivered, repeats included."""
-        return self.table("raw_weather/v1", TABLE_SCHEMAS["history_responses"])
+    def poll_queue(self) -> LakeTable:
+        """The stations that the poll under way has yet to ask, by the step that will."""
+        return self.table("bronze/poll_queue", "geohash string, step bigint", "step")
 
     @cached_property
     def bronze_answers(self) -> LakeTable:
@@ -108,6 +119,16 @@ class Lake:
         schema = f"geohash string, utc_day date, {_DAILY_FIGURES}"
         return self.table("gold/station_days", schema, "utc_day")
 
+    @cached_property
+    def gold_sources(self) -> LakeTable:
+        """The files of readings that gold holds: whole, or as far as `taken_before`."""
+        return self.table("gold/sources", f"{FILE_COLUMNS}, taken_before timestamp")
+
+    @cached_property
+    def gold_actions(self) -> LakeTable:
+        """The station-days that the latest refresh of gold touched, and how."""
+        return self.table("gold/actions", "geohash string, utc_day date, refresh_action string")
+
     @cached_property
     def weather_metrics(self) -> LakeTable:
         """The daily figures with region and country, as published to the metrics endpoint."""
@@ -148,18 +169,18 @@ class Lake:
 
     @cached_property
     def silent_stations(self) -> LakeTable:
-        """The gaps between and after those periods."""
-        schema = "geohash string, last_fetched timestamp, resumed_at timestamp"
-        return self.table("alerts/silent_stations", schema)
+        """The gaps between and after those periods, by the day they ended; open ones last."""
+        schema = "geohash string, last_fetched timestamp, resumed_at timestamp, last_day date"
+        return self.table("alerts/silences", schema, "last_day")
 
     @cached_property
     def new_locations(self) -> LakeTable:
         """Requested coordinates that the registry lacks, with their nearest station."""
         schema = (
             "lat double, lon double, first_requested timestamp, geohash string, "
-            "distance_km double, utc_day date"
+            "distance_km double, area bigint"
         )
-        return self.table("requests/new_locations", schema, "utc_day")
+        return self.table("requests/new_locations", schema, "area", COORDINATE)
 
     @cached_property
     def invalid_requests(self) -> LakeTable:
@@ -181,3 +202,8 @@ class Lake:
             "utc_day date"
         )
         return self.table("requests/lookup_matches", schema, "utc_day")
+
+
+def first_filled(*tables: LakeTable) -> LakeTable | None:
+    """The first of these tables that has been written."""
+    return next((table for table in tables if table.version().number), None)

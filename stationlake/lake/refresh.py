@@ -15,6 +15,7 @@ def refresh_lake(lake: Lake, responses: DataFrame, entries: DataFrame | None = N
     `entries` are added to the lake's registry first. Each layer records how much of its source it
     has taken in, so a stopped run resumes where it was and a repeated one changes no rows.
     """
+    lake = lake.pinned()
     if entries is not None:
         write_registry(lake, load_registry(lake, entries))
     bronze.ingest_bronze(lake, lake.registry.read(), responses)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationlake.feed.payloads import decode_stations
 from stationlake.lake.layout import Lake
+from stationlake.operators.checked import Checked
 from stationlake.operators.coordinates import check_coordinates
-from stationlake.registry.documents import DOCUMENT_NAME, export_documents, load_document
+from stationlake.operators.keyed import first_per_key, skew_join
+from stationlake.registry.documents import export_documents, load_folders, read_registries
 from stationlake.registry.records import (
     dedupe_locations,
     is_cached,
@@ -38,7 +43,7 @@ def write_registry(lake: Lake, registry: DataFrame) -> None:
 
     Both appear whole or not at all, and earlier snapshots stay readable by their version.
     """
-    table = lake.registry
+    table = lake.registry.pinned()
     (folder,) = table.stage(registry)
     export_documents(table.read_folders([folder]), table.uri_of(f"{folder}/{_EXPORT}"))
     table.publish([folder])
@@ -50,10 +55,34 @@ def export_folder(lake: Lake, version: int | None = None) -> str:
     return lake.registry.uri_of(f"{folder}/{_EXPORT}")
 
 
-def import_document(lake: Lake, folder: str, name: str = DOCUMENT_NAME) -> None:
-    """Add the records of a JSON document to the lake's registry. Stored records win."""
-    imported = load_document(lake.spark, folder, name)
-    write_registry(lake, _with_missing(lake.registry.read(), imported))
+def import_registry(
+    lake: Lake,
+    files: DataFrame,
+    folders: Sequence[str] = (),
+    entries: DataFrame | None = None,
+    strict: bool = False,
+) -> Checked:
+    """Add the records of saved `files`, then of `folders` on disk, and save a new snapshot.
+
+    A coordinate that is already present keeps its whole record. Returns the saved records, each
+    with the `file_id` of the file that supplies it, and the rejected documents. If `strict`, a
+    rejected document raises `RejectedRowsError` instead and nothing is saved.
+    """
+    lake = lake.pinned()
+    saved, on_disk = read_registries(files), load_folders(lake.spark, folders)
+    rejected = saved.rejected.unionByName(on_disk.rejected, allowMissingColumns=True)
+    offered = Checked(saved.accepted, rejected).settle(strict)
+    offered = first_per_key(offered, COORDINATE, ["file_id", "pos"])
+    if entries is not None:
+        offered = offered.join(dedupe_locations(entries), list(COORDINATE), "anti")
+    offered = materialize(offered)
+    registry = reduce(_with_missing, [offered, on_disk.accepted], load_registry(lake, entries))
+    write_registry(lake, registry)
+
+    content = F.struct("station_meta", "added_to_registry")
+    origins = offered.select(*COORDINATE, "file_id", content.alias("offer"))
+    traced = skew_join(lake.registry.read(), origins, COORDINATE, "left", content == F.col("offer"))
+    return Checked(traced.drop("offer"), rejected)
 
 
 def update_registry(
@@ -70,6 +99,7 @@ def update_registry(
     failed lookup raises `RejectedRowsError` instead and nothing is saved. Returns the saved
     records with `is_new` and `outcome`.
     """
+    lake = lake.pinned()
     registered, invalid = register_locations(load_registry(lake, entries), requests)
     registered = materialize(registered)
     lookups = decode_stations(service.fetch_nearest(registered.where(~is_cached())))

@@ -31,15 +31,21 @@ def upsert_silver(lake: Lake, readings: DataFrame, upstream: int | None = None)
 
 
 def merge_answers(lake: Lake, responses: DataFrame) -> None:
-    """Merge the readings of history answers into silver, and quarantine the rejected answers."""
-    judged = materialize(judge_histories(distinct_answers(responses, HISTORY)))
+    """Merge the readings of history answers into silver, and quarantine the rejected answers.
+
+    A stored row gives way only to one that was fetched strictly later.
+    """
+    judged = materialize(distinct_answers(judge_histories(responses), HISTORY))
     readings, rejected = unpack_histories(judged)
     lake.quarantine.append_new(with_ingest_date(rejected), ANSWER_KEY)
-    upsert_silver(lake, readings)
+    incoming = with_utc_day(readings).withColumn("is_incoming", F.lit(True))
+    stored_first = F.asc_nulls_first("is_incoming")
+    lake.silver.merge(incoming, lambda both: current_readings(both, stored_first))
 
 
 def follow_bronze(lake: Lake) -> None:
     """Merge the bronze readings that silver has not seen yet."""
+    lake = lake.pinned()
     available = lake.bronze_readings.version().number
     if (done := lake.silver.version().upstream) < available:
         upsert_silver(lake, lake.bronze_readings.read_added(done, available), available)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import utc_day
@@ -10,20 +10,22 @@ from stationlake.operators.keyed import first_per_key
 from stationlake.schemas import READING_KEY
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
+def current_readings(readings: DataFrame, *tie_breaks: Column) -> DataFrame:
     """The row with the latest `fetched_at` for each station and time.
 
-    Among equally late rows, the lowest `reading_id` wins; then, for rows decoded from answers,
-    the highest `response_id` and the lowest `pos`.
+    Equally late rows go by any `tie_breaks`. Then the lowest `reading_id` wins; then, for rows
+    decoded from answers, the highest `response_id` and the lowest `pos`.
     """
-    precedence = {
-        "fetched_at": F.desc,
-        "reading_id": F.asc_nulls_last,
-        "response_id": F.desc,
-        "pos": F.asc,
-    }
+    precedence = {"reading_id": F.asc_nulls_last, "response_id": F.desc, "pos": F.asc}
     order = [direction(name) for name, direction in precedence.items() if name in readings.columns]
-    return first_per_key(readings, READING_KEY, order)
+    return first_per_key(readings, READING_KEY, [F.desc("fetched_at"), *tie_breaks, *order])
+
+
+def observed_between(readings: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The readings after the constant `start` and up to `end`; stored by day, only those days."""
+    if "utc_day" in readings.columns:
+        readings = readings.where(F.col("utc_day").between(utc_day(start), utc_day(end)))
+    return readings.where((F.col("datetime") > start) & (F.col("datetime") <= end))
 
 
 def with_utc_day(readings: DataFrame) -> DataFrame:

@@ -70,4 +70,8 @@ TABLE_SCHEMAS = {
     "registry_files": (
         "file_id bigint, folder string, file_name string, saved_at timestamp, file_text string"
     ),
+    "health_outcomes": (
+        "outcome_id bigint, lat double, lon double, utc_day date, n_cases bigint, "
+        "reported_at timestamp"
+    ),
 }

@@ -2,14 +2,18 @@
 
 An overwrite in place deletes first, so a job that stops halfway would lose data. Here every write
 goes to a new folder, and only then is a new version published: a short list of the folders that
-make up the table. Nothing is ever deleted, so earlier versions stay readable. A table has one
-writer at a time.
+make up the table. Nothing is ever deleted, so earlier versions stay readable.
+
+A write becomes the version after the one it started from. If another job has published that version
+meanwhile, the write raises `FileExistsError` and changes nothing, and its job can be run again.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -20,6 +24,10 @@ from stationlake.operators.keyed import skew_join
 from stationlake.sources.storage import Folder
 from stationlake.sources.tables import empty_table
 
+# This many appends to a day are folded into one folder, and again this many of those.
+_APPENDS_PER_FOLD = 16
+_FOLDED = "folded-"
+
 
 class Version(NamedTuple):
     """One state of a table. `upstream` is the version of the table it was derived from."""
@@ -32,7 +40,8 @@ class Version(NamedTuple):
 class LakeTable:
     """A table under `uri`, with one folder per value of the date column `day` if that is given.
 
-    Each file is sorted by `order`, which lets filters on those columns skip most of it.
+    Any other column with few values can stand in for the day. Each file is sorted by `order`, which
+    lets filters on those columns skip most of it.
     """
 
     def __init__(
@@ -48,9 +57,23 @@ class LakeTable:
         self.write_options = write_options
         self.folder = Folder(spark, uri)
         self._empty = empty_table(spark, schema)
+        self._pin: Version | None = None
+
+    def pinned(self) -> LakeTable:
+        """The table as it is now, seeing only its own further writes.
+
+        Whatever reads a table in order to rewrite it should do both through one pinned table.
+        """
+        if self._pin:
+            return self
+        table = copy.copy(self)
+        table._pin = self.version()
+        return table
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or the one with that number. Version 0 is the empty table."""
+        if number is None and self._pin:
+            return self._pin
         if number is None:
             newest = self.folder.last_name("_versions/*.json")
             number = int(newest.removesuffix(".json")) if newest else 0
@@ -66,12 +89,14 @@ class LakeTable:
         return self.read_folders(folders)
 
     def read_added(self, since: int, until: int) -> DataFrame:
-        """The rows that were written after version `since`, up to version `until`."""
-        return self.read_folders({*self.version(until).folders} - {*self.version(since).folders})
+        """The rows that were appended after version `since`, up to version `until`."""
+        listed = {name for n in range(since + 1, until + 1) for name in self.version(n).folders}
+        added = listed - {*self.version(since).folders}
+        return self.read_folders({name for name in added if _FOLDED not in name})
 
-    def stored_days(self) -> set[str]:
+    def stored_days(self, version: int | None = None) -> set[str]:
         """The days that have rows, as ISO dates."""
-        return {_day_of(name) for name in self.version().folders}
+        return {_day_of(name) for name in self.version(version).folders}
 
     def changed_days(self, since: int) -> set[str]:
         """The days that were written or emptied after version `since`."""
@@ -92,7 +117,7 @@ class LakeTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self.publish(self.stage(rows))
+        self.pinned().publish(self.stage(rows))
 
     def append(self, rows: DataFrame, upstream: int | None = None) -> None:
         """Add rows."""
@@ -102,15 +127,22 @@ class LakeTable:
         self, rows: DataFrame, days: Collection[str], upstream: int | None = None
     ) -> None:
         """Add `rows` and drop what `days` held before. Other days are not read or rewritten."""
-        staged = self.stage(rows)
-        kept = [name for name in self.version().folders if _day_of(name) not in days]
-        self.publish([*kept, *staged], upstream)
+        table = self.pinned()
+        kept = [name for name in table.version().folders if _day_of(name) not in days]
+        table.publish([*kept, *table.stage(rows)], upstream)
+        table._fold_appends()
+
+    def drop_days(self, days: Collection[str]) -> None:
+        """Leave `days` out of the table from now on."""
+        table = self.pinned()
+        table.publish([name for name in table.version().folders if _day_of(name) not in days])
 
     def append_new(self, rows: DataFrame, key: Sequence[str], upstream: int | None = None) -> None:
         """Add the rows whose `key` is not yet stored in their day; repeating this adds nothing."""
-        if self.version().folders:
-            rows = skew_join(rows, self.read(self.days_of(rows)).select(*key), key, "anti")
-        self.append(rows, upstream)
+        table = self.pinned()
+        if table.version().folders:
+            rows = skew_join(rows, table.read(table.days_of(rows)).select(*key), key, "anti")
+        table.append(rows, upstream)
 
     def merge(
         self,
@@ -119,16 +151,17 @@ class LakeTable:
         upstream: int | None = None,
     ) -> None:
         """Rewrite the days that `rows` touch with `combine` of their stored and new rows."""
-        days = self.days_of(rows) if self.version().folders else set()
-        both = self.read(days).unionByName(rows, allowMissingColumns=True)
-        self.replace_days(combine(both), days, upstream)
+        table = self.pinned()
+        days = table.days_of(rows) if table.version().folders else set()
+        both = table.read(days).unionByName(rows, allowMissingColumns=True)
+        table.replace_days(combine(both), days, upstream)
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, prefix: str = "") -> list[str]:
         """Write rows where no reader sees them yet, and return the names of their folders.
 
         Files are evenly sized: a busy day is shared among tasks, and a quiet one gets one file.
         """
-        name = f"write={uuid.uuid4()}"
+        name = f"write={prefix}{uuid.uuid4()}"
         days = [self.day] if self.day else []
         rows = rows.selectExpr(*self._empty.columns).hint("rebalance", *days)
         if self.order:
@@ -145,6 +178,7 @@ class LakeTable:
         if (folders, upstream) != (before.folders, before.upstream):
             after = Version(before.number + 1, folders, upstream)
             self.folder.publish_text(_version_file(after.number), json.dumps(after._asdict()))
+            self._pin = self._pin and after
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders, published or not."""
@@ -157,6 +191,16 @@ class LakeTable:
         """Where one of the table's folders lies."""
         return f"{self.folder.uri}/{folder}"
 
+    def _fold_appends(self, depth: int = 0) -> None:
+        """Rewrite as one the folders of a day that has many which were folded `depth` times."""
+        folders = self.version().folders
+        alike = [name for name in folders if name.count(_FOLDED) == depth]
+        per_day = Counter(map(_day_of, alike))
+        if many := {name for name in alike if per_day[_day_of(name)] >= _APPENDS_PER_FOLD}:
+            folded = self.stage(self.read_folders(many), _FOLDED * (depth + 1))
+            self.publish([*(name for name in folders if name not in many), *folded])
+            self._fold_appends(depth + 1)
+
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"

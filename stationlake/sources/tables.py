@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.schemas import TABLE_SCHEMAS
 from stationlake.sources.storage import Folder
 
+FILE_COLUMNS = "path string, length bigint, modified_at timestamp"
+
 _STREAM_OPTIONS = {
     # A large backlog is taken in steps, so that a stop loses little work.
     "maxBytesPerTrigger": str(256 * 2**30),
@@ -35,6 +37,15 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return empty_table(spark, TABLE_SCHEMAS[name])
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `FILE_COLUMNS` of the files that a table has now. None of them is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(f"{data_dir}/{name}.parquet")
+    return files.selectExpr(
+        "_metadata.file_path AS path", "length", "modificationTime AS modified_at"
+    )
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**_STREAM_OPTIONS)
