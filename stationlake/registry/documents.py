@@ -1,58 +1,57 @@
-"""The registry's JSON document, `{"items": [...]}`: reading many at once, and exporting."""
+"""The registry's JSON document, `{"items": [...]}`: reading many at once, and exporting.
+
+An export is a folder with a fixed number of such documents, and `parts.json`, which lists them.
+"""
 
 from __future__ import annotations
 
-import math
+import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import let
 from stationlake.functions.geo import canonical_coordinate
-from stationlake.functions.records import parse_json, read_elements, write_json
-from stationlake.operators.checked import Checked, RejectedRowsError
-from stationlake.operators.keyed import first_per_key
-from stationlake.schemas import COORDINATE, REGISTRY_COLUMNS, REGISTRY_FIELDS, REGISTRY_ITEM_FORMAT
+from stationlake.functions.records import read_record, split_member, write_json
+from stationlake.operators.checked import Checked
+from stationlake.operators.keyed import first_per_key, skew_join
+from stationlake.schemas import COORDINATE, REGISTRY_FIELDS, REGISTRY_ITEM_FORMAT
+from stationlake.session import materialize
 from stationlake.sources.storage import Folder
 from stationlake.sources.tables import empty_table
 
 DOCUMENT_NAME = "registry.json"
-EXPORT_PATTERN = "part-*"
-ITEMS_PER_DOCUMENT = 20_000
+PART_LIST_NAME = "parts.json"
+EXPORT_PARTS = 16
 
 
-def judge_documents(files: DataFrame) -> DataFrame:
-    """Files with their typed `items` in place of `file_text`, and a `reason` if rejected.
+def check_documents(files: DataFrame) -> Checked:
+    """One row per `item` and its `pos` in the well-formed files, and one per rejected file.
 
-    A file is 'not_json', has 'no_items' array, or has a 'bad_item'; one spoils the whole file.
+    A file is 'not_json', has 'no_items' array, or has a 'bad_item'; one spoils the whole file. A
+    well-formed file without items keeps one row without any. Only splitting a file is one task's
+    work: its items are spread out and checked as rows.
     """
-
-    def read(document: Column) -> Column:
-        items = F.try_variant_get(document, "$.items", "variant")
-        return F.struct(
-            document.isNotNull().alias("is_json"),
-            read_elements(items, REGISTRY_ITEM_FORMAT).alias("items"),
-        )
-
-    reason = (
-        F.when(~F.col("is_json"), "not_json")
-        .when(F.col("items").isNull(), "no_items")
-        .when(F.exists("items", F.isnull), "bad_item")
+    file = [name for name in files.columns if name != "file_text"]
+    fault = F.when(~F.col("is_json"), "not_json").when(F.col("elements").isNull(), "no_items")
+    bad_item = F.when(F.col("pos").isNotNull() & F.col("item").isNull(), "bad_item")
+    judged = materialize(
+        # No filter can be pushed through a generator, so each file is parsed exactly once.
+        files.select(*file, F.inline(F.array(split_member("file_text", "items"))))
+        .select(*file, fault.alias("fault"), F.posexplode_outer("elements").alias("pos", "element"))
+        .hint("rebalance")
+        .withColumn("item", read_record("element", REGISTRY_ITEM_FORMAT))
+        .select(*file, "pos", "item", F.coalesce("fault", bad_item).alias("reason"))
     )
-    # No filter can be pushed through a generator, so each file is parsed exactly once.
-    parsed = files.select("*", F.inline(F.array(let(parse_json("file_text"), read))))
-    return parsed.withColumn("reason", reason).drop("file_text", "is_json")
+    rejected = judged.where(F.col("reason").isNotNull()).select(*file, "reason").distinct()
+    return Checked(skew_join(judged.drop("reason"), rejected, ["file_id"], "anti"), rejected)
 
 
-def document_records(documents: DataFrame) -> DataFrame:
+def document_records(items: DataFrame) -> DataFrame:
     """One row per `file_id` and coordinate: the first such item, and its position `pos`."""
-    carried = [name for name in documents.columns if name != "items"]
-    items = (
-        documents.select(*carried, F.posexplode("items").alias("pos", "item"))
-        .select(*carried, "pos", "item.*")
-        .withColumns(canonical_coordinate())
-    )
-    return first_per_key(items, ["file_id", *COORDINATE], ["pos"])
+    records = items.where(F.col("pos").isNotNull()).select("*", "item.*").drop("item")
+    records = records.withColumns(canonical_coordinate())
+    return first_per_key(records, ["file_id", *COORDINATE], ["pos"])
 
 
 def saved_documents(files: DataFrame) -> DataFrame:
@@ -64,29 +63,29 @@ def read_registries(files: DataFrame) -> Checked:
     """The records of each folder's newest document. No older one stands in for a rejected one."""
     newest_first = [F.desc("saved_at"), F.desc("file_id")]
     current = first_per_key(saved_documents(files), ["folder"], newest_first)
-    accepted, rejected = Checked.split(judge_documents(current))
-    return Checked(document_records(accepted), rejected)
+    items, rejected = check_documents(current)
+    return Checked(document_records(items), rejected)
 
 
-def load_document(spark: SparkSession, folder: str, name: str = DOCUMENT_NAME) -> DataFrame:
-    """The registry in the file `name` of a folder; an empty one if there is no such file.
+def load_folders(spark: SparkSession, folders: Sequence[str], name: str = DOCUMENT_NAME) -> Checked:
+    """The records in each folder's document `name` or, if it has none, in the export that it is.
 
-    `name` may be a pattern, such as `EXPORT_PATTERN` to load an export. A malformed document
-    raises `RejectedRowsError`.
+    Of a coordinate's records, that of the first folder counts. A folder with neither gives nothing,
+    and one with a damaged or missing part is rejected whole.
     """
-    location = Folder(spark, folder)
-    if location.is_file():
-        raise NotADirectoryError(f"{folder} is a file, not a registry's folder")
-    n_files = len(location.names(name))
-    if not n_files:
-        return empty_table(spark, REGISTRY_COLUMNS)
-    files = spark.read.format("binaryFile").load(f"{location.uri}/{name}")
-    # Spark skips files without any bytes, but such a file is a damaged registry.
-    if files.count() < n_files:
-        raise RejectedRowsError(f"not_json: {folder} holds an empty document")
-    judged = judge_documents(files.selectExpr("path AS file_id", "content AS file_text"))
-    items = document_records(Checked.split(judged).settle(strict=True))
-    return first_per_key(items, COORDINATE, ["file_id"]).select(*REGISTRY_FIELDS)
+    files = empty_table(spark, "priority int, folder string, file_id string, file_text binary")
+    for priority, folder in enumerate(folders):
+        for found in _files_in(spark, folder, name):
+            files = files.union(found.select(F.lit(priority), F.lit(folder), "path", "content"))
+    items, rejected = check_documents(files)
+    whole = skew_join(document_records(items), rejected, ["folder"], "anti")
+    records = first_per_key(whole, COORDINATE, ["priority", "file_id"])
+    return Checked(records.select(*REGISTRY_FIELDS), rejected.select("folder", "reason").distinct())
+
+
+def load_document(spark: SparkSession, folder: str, name: str = DOCUMENT_NAME) -> DataFrame:
+    """The registry in one folder; empty if it has none. Damage raises `RejectedRowsError`."""
+    return load_folders(spark, [folder], name).settle(strict=True)
 
 
 def item_json() -> Column:
@@ -94,25 +93,46 @@ def item_json() -> Column:
     return write_json(F.struct(*REGISTRY_FIELDS))
 
 
-def export_documents(
-    registry: DataFrame, folder: str, items_per_document: int = ITEMS_PER_DOCUMENT
-) -> None:
-    """Write the registry into a new folder as complete documents of bounded size.
+def export_documents(registry: DataFrame, folder: str, n_parts: int = EXPORT_PARTS) -> None:
+    """Write the registry into a new folder as `n_parts` documents, and then the list of them.
 
-    A small registry becomes one document. Items are sorted and each has its own line, so that two
-    exports can be compared line by line.
+    A coordinate alone decides its part, whatever the registry's size. Items are sorted and each has
+    its own line, so two exports can be compared part by part and line by line. The lines are
+    streamed to the files, and no document is ever held in memory.
     """
-    n_documents = max(1, math.ceil(registry.count() / items_per_document))
-    items = registry.select(
-        F.pmod(F.xxhash64(*COORDINATE), n_documents).alias("id"),
-        F.struct(*COORDINATE, item_json().alias("json")).alias("item"),
+    spark = registry.sparkSession
+    opening = F.format_string(f'{{"part": %d, "of": {n_parts}, "items": [', "id")
+    openings = spark.range(n_parts).select(F.col("id").alias("part"), opening.alias("line"))
+    part = F.pmod(F.xxhash64(*COORDINATE), n_parts)
+    items = registry.select(part.alias("part"), item_json().alias("line"), *COORDINATE)
+    is_last = F.lead("part").over(Window.partitionBy("part").orderBy(*COORDINATE)).isNull()
+    ending = F.when(is_last, "\n]}").when(F.col("lat").isNotNull(), ",").otherwise("")
+    lines = (
+        openings.unionByName(items, allowMissingColumns=True)
+        .withColumn("line", F.concat("line", ending))
+        .sortWithinPartitions("part", *COORDINATE)
     )
-    lines = F.array_join(F.sort_array(F.collect_list("item"))["json"], ",\n")
-    documents = (
-        registry.sparkSession.range(n_documents)
-        .select("id")
-        .unionByName(items, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.format_string('{"items": [\n%s\n]}', lines).alias("document"))
-    )
-    documents.select("document").write.option("maxRecordsPerFile", 1).text(folder)
+    writer = lines.select("part", "line").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("part").text(folder)
+    listing = {"parts": [f"part={number}" for number in range(n_parts)]}
+    Folder(spark, folder).publish_text(PART_LIST_NAME, json.dumps(listing))
+
+
+def _files_in(spark: SparkSession, folder: str, name: str) -> list[DataFrame]:
+    """The `path` and `content` of a folder's documents, as up to two tables."""
+    location = Folder(spark, folder)
+    if location.is_file():
+        raise NotADirectoryError(f"{folder} is a file, not a registry's folder")
+    pattern, n_expected = name, len(location.names(name))
+    if not n_expected and location.names(PART_LIST_NAME):
+        parts = json.loads(location.read_text(PART_LIST_NAME))["parts"]
+        pattern, n_expected = f"{{{','.join(parts)}}}/part-*", len(parts)
+
+    tables, n_found = [], 0
+    if location.names(pattern):
+        tables.append(spark.read.format("binaryFile").load(f"{location.uri}/{pattern}"))
+        n_found = tables[0].count()
+    # Spark skips a file without any bytes. Like a missing part, that is a damaged registry.
+    if n_found != n_expected:
+        tables.append(spark.range(1).select(F.lit(folder), F.lit(b"")).toDF("path", "content"))
+    return tables

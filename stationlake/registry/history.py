@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import DAY, floor_div, time_slot
-from stationlake.operators.checked import Checked
+from stationlake.operators.keyed import skew_join
 from stationlake.operators.sequences import collapse_runs, number_rows
-from stationlake.registry.documents import document_records, judge_documents, saved_documents
+from stationlake.registry.documents import check_documents, document_records, saved_documents
 from stationlake.schemas import COORDINATE
-from stationlake.session import materialize
 
 _VERSIONS_PER_BLOCK = 10_000
 
@@ -77,11 +76,9 @@ def registry_mapping_history(files: DataFrame) -> DataFrame:
 
 def _versioned_records(files: DataFrame) -> DataFrame:
     """The records of all well-formed versions, with the version's `position` and `following`."""
-    # Parsing dominates, and documents differ a thousandfold in size: even them out first.
-    judged = judge_documents(saved_documents(files).hint("rebalance"))
-    documents = materialize(Checked.split(judged).accepted)
-    sequence = number_rows(
-        documents.drop("items"), ["folder"], ["saved_at", "file_id"], time_slot("saved_at", DAY)
-    )
-    versions = documents.select("file_id", "items").join(sequence, "file_id")
-    return document_records(versions).select(*sequence.columns, *COORDINATE, "station_meta.geohash")
+    items = check_documents(saved_documents(files)).accepted
+    versions = items.where("pos IS NULL OR pos = 0").drop("pos", "item")
+    block = time_slot("saved_at", DAY)
+    sequence = number_rows(versions, ["folder"], ["saved_at", "file_id"], block)
+    records = document_records(items).select("file_id", *COORDINATE, "station_meta.geohash")
+    return skew_join(records, sequence, ["file_id"])
