@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import is_plausible
@@ -33,18 +33,28 @@ def hourly_coverage(stations: DataFrame, readings: DataFrame, as_of: datetime) -
 
 
 def backfill_queue(polled: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
-    """The `polled` stations that miss hours which the service still holds at `as_of`.
+    """The `polled` stations that miss hours which another poll at `as_of` could still bring.
 
-    Adds `n_missing`, and `poll_by`: when the oldest of those hours will have left the history.
+    Only what was fetched by `as_of` counts. `n_missing` is the empty hours that no poll has covered
+    yet, and `poll_by` when the oldest of them will have left the history. `n_absent` is those that
+    a poll has already shown the service not to have; they are no reason to call again.
     """
-    hours_left = F.instr("marks", "0")
-    poll_by = F.timestamp_micros(F.unix_micros(F.lit(as_of)) + hours_left * micros(HOUR))
-    return (
-        polled.join(_slot_marks(polled, readings, as_of), "geohash")
-        .where(hours_left > 0)
-        .withColumns({"n_missing": F.regexp_count("marks", F.lit("0")), "poll_by": poll_by})
-        .drop("marks")
+    known = readings.where(
+        in_trailing("fetched_at", as_of, HISTORY_SPAN)
+        & (F.col("datetime") > as_of - 2 * HISTORY_SPAN)
     )
+    covered = micros_between(F.lit(as_of - HISTORY_SPAN), "last_poll")
+    n_covered = F.zeroifnull(floor_div(covered, micros(HOUR))).cast("int")
+    uncovered = F.substr("marks", n_covered + 1)
+    hours_left = n_covered + F.instr(uncovered, "0")
+    figures = {
+        "n_missing": F.regexp_count(uncovered, F.lit("0")),
+        "poll_by": F.timestamp_micros(F.unix_micros(F.lit(as_of)) + hours_left * micros(HOUR)),
+        "n_absent": F.regexp_count(F.left("marks", n_covered), F.lit("0")),
+    }
+    marked = _slot_marks(polled, known, as_of, F.max("fetched_at").alias("last_poll"))
+    queued = polled.join(marked, "geohash").withColumns(figures).where("n_missing > 0")
+    return queued.drop("marks", "last_poll")
 
 
 def station_outages(readings: DataFrame, max_delay: timedelta = 30 * DAY) -> DataFrame:
@@ -110,7 +120,9 @@ def fill_hourly_gaps(current: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataF
     )
 
 
-def _slot_marks(stations: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
+def _slot_marks(
+    stations: DataFrame, readings: DataFrame, as_of: datetime, *figures: Column
+) -> DataFrame:
     """Per station, its `marks`: a 1 or 0 for each of the last 48 hours, oldest first.
 
     The hours are the bits of one number, so a station's rows fold up before the shuffle.
@@ -119,8 +131,8 @@ def _slot_marks(stations: DataFrame, readings: DataFrame, as_of: datetime) -> Da
     bit = F.when(in_trailing("datetime", as_of, HISTORY_SPAN), F.pow(2, slot).cast("bigint"))
     marks = F.lpad(F.bin(F.zeroifnull(F.bit_or("bit"))), HISTORY_SPAN // HOUR, "0")
     return (
-        readings.select("geohash", bit.alias("bit"))
+        readings.withColumn("bit", bit)
         .unionByName(stations.select("geohash"), allowMissingColumns=True)
         .groupBy("geohash")
-        .agg(marks.alias("marks"))
+        .agg(marks.alias("marks"), *figures)
     )

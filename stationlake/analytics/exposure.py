@@ -62,7 +62,7 @@ def degree_days(current: DataFrame) -> DataFrame:
     middle = (F.col("min_temperature") + F.col("max_temperature")) / 2
     loads = {"heating": HEATING_BASE - middle, "cooling": middle - COOLING_BASE}
     to_date = Window.partitionBy("geohash").orderBy("utc_day")
-    daily = _full_days(current).select(
+    daily = well_observed_days(current).select(
         *STATION_DAY,
         *(F.round(F.greatest(load, F.lit(0.0)), 4).alias(name) for name, load in loads.items()),
     )
@@ -73,7 +73,7 @@ def temperature_spells(current: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of at least `min_days` well-observed days with heat, or with frost ('cold')."""
     low, high = F.col("min_temperature"), F.col("max_temperature")
     extreme_days = (
-        _full_days(current)
+        well_observed_days(current)
         .withColumns(
             {"heat": F.when(high >= HEAT_FROM, high), "cold": F.when(low < FROST_BELOW, low)}
         )
@@ -139,5 +139,6 @@ def interpolate_location_temperature(
     )
 
 
-def _full_days(current: DataFrame) -> DataFrame:
+def well_observed_days(current: DataFrame) -> DataFrame:
+    """The `daily_temperatures` of the days that have enough readings to show their extremes."""
     return daily_temperatures(current).where(F.col("n_readings") >= MIN_READINGS_PER_DAY)

@@ -1,8 +1,10 @@
 """Comparing each temperature with the exact median of the stations around it.
 
 Pairing every reading with every neighbour is quadratic where stations crowd. Instead, stations are
-grouped into small cells. Sums per cell clear nearly all readings, and the remaining suspects of a
-cell share one sorted list of their common neighbours, of which only the middle matters.
+grouped into small cells, and sums per cell clear nearly all readings. The remaining suspects of a
+cell share one list of possible neighbours, of which only the middle can matter. Where suspects
+crowd, the list is handed down to ever smaller tiles: each is sure about more readings and so can
+drop more, until a spot is left with the two or three values in the middle.
 """
 
 from __future__ import annotations
@@ -11,17 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.analytics.network import REACH_KM
+from stationlake.functions import grid
 from stationlake.functions.geo import haversine_km
-from stationlake.functions.grid import clique_cell
 from stationlake.functions.measures import is_plausible
 from stationlake.operators.coordinates import on_globe
 from stationlake.operators.keyed import join_dimension, skew_join
-from stationlake.operators.proximity import SITE, cell_pairs
+from stationlake.operators.proximity import SITE, cell_pairs, on_grid, refining_levels
 from stationlake.schemas import COORDINATE, READING_KEY
 from stationlake.session import materialize
 
 _CELLS_PER_RADIUS = 3
 _CELL_TIME = ("cell", "datetime")
+_SPOT_TIME = (*COORDINATE, "datetime")
 
 
 def neighbour_check(
@@ -39,8 +42,14 @@ def neighbour_check(
         fewest_neighbours = F.greatest(F.col("n_certain") - 1, F.lit(min_neighbours))
         return squared_differences >= fewest_neighbours / 2 * tolerance**2
 
+    def without_own(index: Column) -> Column:
+        # A suspect is no neighbour of its own, so from its value on the list moves up by one.
+        value = F.get("middle", index)
+        return F.when(value < F.col("temperature"), value).otherwise(F.get("middle", index + 1))
+
     cell_km = radius_km / _CELLS_PER_RADIUS
-    placed = on_globe(stations).select("geohash", *COORDINATE, clique_cell(cell_km).alias("cell"))
+    cell = grid.clique_cell(cell_km).alias("cell")
+    placed = on_globe(stations).select("geohash", *COORDINATE, cell)
     near_cells = materialize(cell_pairs(placed, cell_km, radius_km))
     usable = current.where(is_plausible("temperature")).select(*READING_KEY, "temperature")
     usable = materialize(join_dimension(usable, placed, "geohash", "inner", spread_by="datetime"))
@@ -48,15 +57,11 @@ def neighbour_check(
     uneven = _surroundings(usable, near_cells).where(
         (F.col("n") > min_neighbours) & (is_suspect("low") | is_suspect("high"))
     )
-    common = materialize(_common_neighbours(uneven, near_cells, usable))
-    suspects = common.where((F.col("cell") == F.col("other")) & is_suspect("temperature"))
+    suspects = materialize(skew_join(usable, uneven, _CELL_TIME, "semi", is_suspect("temperature")))
+    median = (without_own(F.lit(0)) + without_own(F.size("middle") - 2)) / 2
     return (
-        _deciding_neighbours(suspects, common, near_cells, usable, radius_km)
-        .groupBy(*READING_KEY, "temperature")
-        .agg(
-            (F.count("*") + 2 * F.max("trim")).alias("n_neighbours"),
-            F.median("neighbour").alias("neighbour_median"),
-        )
+        skew_join(suspects, _middles(suspects, near_cells, usable, radius_km), _SPOT_TIME)
+        .select(*READING_KEY, "temperature", "n_neighbours", median.alias("neighbour_median"))
         .withColumn("deviation", F.round(F.col("temperature") - F.col("neighbour_median"), 4))
         .where((F.col("n_neighbours") >= min_neighbours) & (F.abs("deviation") > tolerance))
     )
@@ -83,45 +88,62 @@ def _surroundings(usable: DataFrame, near_cells: DataFrame) -> DataFrame:
     )
 
 
-def _common_neighbours(uneven: DataFrame, near_cells: DataFrame, usable: DataFrame) -> DataFrame:
-    """The readings in range of a whole cell, its own included, with their `rank` by temperature.
-
-    The `trim` lowest and highest of them cannot be the median, whichever of the doubtful
-    readings turn out to be in range as well.
-    """
-    reached = skew_join(uneven, near_cells.where("is_certain"), ["cell"])
-    n_doubtful = F.col("n") - F.col("n_certain")
-    ranking = {
-        "rank": F.row_number().over(Window.partitionBy(*_CELL_TIME).orderBy("temperature")),
-        "trim": F.greatest(F.floor((F.col("n_certain") - n_doubtful) / 2) - 1, F.lit(0)),
-    }
-    readings = usable.withColumnRenamed("cell", "other")
-    return skew_join(readings, reached, ["other", "datetime"]).withColumns(ranking)
-
-
-def _deciding_neighbours(
-    suspects: DataFrame,
-    common: DataFrame,
-    near_cells: DataFrame,
-    usable: DataFrame,
-    radius_km: float,
+def _middles(
+    suspects: DataFrame, near_cells: DataFrame, usable: DataFrame, radius_km: float
 ) -> DataFrame:
-    """Each suspect with every `neighbour` temperature but the `trim` lowest and highest."""
-    first, last = F.col("trim") + 1, F.col("n_certain") - F.col("trim")
-    # A suspect is no neighbour of its own. If it was trimmed, the closest rank goes in its place.
-    own_rank = F.least(F.greatest("rank", first), last).alias("own_rank")
-    suspects = suspects.select(*READING_KEY, *COORDINATE, "cell", "temperature", "trim", own_rank)
-
-    middle = common.where(F.col("rank").between(first, last)).selectExpr(
-        *_CELL_TIME, "rank", "temperature AS neighbour"
-    )
-    shared = skew_join(suspects, middle, _CELL_TIME).where("rank != own_rank")
-
-    doubtful = skew_join(suspects, near_cells.where("NOT is_certain"), ["cell"])
+    """Per spot and time of a suspect: the `middle` of all temperatures in range, its own too."""
+    reached = skew_join(suspects.select(*_CELL_TIME).distinct(), near_cells, ["cell"])
     readings = usable.select(*_CELL_TIME, *COORDINATE, "temperature").toDF(
         "other", "datetime", *SITE, "neighbour"
     )
-    fringe = skew_join(doubtful, readings, ["other", "datetime"]).where(
-        haversine_km(*COORDINATE, *SITE) <= radius_km
+    tile = [*_CELL_TIME, "tile"]
+    lists = skew_join(readings, reached, ["other", "datetime"]).drop("other")
+    lists = _trimmed(lists.withColumns({"tile": F.expr("0L"), "trim": F.expr("0L")}), tile)
+
+    spots, above = on_grid(suspects.select("cell", *_SPOT_TIME).distinct(), *COORDINATE), 0
+    for level in refining_levels(spots, within=["datetime"]):
+        parts = spots.groupBy(
+            *_CELL_TIME,
+            grid.coarsen("_cell", above).alias("tile"),
+            grid.coarsen("_cell", level).alias("part"),
+        ).agg(grid.bounding_cap("_spot").alias("cap"))
+        may_reach, must_reach = grid.reach("cap", "site", radius_km)
+        handed_down = (
+            skew_join(lists, parts, tile)
+            .withColumn("site", grid.spot(*SITE))
+            .where(may_reach)
+            .withColumns({"tile": F.col("part"), "is_certain": F.col("is_certain") | must_reach})
+        )
+        lists, above = materialize(_trimmed(handed_down.select(*lists.columns), tile)), level
+
+    spots = spots.select("cell", *_SPOT_TIME, grid.coarsen("_cell", above).alias("tile"))
+    in_range = skew_join(lists, spots, tile).where(haversine_km(*COORDINATE, *SITE) <= radius_km)
+    return (
+        _trimmed(in_range.withColumn("is_certain", F.lit(True)), _SPOT_TIME)
+        .groupBy(*_SPOT_TIME)
+        .agg(
+            F.sort_array(F.collect_list("neighbour")).alias("middle"),
+            (F.count("*") + 2 * F.max("trim") - 1).alias("n_neighbours"),
+        )
+    )
+
+
+def _trimmed(lists: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
+    """Drop equally many of the lowest and highest certain readings, and count them in `trim`.
+
+    They cannot be among the middle three, whichever of the doubtful readings are in range too.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(F.desc("is_certain"), "neighbour")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {
+        "rank": F.row_number().over(in_order),
+        "n_certain": F.count_if("is_certain").over(whole),
+        "n_doubtful": F.count_if(~F.col("is_certain")).over(whole),
+    }
+    return (
+        lists.withColumns(counts)
+        .withColumn("more", F.expr("greatest((n_certain - n_doubtful) div 2 - 1, 0)"))
+        .where("NOT is_certain OR (rank > more AND rank <= n_certain - more)")
+        .withColumn("trim", F.col("trim") + F.col("more"))
+        .select(*lists.columns)
     )
-    return shared.unionByName(fringe, allowMissingColumns=True)

@@ -11,12 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.grid import SLACK_KM, clique_cell
 from stationlake.functions.times import HISTORY_SPAN, in_trailing
 from stationlake.operators.clusters import with_clusters
 from stationlake.operators.coordinates import on_globe
-from stationlake.operators.keyed import skew_join
-from stationlake.operators.proximity import SITE, join_within
-from stationlake.operators.set_cover import minimal_cover
+from stationlake.operators.keyed import first_per_key, skew_join
+from stationlake.operators.proximity import SITE, count_within, join_within
+from stationlake.operators.set_cover import greedy_cover, without_spare_sets
 from stationlake.operators.stations import station_sites
 from stationlake.schemas import COORDINATE, MEASURES
 from stationlake.session import materialize
@@ -25,6 +26,7 @@ from stationlake.session import materialize
 REACH_KM = 15.0
 # Stations this close can stand in for each other.
 LINK_KM = 10.0
+_PAIRS_PER_ROW = 32
 
 
 def active_stations(stations: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
@@ -62,21 +64,56 @@ def minimal_polling_set(
 ) -> DataFrame:
     """Choose few stations so that each distinct location with any in reach has a chosen one.
 
-    Gives every station's `n_covered` and `is_chosen`. No chosen station is redundant.
+    Gives every station's `n_covered` and `is_chosen`. The choice is the greedy one, less the
+    stations that turn out redundant. Where stations and locations crowd, its first picks are made
+    from counts alone, until the pairs that are left are in proportion to the input.
     """
     sites = station_sites(stations)
     # Stations on one spot cover the same locations, so only the first of them can be chosen.
-    spots = sites.groupBy(*SITE).agg(F.min("station_ord").alias("set_id"))
+    spots = materialize(sites.groupBy(*SITE).agg(F.min("station_ord").alias("set_id")))
     # Sorting locations by whole degrees first keeps neighbours in the same task.
-    places = locations.selectExpr("floor(lat) AS band", "floor(lon) AS sector", *COORDINATE)
-    members = materialize(join_within(places, spots, radius_km).select("set_id", *places.columns))
-    chosen = minimal_cover(members, places.columns).selectExpr(
+    places = materialize(
+        locations.selectExpr("floor(lat) AS band", "floor(lon) AS sector", *COORDINATE)
+    )
+
+    def memberships(items: DataFrame, sets: DataFrame) -> DataFrame:
+        return join_within(items, sets, radius_km).select("set_id", *places.columns)
+
+    max_pairs = _PAIRS_PER_ROW * (places.count() + spots.count())
+    gains = coverage = materialize(count_within(places, spots, radius_km))
+    uncovered, picked = places, spots.select("set_id").limit(0)
+    while gains.agg(F.zeroifnull(F.sum("n_within"))).first()[0] > max_pairs:
+        winners = materialize(_unrivalled(gains, radius_km))
+        picked = picked.union(winners.select("set_id"))
+        covered = memberships(uncovered, winners).select(*COORDINATE)
+        uncovered = materialize(skew_join(uncovered, covered, COORDINATE, "anti"))
+        gains = materialize(count_within(uncovered, spots, radius_km))
+    picked = picked.union(greedy_cover(materialize(memberships(uncovered, spots)), places.columns))
+
+    cover = memberships(places, spots.join(picked, "set_id", "semi"))
+    chosen = without_spare_sets(cover, places.columns).selectExpr(
         "set_id AS station_ord", "true AS is_chosen"
     )
-    coverage = members.groupBy("set_id").agg(F.count("*").alias("n_covered")).join(spots, "set_id")
     return (
         skew_join(sites, coverage, SITE, "left")
         .join(chosen, "station_ord", "left")
-        .select("geohash", "n_covered", "is_chosen")
+        .selectExpr("geohash", "n_within AS n_covered", "is_chosen")
         .fillna({"n_covered": 0, "is_chosen": False})
     )
+
+
+def _unrivalled(gains: DataFrame, radius_km: float) -> DataFrame:
+    """Spots that the greedy rule is sure to pick, as they beat all that could share a location."""
+    cell_km = radius_km / 3
+    placed = gains.withColumnsRenamed(dict(zip(SITE, COORDINATE))).withColumns(
+        {"cell": clique_cell(cell_km), "rank": F.expr("struct(-n_within AS loss, set_id)")}
+    )
+    best = first_per_key(placed, ["cell"], ["rank"]).select(*COORDINATE, "rank")
+    return (
+        join_within(best, best.toDF(*SITE, "rival"), 2 * (radius_km + SLACK_KM) + cell_km)
+        .groupBy(*COORDINATE, "rank")
+        .agg(F.min("rival").alias("rival"))
+        .where("rank = rival")
+        .select(*COORDINATE, "rank.set_id")
+        .toDF(*SITE, "set_id")
+    )

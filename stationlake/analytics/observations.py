@@ -1,6 +1,7 @@
 """Serving stored readings by coordinate, by station key and by time.
 
-`readings` are bronze rows, with overlapping polls. `current` has one row per station and time.
+`current` has one row per station and time. `readings` are bronze rows, with overlapping polls,
+unless a function is told that they `are_current`.
 """
 
 from __future__ import annotations
@@ -25,28 +26,40 @@ from stationlake.functions.times import (
 )
 from stationlake.operators.checked import Checked
 from stationlake.operators.coordinates import check_coordinates
-from stationlake.operators.keyed import having_key_in, skew_join
-from stationlake.operators.readings import current_readings
+from stationlake.operators.keyed import having_key_in, join_dimension, skew_join
+from stationlake.operators.readings import current_readings, observed_between
 from stationlake.operators.sequences import join_best_so_far, number_rows
 from stationlake.operators.stations import with_nearest_station
 from stationlake.schemas import COORDINATE, MEASURES, READING_KEY
+from stationlake.session import materialize
 
 
-def location_observations(requests: DataFrame, stations: DataFrame, current: DataFrame) -> Checked:
+def location_observations(
+    requests: DataFrame, stations: DataFrame, readings: DataFrame, are_current: bool = False
+) -> Checked:
     """What each request's nearest station recorded in the 48 hours up to the request.
 
-    The join is on station and day, so a request meets three days of readings rather than the
-    station's whole history, and a popular station is spread over its days.
+    Stations are resolved first. The requests' span of time then reaches the scan of the readings,
+    and the station-days that no request needs are dropped before any shuffle. The join is on
+    station and day, so a popular station is spread over its days.
     """
     valid, invalid = check_coordinates(requests)
     catalogue = stations.select("station_ord", "geohash", *COORDINATE)
-    days = F.sequence(
-        time_slot(shifted("requested_at", -HISTORY_SPAN), DAY), time_slot("requested_at", DAY)
-    )
-    matched = with_nearest_station(valid, catalogue).withColumn("day", F.explode(days))
+    located = with_nearest_station(valid, catalogue)
+    located = materialize(located.select("request_id", "requested_at", "geohash", "distance_km"))
+    since = shifted("requested_at", -HISTORY_SPAN)
+    span = located.agg(F.unix_micros(F.min(since)), F.unix_micros(F.max("requested_at"))).first()
+    in_span = observed_between(readings, *(F.timestamp_micros(F.lit(end)) for end in span))
+
+    days = F.sequence(time_slot(since, DAY), time_slot("requested_at", DAY))
+    matched = located.withColumn("day", F.explode(days))
+    station_day = F.xxhash64("geohash", "day").alias("station_day")
+    dated = in_span.withColumn("day", time_slot("datetime", DAY)).select("*", station_day)
+    wanted = matched.select(station_day).distinct()
+    needed = join_dimension(dated, wanted, "station_day", "semi", spread_by="datetime")
     observed = skew_join(
         matched,
-        current.withColumn("day", time_slot("datetime", DAY)),
+        needed if are_current else current_readings(needed),
         ["geohash", "day"],
         condition=in_trailing("datetime", F.col("requested_at"), HISTORY_SPAN),
     )
@@ -55,10 +68,10 @@ def location_observations(requests: DataFrame, stations: DataFrame, current: Dat
     )
 
 
-def station_history(calls: DataFrame, readings: DataFrame) -> DataFrame:
+def station_history(calls: DataFrame, readings: DataFrame, are_current: bool = False) -> DataFrame:
     """All current readings of the stations that were asked for by their exact key, once each."""
     asked = having_key_in(readings, calls, "geohash", spread_by="datetime")
-    return current_readings(asked).select(*READING_KEY, *MEASURES)
+    return (asked if are_current else current_readings(asked)).select(*READING_KEY, *MEASURES)
 
 
 def unknown_stations(calls: DataFrame, readings: DataFrame) -> DataFrame:
@@ -77,7 +90,7 @@ def unknown_stations(calls: DataFrame, readings: DataFrame) -> DataFrame:
 
 def recent_history(current: DataFrame, as_of: datetime) -> DataFrame:
     """Each station's readings of the 48 hours up to `as_of`; `recency` 1 is the newest."""
-    recent = current.where(in_trailing("datetime", as_of, HISTORY_SPAN)).withColumn(
+    recent = observed_between(current, F.lit(as_of - HISTORY_SPAN), F.lit(as_of)).withColumn(
         "age", micros_between("datetime", F.lit(as_of))
     )
     numbered = number_rows(recent, ["geohash"], ["age"], floor_div(F.col("age"), micros(HOUR)))

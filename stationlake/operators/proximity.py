@@ -7,8 +7,9 @@ coordinates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stationlake.functions import grid
@@ -24,6 +25,11 @@ _LEVELS = (3, 6, 9, 12, 15, 18, 21)
 _TILE_LEVEL = 9
 _FIRST_LEVEL_CELLS = 256
 _SITES_PER_CELL = 128
+# The cells of these levels are about 3 km, 800 m, 200 m, 50 m and 12 m wide.
+_REFINING_LEVELS = (12, 14, 16, 18, 20)
+# No point lies further from the centre of its cell on the first of them.
+_REFINING_START_KM = 3.0
+_POINTS_PER_CELL = 32
 _SEARCH_CELL = ("_x", "_y", "_z")
 
 
@@ -56,24 +62,61 @@ def cell_pairs(points: DataFrame, cell_km: float, radius_km: float) -> DataFrame
     `is_certain` says that all their points are. A cell is also paired with itself, and the grid
     bounds its number of partners however many points there are.
     """
-    cells = materialize(
-        points.withColumn("spot", grid.spot())
-        .groupBy(grid.clique_cell(cell_km).alias("cell"))
-        .agg(grid.bounding_cap("spot").alias("cap"))
-        .selectExpr(
-            "*",
-            "degrees(atan2(cap.z, hypot(cap.x, cap.y))) AS lat",
-            "degrees(atan2(cap.y, cap.x)) AS lon",
-        )
-    )
-    least, most = grid.distance_bounds("cap", "other_cap")
+    spots = points.withColumn("spot", grid.spot())
+    cell = grid.clique_cell(cell_km).alias("cell")
+    caps = spots.groupBy(cell).agg(grid.bounding_cap("spot").alias("cap"))
+    cells = materialize(_with_centre(caps))
+    may_reach, must_reach = grid.reach("cap", "other_cap", radius_km)
     return (
         join_within(cells, cells.toDF("other", "other_cap", *SITE), radius_km + cell_km)
-        .where(least <= radius_km + SLACK_KM)
-        .select("cell", "other", (most <= radius_km - SLACK_KM).alias("is_certain"))
+        .where(may_reach)
+        .select("cell", "other", must_reach.alias("is_certain"))
     )
 
 
+def count_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """The distinct sites that have points within `radius_km`, with their number `n_within`.
+
+    A site counts a cell of points at once if all of it is in range. Only the cells on the rim of
+    its circle are opened, level by level, so it meets about the square root of a crowd.
+    """
+    gridded = on_grid(points.select("lat", "lon"), "lat", "lon")
+    levels = refining_levels(gridded) or _REFINING_LEVELS[:1]
+    may_reach, must_reach = grid.reach("cap", "_site", radius_km)
+
+    def cells(above: int, level: int) -> DataFrame:
+        whole, part = grid.coarsen("_cell", above), grid.coarsen("_cell", level)
+        return gridded.groupBy(whole.alias("_rim"), part.alias("_part")).agg(
+            grid.bounding_cap("_spot").alias("cap"), F.count("*").alias("_n")
+        )
+
+    counts, rim = [], None
+    for above, level in zip((0, *levels), levels):
+        if rim is None:
+            met = join_within(_with_centre(cells(0, level)), sites, radius_km + _REFINING_START_KM)
+        else:
+            met = skew_join(rim, cells(above, level), ["_rim"])
+        met = met.withColumn("_site", grid.spot(*SITE))
+        counts.append(met.where(must_reach).select(*sites.columns, "_n"))
+        rim = met.where(may_reach & ~must_reach).selectExpr(*sites.columns, "_part AS _rim")
+    singles = gridded.select("lat", "lon", grid.coarsen("_cell", levels[-1]).alias("_rim"))
+    inside = skew_join(rim, singles, ["_rim"]).where(haversine_km("lat", "lon", *SITE) <= radius_km)
+    counted = reduce(DataFrame.union, counts, inside.selectExpr(*sites.columns, "1L AS _n"))
+    return counted.groupBy(*sites.columns).agg(F.sum("_n").alias("n_within"))
+
+
+def on_grid(rows: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Add a coordinate's `_spot`, and its `_cell` of the finest grid."""
+    return rows.withColumns({"_spot": grid.spot(lat, lon), "_cell": grid.cell_id(lat, lon)})
+
+
+def refining_levels(gridded: DataFrame, within: Sequence[str] = ()) -> Sequence[int]:
+    """The grid levels that break up crowds of rows with equal `within`; none if nothing crowds."""
+    per_level = _crowds(gridded, _REFINING_LEVELS, within)
+    crowded = [row.depth for row in per_level if row.crowd > _POINTS_PER_CELL]
+    return _REFINING_LEVELS[: max(crowded) + 2] if crowded else ()
+
+
 def join_nearest(points: DataFrame, sites: DataFrame, tie_break: str, count: int = 1) -> DataFrame:
     """Join points with distinct coordinates to their `count` nearest sites, however far away.
 
@@ -85,7 +128,7 @@ def join_nearest(points: DataFrame, sites: DataFrame, tie_break: str, count: int
     only those that could hold a winner for one of its points. The walk goes deeper where sites
     crowd, so a point is measured against few sites whether it lies in a city or in mid-ocean.
     """
-    point_grid, site_grid = _on_grid(points, "lat", "lon"), _on_grid(sites, *SITE)
+    point_grid, site_grid = on_grid(points, "lat", "lon"), on_grid(sites, *SITE)
     levels = _levels_needed(sites)
 
     def tiles(level: int) -> DataFrame:
@@ -136,23 +179,30 @@ def _in_search_cells(
     return points, sites.selectExpr("*", *(f"floor({p} / {width}D) AS {name}" for name, p in cell))
 
 
-def _on_grid(rows: DataFrame, lat: str, lon: str) -> DataFrame:
-    return rows.withColumns({"_spot": grid.spot(lat, lon), "_cell": grid.cell_id(lat, lon)})
+def _with_centre(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr(
+        "*",
+        "degrees(atan2(cap.z, hypot(cap.x, cap.y))) AS lat",
+        "degrees(atan2(cap.y, cap.x)) AS lon",
+    )
 
 
-def _levels_needed(sites: DataFrame) -> Sequence[int]:
-    """From the finest level that has only a few cells, to the first at which none is crowded."""
-    cells = F.array(*(grid.coarsen("_cell", level) for level in _LEVELS))
-    per_level = (
-        sites.select(*SITE, grid.cell_id(*SITE).alias("_cell"))
-        .distinct()
-        .select(F.posexplode(cells).alias("depth", "cell"))
-        .groupBy("depth", "cell")
+def _crowds(gridded: DataFrame, levels: Sequence[int], within: Sequence[str] = ()) -> list[Row]:
+    """For each level's `depth`: its `n_cells` with any rows, and the `crowd` in the fullest."""
+    cells = F.array(*(grid.coarsen("_cell", level) for level in levels))
+    return (
+        gridded.select(*within, F.posexplode(cells).alias("depth", "cell"))
+        .groupBy(*within, "depth", "cell")
         .count()
         .groupBy("depth")
         .agg(F.count("*").alias("n_cells"), F.max("count").alias("crowd"))
         .collect()
     )
+
+
+def _levels_needed(sites: DataFrame) -> Sequence[int]:
+    """From the finest level that has only a few cells, to the first at which none is crowded."""
+    per_level = _crowds(sites.select(*SITE, grid.cell_id(*SITE).alias("_cell")).distinct(), _LEVELS)
     tile_depth = _LEVELS.index(_TILE_LEVEL)
     sparse = [row.depth for row in per_level if row.n_cells <= _FIRST_LEVEL_CELLS]
     crowded = [row.depth for row in per_level if row.crowd > _SITES_PER_CELL]

@@ -7,10 +7,10 @@ that share sets should sort close together, so that most sets fall inside one ta
 from __future__ import annotations
 
 import heapq
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +21,8 @@ from stationlake.session import map_partitions, materialize, tasks_for
 MEMBERS_PER_TASK = 500_000
 
 
-def minimal_cover(
-    members: DataFrame, item: Sequence[str], members_per_task: int = MEMBERS_PER_TASK
-) -> DataFrame:
-    """The `set_id`s of a cover from which no set can be dropped, no larger than the greedy one.
-
-    `members` is read several times, so it should be stored or materialised.
-    """
-    cover = skew_join(members, greedy_cover(members, item, members_per_task), ["set_id"], "semi")
+def without_spare_sets(cover: DataFrame, item: Sequence[str]) -> DataFrame:
+    """The `set_id`s that are left of a cover's memberships when no more sets can be dropped."""
     while True:
         cover = materialize(cover)
         spare = materialize(_spare_sets(cover, item))
@@ -45,6 +39,8 @@ def greedy_cover(
     Ties go to the lowest id. A set that beats every set it shares an item with is chosen whatever
     happens elsewhere, because gains only fall. So each task plays the rule on its own range of
     items, and a set that spans several tasks is chosen once all of them vote for it.
+
+    `members` is read several times, so it should be stored or materialised.
     """
     chosen = members.select("set_id").limit(0)
     while True:
@@ -73,33 +69,30 @@ def _vote(batches: Iterator[pa.RecordBatch], item: Sequence[str]) -> Iterator[pa
     The fate of a set that reaches beyond the range is unknown. Its items become contested, and a
     weaker set that holds a contested item has to wait for the next sweep.
     """
-    items_of, gain_of = defaultdict(set), {}
-    for batch in batches:
-        columns = (batch[name].to_pylist() for name in ("set_id", "gain", *item))
-        for set_id, gain, *member in zip(*columns):
-            items_of[set_id].add(tuple(member))
-            gain_of[set_id] = gain
-
-    queue = [(-gain, set_id) for set_id, gain in gain_of.items()]
+    parts = [batch for batch in batches if len(batch)]
+    if not parts:
+        return
+    members = pa.Table.from_batches(parts).sort_by("set_id").to_pandas()
+    set_ids, firsts, sizes = np.unique(members["set_id"], return_index=True, return_counts=True)
+    items_of = np.split(members.groupby(list(item)).ngroup().to_numpy(), firsts[1:])
+    gains = members["gain"].to_numpy()[firsts]
+
+    queue = list(zip((-gains).tolist(), range(len(gains))))
     heapq.heapify(queue)
-    covered, contested, votes = set(), set(), Counter()
+    covered, contested = np.zeros((2, len(members)), bool)
+    wins = np.zeros(len(gains), bool)
     while queue:
-        priority, set_id = heapq.heappop(queue)
-        elsewhere = gain_of[set_id] - len(items_of[set_id])
-        uncovered = items_of[set_id] - covered
-        if not uncovered:
+        priority, number = heapq.heappop(queue)
+        elsewhere = gains[number] - sizes[number]
+        uncovered = items_of[number][~covered[items_of[number]]]
+        if not uncovered.size:
             continue
-        if len(uncovered) + elsewhere < -priority:
-            heapq.heappush(queue, (-(len(uncovered) + elsewhere), set_id))
+        if uncovered.size + elsewhere < -priority:
+            heapq.heappush(queue, (-(uncovered.size + elsewhere), number))
             continue
-        wins_here = contested.isdisjoint(uncovered)
-        if wins_here:
-            votes[set_id] = len(items_of[set_id])
-        (covered if wins_here and not elsewhere else contested).update(uncovered)
-
-    if votes:
-        gains = [gain_of[set_id] for set_id in votes]
-        yield pa.record_batch({"set_id": list(votes), "gain": gains, "votes": list(votes.values())})
+        wins[number] = not contested[uncovered].any()
+        (covered if wins[number] and not elsewhere else contested)[uncovered] = True
+    yield pa.record_batch({"set_id": set_ids[wins], "gain": gains[wins], "votes": sizes[wins]})
 
 
 def _spare_sets(cover: DataFrame, item: Sequence[str]) -> DataFrame:
