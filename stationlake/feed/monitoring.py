@@ -17,6 +17,7 @@ from stationlake.functions.times import (
     utc_day,
 )
 from stationlake.operators.checked import Checked
+from stationlake.operators.sequences import merge_spans
 from stationlake.schemas import READING_FORMAT, STATION_FORMAT
 from stationlake.sources.service import HISTORY, NEAREST, Endpoint, is_success
 
@@ -42,29 +43,38 @@ def schema_drift(history_responses: DataFrame, nearest_responses: DataFrame) ->
     )
 
 
-def drift_verdicts(drift: DataFrame) -> DataFrame:
-    """A 'pass' or 'fail' for each endpoint of a drift report; any breaking issue fails it."""
-    endpoints = drift.sparkSession.range(1).select(
-        F.explode(F.lit([HISTORY.name, NEAREST.name])).alias("endpoint")
+def drift_verdicts(history_responses: DataFrame, nearest_responses: DataFrame) -> DataFrame:
+    """A 'pass' or 'fail' for each endpoint, with the `n_checked` successful answers behind it.
+
+    Any breaking issue fails an endpoint. So does having no answer to check, as when a key expires.
+    """
+    checked = (
+        responses.where(is_success())
+        .agg(F.count_distinct(endpoint.answer_id, "fetched_at").alias("n_checked"))
+        .withColumn("endpoint", F.lit(endpoint.name))
+        for endpoint, responses in ((HISTORY, history_responses), (NEAREST, nearest_responses))
     )
-    n_breaking = F.coalesce(F.sum("n_occurrences"), F.lit(0))
+    n_breaking, n_checked = F.zeroifnull(F.sum("n_occurrences")), F.sum("n_checked")
     return (
-        drift.where("is_breaking")
-        .unionByName(endpoints, allowMissingColumns=True)
+        schema_drift(history_responses, nearest_responses)
+        .where("is_breaking")
+        .unionByName(DataFrame.union(*checked), allowMissingColumns=True)
         .groupBy("endpoint")
         .agg(
-            F.when(n_breaking > 0, "fail").otherwise("pass").alias("verdict"),
+            F.when((n_breaking > 0) | (n_checked == 0), "fail").otherwise("pass").alias("verdict"),
             n_breaking.alias("n_breaking"),
             F.min("first_seen").alias("failing_since"),
+            n_checked.alias("n_checked"),
         )
     )
 
 
 def check_drift(history_responses: DataFrame, nearest_responses: DataFrame) -> Checked:
     """The drift report, and as rejected rows the endpoints whose verdict is 'fail'."""
+    failing = drift_verdicts(history_responses, nearest_responses).where("verdict = 'fail'")
+    reason = F.when(F.col("n_checked") == 0, "nothing_to_check").otherwise("schema_drift")
     drift = schema_drift(history_responses, nearest_responses)
-    failing = drift_verdicts(drift).where("verdict = 'fail'")
-    return Checked(drift, failing.withColumn("reason", F.lit("schema_drift")))
+    return Checked(drift, failing.withColumn("reason", reason))
 
 
 def feed_health(history_responses: DataFrame, nearest_responses: DataFrame) -> DataFrame:
@@ -101,8 +111,8 @@ def feed_health(history_responses: DataFrame, nearest_responses: DataFrame) -> D
 def rejected_answers(history_responses: DataFrame, nearest_responses: DataFrame) -> DataFrame:
     """Every answer of either endpoint that yields no rows, with the reason."""
     decoded = {
-        HISTORY: decode_observations(distinct_answers(history_responses, HISTORY)),
-        NEAREST: decode_stations(distinct_answers(nearest_responses, NEAREST)),
+        HISTORY: decode_observations(history_responses),
+        NEAREST: decode_stations(nearest_responses),
     }
     history, nearest = (
         checked.rejected.selectExpr(
@@ -113,33 +123,40 @@ def rejected_answers(history_responses: DataFrame, nearest_responses: DataFrame)
         )
         for endpoint, checked in decoded.items()
     )
-    return history.unionByName(nearest)
+    return history.unionByName(nearest).distinct()
 
 
 def polling_efficiency(readings: DataFrame) -> DataFrame:
     """Per station: its polls, the readings they brought, and the calls that could be saved.
 
-    One poll per 48 hours loses nothing, so `n_spare_polls` counts those beyond that.
+    Polls at most 48 hours apart form a span in which nothing is lost. Its first and its last poll,
+    and one per 48 hours between them, would do; `n_spare_polls` counts those beyond that.
     """
-    period = micros_between(F.min("fetched_at"), F.max("fetched_at"))
-    n_polls, n_readings = F.count_distinct("fetched_at"), F.count_distinct("datetime")
-    n_needed = F.ceil(period / micros(HISTORY_SPAN)) + 1
-    return readings.groupBy("geohash").agg(
-        n_polls.alias("n_polls"),
-        n_readings.alias("n_readings"),
-        (n_readings / n_polls).alias("new_readings_per_poll"),
-        F.greatest(n_polls - n_needed, F.lit(0)).alias("n_spare_polls"),
+    polls = readings.selectExpr("geohash", "fetched_at AS first_at", "fetched_at AS last_at")
+    polls = polls.distinct().withColumn("n_polls", F.lit(1))
+    spans = merge_spans(polls, ["geohash"], HISTORY_SPAN, [_total("n_polls")])
+    n_needed = F.ceil(micros_between("first_at", "last_at") / micros(HISTORY_SPAN)) + 1
+    n_spare = F.sum(F.col("n_polls") - n_needed).alias("n_spare_polls")
+    brought = readings.groupBy("geohash").agg(F.count_distinct("datetime").alias("n_readings"))
+    per_poll = "n_readings / n_polls AS new_readings_per_poll"
+    return (
+        spans.groupBy("geohash")
+        .agg(_total("n_polls"), n_spare)
+        .join(brought, "geohash")
+        .selectExpr("geohash", "n_polls", "n_readings", per_poll, "n_spare_polls")
     )
 
 
 def _issues(
     responses: DataFrame, endpoint: Endpoint, record_format: StructType, allow_many: bool
 ) -> DataFrame:
-    """How often each successful answer has each issue."""
+    """How often each successful answer has each issue. Only the issues are shuffled."""
     answer = [endpoint.answer_id, "fetched_at"]
     return (
-        distinct_answers(responses.where(is_success()), endpoint)
-        .select(*answer, F.inline(array_issues("body", record_format, allow_many)))
+        responses.where(is_success())
+        .select(*answer, F.posexplode(array_issues("body", record_format, allow_many)))
+        .select(*answer, "pos", "col.*")
+        .distinct()
         .groupBy(*answer, "field", "issue")
         .count()
         .select(F.lit(endpoint.name).alias("endpoint"), "fetched_at", "field", "issue", "count")

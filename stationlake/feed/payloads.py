@@ -11,12 +11,15 @@ from pyspark.sql.types import DoubleType, StructType
 from stationlake.functions.columns import ColumnOrName
 from stationlake.functions.measures import finite
 from stationlake.functions.records import json_elements, parse_json, read_array, write_json
-from stationlake.functions.times import HISTORY_SPAN, in_trailing, parse_time, time_form
+from stationlake.functions.times import HISTORY_SPAN, parse_time, time_form
 from stationlake.operators.checked import Checked
 from stationlake.operators.keyed import drop_copies
+from stationlake.operators.readings import observed_between
 from stationlake.schemas import READING_FORMAT, STATION_FORMAT
 from stationlake.sources.service import Endpoint, call_fault
 
+_LOOKUP = ("lookup_id", "lat", "lon", "fetched_at")
+
 
 def distinct_answers(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Each answer once, however often it was delivered."""
@@ -68,12 +71,15 @@ def decode_observations(answers: DataFrame) -> Checked:
     return unpack_histories(judge_histories(answers))
 
 
+def judge_lookups(answers: DataFrame) -> DataFrame:
+    """Nearest-station answers with their `record` in place of the body, and any `reason`."""
+    return expect_one(answers, STATION_FORMAT).select(*_LOOKUP, "status", "record", _reason())
+
+
 def decode_stations(answers: DataFrame) -> Checked:
     """Typed stations, with the coordinate asked, from nearest-station answers."""
-    lookup = ["lookup_id", "lat", "lon", "fetched_at"]
-    judged = expect_one(answers, STATION_FORMAT).select(*lookup, "status", "record", _reason())
-    accepted, rejected = Checked.split(judged)
-    return Checked(accepted.select(*lookup, "record.*"), rejected.drop("record"))
+    accepted, rejected = Checked.split(judge_lookups(answers))
+    return Checked(accepted.select(*_LOOKUP, "record.*"), rejected.drop("record"))
 
 
 def element(records: ColumnOrName, index: int) -> Column:
@@ -122,7 +128,7 @@ def encode_payloads(current: DataFrame, as_of: datetime) -> DataFrame:
     ]
     newest_first = F.sort_array(F.collect_list(F.struct(*values)), asc=False)
     return (
-        current.where(in_trailing("datetime", as_of, HISTORY_SPAN))
+        observed_between(current, F.lit(as_of - HISTORY_SPAN), F.lit(as_of))
         .groupBy("geohash")
         .agg(
             F.count("*").alias("n_readings"),
