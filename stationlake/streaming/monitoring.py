@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,22 +77,37 @@ def stream_silent_stations(lake: Lake, readings: DataFrame) -> DataFrame:
     """Keep an alert for every time a station went unfetched for longer than a history reaches.
 
     Polls are stored as unbroken spans, and the alerts are the gaps between those. The present is
-    the latest fetch of any station, not the wall clock.
+    the latest fetch of any station, not the wall clock. A trigger can change only the gaps that end
+    after its earliest poll, or that its polls make overdue; older spans and alerts stay unread.
     """
 
     def update(batch: DataFrame) -> None:
-        _extend_spans(lake.polling_spans, batch, ["geohash"], HISTORY_SPAN)
-        spans = lake.polling_spans.read()
-        (now,) = spans.agg(F.max(F.unix_micros("last_at"))).first()
-        resumed_at = F.lead("first_at").over(Window.partitionBy("geohash").orderBy("first_at"))
-        gaps = spans.select(
+        spans, alerts = lake.polling_spans.pinned(), lake.silent_stations.pinned()
+        horizon = _extend_spans(spans, batch, ["geohash"], HISTORY_SPAN)
+        if horizon is None:
+            return
+        last_present = max(spans.stored_days(alerts.version().upstream), default=None)
+        overdue_from = date.fromisoformat(last_present) - HISTORY_SPAN if last_present else date.min
+        horizon = min(horizon, str(overdue_from))
+
+        recent, reopened = spans.read(_days_from(spans, horizon)), _days_from(alerts, horizon)
+        older_ends = (
+            alerts.read(reopened)
+            .where(utc_day("last_fetched") < horizon)
+            .selectExpr("geohash", "last_fetched AS last_at")
+        )
+        (now,) = recent.agg(F.max(F.unix_micros("last_at"))).first()
+        resumed_at = F.lead("first_at").over(Window.partitionBy("geohash").orderBy("last_at"))
+        gaps = recent.unionByName(older_ends, allowMissingColumns=True).select(
             "geohash", F.col("last_at").alias("last_fetched"), resumed_at.alias("resumed_at")
         )
-        is_overdue = F.lit(now) - F.unix_micros("last_fetched") > micros(HISTORY_SPAN)
-        lake.silent_stations.overwrite(gaps.where(is_overdue))
+        overdue = gaps.where(F.lit(now) - F.unix_micros("last_fetched") > micros(HISTORY_SPAN))
+        last_day = F.coalesce(utc_day("resumed_at"), F.lit(date.max))
+        dated = overdue.withColumn("last_day", last_day)
+        alerts.replace_days(dated, reopened, spans.version().number)
 
     catch_up(lake, "silent_stations", readings.select("geohash", *_instant("fetched_at")), update)
-    return lake.silent_stations.read()
+    return lake.silent_stations.read().drop("last_day")
 
 
 def _instant(time: str) -> list[Column]:
@@ -102,13 +117,20 @@ def _instant(time: str) -> list[Column]:
 
 def _extend_spans(
     table: LakeTable, spans: DataFrame, keys: list[str], max_gap: timedelta, *figures: Column
-) -> None:
-    """Merge spans into a table. Stored ones that ended too early to be reached are left alone."""
-    days = table.stored_days()
-    if days:
-        earliest = utc_day(shifted(F.min("first_at"), -max_gap)).cast("string")
-        (first_day,) = spans.agg(earliest).first()
-        days = {day for day in days if first_day and day >= first_day}
-    stored = table.read(days).drop("last_day")
-    merged = merge_spans(stored.unionByName(spans), keys, max_gap, figures)
-    table.replace_days(merged.withColumn("last_day", utc_day("last_at")), days)
+) -> str | None:
+    """Merge spans into a table, and return the first day that they can reach, if there are any.
+
+    Stored spans that ended before that day are left alone.
+    """
+    table = table.pinned()
+    (first_day,) = spans.agg(utc_day(shifted(F.min("first_at"), -max_gap)).cast("string")).first()
+    if first_day:
+        days = _days_from(table, first_day)
+        stored = table.read(days).drop("last_day")
+        merged = merge_spans(stored.unionByName(spans), keys, max_gap, figures)
+        table.replace_days(merged.withColumn("last_day", utc_day("last_at")), days)
+    return first_day
+
+
+def _days_from(table: LakeTable, first_day: str) -> set[str]:
+    return {day for day in table.stored_days() if day >= first_day}

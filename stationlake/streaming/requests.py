@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.geo import canonical_coordinate
+from stationlake.functions.geo import Box, canonical_coordinate
 from stationlake.functions.times import DAY, MINUTE, floor_div, micros, shifted, utc_day
 from stationlake.lake.layout import Lake
 from stationlake.operators.coordinates import check_coordinates, on_globe
@@ -20,6 +20,8 @@ from stationlake.sources.service import is_success
 from stationlake.streaming.triggers import catch_up
 
 MAX_WAIT = 10 * MINUTE
+# The cells of one degree are dealt to this many areas, so that a busy country fills them all.
+_N_AREAS = 32
 
 
 def stream_register_locations(
@@ -28,22 +30,27 @@ def stream_register_locations(
     """Keep one record, with its nearest station, per requested coordinate the registry lacks.
 
     A coordinate is resolved once. A request that arrives late only moves its `first_requested`.
+    Records are stored by area and sorted by coordinate, so a trigger reads only the areas of its
+    own requests, and of those and the registry only the box around them.
     """
-    table = lake.new_locations
-    registered = registry.select(*COORDINATE).distinct()
     catalogue = stations.select("station_ord", "geohash", *COORDINATE)
+    area = F.pmod(F.xxhash64(F.floor("lat"), F.floor("lon")), _N_AREAS)
 
     def register(batch: DataFrame) -> None:
+        table = lake.new_locations.pinned()
         valid, invalid = check_coordinates(batch)
         lake.invalid_requests.append_new(_with_day(invalid, "requested_at"), ["request_id"])
-        asked = (
+        asked = materialize(
             valid.withColumns(canonical_coordinate())
             .groupBy(*COORDINATE)
             .agg(F.min("requested_at").alias("asked_at"))
         )
+        bounds = asked.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
+        nearby = Box(bounds[:2], bounds[2:]).contains()
+        stored = table.read(table.days_of(asked.withColumn("area", area))).where(nearby)
         changes = materialize(
-            skew_join(asked, registered, COORDINATE, "anti")
-            .join(table.read(), list(COORDINATE), "left")
+            skew_join(asked, registry.where(nearby).select(*COORDINATE), COORDINATE, "anti")
+            .join(stored, list(COORDINATE), "left")
             .where("first_requested IS NULL OR asked_at < first_requested")
         )
         unseen = changes.where("first_requested IS NULL").select(*COORDINATE, "asked_at")
@@ -53,13 +60,14 @@ def stream_register_locations(
             .unionByName(backdated, allowMissingColumns=True)
             .selectExpr(*COORDINATE, "asked_at AS first_requested", "geohash", "distance_km")
         )
-        # A backdated record leaves the day it was stored under; all else is only added.
-        vacated = table.days_of(backdated)
-        staying = table.read(vacated).join(backdated.select(*COORDINATE), list(COORDINATE), "anti")
-        table.replace_days(staying.unionByName(_with_day(records, "first_requested")), vacated)
+        # Only an area with a backdated record is rewritten; all else is added.
+        rewritten = table.days_of(backdated)
+        replaced = backdated.select(*COORDINATE)
+        staying = skew_join(table.read(rewritten), replaced, COORDINATE, "anti")
+        table.replace_days(staying.unionByName(records.withColumn("area", area)), rewritten)
 
     catch_up(lake, "new_locations", requests, register)
-    return table.read().drop("utc_day")
+    return lake.new_locations.read().drop("area")
 
 
 def stream_match_lookups(lake: Lake, requests: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -68,13 +76,13 @@ def stream_match_lookups(lake: Lake, requests: DataFrame, lookups: DataFrame) ->
     Either side may arrive first, so both are stored. A trigger matches anew the requests of the
     days that its own requests and answers can affect.
     """
-    matches, answers = lake.lookup_matches, lake.lookup_answers
     asked = on_globe(requests).selectExpr("request_id", *COORDINATE, "requested_at AS time")
     answered = lookups.where(is_success()).selectExpr(
         "lookup_id", *COORDINATE, "fetched_at AS time"
     )
 
     def match(batch: DataFrame) -> None:
+        matches, answers = lake.lookup_matches.pinned(), lake.lookup_answers
         new_answers = drop_copies(batch.where("lookup_id IS NOT NULL"), ["lookup_id"])
         new_answers = _with_day(new_answers, "time").withColumnRenamed("time", "fetched_at")
         answers.append_new(new_answers, ["lookup_id"])
@@ -89,7 +97,7 @@ def stream_match_lookups(lake: Lake, requests: DataFrame, lookups: DataFrame) ->
         matches.replace_days(_with_day(matched, "requested_at"), days)
 
     catch_up(lake, "lookup_matches", asked.unionByName(answered, allowMissingColumns=True), match)
-    return matches.read().select("request_id", "lookup_id", "wait_micros")
+    return lake.lookup_matches.read().select("request_id", "lookup_id", "wait_micros")
 
 
 def match_lookups(requests: DataFrame, answers: DataFrame) -> DataFrame:
