@@ -23,14 +23,19 @@ from stationlake.session import materialize
 
 FOG_BELOW_METRES = 1_000
 # Larger changes within a few hours, in °C, are taken for sensor faults.
-_MAX_CHANGE = 10.0
+MAX_CHANGE = 10.0
 
 
-def forecast_temperature(current: DataFrame, test_from: datetime) -> DataFrame:
+def forecast_temperature(
+    current: DataFrame, test_from: datetime, max_change: float = MAX_CHANGE
+) -> DataFrame:
     """Predict each temperature from `test_from` on, using only what was known six hours before.
 
     The model learns the change over those six hours, from the swing at the same hours on the last
     three days, the recent trend and the time of day. `baseline` is the forecast of no change.
+
+    In training, a change of more than `max_change` °C counts as that much, so that spikes of broken
+    sensors cannot drag the fit. Raise it for climates whose real swings are larger.
     """
     usable = current.where(is_plausible("temperature")).select(*READING_KEY, "temperature")
     lagged = _with_past(usable, temperature=(6, 7, 9, 12, 24, 30, 48, 54, 72, 78)).withColumn(
@@ -52,7 +57,7 @@ def forecast_temperature(current: DataFrame, test_from: datetime) -> DataFrame:
         )
     )
     is_test = F.col("datetime") >= test_from
-    target = clipped(F.col("actual") - F.col("baseline"), -_MAX_CHANGE, _MAX_CHANGE)
+    target = clipped(F.col("actual") - F.col("baseline"), -max_change, max_change)
     model = fit_linear(examples.where(~is_test), list(features), target)
     return examples.where(is_test).select(
         *READING_KEY, "actual", "baseline", (F.col("baseline") + model.score()).alias("predicted")
@@ -120,4 +125,4 @@ def _past(measure: str, hours: int) -> Column:
 
 def _temperature_change(from_hours_ago: int, to_hours_ago: int) -> Column:
     change = _past("temperature", to_hours_ago) - _past("temperature", from_hours_ago)
-    return clipped(change, -_MAX_CHANGE, _MAX_CHANGE)
+    return clipped(change, -MAX_CHANGE, MAX_CHANGE)

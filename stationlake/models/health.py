@@ -5,7 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.schemas import COORDINATE
+from stationlake.analytics.exposure import well_observed_days
+from stationlake.functions.measures import FROST_BELOW, HEAT_FROM
+from stationlake.operators.coordinates import on_globe
+from stationlake.operators.keyed import first_per_key, skew_join
+from stationlake.schemas import COORDINATE, STATION_DAY
+
+
+def current_outcomes(reports: DataFrame) -> DataFrame:
+    """The last reported `n_cases` of each valid coordinate and day, unless unknown or withheld."""
+    dated = on_globe(reports).where(F.col("utc_day").isNotNull())
+    newest_first = [F.desc("reported_at"), F.desc("outcome_id")]
+    latest = first_per_key(dated, [*COORDINATE, "utc_day"], newest_first)
+    return latest.where(F.col("n_cases") >= 0).select(*COORDINATE, "utc_day", "n_cases")
+
+
+def excess_cases(registry: DataFrame, current: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per region and day of 'heat' or 'cold': the cases beyond what mild days would have brought.
+
+    Each location is compared with its own mean over the well-observed days of neither kind, and is
+    left out if it has none. A day may be of both kinds.
+    """
+    kinds = F.array(
+        F.when(F.col("max_temperature") >= HEAT_FROM, "heat"),
+        F.when(F.col("min_temperature") < FROST_BELOW, "cold"),
+    )
+    days = well_observed_days(current).select(*STATION_DAY, F.array_compact(kinds).alias("kinds"))
+    cases = registry.select(*COORDINATE, "station_meta.*").join(outcomes, list(COORDINATE))
+    mild_cases = F.when(F.size("kinds") == 0, F.col("n_cases"))
+    return (
+        skew_join(cases, days, STATION_DAY)
+        # A location has one row per day here, so the calendar bounds the window.
+        .withColumn("baseline", F.avg(mild_cases).over(Window.partitionBy(*COORDINATE)))
+        .where(F.col("baseline").isNotNull())
+        .withColumn("day_kind", F.explode("kinds"))
+        .groupBy("country", "region", "utc_day", "day_kind")
+        .agg(
+            F.count("*").alias("n_locations"),
+            F.sum("n_cases").alias("observed"),
+            F.sum("baseline").alias("expected"),
+        )
+        .withColumn("excess", F.round(F.col("observed") - F.col("expected"), 4))
+    )
 
 
 def health_outcome_association(
