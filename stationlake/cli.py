@@ -4,67 +4,84 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 import typing
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from stationlake.operators.checked import RejectedRowsError
 from stationlake.plans import feed, lake, models, places, readings, registry, streams, weather
-from stationlake.session import build_session
+from stationlake.session import build_session, scratch_path
 
 Job = Callable[..., DataFrame]
 
+_WEATHER_MODULES = (readings, places, registry, feed, lake, weather, streams, models)
 _OPTION_HELP = {
     "archive": "a folder in which to keep the raw answers",
     "as_of": "the moment to report on",
+    "calls_per_minute": "the most calls a minute; without it, 600 if live and else unlimited",
+    "concurrency": "the most calls under way at once",
     "count": "how many stations to find for each location",
-    "lake_root": "the lake to write to; without it, a new scratch lake is used",
-    "last_refresh": "when gold was last refreshed",
+    "day": "the day that must pass, or 'now'; without it, the newest day that has answers",
+    "folders": "folders that hold a registry.json or an export",
+    "lake_root": "the lake to work on; without it, a scratch lake or the table of readings is used",
+    "last_refresh": "a lake without gold starts from the readings fetched before this",
     "link_km": "the distance up to which two stations are linked",
     "live": "call the weather service instead of replaying its recorded answers",
+    "max_change": "the largest six-hour change, in °C, that training believes",
+    "max_lag_days": "how many days back to look for an effect",
     "n_zones": "the number of zones",
     "radius_km": "the distance up to which a station is in reach",
     "rejects_to": "a new folder for the rejected rows; without it, OUTPUT_rejects is used",
-    "run_time": "the time to stamp resolved records with",
+    "retries": "how often to repeat a call that fails for now; without it, 3 if live and else 0",
+    "run_time": "the time to stamp resolved records with; live lookups default to the real time",
+    "stations_per_step": "about how many stations to poll before landing their answers",
     "strict": "fail instead of setting rows aside",
     "test_from": "the end of the training data",
     "to_gold": "carry the new readings on to silver and gold",
 }
 
 
-def named_jobs() -> dict[str, Job]:
-    """Every public function of the `plans` modules, by name."""
+def named_jobs(modules: Sequence[ModuleType] = _WEATHER_MODULES) -> dict[str, Job]:
+    """Every public function of some modules, by default of `plans`, by name."""
     return {
         name: job
-        for module in (readings, places, registry, feed, lake, weather, streams, models)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result or show the first rows."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one job, write its result or show the first rows, and count what it rejected."""
+    parser = _parser(jobs or named_jobs())
     options = vars(parser.parse_args(arguments))
     job, data_dir, output = (options.pop(name) for name in ("job", "data_dir", "output"))
-    if output and "rejects_to" in options:
-        options["rejects_to"] = options["rejects_to"] or f"{output.rstrip('/')}_rejects"
+    spark = build_session()
+    if "rejects_to" in options and not options["rejects_to"]:
+        beside_output = output and f"{output.rstrip('/')}_rejects"
+        options["rejects_to"] = beside_output or scratch_path(spark, "rejects")
     try:
-        result = job(build_session(), data_dir, **options)
+        result = job(spark, data_dir, **options)
     except RejectedRowsError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if output:
         result.write.parquet(output)
     else:
         result.show()
+    if rejects := options.get("rejects_to"):
+        counts = spark.read.parquet(rejects).groupBy("reason").count()
+        for reason, count in sorted(counts.collect()):
+            print(f"{count} rejected as {reason}, kept in {rejects}", file=sys.stderr)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stationlake", description="Weather lake jobs on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stationlake", description="Run a named job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in named_jobs().items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
@@ -72,17 +89,27 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result, as Parquet")
         types = typing.get_type_hints(job)
         for option, default in (job.__kwdefaults__ or {}).items():
-            flag, text = f"--{option.replace('_', '-')}", _OPTION_HELP.get(option, "")
-            if types[option] is bool:
-                command.add_argument(flag, action="store_true", help=text)
-            else:
-                parse = {datetime: _instant, int: int, float: float}.get(types[option], str)
-                text += f" (default: {default})" if default is not None else ""
-                command.add_argument(flag, type=parse, default=default, help=text)
+            text = _OPTION_HELP.get(option, "") + (f" (default: {default})" if default else "")
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, default=default, help=text, **_syntax(types[option]))
     return parser
 
 
+def _syntax(annotation: type) -> dict:
+    """How an option of this type, which may also allow None, is written."""
+    if annotation is bool:
+        return {"action": "store_true"}
+    if annotation == Sequence[str]:
+        return {"nargs": "+"}
+    kind, *_ = typing.get_args(annotation) or [annotation]
+    return {"type": {datetime: _instant, date: _day}.get(kind, kind)}
+
+
 def _instant(text: str) -> datetime:
     """'now', or an ISO 8601 time that is UTC unless it says otherwise."""
     time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _day(text: str) -> date:
+    return _instant(text).astimezone(UTC).date()

@@ -2,9 +2,11 @@
 
 Further parameters are keyword-only and become options of the command line:
 
-- `lake_root` is the lake to write to. Without it, a job fills a new scratch lake.
+- `lake_root` is the lake to work on. Without it, a job that writes fills a new scratch lake, and a
+  report reads the table `readings` instead of a lake's stored silver or bronze.
 - `strict` fails on the first rejected row, and `rejects_to` is a folder for all of them.
-- `live` calls the weather service instead of replaying its recorded answers.
+- `live` calls the weather service instead of replaying its recorded answers. `concurrency`,
+  `calls_per_minute` and `retries` limit the calls either way.
 
 Where a job's result is fully determined, the constant `<NAME>_SQL` beside it states that result
 as brute-force DuckDB SQL, which the tests hold the job to.

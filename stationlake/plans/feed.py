@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.feed import catalogue, lookups, monitoring, payloads
+from stationlake.feed import catalogue, lookups, monitoring, payloads, service_check
 from stationlake.plans import inputs
 from stationlake.plans.shared_sql import (
     FINGERPRINT,
@@ -37,9 +37,14 @@ def fetch_observations(
     live: bool = False,
     strict: bool = False,
     archive: str | None = None,
+    concurrency: int = inputs.CONCURRENCY,
+    calls_per_minute: float | None = None,
+    retries: int | None = None,
 ) -> DataFrame:
     """Fetch the history of each station key that users asked for; raw answers go to `archive`."""
-    service = inputs.service(spark, data_dir, live, HISTORY).archiving_to(archive)
+    service = inputs.service(
+        spark, data_dir, [HISTORY], live, concurrency, calls_per_minute, retries
+    ).archiving_to(archive)
     keys = read_table(spark, data_dir, "station_requests")
     return _call_summary(service.fetch_observations(keys, strict), HISTORY)
 
@@ -59,9 +64,14 @@ def fetch_nearest(
     live: bool = False,
     strict: bool = False,
     archive: str | None = None,
+    concurrency: int = inputs.CONCURRENCY,
+    calls_per_minute: float | None = None,
+    retries: int | None = None,
 ) -> DataFrame:
     """Fetch the nearest station of each valid requested coordinate; raw answers go to `archive`."""
-    service = inputs.service(spark, data_dir, live, NEAREST).archiving_to(archive)
+    service = inputs.service(
+        spark, data_dir, [NEAREST], live, concurrency, calls_per_minute, retries
+    ).archiving_to(archive)
     coordinates = read_table(spark, data_dir, "location_requests")
     return _call_summary(service.fetch_nearest(coordinates, strict), NEAREST)
 
@@ -79,9 +89,14 @@ def feed_location_observations(
     live: bool = False,
     strict: bool = False,
     rejects_to: str | None = None,
+    concurrency: int = inputs.CONCURRENCY,
+    calls_per_minute: float | None = None,
+    retries: int | None = None,
 ) -> DataFrame:
     """Get readings for each requested coordinate through the service alone."""
-    service = inputs.service(spark, data_dir, live, NEAREST, HISTORY)
+    service = inputs.service(
+        spark, data_dir, [NEAREST, HISTORY], live, concurrency, calls_per_minute, retries
+    )
     requests = read_table(spark, data_dir, "location_requests")
     return lookups.feed_location_observations(requests, service).settle(strict, rejects_to)
 
@@ -98,8 +113,8 @@ WHERE lookup_id IN (SELECT lookup_id FROM nearest_replies)
 
 def expect_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge whether each nearest-station body holds exactly one valid station."""
-    judged = payloads.expect_one(inputs.answers(spark, data_dir, NEAREST), STATION_FORMAT)
-    return judged.select("lookup_id", "verdict", "n_elements", "record.geohash")
+    judged = payloads.expect_one(inputs.responses(spark, data_dir, NEAREST), STATION_FORMAT)
+    return judged.select("lookup_id", "verdict", "n_elements", "record.geohash").distinct()
 
 
 EXPECT_ONE_SQL = f"""{WITH_SHARED}
@@ -114,8 +129,9 @@ FROM nearest_bodies LEFT JOIN (SELECT * FROM nearest_items WHERE pos = 0) USING
 
 def expect_some(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge whether each history body holds only valid readings, and find the first bad one."""
-    judged = payloads.expect_some(inputs.answers(spark, data_dir, HISTORY), READING_FORMAT)
-    return judged.select("response_id", "verdict", "n_elements", "n_bad", "first_bad_pos")
+    judged = payloads.expect_some(inputs.responses(spark, data_dir, HISTORY), READING_FORMAT)
+    verdicts = judged.select("response_id", "verdict", "n_elements", "n_bad", "first_bad_pos")
+    return verdicts.distinct()
 
 
 EXPECT_SOME_SQL = f"""{WITH_SHARED}
@@ -159,13 +175,13 @@ SELECT lookup_id, lat, lon, fetched_at, {STATION_LIST} FROM nearest_accepted
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every time in the history answers as a UTC instant, and mark the unreadable ones."""
-    return payloads.normalize_timestamps(inputs.answers(spark, data_dir, HISTORY))
+    return payloads.normalize_timestamps(inputs.responses(spark, data_dir, HISTORY)).distinct()
 
 
 NORMALIZE_TIMESTAMPS_SQL = rf"""{WITH_SHARED}
 SELECT response_id, pos,
     CASE WHEN datetime IS NULL THEN 'invalid'
-        WHEN regexp_full_match(spelling, '-?\d+') THEN 'epoch'
+        WHEN try_cast(spelling AS DOUBLE) IS NOT NULL THEN 'epoch'
         WHEN length(spelling) = 10 THEN 'date'
         WHEN regexp_matches(spelling, '(Z|[+-]\d\d:\d\d)$') THEN 'zoned'
         ELSE 'naive' END AS time_form,
@@ -176,7 +192,7 @@ FROM (SELECT *, item ->> 'datetime' AS spelling FROM history_items) WHERE spelli
 
 def payload_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look into each accepted history by position."""
-    return payloads.payload_elements(inputs.answers(spark, data_dir, HISTORY))
+    return payloads.payload_elements(inputs.responses(spark, data_dir, HISTORY)).distinct()
 
 
 PAYLOAD_ELEMENTS_SQL = f"""{WITH_SHARED}
@@ -192,10 +208,14 @@ FROM (
 
 
 def encode_payloads(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = inputs.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = inputs.AS_OF,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """Publish each station's last 48 hours as a JSON body in the feed's own shape."""
-    return payloads.encode_payloads(inputs.current(spark, data_dir), as_of)
+    return payloads.encode_payloads(inputs.current(spark, data_dir, lake_root), as_of)
 
 
 def schema_drift(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -238,16 +258,71 @@ GROUP BY ALL
 
 
 def drift_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass or fail each endpoint: any breaking difference from its format fails it."""
-    return monitoring.drift_verdicts(schema_drift(spark, data_dir))
+    """Pass or fail each endpoint: a breaking difference, or no good answer at all, fails it."""
+    return monitoring.drift_verdicts(
+        *read_tables(spark, data_dir, "history_responses", "nearest_responses")
+    )
 
 
 DRIFT_VERDICTS_SQL = f"""
-SELECT endpoint, if(count(issue) > 0, 'fail', 'pass') AS verdict,
-    coalesce(sum(n_occurrences), 0)::BIGINT AS n_breaking, min(first_seen) AS failing_since
-FROM (VALUES ('history'), ('nearest')) AS endpoints(endpoint)
+SELECT endpoint, if(count(issue) > 0 OR n_checked = 0, 'fail', 'pass') AS verdict,
+    coalesce(sum(n_occurrences), 0)::BIGINT AS n_breaking, min(first_seen) AS failing_since,
+    n_checked
+FROM (
+    SELECT 'history' AS endpoint, count(DISTINCT response_id) AS n_checked
+    FROM history_responses WHERE status BETWEEN 200 AND 299
+    UNION ALL
+    SELECT 'nearest', count(DISTINCT lookup_id)
+    FROM nearest_responses WHERE status BETWEEN 200 AND 299)
 LEFT JOIN (SELECT * FROM ({SCHEMA_DRIFT_SQL}) WHERE is_breaking) USING (endpoint)
-GROUP BY endpoint
+GROUP BY endpoint, n_checked
+"""
+
+
+def nightly_service_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date | None = None,
+    strict: bool = False,
+    rejects_to: str | None = None,
+) -> DataFrame:
+    """Follow each day's lookups through to a history. If `strict`, raise unless `day` passes."""
+    tables = read_tables(spark, data_dir, "nearest_responses", "history_responses")
+    days = service_check.check_service(*tables).settle(rejects_to=rejects_to)
+    if strict:
+        service_check.require_pass(days, day)
+    return days
+
+
+def _last_of_day_sql(endpoint: str, key: str, answer_id: str) -> str:
+    return f"""
+    SELECT *, {day_of("fetched_at")} AS utc_day,
+        CASE WHEN (status BETWEEN 200 AND 299) IS NOT TRUE THEN 'failed'
+            WHEN {answer_id} IN (SELECT {answer_id} FROM {endpoint}_accepted) THEN 'ok'
+            ELSE 'malformed' END AS state
+    FROM {endpoint}_responses
+    QUALIFY row_number() OVER (
+        PARTITION BY utc_day, {key} ORDER BY fetched_at DESC, {answer_id} DESC) = 1"""
+
+
+NIGHTLY_SERVICE_CHECK_SQL = f"""{WITH_SHARED},
+lookups AS ({_last_of_day_sql("nearest", "lat, lon", "lookup_id")}),
+histories AS ({_last_of_day_sql("history", "geohash", "response_id")})
+SELECT utc_day, count(n.state) AS n_probes,
+    count(*) FILTER (n.state = 'failed') AS n_nearest_failed,
+    count(*) FILTER (n.state = 'malformed') AS n_nearest_malformed,
+    count(*) FILTER (n.state = 'ok' AND h.state IS NULL) AS n_history_missing,
+    count(*) FILTER (h.state = 'failed') AS n_history_failed,
+    count(*) FILTER (h.state = 'malformed') AS n_history_malformed,
+    count(*) FILTER (h.state = 'ok') AS n_ok,
+    CASE WHEN n_ok = 0 THEN 'unproven'
+        WHEN n_nearest_malformed + n_history_malformed > 0 THEN 'drift' ELSE 'pass' END AS verdict
+FROM (SELECT utc_day FROM lookups UNION SELECT utc_day FROM histories)
+LEFT JOIN lookups n USING (utc_day)
+LEFT JOIN (SELECT lookup_id, geohash FROM nearest_accepted) USING (lookup_id)
+LEFT JOIN histories h USING (utc_day, geohash)
+GROUP BY utc_day
 """
 
 

@@ -2,27 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.feed.payloads import distinct_answers
+from stationlake.lake.layout import Lake, first_filled
 from stationlake.operators.readings import current_readings
 from stationlake.registry.records import dedupe_locations
-from stationlake.sources.service import Endpoint, RecordedTransport, WeatherService
+from stationlake.schemas import MEASURES
+from stationlake.sources.calls import CallLimits
+from stationlake.sources.lake_table import LakeTable
+from stationlake.sources.service import LIVE_LIMITS, Endpoint, RecordedTransport, WeatherService
 from stationlake.sources.tables import read_optional_table, read_table
 
 # Jobs are told the time rather than reading the clock, so that a run can be reproduced. Scheduled
-# runs pass their own times in place of these.
+# runs pass their own times in place of these, and live lookups are stamped with the real time.
 AS_OF = datetime(2026, 4, 12, tzinfo=UTC)
 RUN_TIME = datetime(2026, 4, 16, tzinfo=UTC)
 LAST_REFRESH = datetime(2026, 4, 10, tzinfo=UTC)
 TEST_FROM = datetime(2026, 4, 8, tzinfo=UTC)
+CONCURRENCY = LIVE_LIMITS.concurrency
 
+_READING = ("reading_id", "geohash", "fetched_at", "datetime", *MEASURES)
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current reading of each station and time."""
-    return current_readings(read_table(spark, data_dir, "readings"))
+
+def current(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The current reading of each station and time: a lake's silver, or else from `readings`."""
+    if lake_root is None:
+        return current_readings(read_table(spark, data_dir, "readings"))
+    lake = Lake.open(spark, lake_root)
+    return _stored(lake.silver, lake.silver_observations).select(*_READING, "utc_day")
+
+
+def polls(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Every poll's readings: a lake's bronze, or else the table `readings`."""
+    if lake_root is None:
+        return read_table(spark, data_dir, "readings")
+    reading_id = F.shiftright(F.xxhash64("response_id", "fetched_at"), 1) + F.col("pos")
+    bronze = _stored(Lake.open(spark, lake_root).bronze_readings)
+    return bronze.withColumn("reading_id", reading_id).select(*_READING)
+
+
+def observed(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Readings for a job that repeats do not disturb, and which therefore need not be removed."""
+    return current(spark, data_dir, lake_root) if lake_root else polls(spark, data_dir)
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +77,29 @@ def answers(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFrame
     return distinct_answers(responses(spark, data_dir, endpoint), endpoint)
 
 
-def service(spark: SparkSession, data_dir: str, live: bool, *endpoints: Endpoint) -> WeatherService:
-    """The live service, or else a replay of the recorded answers of these endpoints."""
+def service(
+    spark: SparkSession,
+    data_dir: str,
+    endpoints: Sequence[Endpoint],
+    live: bool,
+    concurrency: int,
+    calls_per_minute: float | None,
+    retries: int | None,
+) -> WeatherService:
+    """The live service, or else a replay of the recorded answers of these endpoints.
+
+    Unless they are given, the rate and the retries are `LIVE_LIMITS` when live and off in a replay.
+    """
+    given = {"concurrency": concurrency, "calls_per_minute": calls_per_minute, "retries": retries}
+    given = {name: value for name, value in given.items() if value is not None}
+    limits = replace(LIVE_LIMITS if live else CallLimits(), **given)
     if live:
-        return WeatherService.from_environment()
+        return WeatherService.from_environment(limits=limits)
     recordings = {endpoint: responses(spark, data_dir, endpoint) for endpoint in endpoints}
-    return WeatherService(RecordedTransport(recordings, RUN_TIME))
+    return WeatherService(RecordedTransport(recordings, RUN_TIME), limits=limits)
+
+
+def _stored(*tables: LakeTable) -> DataFrame:
+    if (table := first_filled(*tables)) is None:
+        raise FileNotFoundError(f"no job has written {tables[0].folder.uri} yet")
+    return table.read()

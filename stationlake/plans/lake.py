@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.feed.payloads import body_fingerprint
 from stationlake.lake import bronze, gold, refresh, silver
-from stationlake.lake.layout import Lake
+from stationlake.lake.layout import Lake, first_filled
 from stationlake.lake.registry_store import load_registry
 from stationlake.plans import inputs
 from stationlake.plans.shared_sql import (
@@ -21,16 +21,16 @@ from stationlake.plans.shared_sql import (
 )
 from stationlake.schemas import MEASURES, READING_KEY, STATION_DESCRIPTION
 from stationlake.sources.service import HISTORY
-from stationlake.sources.tables import read_table
+from stationlake.sources.tables import read_table, table_files
 
 _ANSWER = ("response_id", "geohash", "fetched_at")
 
 
 def lake_io(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Copy the raw answers to the configured storage backend and fingerprint what it holds."""
-    archive = Lake.open(spark, lake_root).raw_archive
-    archive.overwrite(inputs.responses(spark, data_dir, HISTORY))
-    stored = archive.read().select(*_ANSWER, "status", *body_fingerprint())
+    responses = inputs.responses(spark, data_dir, HISTORY)
+    archived = bronze.archive_answers(Lake.open(spark, lake_root), responses)
+    stored = archived.select(*_ANSWER, "status", *body_fingerprint())
     counted = stored.groupBy(*stored.columns).agg(F.count("*").alias("n_copies"))
     return counted.select("response_id", "n_copies", *stored.columns[1:])
 
@@ -82,11 +82,18 @@ def ingest_live_feed(
     lake_root: str | None = None,
     live: bool = False,
     to_gold: bool = False,
+    concurrency: int = inputs.CONCURRENCY,
+    calls_per_minute: float | None = None,
+    retries: int | None = None,
+    stations_per_step: int = bronze.STATIONS_PER_STEP,
 ) -> DataFrame:
     """Poll the service once for every registered station, within its limits, into bronze."""
     lake = Lake.open(spark, lake_root)
     registry = load_registry(lake, inputs.new_entries(spark, data_dir))
-    bronze.poll_stations(lake, registry, inputs.service(spark, data_dir, live, HISTORY))
+    service = inputs.service(
+        spark, data_dir, [HISTORY], live, concurrency, calls_per_minute, retries
+    )
+    bronze.poll_stations(lake, registry, service, stations_per_step)
     if to_gold:
         refresh.promote(lake)
     return bronze.ingestion_report(lake)
@@ -162,12 +169,13 @@ def refresh_gold(
     lake_root: str | None = None,
     last_refresh: datetime = inputs.LAST_REFRESH,
 ) -> DataFrame:
-    """Recompute the station-days of gold that readings fetched since `last_refresh` touch."""
+    """Recompute the station-days of gold that newly arrived readings touch, however late."""
     lake = Lake.open(spark, lake_root)
+    files = table_files(spark, data_dir, "readings")
     readings = read_table(spark, data_dir, "readings")
-    if not lake.gold.stored_days():
-        gold.rebuild_gold(lake, readings.where(F.col("fetched_at") < last_refresh))
-    return gold.refresh_gold(lake, readings, since=last_refresh)
+    if not first_filled(lake.gold):
+        gold.start_gold(lake, readings, files, before=last_refresh)
+    return gold.refresh_gold(lake, readings, files)
 
 
 REFRESH_GOLD_SQL = f"""{WITH_SHARED},
@@ -182,6 +190,27 @@ FROM latest JOIN actions USING (geohash, utc_day) GROUP BY ALL
 """
 
 
+def serve_metrics(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
+    """Answer station calls with the past week of stored gold, which an empty lake first builds."""
+    lake = Lake.open(spark, lake_root)
+    if (stored := first_filled(lake.gold, lake.weather_metrics)) is None:
+        files = table_files(spark, data_dir, "readings")
+        gold.start_gold(lake, read_table(spark, data_dir, "readings"), files, before=None)
+    return gold.serve_metrics(stored or lake.gold, read_table(spark, data_dir, "station_requests"))
+
+
+SERVE_METRICS_SQL = f"""{WITH_SHARED},
+gold AS (SELECT geohash AS station, utc_day, {DAILY_FIGURES} FROM latest GROUP BY ALL)
+SELECT call_id, utc_day, geohash,
+    CASE WHEN utc_day IS NOT NULL THEN 'served'
+        WHEN geohash IN (SELECT station FROM gold) THEN 'no_data'
+        ELSE 'unknown_station' END AS outcome,
+    gold.* EXCLUDE (station, utc_day)
+FROM station_requests
+LEFT JOIN gold ON station = geohash AND {day_of("requested_at")} - utc_day BETWEEN 1 AND 7
+"""
+
+
 def refresh_lake(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Run the whole flow from registry and raw answers to gold; a stopped run can be resumed."""
     lake = Lake.open(spark, lake_root)

@@ -1,4 +1,4 @@
-"""Jobs that learn from the readings."""
+"""Jobs that learn from the readings, and relate them to health outcomes."""
 
 from __future__ import annotations
 
@@ -6,35 +6,90 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.models import anomalies, forecasts, humidity, zones
+from stationlake.analytics.exposure import location_daily_exposure
+from stationlake.models import anomalies, forecasts, health, humidity, zones
 from stationlake.plans import inputs
+from stationlake.plans.shared_sql import WITH_SHARED
+from stationlake.sources.tables import read_table
 
 
 def forecast_temperature(
-    spark: SparkSession, data_dir: str, *, test_from: datetime = inputs.TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_from: datetime = inputs.TEST_FROM,
+    max_change: float = forecasts.MAX_CHANGE,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """Learn to predict temperature six hours ahead, and try that from `test_from` on."""
-    return forecasts.forecast_temperature(inputs.current(spark, data_dir), test_from)
+    current = inputs.current(spark, data_dir, lake_root)
+    return forecasts.forecast_temperature(current, test_from, max_change)
 
 
 def predict_fog(
-    spark: SparkSession, data_dir: str, *, test_from: datetime = inputs.TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_from: datetime = inputs.TEST_FROM,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """Learn the chance of fog three hours ahead, and try that from `test_from` on."""
-    return forecasts.predict_fog(inputs.current(spark, data_dir), test_from)
+    return forecasts.predict_fog(inputs.current(spark, data_dir, lake_root), test_from)
 
 
-def impute_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_humidity(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Learn to fill in missing or impossible humidity."""
-    return humidity.impute_humidity(inputs.current(spark, data_dir))
+    return humidity.impute_humidity(inputs.current(spark, data_dir, lake_root))
 
 
-def climate_zones(spark: SparkSession, data_dir: str, *, n_zones: int = 4) -> DataFrame:
+def climate_zones(
+    spark: SparkSession, data_dir: str, *, n_zones: int = 4, lake_root: str | None = None
+) -> DataFrame:
     """Group stations into zones of similar climate."""
-    return zones.climate_zones(inputs.current(spark, data_dir), n_zones)
+    return zones.climate_zones(inputs.current(spark, data_dir, lake_root), n_zones)
 
 
-def learn_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_sensor_anomalies(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Learn each station's normal behaviour, and score readings for faults that rules miss."""
-    current, stations = inputs.current(spark, data_dir), inputs.stations(spark, data_dir)
+    current, stations = inputs.current(spark, data_dir, lake_root), inputs.stations(spark, data_dir)
     return anomalies.score_sensor_anomalies(current, stations)
+
+
+def health_outcome_association(
+    spark: SparkSession, data_dir: str, *, max_lag_days: int = 7, lake_root: str | None = None
+) -> DataFrame:
+    """Relate the daily cases at registered locations to the weather of that and earlier days."""
+    registry, current = inputs.registry(spark, data_dir), inputs.current(spark, data_dir, lake_root)
+    outcomes = health.current_outcomes(read_table(spark, data_dir, "health_outcomes"))
+    exposure = location_daily_exposure(registry, current)
+    return health.health_outcome_association(exposure, outcomes, max_lag_days)
+
+
+def excess_cases(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
+    """Measure the cases that heat and frost add in each region, beyond those of mild days."""
+    registry, current = inputs.registry(spark, data_dir), inputs.current(spark, data_dir, lake_root)
+    outcomes = health.current_outcomes(read_table(spark, data_dir, "health_outcomes"))
+    return health.excess_cases(registry, current, outcomes)
+
+
+EXCESS_CASES_SQL = f"""{WITH_SHARED},
+outcomes AS (
+    SELECT * FROM health_outcomes
+    QUALIFY row_number() OVER (
+        PARTITION BY lat, lon, utc_day ORDER BY reported_at DESC, outcome_id DESC) = 1),
+counted AS (
+    SELECT station_meta.country, station_meta.region, utc_day, n_cases, low, high,
+        avg(n_cases) FILTER (low >= 0 AND high < 25) OVER (PARTITION BY entry_id) AS baseline
+    FROM registry JOIN outcomes USING (lat, lon) JOIN station_days USING (geohash, utc_day)
+    WHERE n_cases >= 0 AND n_readings >= 18)
+SELECT country, region, utc_day, day_kind, count(*) AS n_locations,
+    sum(n_cases)::BIGINT AS observed, sum(baseline) AS expected,
+    round(observed - expected, 4) AS excess
+FROM counted, (VALUES ('heat'), ('cold')) AS kinds(day_kind)
+WHERE baseline IS NOT NULL AND if(day_kind = 'heat', high >= 25, low < 0)
+GROUP BY country, region, utc_day, day_kind
+"""

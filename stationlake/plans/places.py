@@ -53,10 +53,16 @@ SELECT request_id, lat, lon, station_ord, {STATION_LIST}, distance_km FROM reque
 
 
 def nearest_active_stations(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = inputs.AS_OF, count: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = inputs.AS_OF,
+    count: int = 3,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """Give each registered location its closest stations that are actually reporting."""
-    active = network.active_stations(*read_tables(spark, data_dir, "stations", "readings"), as_of)
+    readings = inputs.observed(spark, data_dir, lake_root)
+    active = network.active_stations(inputs.stations(spark, data_dir), readings, as_of)
     ranked = nearest_stations(inputs.registry(spark, data_dir), active, count)
     return ranked.select("entry_id", "station_rank", "geohash", "distance_km").dropna()
 

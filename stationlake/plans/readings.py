@@ -17,11 +17,19 @@ from stationlake.sources.tables import read_table, read_tables
 
 
 def location_observations(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, rejects_to: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    strict: bool = False,
+    rejects_to: str | None = None,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """For each request, what its nearest station recorded in the 48 hours before."""
     requests, stations = read_tables(spark, data_dir, "location_requests", "stations")
-    found = observations.location_observations(requests, stations, inputs.current(spark, data_dir))
+    readings = inputs.observed(spark, data_dir, lake_root)
+    found = observations.location_observations(
+        requests, stations, readings, are_current=bool(lake_root)
+    )
     return found.settle(strict, rejects_to)
 
 
@@ -32,10 +40,13 @@ WHERE datetime > requested_at - INTERVAL 48 HOUR AND datetime <= requested_at
 """
 
 
-def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_history(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Return the whole stored history of every station that users asked for by key."""
-    calls, readings = read_tables(spark, data_dir, "station_requests", "readings")
-    return observations.station_history(calls, readings)
+    calls = read_table(spark, data_dir, "station_requests")
+    readings = inputs.observed(spark, data_dir, lake_root)
+    return observations.station_history(calls, readings, are_current=bool(lake_root))
 
 
 STATION_HISTORY_SQL = f"""{WITH_SHARED}
@@ -43,10 +54,12 @@ SELECT geohash, datetime, {MEASURE_LIST} FROM latest SEMI JOIN station_requests
 """
 
 
-def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_stations(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Report the station keys that users asked for but that have no stored history."""
-    calls, readings = read_tables(spark, data_dir, "station_requests", "readings")
-    return observations.unknown_stations(calls, readings)
+    calls = read_table(spark, data_dir, "station_requests")
+    return observations.unknown_stations(calls, inputs.observed(spark, data_dir, lake_root))
 
 
 UNKNOWN_STATIONS_SQL = """
@@ -56,9 +69,11 @@ FROM station_requests ANTI JOIN readings USING (geohash) WHERE geohash IS NOT NU
 """
 
 
-def registered_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def registered_observations(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Restrict bronze readings to the registry's stations."""
-    readings = read_table(spark, data_dir, "readings")
+    readings = inputs.polls(spark, data_dir, lake_root)
     return only_registered(readings, inputs.registry(spark, data_dir))
 
 
@@ -68,10 +83,14 @@ SELECT * FROM readings WHERE geohash IN (SELECT geohash FROM registry)
 
 
 def recent_history(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = inputs.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = inputs.AS_OF,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """Give every station's trailing 48 hours of readings, numbered from the newest."""
-    return observations.recent_history(inputs.current(spark, data_dir), as_of)
+    return observations.recent_history(inputs.current(spark, data_dir, lake_root), as_of)
 
 
 RECENT_HISTORY_SQL = f"""{WITH_SHARED}
@@ -82,12 +101,15 @@ FROM latest WHERE {RECENT}
 
 
 def latest_conditions(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = inputs.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = inputs.AS_OF,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """Show each station's newest reading, its age, and the last temperature it gave."""
-    stations, readings = read_tables(spark, data_dir, "stations", "readings")
-    known = current_readings(observations.known_by(readings, as_of))
-    return observations.latest_conditions(stations, known, as_of)
+    known = current_readings(observations.known_by(inputs.polls(spark, data_dir, lake_root), as_of))
+    return observations.latest_conditions(inputs.stations(spark, data_dir), known, as_of)
 
 
 LATEST_CONDITIONS_SQL = f"""
@@ -105,10 +127,12 @@ GROUP BY geohash
 """
 
 
-def weather_known_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_known_at_request(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Reproduce what the lake could have told each caller at the moment of the call."""
-    calls, readings = read_tables(spark, data_dir, "station_requests", "readings")
-    return observations.weather_known_at_request(calls, readings)
+    calls = read_table(spark, data_dir, "station_requests")
+    return observations.weather_known_at_request(calls, inputs.polls(spark, data_dir, lake_root))
 
 
 WEATHER_KNOWN_AT_REQUEST_SQL = """
@@ -121,11 +145,15 @@ QUALIFY row_number() OVER (
 
 
 def hourly_coverage(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = inputs.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = inputs.AS_OF,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """Check how many of each station's last 48 hourly slots hold a reading."""
-    stations, readings = read_tables(spark, data_dir, "stations", "readings")
-    return completeness.hourly_coverage(stations, readings, as_of)
+    readings = inputs.observed(spark, data_dir, lake_root)
+    return completeness.hourly_coverage(inputs.stations(spark, data_dir), readings, as_of)
 
 
 HOURLY_COVERAGE_SQL = f"""
@@ -143,29 +171,43 @@ GROUP BY geohash
 
 
 def backfill_queue(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = inputs.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = inputs.AS_OF,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """List the registered stations to poll again, and by when, before missing hours are lost."""
     polled = station_keys(inputs.registry(spark, data_dir)).select("geohash", "n_locations")
-    return completeness.backfill_queue(polled, read_table(spark, data_dir, "readings"), as_of)
+    return completeness.backfill_queue(polled, inputs.polls(spark, data_dir, lake_root), as_of)
 
 
 BACKFILL_QUEUE_SQL = f"""{WITH_SHARED},
 slots AS (
     SELECT geohash, n_locations, {AS_OF_TIME} - to_hours(unnest(range(48))) AS slot_end
     FROM (SELECT geohash, count(*) AS n_locations FROM registry GROUP BY ALL)
-    WHERE geohash IS NOT NULL)
-SELECT geohash, n_locations, count(*)::INT AS n_missing, min(slot_end) + INTERVAL 48 HOUR AS poll_by
-FROM slots s
-ANTI JOIN readings r
-    ON r.geohash = s.geohash AND datetime > slot_end - INTERVAL 1 HOUR AND datetime <= slot_end
-GROUP BY ALL
+    WHERE geohash IS NOT NULL),
+known AS (
+    SELECT * FROM readings
+    WHERE fetched_at > {AS_OF_TIME} - INTERVAL 48 HOUR AND fetched_at <= {AS_OF_TIME}
+        AND datetime > {AS_OF_TIME} - INTERVAL 96 HOUR),
+empty AS (
+    SELECT *, EXISTS (FROM known p WHERE p.geohash = s.geohash AND fetched_at >= slot_end) AS shown
+    FROM slots s
+    ANTI JOIN known r
+        ON r.geohash = s.geohash AND datetime > slot_end - INTERVAL 1 HOUR AND datetime <= slot_end)
+SELECT geohash, n_locations, (count(*) FILTER (NOT shown))::INT AS n_missing,
+    min(slot_end) FILTER (NOT shown) + INTERVAL 48 HOUR AS poll_by,
+    (count(*) FILTER (shown))::INT AS n_absent
+FROM empty GROUP BY ALL HAVING n_missing > 0
 """
 
 
-def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_outages(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Find every hole in the stations' hourly series."""
-    return completeness.station_outages(read_table(spark, data_dir, "readings"))
+    return completeness.station_outages(inputs.polls(spark, data_dir, lake_root))
 
 
 STATION_OUTAGES_SQL = """
@@ -177,9 +219,11 @@ QUALIFY missing_hours > 0
 """
 
 
-def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_hourly_gaps(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Give each station a regular hourly temperature series, bridging short gaps."""
-    return completeness.fill_hourly_gaps(inputs.current(spark, data_dir))
+    return completeness.fill_hourly_gaps(inputs.current(spark, data_dir, lake_root))
 
 
 FILL_HOURLY_GAPS_SQL = f"""{WITH_SHARED},
@@ -197,9 +241,11 @@ FROM (
 """
 
 
-def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_revisions(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """List every value that the service corrected, filled in or withdrew between polls."""
-    return quality.reading_revisions(read_table(spark, data_dir, "readings"))
+    return quality.reading_revisions(inputs.polls(spark, data_dir, lake_root))
 
 
 READING_REVISIONS_SQL = """
@@ -220,9 +266,11 @@ WITH polls AS (
 )
 
 
-def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def implausible_readings(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Flag values that pass the type checks but contradict their units and meaning."""
-    return quality.implausible_readings(inputs.current(spark, data_dir))
+    return quality.implausible_readings(inputs.current(spark, data_dir, lake_root))
 
 
 IMPLAUSIBLE_READINGS_SQL = f"""{WITH_SHARED}
@@ -243,9 +291,9 @@ WHERE check_name IS NOT NULL
 """
 
 
-def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensors(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Find stretches in which a thermometer repeats one value."""
-    return quality.stuck_sensors(inputs.current(spark, data_dir))
+    return quality.stuck_sensors(inputs.current(spark, data_dir, lake_root))
 
 
 STUCK_SENSORS_SQL = f"""{WITH_SHARED},
@@ -261,10 +309,12 @@ GROUP BY geohash, run HAVING n_readings >= 6
 """
 
 
-def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_check(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Catch spikes and biased thermometers by comparing readings with nearby stations."""
     return neighbours.neighbour_check(
-        inputs.current(spark, data_dir), inputs.stations(spark, data_dir)
+        inputs.current(spark, data_dir, lake_root), inputs.stations(spark, data_dir)
     )
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from stationlake.plans.shared_sql import RESOLVE_TIME, STATION_LIST, VALID, WITH
 from stationlake.registry import documents, history, records
 from stationlake.schemas import COORDINATE, REGISTRY_COLUMNS
 from stationlake.sources.service import NEAREST
-from stationlake.sources.tables import empty_table, read_table, read_tables
+from stationlake.sources.tables import empty_table, read_optional_table, read_table, read_tables
 
 _FLAT_RECORD = (*COORDINATE, "station_meta.*", "added_to_registry")
 
@@ -125,14 +126,20 @@ def update_registry(
     data_dir: str,
     *,
     lake_root: str | None = None,
-    run_time: datetime = inputs.RUN_TIME,
+    run_time: datetime | None = None,
     live: bool = False,
     strict: bool = False,
+    concurrency: int = inputs.CONCURRENCY,
+    calls_per_minute: float | None = None,
+    retries: int | None = None,
 ) -> DataFrame:
     """Load the registry, register new coordinates, look up uncached ones and save it atomically."""
     entries = inputs.new_entries(spark, data_dir)
     requests = read_table(spark, data_dir, "location_requests")
-    service = inputs.service(spark, data_dir, live, NEAREST)
+    run_time = run_time or (datetime.now(UTC) if live else inputs.RUN_TIME)
+    service = inputs.service(
+        spark, data_dir, [NEAREST], live, concurrency, calls_per_minute, retries
+    )
     lake = Lake.open(spark, lake_root)
     saved = registry_store.update_registry(lake, requests, service, run_time, entries, strict)
     return saved.select(*_FLAT_RECORD, "is_new", "outcome")
@@ -189,6 +196,38 @@ WHERE file_id IN (
 """
 
 
+def import_registry(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_root: str | None = None,
+    folders: Sequence[str] = (),
+    strict: bool = False,
+    rejects_to: str | None = None,
+) -> DataFrame:
+    """Add saved registries to the lake's: the table's, and those in `data_dir` and `folders`."""
+    imported = registry_store.import_registry(
+        Lake.open(spark, lake_root),
+        read_optional_table(spark, data_dir, "registry_files"),
+        [data_dir, *folders],
+        inputs.new_entries(spark, data_dir),
+        strict,
+    )
+    return imported.settle(rejects_to=rejects_to).select(*_FLAT_RECORD, "file_id")
+
+
+IMPORT_REGISTRY_SQL = f"""
+SELECT * EXCLUDE (pos)
+FROM (
+    ({WITH_SHARED}
+    SELECT lat, lon, unnest(station_meta), added_to_registry, NULL::BIGINT AS file_id, 0 AS pos
+    FROM registry)
+    UNION ALL
+    SELECT lat, lon, {STATION_LIST}, added_to_registry, file_id, pos FROM ({READ_REGISTRY_SQL}))
+QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY file_id NULLS FIRST, pos) = 1
+"""
+
+
 def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each saved version of a registry changed."""
     return history.registry_changes(read_table(spark, data_dir, "registry_files"))

@@ -67,8 +67,8 @@ def json_value(path: str, kind: str) -> str:
     )
     clock = r"[T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?"
     time = rf"""CASE
-        WHEN regexp_full_match({text}, '-?\d+')
-        THEN try(make_timestamptz({text}::BIGINT * if({text}::BIGINT > 2e10, 1000, 1000000)))
+        WHEN ({number}) % 1 = 0
+        THEN try(make_timestamptz({text}::DOUBLE::BIGINT * if({number} > 2e10, 1000, 1000000)))
         WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d({clock}(Z|[+-]\d\d:\d\d)?)?')
         THEN timezone('UTC', try_cast(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
             - coalesce(try_cast(

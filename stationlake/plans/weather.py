@@ -11,9 +11,11 @@ from stationlake.plans.shared_sql import WITH_SHARED
 from stationlake.schemas import COORDINATE
 
 
-def regional_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_metrics(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Give daily figures for regions, countries and the whole network in one table."""
-    current, stations = inputs.current(spark, data_dir), inputs.stations(spark, data_dir)
+    current, stations = inputs.current(spark, data_dir, lake_root), inputs.stations(spark, data_dir)
     return metrics.regional_metrics(current, stations)
 
 
@@ -31,9 +33,11 @@ GROUP BY utc_day, ROLLUP (country, region)
 """
 
 
-def local_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_day_metrics(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Summarise temperature by each station's own calendar day and night."""
-    current, stations = inputs.current(spark, data_dir), inputs.stations(spark, data_dir)
+    current, stations = inputs.current(spark, data_dir, lake_root), inputs.stations(spark, data_dir)
     return metrics.local_day_metrics(current, stations)
 
 
@@ -52,9 +56,11 @@ GROUP BY ALL
 """
 
 
-def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_metrics(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Give each reading its trailing 24-hour temperatures and three-hour pressure change."""
-    return metrics.rolling_metrics(inputs.current(spark, data_dir))
+    return metrics.rolling_metrics(inputs.current(spark, data_dir, lake_root))
 
 
 ROLLING_METRICS_SQL = f"""{WITH_SHARED}
@@ -70,9 +76,9 @@ GROUP BY ALL
 """
 
 
-def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_rose(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Show how often and how hard the wind comes from each compass point at each station."""
-    return metrics.wind_rose(inputs.current(spark, data_dir))
+    return metrics.wind_rose(inputs.current(spark, data_dir, lake_root))
 
 
 WIND_ROSE_SQL = f"""{WITH_SHARED}
@@ -86,9 +92,12 @@ GROUP BY geohash, sector
 """
 
 
-def daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_extremes(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Rank each country's three hottest, coldest and gustiest stations of every day."""
-    return metrics.daily_extremes(inputs.current(spark, data_dir), inputs.stations(spark, data_dir))
+    current = inputs.current(spark, data_dir, lake_root)
+    return metrics.daily_extremes(current, inputs.stations(spark, data_dir))
 
 
 DAILY_EXTREMES_SQL = f"""{WITH_SHARED},
@@ -109,15 +118,19 @@ QUALIFY station_rank <= 3
 """
 
 
-def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_temperature_percentiles(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Estimate cold, typical and hot temperature thresholds per country and day."""
-    current, stations = inputs.current(spark, data_dir), inputs.stations(spark, data_dir)
+    current, stations = inputs.current(spark, data_dir, lake_root), inputs.stations(spark, data_dir)
     return metrics.approx_temperature_percentiles(current, stations)
 
 
-def apparent_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def apparent_temperature(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Give readings their dew point and the temperature that the body feels."""
-    return exposure.apparent_temperature(inputs.current(spark, data_dir))
+    return exposure.apparent_temperature(inputs.current(spark, data_dir, lake_root))
 
 
 APPARENT_TEMPERATURE_SQL = f"""{WITH_SHARED}
@@ -130,9 +143,9 @@ FROM (
 """
 
 
-def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def degree_days(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Accumulate each station's cold and heat load as heating and cooling degree days."""
-    return exposure.degree_days(inputs.current(spark, data_dir))
+    return exposure.degree_days(inputs.current(spark, data_dir, lake_root))
 
 
 DEGREE_DAYS_SQL = f"""{WITH_SHARED}
@@ -145,9 +158,11 @@ WINDOW to_date AS (PARTITION BY geohash ORDER BY utc_day)
 """
 
 
-def temperature_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_spells(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Find each station's heat waves and cold spells."""
-    return exposure.temperature_spells(inputs.current(spark, data_dir))
+    return exposure.temperature_spells(inputs.current(spark, data_dir, lake_root))
 
 
 TEMPERATURE_SPELLS_SQL = f"""{WITH_SHARED},
@@ -165,9 +180,11 @@ GROUP BY geohash, spell_kind, spell HAVING n_days >= 3
 """
 
 
-def location_daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_daily_exposure(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Give every registered location its daily temperature, frost and heat, with lagged values."""
-    registry, current = inputs.registry(spark, data_dir), inputs.current(spark, data_dir)
+    registry, current = inputs.registry(spark, data_dir), inputs.current(spark, data_dir, lake_root)
     return exposure.location_daily_exposure(registry, current).select(
         "entry_id",
         "utc_day",
@@ -192,10 +209,12 @@ FROM registry JOIN station_days d USING (geohash)
 """
 
 
-def interpolate_location_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def interpolate_location_temperature(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None
+) -> DataFrame:
     """Estimate daily temperature at each registered location from the stations around it."""
     locations = inputs.registry(spark, data_dir).select("entry_id", *COORDINATE)
-    stations, current = inputs.stations(spark, data_dir), inputs.current(spark, data_dir)
+    stations, current = inputs.stations(spark, data_dir), inputs.current(spark, data_dir, lake_root)
     return exposure.interpolate_location_temperature(locations, stations, current).drop(*COORDINATE)
 
 
