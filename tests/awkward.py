@@ -45,7 +45,7 @@ ZONES = [None, "", "Europe/London", "europe/london", "Pacific/Chatham", "Asia/Ka
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
-    """All eight input tables."""
+    """All input tables."""
     dice = random.Random(seed)
     pick = dice.choice
 
@@ -71,6 +71,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
     sites = [*PLACES[:5], *dice.choices(PLACES, k=14), *BAD_PLACES]
     names = [*KEYS[:6], *(f"s{number}" for number in range(len(sites)))]
     anywhere = PLACES + BAD_PLACES
+    counts = [None, -1, 0, 3, 8]
+    days = [None, *(at(24 * day).date() for day in range(5, 12))]
     return {
         "stations": [
             (order, *place, name, "Moor", pick([None, "sw"]), pick([None, "A", "A"]), pick(ZONES))
@@ -93,6 +95,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
             (n, pick("abcd"), pick(["registry.json"] * 6 + ["registry.tmp"]), moment(), _file(dice))
             for n in range(50)
         ],
+        "health_outcomes": with_copies(
+            [(n, *pick(anywhere), pick(days), pick(counts), moment()) for n in range(600)]
+        ),
     }
 
 

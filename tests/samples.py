@@ -92,3 +92,12 @@ def km(one: tuple[float, float], other: tuple[float, float]) -> float:
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as text; after an action, the one that adaptive execution settled on."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plan_nodes(rows: DataFrame, name: str) -> list:
+    """The physical operators called `name`, in a session that is not adaptive."""
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        children = node.children()
+        nodes.extend(children.apply(number) for number in range(children.size()))
+    return [node for node in nodes if node.nodeName() == name]

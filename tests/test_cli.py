@@ -30,6 +30,17 @@ def test_rejects_are_reported_beside_the_output(spark, data_dir, tmp_path):
     assert tuples(rejects, "request_id", "reason") == [(1, "bad_lat")]
 
 
+def test_rejects_are_counted_even_without_an_output(data_dir, capsys):
+    cli.main(["register_locations", data_dir])
+    assert "1 rejected as bad_lat" in capsys.readouterr().err
+
+
+def test_the_nightly_check_fails_a_day_without_answers(data_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["nightly_service_check", data_dir, "--strict", "--day", "2026-04-02"])
+    assert "no answers on 2026-04-02" in capsys.readouterr().err
+
+
 def test_a_strict_job_exits_with_the_reason(data_dir, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["validate_coordinates", data_dir, "--strict"])

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import inspect
 import random
+from collections import Counter
 
 import pytest
 
-from stationlake.plans import places, readings, weather
+from stationlake.plans import inputs, places, readings, weather
 from tests.compare import assert_matches_sql
-from tests.samples import at, write_tables
+from tests.samples import at, km, plan_nodes, tuples, write_tables
+from tests.test_graphs import assert_minimal_cover
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +57,51 @@ def test_job_matches_its_sql(spark, crowded_dir, job):
     sql = getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL")
     assert_matches_sql(result, crowded_dir, sql)
     assert not result.isEmpty()
+
+
+def two_towns(folder, size):
+    """Two towns at the very rim of each other's reach, in which every reading is suspect."""
+    dice = random.Random(size)
+
+    def spots():
+        towns = [51, 51.135] * (size // 2)
+        return [(lat + dice.random() / 200, dice.random() / 130) for lat in towns]
+
+    tables = {
+        "stations": [(n, *site, f"s{n}", "Moor") for n, site in enumerate(spots())],
+        "readings": [(n, f"s{n}", at(0), at(0), None, None, None, n % 47) for n in range(size)],
+        "registry_entries": [(n, *point) for n, point in enumerate(spots())],
+    }
+    return write_tables(folder / str(size), tables)
+
+
+def test_medians_and_covers_stay_exact_at_the_rim_of_a_crowd(spark, tmp_path):
+    data_dir = two_towns(tmp_path, 500)
+    flagged = readings.neighbour_check(spark, data_dir)
+    assert_matches_sql(flagged, data_dir, readings.NEIGHBOUR_CHECK_SQL)
+
+    points = tuples(inputs.registry(spark, data_dir), "lat", "lon")
+    sites = tuples(inputs.stations(spark, data_dir), "station_ord", "lat", "lon")
+    sets = {n: {point for point in points if km(point, site) <= 15} for n, *site in sites}
+    rows = places.minimal_polling_set(spark, data_dir).collect()
+    chosen = {int(row.geohash[1:]): row for row in rows}
+    assert {n: row.n_covered for n, row in chosen.items()} == {n: len(sets[n]) for n in sets}
+    assert_minimal_cover(sets, {n for n, row in chosen.items() if row.is_chosen})
+
+
+@pytest.mark.parametrize("job", [readings.neighbour_check, places.minimal_polling_set])
+def test_shuffles_grow_far_slower_than_the_pairs(large_scale, tmp_path, monkeypatch, job):
+    large_scale.conf.set("spark.sql.adaptive.enabled", "false")
+    frame_type, shuffled = type(large_scale.range(0)), Counter()
+    checkpoint = frame_type.checkpoint
+
+    def counting_checkpoint(rows):
+        stored = checkpoint(rows)
+        for node in plan_nodes(rows, "Exchange"):
+            shuffled[size] += node.metrics().apply("dataSize").value()
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", counting_checkpoint)
+    for size in (500, 2_000):
+        job(large_scale, two_towns(tmp_path, size)).checkpoint()
+    assert 0 < shuffled[2_000] < 10 * shuffled[500]

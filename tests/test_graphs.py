@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from stationlake.operators.components import with_components
-from stationlake.operators.set_cover import greedy_cover, minimal_cover
+from stationlake.operators.set_cover import greedy_cover, without_spare_sets
 from stationlake.plans import places
 from tests.compare import run_sql
 from tests.samples import frame, tuples
@@ -67,7 +67,7 @@ def test_of_two_sets_that_make_each_other_redundant_one_stays(spark):
         **{3 + n: {10 + n, 14 + n, 20 + n, 30 + n} for n in range(4)},
     }
     assert sequential_greedy(sets) == set(sets)
-    chosen = {name for (name,) in tuples(minimal_cover(memberships(spark, sets), ["item"]))}
+    chosen = {name for (name,) in tuples(without_spare_sets(memberships(spark, sets), ["item"]))}
     assert_minimal_cover(sets, chosen)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -14,6 +15,32 @@ from tests.samples import executed_plan
 JOBS = named_jobs()
 # Operators that compare all pairs of rows, or that call Python row by row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+SILVER_REPORTS = """location_observations station_history unknown_stations recent_history
+    hourly_coverage fill_hourly_gaps implausible_readings stuck_sensors neighbour_check
+    regional_metrics local_day_metrics rolling_metrics wind_rose daily_extremes
+    apparent_temperature degree_days temperature_spells location_daily_exposure
+    interpolate_location_temperature excess_cases""".split()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def intermediate_plans_are_checked_too(spark):
+    """Checkpoints and writes hide their plans from the result, so each is checked as it runs."""
+    frame_type = type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(scalable(rows)))
+        patch.setattr(frame_type, "write", property(lambda rows: write(scalable(rows))))
+        yield
+
+
+def scalable(rows):
+    plan = executed_plan(rows)
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+    return rows
+
+
+def sql_of(name):
+    return getattr(inspect.getmodule(JOBS[name]), f"{name.upper()}_SQL", None)
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -22,13 +49,12 @@ def runs(request, spark):
     data_dir = request.getfixturevalue(request.param)
 
     def run(name):
-        result = JOBS[name](spark, data_dir)
-        return executed_plan(result), result.toArrow()
+        return scalable(JOBS[name](spark, data_dir)).toArrow()
 
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
-        if item.module is request.module and item.callspec.params["runs"] == request.param
+        if "runs" in item.fixturenames and item.callspec.params["runs"] == request.param
     ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield data_dir, {name: pool.submit(run, name) for name in selected}
@@ -38,7 +64,23 @@ def runs(request, spark):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_has_a_scalable_plan_and_matches_its_sql(runs, name):
     data_dir, results = runs
-    plan, table = results[name].result()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
-    if sql := getattr(inspect.getmodule(JOBS[name]), f"{name.upper()}_SQL", None):
+    table = results[name].result()
+    if sql := sql_of(name):
         assert_same_table(table, run_sql(data_dir, sql))
+
+
+def test_reports_read_stored_silver_without_removing_repeats_again(spark, awkward_dir, lake):
+    JOBS["stream_silver_upsert"](spark, awkward_dir, lake_root=lake.root)
+
+    def check(name):
+        result = JOBS[name](spark, awkward_dir, lake_root=lake.root)
+        assert not re.search(r"readings\.parquet|fetched_at#\d+ DESC", executed_plan(result))
+        assert_same_table(result.toArrow(), run_sql(awkward_dir, sql_of(name)))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        list(pool.map(check, SILVER_REPORTS))
+
+
+def test_a_report_refuses_a_lake_that_nothing_has_filled(spark, awkward_dir, lake):
+    with pytest.raises(FileNotFoundError, match="silver"):
+        JOBS["wind_rose"](spark, awkward_dir, lake_root=lake.root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stationlake.lake import refresh
-from stationlake.plans import feed, registry
+from stationlake.plans import feed, readings, registry
 from stationlake.plans import lake as jobs
 from stationlake.sources.tables import read_tables
 from tests.compare import assert_matches_sql, assert_same_table
@@ -65,6 +65,50 @@ def test_a_stopped_gold_refresh_can_be_rerun(spark, small_dir, lake, stop_at):
     assert lake.gold.changed_days(since=1) < lake.gold.stored_days()
 
 
+def test_gold_takes_in_old_fetches_that_land_after_a_refresh_and_serves_them(spark, lake, tmp_path):
+    def refresh_after(*arrivals):
+        rows = [(n, key, at(hour), at(hour), None, None, None, c) for n, key, hour, c in arrivals]
+        data_dir = write_tables(tmp_path / "a folder", {"readings": rows})
+        refreshed = jobs.refresh_gold(spark, data_dir, lake_root=lake.root, last_refresh=at(100))
+        return tuples(refreshed, "geohash", "mean_temperature", "refresh_action")
+
+    def served():
+        found = jobs.serve_metrics(spark, calls_dir, lake_root=lake.root)
+        return tuples(found, "geohash", "outcome", "mean_temperature")
+
+    calls = [(1, "a", at(24)), (2, "c", at(24))]
+    calls_dir = write_tables(tmp_path / "calls", {"station_requests": calls})
+    first = refresh_after((1, "a", 0, 5.0), (2, "b", 200, 1.0))
+    assert first == [("a", 5.0, "kept"), ("b", 1.0, "inserted")]
+    assert served() == [("a", "served", 5.0), ("c", "unknown_station", None)]
+
+    late = [("a", 20.0, "recomputed"), ("b", 1.0, "kept"), ("c", 7.0, "inserted")]
+    assert refresh_after((3, "a", 1, 35.0), (4, "c", 1, 7.0)) == late
+    assert lake.gold.changed_days(since=2) == {"2026-04-01"}
+    assert served() == [("a", "served", 20.0), ("c", "served", 7.0)]
+    assert lake.gold.version().number == 3
+
+
+def test_an_equally_late_answer_leaves_the_stored_reading(spark, lake, tmp_path):
+    def merge(response_id, fetched, temperature):
+        answer = (response_id, "a", at(fetched), 200, body(element(temperature=temperature)))
+        data_dir = write_tables(tmp_path / str(response_id), {"history_responses": [answer]})
+        merged = jobs.merge_silver(spark, data_dir, lake_root=lake.root)
+        return tuples(merged, "temperature", "merge_action")
+
+    assert merge(1, 5, 1.0) == [(1.0, "inserted")]
+    assert merge(2, 5, 9.0) == [(1.0, "kept")]
+    assert merge(0, 6, None) == [(None, "updated")]
+
+
+def test_the_raw_archive_is_a_plain_folder_that_a_rerun_leaves_as_it_is(spark, awkward_dir, lake):
+    jobs.lake_io(spark, awkward_dir, lake_root=lake.root)
+    again = jobs.lake_io(spark, awkward_dir, lake_root=lake.root)
+    assert_matches_sql(again, awkward_dir, jobs.LAKE_IO_SQL)
+    stored = spark.read.parquet(f"{lake.root}/raw_weather/v1")
+    assert_matches_sql(stored, awkward_dir, "FROM history_responses")
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
@@ -94,3 +138,9 @@ def test_a_poll_lands_one_answer_for_each_registered_station(spark, lake, tmp_pa
         (404, "failed", 0),
     ]
     assert tuples(lake.gold.read(), "geohash", "n_readings") == [("a", 2)]
+    reports = {
+        readings.recent_history: ("datetime", [(at(0),), (at(1),)]),
+        readings.backfill_queue: ("n_missing", [(1,), (48,)]),
+    }
+    for report, (column, expected) in reports.items():
+        assert tuples(report(spark, data_dir, as_of=at(2), lake_root=lake.root), column) == expected

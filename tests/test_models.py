@@ -14,7 +14,7 @@ from stationlake.models import anomalies, forecasts, health, humidity, zones
 from stationlake.plans import inputs, models
 from stationlake.plans.shared_sql import WITH_SHARED
 from tests.compare import assert_matches_sql, assert_same_table, run_sql
-from tests.samples import at, frame, tuples, write_tables
+from tests.samples import at, frame, station, tuples, write_tables
 
 TESTED = "r.datetime >= TIMESTAMPTZ '2026-04-08 00:00:00+00'"
 FORECAST_ROWS = f"""{WITH_SHARED}
@@ -206,3 +206,19 @@ def test_health_association_equals_a_regression_with_a_level_for_each_location(s
     assert effect.standard_error == pytest.approx(np.linalg.norm(station_scores) / (x * x).sum())
     assert abs(found["mean_temperature", 5].correlation) < 0.3
     assert found["frost_share", lag].cases_per_unit is None
+
+
+def test_the_health_job_finds_the_lag_in_a_table_of_reports(spark, tmp_path):
+    dice = random.Random(10)
+    warmth = [(day, dice.randrange(20)) for day in range(30)]
+    final = [(n, 1.0, 0.0, at(24 * n + 48).date(), 90 - 3 * c, at(999)) for n, c in warmth]
+    provisional = [(100 + row[0], *row[1:4], 0, at(900)) for row in final]
+    tables = {
+        "registry_entries": [(1, 1.0, 0.0, station("a"))],
+        "readings": [(n, "a", at(999), at(24 * n), None, None, None, c) for n, c in warmth],
+        "health_outcomes": [*final, *final[:9], *provisional],
+    }
+    effects = models.health_outcome_association(spark, write_tables(tmp_path, tables)).collect()
+    strongest = max(effects, key=lambda row: abs(row.correlation or 0))
+    assert strongest[:2] == ("mean_temperature", 2)
+    assert strongest.cases_per_unit == pytest.approx(-3)

@@ -158,17 +158,24 @@ def test_decoding_undoes_encoding(spark, awkward_dir):
 def test_only_breaking_drift_fails_an_endpoint(spark):
     histories = answers(spark, (200, body(element(elevation=math.pi))), (500, b"<html>"))
 
-    def check(*stations):
-        lookup = (1, 0.0, 0.0, at(5), 200, body(*stations))
-        return monitoring.check_drift(histories, frame(spark, [lookup], "nearest_responses"))
-
-    assert tuples(check(station("a")).settle(strict=True), "field", "issue") == [
-        ("elevation", "unknown_key")
-    ]
-    two_stations = check(station("a"), station("b"))
-    assert tuples(monitoring.drift_verdicts(two_stations.accepted)) == [
-        ("history", "pass", 0, None),
-        ("nearest", "fail", 1, at(5)),
+    def lookups(*stations):
+        return frame(spark, [(1, 0.0, 0.0, at(5), 200, body(*stations))], "nearest_responses")
+
+    drift = monitoring.check_drift(histories, lookups(station("a"))).settle(strict=True)
+    assert tuples(drift, "field", "issue") == [("elevation", "unknown_key")]
+    two_stations = lookups(station("a"), station("b"))
+    assert tuples(monitoring.drift_verdicts(histories, two_stations)) == [
+        ("history", "pass", 0, None, 1),
+        ("nearest", "fail", 1, at(5), 1),
     ]
     with pytest.raises(RejectedRowsError, match="nearest"):
-        two_stations.settle(strict=True)
+        monitoring.check_drift(histories, two_stations).settle(strict=True)
+
+
+def test_an_endpoint_without_any_good_answer_does_not_pass(spark):
+    histories = answers(spark, (401, body(element())))
+    lookups = frame(spark, [(1, 0.0, 0.0, at(0), 404, None)], "nearest_responses")
+    verdicts = monitoring.drift_verdicts(histories, lookups)
+    assert tuples(verdicts, "verdict", "n_checked") == [("fail", 0)] * 2
+    with pytest.raises(RejectedRowsError, match="nothing_to_check"):
+        monitoring.check_drift(histories, lookups).settle(strict=True)

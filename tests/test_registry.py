@@ -13,10 +13,10 @@ from stationlake.lake import registry_store
 from stationlake.lake.layout import Lake
 from stationlake.operators.checked import RejectedRowsError
 from stationlake.plans import inputs, registry
-from stationlake.registry import documents, records
+from stationlake.registry import documents, history, records
 from stationlake.schemas import REGISTRY_COLUMNS, REGISTRY_FIELDS, STATION_FIELDS
 from stationlake.sources.service import NEAREST, RecordedTransport, WeatherService
-from tests.samples import Stop, at, body, frame, station, tuples
+from tests.samples import Stop, at, body, frame, station, tuples, write_tables
 
 FLAT = ("lat", "lon", "station_meta.*", "added_to_registry")
 BRIEF = ("lat", "station_meta.geohash", "added_to_registry")
@@ -64,15 +64,99 @@ def test_a_damaged_document_is_refused(spark, tmp_path, text, reason):
         documents.load_document(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("folder, n_files", [("empty_dir", 1), ("awkward_dir", 3)])
-def test_an_export_loads_back_unchanged(spark, request, tmp_path, folder, n_files):
-    original = inputs.registry(spark, request.getfixturevalue(folder))
-    export = tmp_path / "export"
-    documents.export_documents(original, str(export), items_per_document=original.count() // 3 + 1)
-    parts = [json.loads(file.read_text()) for file in export.glob(documents.EXPORT_PATTERN)]
-    assert [list(part) for part in parts] == [["items"]] * n_files
-    loaded = documents.load_document(spark, str(export), documents.EXPORT_PATTERN)
-    assert tuples(loaded, *FLAT) == tuples(original, *FLAT)
+def exported_lines(export):
+    """Each item's line by the part that holds it, after checking that every part is a document."""
+    lines = {}
+    for part in json.loads((export / documents.PART_LIST_NAME).read_text())["parts"]:
+        (text,) = (file.read_text() for file in (export / part).glob("part-*"))
+        places = [(item["lat"], item["lon"]) for item in json.loads(text)["items"]]
+        assert places == sorted(places)
+        lines[part] = {line.rstrip(",") for line in text.splitlines()[1:-1]}
+    return lines
+
+
+@pytest.mark.parametrize("folder", ["empty_dir", "awkward_dir"])
+def test_the_import_job_loads_an_export_back_unchanged(spark, request, lake, folder):
+    saved = registry.write_registry(spark, request.getfixturevalue(folder), lake_root=lake.root)
+    loaded = registry.import_registry(spark, registry_store.export_folder(lake))
+    assert tuples(loaded.drop("file_id")) == tuples(saved.drop("has_station", "item_json"))
+
+
+def test_an_item_keeps_its_part_however_the_registry_grows(spark, tmp_path):
+    def export(size):
+        rows = frame(spark, [(n / 1000, 1.0) for n in range(size)], REGISTRY_COLUMNS)
+        documents.export_documents(rows, str(tmp_path / str(size)))
+        return exported_lines(tmp_path / str(size))
+
+    empty, small, large = map(export, (0, 40, 25_000))
+    assert list(empty) == list(small) == list(large)
+    assert all(small[part] < large[part] for part in large)
+    assert sum(map(len, large.values())) == 25_000
+
+
+def test_an_export_that_lacks_a_part_is_rejected_whole(spark, tmp_path):
+    (tmp_path / "part=0").mkdir()
+    (tmp_path / "part=0" / "part-0.txt").write_text('{"items": [{"lat": 1, "lon": 2}]}')
+    (tmp_path / documents.PART_LIST_NAME).write_text('{"parts": ["part=0", "part=1"]}')
+    loaded = documents.load_folders(spark, [str(tmp_path)])
+    assert loaded.accepted.isEmpty()
+    assert tuples(loaded.rejected) == [(str(tmp_path), "not_json")]
+
+
+def test_a_document_too_large_for_one_variant_loads(spark, tmp_path):
+    item = """format_string('{"lat": 1, "lon": %d, "note": "%s"}', n, repeat('x', 1000000))"""
+    items = f"array_join(transform(sequence(int(id), 139), n -> {item}), ',')"
+    files = spark.range(1).selectExpr(
+        "id AS file_id",
+        "'team' AS folder",
+        "'registry.json' AS file_name",
+        "timestamp_seconds(0) AS saved_at",
+        f"""concat('{{"items": [', {items}, ']}}') AS file_text""",
+    )
+    assert tuples(documents.read_registries(files).accepted, "lon") == list(zip(range(140)))
+    assert tuples(history.registry_changes(files), "change_kind") == [("added",)] * 140
+
+
+def test_only_one_clean_json_object_is_a_document(spark):
+    item = '{"lat": 1, "lon": 2}'
+    reasons = {
+        f' {{"other": [{{"items": 5}}], "items": [{item}]}}\n': None,
+        **dict.fromkeys(['{"items": []} x', '{"items": []},{"items": []}'], "not_json"),
+        **dict.fromkeys(['{"items": []}]', "{'items': []}"], "not_json"),
+        **dict.fromkeys(['{"items": [], "a": NaN}', '{"items": [1,]}'], "not_json"),
+        **dict.fromkeys(['[{"items": []}]', "null", '"a"', f'{{"items": {item}}}'], "no_items"),
+        **dict.fromkeys(['{"Items": []}', '{"items": ""}', '{"items": "[]"}'], "no_items"),
+        **dict.fromkeys([json.dumps({"items": [item]}), '{"items": [null]}'], "bad_item"),
+    }
+    files = frame(spark, enumerate(reasons), "file_id int, file_text string")
+    rejected = dict(tuples(documents.check_documents(files).rejected))
+    assert {text: rejected.get(n) for n, text in enumerate(reasons)} == reasons
+
+
+def test_an_import_adds_only_new_coordinates_and_reports_bad_documents(spark, lake, tmp_path):
+    def document(*items):
+        listed = [dict(lat=n, lon=0, station_meta=station(k)) for n, k in items]
+        return json.dumps({"items": listed})
+
+    files = [
+        (7, "b", "registry.json", at(0), document((1, "file"), (2, "second"), (3, "second"))),
+        (5, "a", "registry.json", at(0), document((2, "first"), (2, "repeat"))),
+        (8, "c", "registry.json", at(0), document((6, "older"))),
+        (9, "c", "registry.json", at(1), document((6, "good"), (91, "bad"))),
+    ]
+    tables = {"registry_entries": [(1, 1.0, -0.0)], "registry_files": files}
+    (tmp_path / "registry.json").write_text(document((3, "disk"), (4, "disk")))
+    data_dir, rejects = write_tables(tmp_path / "data", tables), str(tmp_path / "rejects")
+    run = partial(registry.import_registry, spark, data_dir, lake_root=lake.root)
+    with pytest.raises(RejectedRowsError, match="bad_item"):
+        run(strict=True)
+    assert lake.registry.version().number == 0
+
+    expected = [(1.0, None, None), (2.0, "first", 5), (3.0, "second", 7), (4.0, "disk", None)]
+    imported = run(folders=[str(tmp_path)], rejects_to=rejects)
+    assert tuples(imported, "lat", "geohash", "file_id") == expected
+    assert tuples(spark.read.parquet(rejects), "file_id", "reason") == [(9, "bad_item")]
+    assert tuples(run(), "lat", "geohash", "file_id") == expected
 
 
 def test_a_snapshot_and_its_json_hold_the_surviving_entries(spark, awkward_dir):
@@ -110,6 +194,19 @@ def test_a_strict_or_stopped_update_leaves_the_previous_registry(lake, update, s
     assert tuples(lake.registry.read(), *BRIEF) == before
 
 
+def test_an_update_fails_rather_than_undo_another_jobs_snapshot(spark, lake, update, monkeypatch):
+    resolve = registry_store.resolve_locations
+
+    def resolve_while_another_job_saves(*arguments):
+        lake.registry.overwrite(frame(spark, [(8.0, 0.0)], REGISTRY_COLUMNS))
+        return resolve(*arguments)
+
+    monkeypatch.setattr(registry_store, "resolve_locations", resolve_while_another_job_saves)
+    with pytest.raises(FileExistsError):
+        update(at(1))
+    assert tuples(lake.registry.read(), "lat") == [(8.0,)]
+
+
 def test_records_stay_pending_without_a_catalogue(spark):
     half_filled = frame(spark, [(2.0, 0.0, station("half"), None)], REGISTRY_COLUMNS)
     refreshed = records.refresh_registry(half_filled, frame(spark, [], "stations"), at(0))
@@ -125,7 +222,7 @@ def test_a_snapshot_is_not_published_without_its_export(spark, lake, monkeypatch
     assert tuples(lake.registry.read(), *BRIEF) == [(1.0, "a", at(0))]
 
     other, export = Lake(spark, str(tmp_path / "other")), registry_store.export_folder(lake)
-    registry_store.import_document(other, export, documents.EXPORT_PATTERN)
+    registry.import_registry(spark, export, lake_root=other.root)
     assert tuples(other.registry.read(), *FLAT) == tuples(lake.registry.read(), *FLAT)
 
 

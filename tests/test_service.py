@@ -5,15 +5,19 @@ from __future__ import annotations
 import io
 import socket
 import uuid
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow as pa
 import pytest
 
 from stationlake.feed.lookups import feed_location_observations
+from stationlake.lake.bronze import write_bronze
 from stationlake.operators.checked import RejectedRowsError
+from stationlake.plans import feed, inputs, registry
+from stationlake.plans.lake import ingest_live_feed
 from stationlake.sources import calls
 from stationlake.sources.calls import Answer, CallLimits
 from stationlake.sources.service import (
@@ -23,12 +27,22 @@ from stationlake.sources.service import (
     RecordedTransport,
     WeatherService,
 )
-from tests.samples import at, body, element, executed_plan, frame, station, tuples
+from tests.samples import (
+    Stop,
+    at,
+    body,
+    element,
+    executed_plan,
+    frame,
+    station,
+    tuples,
+    write_tables,
+)
 
 API_KEY = "made-up-key"
 
 
-def logging_transport(folder: Path):
+def logging_transport(folder: Path, reply: bytes = b"\xff"):
     """A transport that checks the headers, and logs each connection's paths to its own file."""
     now = at(0)
 
@@ -39,7 +53,7 @@ def logging_transport(folder: Path):
         def get(self, call, headers):
             self.paths.append(call["path"])
             is_allowed = headers == {"apikey": API_KEY, "accept": "application/json"}
-            return Answer(now, 200 if is_allowed else 401, b"\xff")
+            return Answer(now, 200 if is_allowed else 401, reply)
 
         def close(self):
             (folder / f"{uuid.uuid4().hex}.log").write_text(" ".join(self.paths))
@@ -127,6 +141,48 @@ def test_the_live_service_needs_a_url_and_a_key():
     assert service.limits.concurrency and service.limits.calls_per_minute
 
 
+@pytest.fixture
+def live_calls(monkeypatch, tmp_path):
+    """Makes `live` jobs call a logging transport, and gives the folder of its logs."""
+    monkeypatch.setenv("WEATHER_API_URL", "https://weather.example")
+    monkeypatch.setenv("WEATHER_API_KEY", API_KEY)
+    transport = logging_transport(tmp_path, body(station("a")))
+    monkeypatch.setattr("stationlake.sources.service.HttpTransport", lambda url: transport)
+    return tmp_path
+
+
+def test_a_live_job_keeps_to_its_concurrency_and_stamps_the_real_time(spark, live_calls):
+    requests = [(n, n, 0.0, at(0)) for n in range(20)]
+    data_dir = write_tables(live_calls / "data", {"location_requests": requests})
+    started = datetime.now(UTC)
+    saved = registry.update_registry(spark, data_dir, live=True, concurrency=2)
+    ((stamp,),) = set(tuples(saved, "added_to_registry"))
+    assert started <= stamp <= datetime.now(UTC)
+    assert len(logged_paths(live_calls)) == 20 and len(list(live_calls.glob("*.log"))) == 2
+
+
+def test_a_replay_keeps_to_the_limits_of_the_job_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "WeatherService", Mock(wraps=WeatherService))
+    data_dir = write_tables(tmp_path, {"station_requests": [(n, str(n), at(0)) for n in range(40)]})
+    limits = {"concurrency": 3, "calls_per_minute": 60_000.0, "retries": 1}
+    feed.fetch_observations(spark, data_dir, archive=str(tmp_path / "answers"), **limits)
+    assert inputs.WeatherService.call_args.kwargs["limits"] == CallLimits(**limits)
+    assert len(list((tmp_path / "answers").rglob("*.parquet"))) == 3
+
+
+def test_a_stopped_poll_goes_on_where_it_was(spark, lake, live_calls, stop_at):
+    entries = [(n, n, 0.0, station(f"s{n:02}"), None) for n in range(12)]
+    data_dir = write_tables(live_calls / "data", {"registry_entries": entries})
+    options = {"lake_root": lake.root, "live": True, "stations_per_step": 4}
+    first_step = Mock(side_effect=lambda *args: (write_bronze(*args), stop_at("poll_queue", True)))
+    with patch("stationlake.lake.bronze.write_bronze", first_step), pytest.raises(Stop):
+        ingest_live_feed(spark, data_dir, **options)
+    assert 0 < lake.bronze_answers.read().count() < 12
+
+    assert ingest_live_feed(spark, data_dir, **options).count() == 12
+    assert logged_paths(live_calls) == [f"/observation-land/1/s{n:02}" for n in range(12)]
+
+
 def test_failed_coordinates_are_reported_with_their_stage(spark):
     lookups = [
         (1, 1.0, 0.0, at(0), 200, body(station("good"))),

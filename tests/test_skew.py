@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators.keyed import join_dimension, skew_join
 from stationlake.plans import feed, readings, weather
-from tests.samples import executed_plan, tuples
+from tests.samples import executed_plan, plan_nodes, tuples
 
 
 @pytest.mark.parametrize(
@@ -53,3 +53,31 @@ def test_a_time_window_reaches_the_scan_below_the_removal_of_repeats(large_scale
 def test_each_body_is_parsed_once(large_scale, small_dir):
     plan = executed_plan(feed.decode_observations(large_scale, small_dir))
     assert plan.count("from_json") == 1
+
+
+def test_the_requests_times_and_stations_thin_the_readings_at_the_scan(large_scale, small_dir):
+    large_scale.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = executed_plan(readings.location_observations(large_scale, small_dir))
+    below_removal_of_repeats = plan.rpartition("WindowGroupLimit")[2]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", below_removal_of_repeats)
+    assert re.search(r"PushedFilters: .*GreaterThan\(datetime.*LessThanOrEqual\(datetime", plan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        feed.expect_one,
+        feed.expect_some,
+        feed.payload_elements,
+        feed.normalize_timestamps,
+        feed.schema_drift,
+        feed.drift_verdicts,
+        feed.rejected_answers,
+        feed.nightly_service_check,
+    ],
+)
+def test_verdicts_are_reached_without_shuffling_a_body(large_scale, small_dir, job):
+    large_scale.conf.set("spark.sql.adaptive.enabled", "false")
+    exchanges = plan_nodes(job(large_scale, small_dir), "Exchange")
+    shuffled = " ".join(node.schema().catalogString() for node in exchanges)
+    assert shuffled and "binary" not in shuffled and "records" not in shuffled

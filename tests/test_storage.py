@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.lake.layout import Lake
 from stationlake.session import materialize, scratch_path, shared_folder
+from stationlake.sources import lake_table
 from stationlake.sources.storage import Folder, Storage
 from tests.samples import Stop, frame, tuples
 
@@ -125,6 +126,29 @@ def test_appending_known_keys_makes_no_version(spark, table):
     assert table.version().number == 2
 
 
+def test_a_merge_that_another_writer_overtakes_fails_and_loses_nothing(spark, table):
+    def combine_while_another_job_appends(both):
+        table.append(rows(spark, ("other", 1)))
+        return both
+
+    table.append(rows(spark, ("a", 1)))
+    with pytest.raises(FileExistsError, match="another job"):
+        table.merge(rows(spark, ("b", 1)), combine_while_another_job_appends)
+    assert keys(table.read()) == ["a", "other"]
+    table.merge(rows(spark, ("b", 1)), lambda both: both)
+    assert keys(table.read()) == ["a", "b", "other"]
+
+
+def test_many_appends_are_folded_together_without_looking_new(spark, table, monkeypatch):
+    monkeypatch.setattr(lake_table, "_APPENDS_PER_FOLD", 2)
+    table.append(rows(spark, ("a", 1), ("quiet", 2)))
+    for key in "bcde":
+        table.append(rows(spark, (key, 1)))
+    assert len(table.version().folders) == 3
+    assert keys(table.read()) == [*"abcde", "quiet"]
+    assert keys(table.read_added(since=1, until=table.version().number)) == [*"bcde"]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")

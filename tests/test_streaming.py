@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from stationlake.plans import streams
 from stationlake.plans.shared_sql import VALID, WITH_SHARED
 from stationlake.schemas import TABLE_SCHEMAS
+from stationlake.sources.lake_table import LakeTable
 from stationlake.sources.tables import read_table, stream_table
 from stationlake.streaming.triggers import catch_up
 from tests.compare import assert_matches_sql
@@ -20,6 +21,19 @@ from tests.samples import at, land, tuples, write_tables
 STATIC_TABLES = ("stations", "registry_entries")
 
 
+@pytest.fixture
+def folders_read(monkeypatch):
+    """The folders of every read of a lake table, in order."""
+    reads, read_folders = [], LakeTable.read_folders
+
+    def note_and_read(table, folders):
+        reads.append(set(folders))
+        return read_folders(table, folders)
+
+    monkeypatch.setattr(LakeTable, "read_folders", note_and_read)
+    return reads
+
+
 @pytest.fixture
 def run_in_parts(spark, awkward_dir, lake, tmp_path, stop_at):
     """Feed a job the shuffled tables in two parts, and stop it after it has stored the second."""
@@ -95,6 +109,30 @@ def test_a_late_poll_shortens_a_silence(spark, lake, tmp_path):
     assert alerts_after(("a", 48), ("c", 201)) == [("a", at(48), at(200)), ("b", at(152), None)]
 
 
+def test_a_trigger_leaves_old_spans_and_alerts_unread(spark, lake, tmp_path, folders_read):
+    def alerts_after(*polls):
+        write_tables(tmp_path, {"readings": [(h, key, at(h), at(h)) for key, h in polls]})
+        folders_read.clear()
+        return tuples(streams.stream_silent_stations(spark, str(tmp_path), lake_root=lake.root))
+
+    old = [("a", at(0), at(100)), ("a", at(100), at(1000)), ("b", at(5), None)]
+    assert alerts_after(("a", 0), ("a", 100), ("a", 1000), ("b", 5), ("c", 960)) == old
+    assert alerts_after(("b", 1040)) == [*old[:2], ("b", at(5), at(1040)), ("c", at(960), None)]
+    *in_trigger, _ = folders_read
+    assert in_trigger and "=2026-04-" not in str(in_trigger)
+
+
+def test_a_trigger_reads_only_the_area_of_its_requests(spark, lake, tmp_path, folders_read):
+    for requests in ([(n, n, 0.0, at(9)) for n in range(60)], [(99, 7.0, 0.0, at(1))]):
+        write_tables(tmp_path, {"location_requests": requests})
+        folders_read.clear()
+        found = streams.stream_register_locations(spark, str(tmp_path), lake_root=lake.root)
+    expected = [(n, at(1 if n == 7 else 9)) for n in range(60)]
+    assert tuples(found, "lat", "first_requested") == expected
+    *in_trigger, whole_table = folders_read
+    assert len(set().union(*in_trigger)) == 1 and len(whole_table) > 16
+
+
 def test_a_late_reading_joins_two_episodes(spark, lake, tmp_path):
     def alerts_after(*hours):
         rows = [(hour, "a", at(40), at(hour), None, None, None, -hour) for hour in hours]
