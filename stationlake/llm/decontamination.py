@@ -72,7 +72,7 @@ def benchmark_matches(
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Each row's `doc_id`, whether it is `contaminated`, and its `benchmark_matches` as `matches`."""
+    """Each row's `doc_id`, whether it is `contaminated`, and its list of `matches`."""
     matches = benchmark_matches(docs, benchmark, **options)
     listed = F.sort_array(F.collect_set(F.struct(*matches.columns[1:])))
     by_doc = matches.groupBy("doc_id").agg(listed.alias("matches"))
@@ -164,7 +164,8 @@ class ItemIndex:
         best = {}
         for (row, item), begins in sorted(self._candidates(docs).items()):
             places = np.unique(begins)[:, None] + [0, self._lengths[item]]
-            similarity, first, end = self._best_passage(docs, item, places.clip(*offsets[row : row + 2]))
+            passages = places.clip(*offsets[row : row + 2])
+            similarity, first, end = self._best_passage(docs, item, passages)
             key = row, self._ids[item]
             if similarity >= self._threshold and (key not in best or similarity > best[key][-1]):
                 best[key] = doc_ids[row], key[1], first - offsets[row], end - first, similarity

@@ -68,6 +68,7 @@ def fit_machine(
         gradient += penalty / len(labels) * parameters
         mean += 0.1 * (gradient - mean)
         variance += 0.001 * (gradient * gradient - variance)
-        rate = _LEARNING_RATE * (2 - 2 * step / n_steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        correction = (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        rate = _LEARNING_RATE * (2 - 2 * step / n_steps) * correction
         parameters -= rate * mean / (np.sqrt(variance) + 1e-4)
     return machine

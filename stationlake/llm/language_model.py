@@ -223,7 +223,7 @@ def _fill_shard(parts: Batches, bits: int) -> Iterator[Columns]:
 def _sum_counts(tables: list[pa.Table]) -> pa.Table:
     grouped = pa.concat_tables(tables).group_by("key", use_threads=False)
     sums = grouped.aggregate([("is_word", "any"), ("count", "sum")])
-    return pa.table({"key": sums["key"], "is_word": sums["is_word_any"], "count": sums["count_sum"]})
+    return sums.select(["key", "is_word_any", "count_sum"]).rename_columns(tables[0].column_names)
 
 
 def _least_common_count(vocabulary: DataFrame, max_words: int) -> int:
@@ -303,7 +303,8 @@ def _score_at_shards(
         shard = None
         for part in parts:
             if shard is None:
-                shard, part = LogFrequencyFilter(*from_binary(part["cells"][:1], np.uint64)), part[1:]
+                shard = LogFrequencyFilter(*from_binary(part["cells"][:1], np.uint64))
+                part = part[1:]
             yield part["row"], part["places"], shard.levels(part["key"].to_numpy().view(np.uint64))
 
     def score(parts: Batches) -> Iterator[Columns]:

@@ -131,7 +131,8 @@ def _cuts(rows: DataFrame, key: Column, weight: Column, n_cells: int) -> Column:
     Ranges of keys are summed in parallel. Only one total per range meets in a single task.
     """
     weights = rows.groupBy(key.alias("key")).agg(F.sum(weight).alias("weight"))
-    ranges = materialize(weights.repartitionByRange("key").withColumn("part", F.spark_partition_id()))
+    in_order = weights.repartitionByRange("key")
+    ranges = materialize(in_order.withColumn("part", F.spark_partition_id()))
     parts = ranges.groupBy("part").agg(F.sum("weight").cast("decimal(20)").alias("subtotal"))
     parts = parts.selectExpr(
         "part",

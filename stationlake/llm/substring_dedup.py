@@ -67,7 +67,7 @@ def repeated_spans(
 
 
 def remove_repeats(docs: DataFrame, **options) -> DataFrame:
-    """All rows and columns of `docs`, with `repeated_spans` cut from `text` and listed in `removed`.
+    """All rows and columns, with the `repeated_spans` cut from `text` and listed in `removed`.
 
     White space around a span stays. A row without spans, or without an id, keeps its text, even a
     null one. A column that is already called `removed` is replaced.

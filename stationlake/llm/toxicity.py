@@ -94,7 +94,8 @@ def fit_toxicity(
         )
         trees = boosting.fit(growing)
         isotonic = IsotonicRegression(featuresCol="estimate", predictionCol="calibrated")
-        return ToxicityModel(prior, lexicon, trees, isotonic.fit(_with_estimate(trees, calibrating)))
+        calibration = isotonic.fit(_with_estimate(trees, calibrating))
+        return ToxicityModel(prior, lexicon, trees, calibration)
 
 
 def _toxic_terms(sample: DataFrame, max_terms: int) -> list[np.ndarray]:
