@@ -7,6 +7,8 @@ table stays empty, and a row without a `doc_id` goes, because no decision can be
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from stationlake.session import materialize, scratch_path
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a classifier learned from `labels` rejects. Without labels, all documents stay."""
-    model = fit_quality(docs, read_corpus_table(spark, data_dir, "labels"), metadata=["n_chars"])
+    model = fit_quality(docs, read_corpus_table(spark, data_dir, "labels"), metadata=_lengths(docs))
     rejected = materialize(model.score(docs).where("predicted = 0").select("doc_id"))
     return attach(_identified(docs), rejected, "doc_id", "anti")
 
@@ -34,14 +36,13 @@ def dedupe_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def dedupe_substrings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut what an earlier document has, and update `n_chars`. A text cut to nothing goes."""
-    packed = _identified(docs).select("doc_id", "text", F.struct("*").alias("row"))
-    cleaned = remove_repeats(packed, shingle_words=5, threshold=0.8)
-    untouched = F.size("removed") == 0
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    shortened = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    row = F.when(untouched, F.col("row")).otherwise(shortened)
-    remaining = cleaned.select(row.alias("row"), untouched.alias("untouched"))
-    return remaining.where(F.col("untouched") | F.col("row.text").rlike(r"\S")).select("row.*")
+    spans = f"spans_{uuid.uuid4().hex}"
+    cleaned = remove_repeats(_identified(docs), listed_in=spans, shingle_words=5, threshold=0.8)
+    untouched = F.size(spans) == 0
+    lengths = {
+        name: F.when(untouched, F.col(name)).otherwise(F.length("text")) for name in _lengths(docs)
+    }
+    return cleaned.where(untouched | F.col("text").rlike(r"\S")).withColumns(lengths).drop(spans)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -79,3 +80,7 @@ def run(spark: SparkSession, sf_dir: str, *, store_at: str | None = None) -> Dat
 
 def _identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull())
+
+
+def _lengths(docs: DataFrame) -> list[str]:
+    return [name for name in docs.columns if name == "n_chars"]

@@ -49,8 +49,9 @@ def repeated_spans(
     - every run of at least `min_words` words that a document with a smaller id also has. None of
       these is missed.
 
-    The case of A to Z and the kind of white space make no difference. Repeats within a document,
-    or between rows with the same id, are not reported. Null, empty and short texts have no spans.
+    The case of A to Z and the kind of white space make no difference. Repeats within a document
+    are not reported, and rows with the same id count as one document. Null, empty and short texts
+    have no spans, and long ones are searched whole.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -66,18 +67,18 @@ def repeated_spans(
         return materialize(_merge_spans(paragraphs.union(passages)))
 
 
-def remove_repeats(docs: DataFrame, **options) -> DataFrame:
-    """All rows and columns, with the `repeated_spans` cut from `text` and listed in `removed`.
+def remove_repeats(docs: DataFrame, *, listed_in: str = "removed", **options) -> DataFrame:
+    """All rows and columns, with the `repeated_spans` cut from `text` and listed in a new column.
 
     White space around a span stays. A row without spans, or without an id, keeps its text, even a
-    null one. A column that is already called `removed` is replaced.
+    null one. A column that already has the name `listed_in` is replaced.
     """
-    joined = attach(docs.drop("removed"), repeated_spans(docs, **options), "doc_id", "left")
-    text, removed = F.col("text"), F.col("removed")
-    return joined.withColumns(
+    spans = repeated_spans(docs, **options).withColumnRenamed("removed", listed_in)
+    text, removed = F.col("text"), F.col(listed_in)
+    return attach(docs.drop(listed_in), spans, "doc_id", "left").withColumns(
         {
             "text": F.when(removed.isNull(), text).otherwise(_without(text, removed)),
-            "removed": F.coalesce(removed, F.array()),
+            listed_in: F.coalesce(removed, F.array()),
         }
     )
 
