@@ -1,45 +1,49 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
-Every block starts with an empty model, so it can be decoded alone. That also lets many blocks be
-coded in lockstep, one array lane each. All arithmetic is on integers, and so is the same anywhere.
+Every block starts with an empty model, so it can be decoded alone. Its ids are cut into equally
+long lanes, each with an arithmetic code of its own. The lanes advance in lockstep and all teach the
+block's one model, so a step is a few array operations on tables that fit the processor's cache. All
+arithmetic is on integers, and so is the same anywhere.
 
 A block is, in little-endian order:
 
     uint32  CRC-32 of all the bytes after it
     uint32  CRC-32 of the ids, as unsigned 32-bit integers
-    uint16  number of ids
-    uint16  number of distinct ids, the block's alphabet
+    uint32  number of ids
+    uint32  number of distinct ids, the block's alphabet
     uint8   for each of these in rising order, its gap to the one before; 255 if 255 or more
+    uint8   for each lane, the number of digits in its code
     uint32  each gap of 255 or more
-    uint32  the digits of the arithmetic code of the ids' ranks in the alphabet
+    uint32  the digits of all lanes, which code the ids' ranks in the alphabet
 """
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
 
-from stationlake.llm.arrays import expand_ranges, offsets_of
+from stationlake.llm.arrays import offsets_of
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2**19
 MAX_ID = 2**24 - 1
 
-_HEADER = "<IHH"
+_HEADER = "<III"
 _HEADER_BYTES, _CHECKSUM_BYTES = struct.calcsize(_HEADER), 4
 _WIDE_GAP = 255
-_TOTAL_BITS = 20
+_LANE_IDS = 192
+_TOTAL_BITS = 26
 _TOTAL = 2**_TOTAL_BITS
-# The coder's interval is kept between 2^30 and 2^62 wide, by shifting out 32-bit digits.
+# A lane's interval is kept between 2^30 and 2^62 wide, by shifting out 32-bit digits.
 _LOW_BITS, _DIGIT_BITS = 30, 32
 _FULL_WIDTH = 2 ** (_LOW_BITS + _DIGIT_BITS) - 1
-_PAIR_SLOTS = 4096
-_N_SELECTIONS = 16
-_PRIOR_WINS = np.array([4, 1, 1])
+_PAIR_SLOTS = 2**17
+_N_SELECTIONS, _SHARE_BITS = 16, 7
+_PRIOR_CREDITS = ((4,), (1,), (1,))
 # The rest always goes to order 0, so that every symbol keeps a frequency.
-_MIXED_TOTAL = _TOTAL - 2 * BLOCK_IDS
+_MIXED_TOTAL = _TOTAL - 3 * BLOCK_IDS
 
 
 class CorruptBlockError(ValueError):
@@ -51,200 +55,174 @@ class MixingModel:
 
     Order 0 is the counts of the symbols so far. Orders 1 and 2 each predict the symbol that last
     followed the same one or two symbols, with a confidence that grows while they are right. The two
-    confidences select a set of weights, in which each order has the share of symbols for which it
-    was the highest right one. Contexts learn from every symbol at once; counts and weights are
-    summed up anew at growing intervals.
+    confidences select a set of weights, in which each order has the mean share that it contributed
+    to the frequencies of the symbols coded with that set. Contexts learn from every step at once;
+    counts and weights are summed up anew at growing intervals.
     """
 
-    def __init__(self, n_symbols: np.ndarray, n_steps: int):
-        n_lanes, offsets = len(n_symbols), offsets_of(n_symbols)
-        self.history = np.zeros((n_steps, n_lanes), np.int16)
-        self._selections = np.zeros((n_steps + 1, n_lanes), np.int16)
-        self._right = np.zeros((n_steps, 2, n_lanes), bool)
+    def __init__(self, n_symbols: int, n_steps: int, n_lanes: int):
+        self.history = np.empty((n_steps, n_lanes), np.int32)
+        self._selections = np.empty((n_steps, n_lanes), np.int8)
+        self._shares = np.empty((2, n_steps, n_lanes), np.int8)
         self._step = self._counted = 0
-        self._n_symbols, self._alphabets = n_symbols, offsets[:-1]
-        self._ranks = expand_ranges(0, n_symbols).astype(np.int16)
-        self._wins = np.tile(_PRIOR_WINS, (n_lanes * _N_SELECTIONS, 1))
-        self._mixers = _N_SELECTIONS * np.arange(n_lanes)
-
+        self._counts = np.ones(n_symbols, np.int32)
+        self._credits = np.repeat(_PRIOR_CREDITS, _N_SELECTIONS, axis=1) << _SHARE_BITS
         # A context holds its last successor times 4, plus a confidence of 1 to 3; 0 if it is new.
-        # A symbol's four cells share a cache line: its context, the counts below it, and its count.
-        self._cells = np.zeros(4 * offsets[-1] + n_lanes * _PAIR_SLOTS, np.int16)
-        self._symbol_cells = self._cells[: 4 * offsets[-1]].reshape(-1, 4)
-        self._symbol_cells[:, 2] = 1
-        pair_tables = 4 * offsets[-1] + _PAIR_SLOTS * np.arange(n_lanes)
-        self._tables = np.stack([4 * self._alphabets, pair_tables])
-        self._slots, self._context = self._tables, np.zeros((2, n_lanes), np.int16)
+        self._contexts = np.zeros(n_symbols + _PAIR_SLOTS, np.int32)
+        self._slots = np.repeat([[0], [n_symbols]], n_lanes, axis=1)
         self._recount()
         self._predict()
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold these points."""
         if self._owners is None:
-            self._owners = np.repeat(self._ranks, self._symbol_cells[:, 2])
+            self._owners = np.arange(len(self._counts), dtype=np.int32).repeat(self._counts)
         guesses, unit, extras = self._guesses, self._weights[0], self._weights[1:]
         # Taking out the two guesses' extra frequency leaves a point among the plain counts.
-        beyond = points - self._cells[1:].take(self._tables[0] + 4 * guesses) * unit
+        beyond = points - self._below.take(guesses) * unit
         first_is_lower = guesses[0] <= guesses[1]
         beyond[0] -= extras[1] * ~first_is_lower
         beyond[1] -= extras[0] * first_is_lower
         passed = np.minimum(np.maximum(beyond, 0), extras)
-        plain = np.minimum((points - passed[0] - passed[1]) // unit, self._last_plain)
-        return self._owners.take(self._floors + plain)
+        return self._owners.take((points - passed[0] - passed[1]) // unit)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's interval. The model then learns these symbols."""
         guesses, unit, extras = self._guesses, self._weights[0], self._weights[1:]
-        context, confidence = self._context, self._confidence
-        right = np.equal(guesses, symbols, self._right[self._step])
-        np.bitwise_and(context[0] * 633 + symbols, _PAIR_SLOTS - 1, context[1])
-        np.multiply(symbols, 4, context[0])
-        earned = (confidence - (confidence == 3)) * right
-        self._cells.put(self._slots, earned + (context[0] + 1))
-        self._slots = self._tables + context
+        right, slots = (guesses == symbols).astype(np.int32), self._slots
+        # Of the lanes that are in the same context, the last one has its way.
+        self._contexts[slots] = np.minimum(self._confidence, 2 * right) + (4 * symbols + 1)
+        slots[1] = len(self._counts) + ((slots[0] * 40_503 + symbols) & (_PAIR_SLOTS - 1))
+        slots[0] = self.history[self._step] = symbols
 
         gains, passed = extras * right, extras * (guesses < symbols)
-        starts = self._cells[1:].take(self._slots[0]) * unit + passed[0] + passed[1]
-        sizes = self._cells[2:].take(self._slots[0]) * unit + gains[0] + gains[1]
-        self.history[self._step] = symbols
+        starts = self._below.take(slots[0]) * unit + passed[0] + passed[1]
+        sizes = self._counts.take(slots[0]) * unit + gains[0] + gains[1]
+        self._selections[self._step] = self._selection
+        self._shares[:, self._step] = gains // ((sizes >> _SHARE_BITS) + 1)
         self._step += 1
-        if self._step >= self._counted + max(32, self._counted // 2):
+        if 2 * self._step >= 3 * self._counted:
             self._recount()
         self._predict()
         return starts, sizes
 
     def _predict(self) -> None:
-        contexts = self._cells.take(self._slots)
+        contexts = self._contexts.take(self._slots)
         self._guesses, self._confidence = contexts >> 2, contexts & 3
-        selection = self._selections[self._step]
-        np.add(4 * self._confidence[0], self._confidence[1], selection)
-        self._weights = self._all_weights.take(self._mixers + selection, axis=1)
+        self._selection = 4 * self._confidence[0] + self._confidence[1]
+        self._weights = self._all_weights.take(self._selection, axis=1)
 
     def _recount(self) -> None:
         recent = slice(self._counted, self._step)
-        seen = np.add(self.history[recent].T, self._alphabets[:, None], order="C").ravel()
-        counts = self._symbol_cells[:, 2] + np.bincount(seen, minlength=len(self._ranks))
-        totals = self._n_symbols + self._step
-        self._floors, self._last_plain = offsets_of(totals)[:-1], (totals - 1).astype(np.int32)
-        self._symbol_cells[:, 1] = offsets_of(counts)[:-1] - self._floors.repeat(self._n_symbols)
-        self._symbol_cells[:, 2] = counts
-
-        right = self._right[recent].view(np.int8)
-        outcomes = 3 * self._selections[recent] + np.maximum(right[:, 0], 2 * right[:, 1])
-        wins = np.bincount((3 * self._mixers + outcomes).ravel(), minlength=self._wins.size)
-        self._wins += wins.reshape(-1, 3)
-        weights = self._wins.T * (_MIXED_TOTAL // self._wins.sum(axis=1))
-        weights[0] = (_TOTAL - weights[1] - weights[2]) // totals.repeat(_N_SELECTIONS)
+        self._counts += np.bincount(self.history[recent].ravel(), minlength=len(self._counts))
+        self._below = offsets_of(self._counts).astype(np.int32)
+        selections = self._selections[recent].astype(np.intp).ravel()
+        self._credits[0] += np.bincount(selections, minlength=_N_SELECTIONS) << _SHARE_BITS
+        for order, shares in enumerate(self._shares[:, recent], 1):
+            earned = np.bincount(selections, shares.ravel(), _N_SELECTIONS).astype(np.int64)
+            self._credits[order] += earned
+            self._credits[0] -= earned
+        weights = self._credits * _MIXED_TOTAL // self._credits.sum(axis=0)
+        weights[0] = (_TOTAL - weights[1] - weights[2]) // self._below[-1]
         self._all_weights = weights.astype(np.int32, order="C")
         self._counted, self._owners = self._step, None
 
 
-def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Compress blocks of 1 to `BLOCK_IDS` ids, each from 0 to `MAX_ID`."""
-    if not all(0 < len(ids) <= BLOCK_IDS and 0 <= ids.min() <= ids.max() <= MAX_ID for ids in blocks):
+def encode_block(ids: np.ndarray) -> bytes:
+    """Compress 1 to `BLOCK_IDS` ids, each from 0 to `MAX_ID`."""
+    if not (0 < len(ids) <= BLOCK_IDS and 0 <= ids.min() <= ids.max() <= MAX_ID):
         raise ValueError(f"a block holds 1 to {BLOCK_IDS} ids from 0 to {MAX_ID}")
-    lengths = np.array([len(ids) for ids in blocks])
-    symbols = np.zeros((len(blocks), lengths.max()), np.int16)
-    rank_of = np.empty(MAX_ID + 1, np.int16)
-    headers, n_symbols = [], []
-    for lane, ids in enumerate(blocks):
-        ordered = np.sort(ids)
-        alphabet = ordered[np.append(True, ordered[1:] != ordered[:-1])]
-        rank_of[alphabet] = np.arange(len(alphabet))
-        symbols[lane, : len(ids)] = rank_of[ids]
-        gaps = np.diff(alphabet, prepend=0).astype("<u4")
-        header = struct.pack(_HEADER, zlib.crc32(ids.astype("<u4")), len(ids), len(alphabet))
-        narrow = np.minimum(gaps, _WIDE_GAP).astype(np.uint8)
-        headers.append(header + narrow.tobytes() + gaps[gaps >= _WIDE_GAP].tobytes())
-        n_symbols.append(len(alphabet))
-    codes = _encode_lanes(np.ascontiguousarray(symbols.T), lengths, np.array(n_symbols))
-    bodies = (header + code for header, code in zip(headers, codes))
-    return [_checksum(body) + body for body in bodies]
-
-
-def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of each block. A damaged block raises `CorruptBlockError`."""
-    checksums, lengths, alphabets, codes = zip(*map(_parse, blocks))
-    symbols = _decode_lanes(codes, max(lengths), np.array([len(ids) for ids in alphabets]))
-    decoded = [ids[ranks[:length]] for ids, ranks, length in zip(alphabets, symbols, lengths)]
-    if tuple(map(zlib.crc32, decoded)) != checksums:
+    occurs, rank_of = np.zeros(ids.max() + 1, bool), np.empty(ids.max() + 1, np.int32)
+    occurs[ids] = True
+    alphabet = np.flatnonzero(occurs)
+    rank_of[alphabet] = np.arange(len(alphabet))
+    n_steps, n_lanes = _shape(len(ids))
+    lanes = np.pad(rank_of.take(ids), (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps)
+    digits, n_digits = _encode_lanes(np.ascontiguousarray(lanes.T), len(alphabet))
+
+    gaps = np.diff(alphabet, prepend=0)
+    body = (
+        struct.pack(_HEADER, zlib.crc32(ids.astype("<u4")), len(ids), len(alphabet))
+        + np.append(np.minimum(gaps, _WIDE_GAP), n_digits).astype(np.uint8).tobytes()
+        + np.append(gaps[gaps >= _WIDE_GAP], digits).astype("<u4").tobytes()
+    )
+    return _checksum(body) + body
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block. A damaged one raises `CorruptBlockError`."""
+    body = block[_CHECKSUM_BYTES:]
+    if len(body) < _HEADER_BYTES or not block.startswith(_checksum(body)):
+        raise CorruptBlockError("a block's bytes do not match their checksum")
+    checksum, n_ids, n_symbols = struct.unpack_from(_HEADER, body)
+    n_steps, n_lanes = _shape(n_ids)
+    narrow = np.frombuffer(body, np.uint8, n_symbols + n_lanes, _HEADER_BYTES).astype("<u4")
+    gaps, n_digits = np.split(narrow, [n_symbols])
+    wide = np.flatnonzero(gaps == _WIDE_GAP)
+    rest = np.frombuffer(body[_HEADER_BYTES + len(narrow) :], "<u4")
+    gaps[wide], digits = np.split(rest, [len(wide)])
+
+    symbols = _decode_lanes(digits, n_digits, n_steps, n_symbols)
+    ids = gaps.cumsum(dtype="<u4").take(symbols.T.ravel()[:n_ids])
+    if zlib.crc32(ids) != checksum:
         raise CorruptBlockError("a block decodes to other ids than it was made from")
-    return decoded
+    return ids
 
 
 def _checksum(body: bytes) -> bytes:
     return zlib.crc32(body).to_bytes(_CHECKSUM_BYTES, "little")
 
 
-def _parse(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
-    body = block[_CHECKSUM_BYTES:]
-    if len(body) < _HEADER_BYTES or not block.startswith(_checksum(body)):
-        raise CorruptBlockError("a block's bytes do not match their checksum")
-    checksum, length, n_symbols = struct.unpack_from(_HEADER, body)
-    gaps = np.frombuffer(body, np.uint8, n_symbols, _HEADER_BYTES).astype("<u4")
-    rest = np.frombuffer(body[_HEADER_BYTES + n_symbols :], "<u4")
-    wide = np.flatnonzero(gaps == _WIDE_GAP)
-    gaps[wide] = rest[: len(wide)]
-    return checksum, length, gaps.cumsum(dtype="<u4"), rest[len(wide) :]
+def _shape(n_ids: int) -> tuple[int, int]:
+    """The steps and lanes of a block. Places beyond its ids are filled with the first symbol."""
+    n_lanes = math.ceil(n_ids / _LANE_IDS)
+    return math.ceil(n_ids / n_lanes), n_lanes
 
 
-def _digit_rows(n_lanes: int, n_steps: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """Room for the longest possible code of each lane, and where each lane starts in it."""
-    digits = np.zeros((n_lanes, n_steps * (_TOTAL_BITS + 1) // _DIGIT_BITS + 4), dtype)
-    return digits, np.arange(n_lanes) * digits.shape[1]
-
-
-def _encode_lanes(symbols: np.ndarray, lengths: np.ndarray, n_symbols: np.ndarray) -> list[bytes]:
-    model = MixingModel(n_symbols, len(symbols))
-    digits, firsts = _digit_rows(len(lengths), len(symbols), np.int64)
-    digits, cursors = digits.ravel(), firsts.copy()
-    low, width = np.zeros(len(lengths), np.int64), np.full(len(lengths), _FULL_WIDTH)
-    last_steps = set(lengths.tolist())
-    codes = [b""] * len(lengths)
-    for step, column in enumerate(symbols, 1):
-        starts, sizes = model.advance(column)
+def _encode_lanes(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all lanes end to end, and how many each lane has."""
+    n_steps, n_lanes = symbols.shape
+    model = MixingModel(n_symbols, n_steps, n_lanes)
+    low, width = np.zeros(n_lanes, np.int64), np.full(n_lanes, _FULL_WIDTH)
+    lanes, digits = [], []
+    for step in symbols:
+        starts, sizes = model.advance(step)
         width >>= _TOTAL_BITS
         low += starts * width
         width *= sizes
         (narrow,) = (width < 2**_LOW_BITS).nonzero()
-        lows, places = low[narrow], cursors[narrow]
-        digits[places], cursors[narrow] = lows >> _LOW_BITS, places + 1
+        lows = low[narrow]
+        lanes.append(narrow)
+        digits.append(lows >> _LOW_BITS)
         low[narrow] = (lows & (2**_LOW_BITS - 1)) << _DIGIT_BITS
         width[narrow] <<= _DIGIT_BITS
-        if step in last_steps:
-            for lane in np.flatnonzero(lengths == step):
-                codes[lane] = _finish(digits[firsts[lane] : cursors[lane]], low[lane])
-    return codes
-
 
-def _finish(digits: np.ndarray, low: int) -> bytes:
-    """End a code with one digit that lies inside the last interval, and pass on all carries."""
-    digits = np.append(digits, -(-low >> _LOW_BITS))
+    # One more digit puts each code inside its last interval.
+    lanes = np.concatenate([*lanes, np.arange(n_lanes)]).astype(np.uint16)
+    digits = np.concatenate([*digits, -(-low >> _LOW_BITS)])[np.argsort(lanes, stable=True)]
     while (carries := digits >> _DIGIT_BITS).any():
         digits &= 2**_DIGIT_BITS - 1
         digits[:-1] += carries[1:]
-    return digits.astype("<u4").tobytes()
-
-
-def _decode_lanes(codes: Sequence[np.ndarray], n_steps: int, n_symbols: np.ndarray) -> np.ndarray:
-    model = MixingModel(n_symbols, n_steps)
-    digits, cursors = _digit_rows(len(codes), n_steps, np.uint32)
-    spare_bits = _DIGIT_BITS - _LOW_BITS
-    for row, code in zip(digits, codes):
-        # The interval is two bits short of two digits, so the code is read shifted by these.
-        row[: len(code)] = code >> spare_bits
-        row[1 : len(code) + 1] |= code << _LOW_BITS
-    point = digits[:, 0].astype(np.int64) << _DIGIT_BITS | digits[:, 1]
-    digits, cursors, width = digits.ravel(), cursors + 2, np.full(len(codes), _FULL_WIDTH)
+    return digits, np.bincount(lanes)
+
+
+def _decode_lanes(
+    digits: np.ndarray, n_digits: np.ndarray, n_steps: int, n_symbols: int
+) -> np.ndarray:
+    n_lanes, offsets = len(n_digits), offsets_of(n_digits)
+    model = MixingModel(n_symbols, n_steps, n_lanes)
+    digits, cursors = np.insert(digits, offsets[1:], 0), offsets[:-1] + np.arange(n_lanes)
+    # The interval is two bits short of two digits, so the codes are read shifted by these.
+    digits = np.roll(digits, 1) << _LOW_BITS | digits >> (_DIGIT_BITS - _LOW_BITS)
+    point = digits[cursors].astype(np.int64) << _DIGIT_BITS | digits[cursors + 1]
+    cursors, width = cursors + 2, np.full(n_lanes, _FULL_WIDTH)
     for _ in range(n_steps):
         width >>= _TOTAL_BITS
         starts, sizes = model.advance(model.symbols_at((point // width).astype(np.int32)))
         point -= starts * width
         width *= sizes
-        # A lane runs on after its block has ended, and must stay inside its interval even then.
-        np.minimum(point, width - 1, out=point)
         (narrow,) = (width < 2**_LOW_BITS).nonzero()
         places = cursors[narrow]
         point[narrow], cursors[narrow] = point[narrow] << _DIGIT_BITS | digits[places], places + 1
         width[narrow] <<= _DIGIT_BITS
-    return np.ascontiguousarray(model.history.T)
+    return model.history

@@ -11,9 +11,9 @@ file system, and splits for parallel reading.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -23,14 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stationlake.llm.arrays import (
-    from_binary,
-    from_lists,
-    offsets_of,
-    owners_of,
-    to_binary,
-    to_lists,
-)
+from stationlake.llm.arrays import from_binary, offsets_of, to_binary
 from stationlake.llm.frames import (
     Batches,
     Columns,
@@ -41,11 +34,13 @@ from stationlake.llm.frames import (
     texts_of,
     write_table,
 )
-from stationlake.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from stationlake.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from stationlake.llm.text import WHITE_SPACE, is_one_of, words_where
 from stationlake.llm.word_cache import Encoded, WordCache
 
-_BLOCKS_IN_LOCKSTEP = 1024
+# A rare word that marks the boundaries when many words go through the tokenizer in one call.
+_DIVIDER = " ~ "
+_WORDS_PER_CALL = 200
 _PROBE = " Two words,  it's 12.5\tthe END.\n\nÉté... ça,va \r\n"
 
 
@@ -60,17 +55,19 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_each)
+        self._cache = WordCache(self._encode_words)
+        self._divider = self._ids_of(_DIVIDER)
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = from_binary(pa.array([_PROBE, *added]))
-        self._wordwise = np.array_equal(self._by_words(*probe)[0], self._encode_each(*probe).ids)
+        probe = [_PROBE, *added]
+        whole, _ = self._one_by_one(probe)
+        self._wordwise = np.array_equal(self._by_words(*from_binary(pa.array(probe)))[0], whole)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset at which each text's ids start."""
         if self._wordwise:
             return self._by_words(*from_binary(texts))
-        encoded = self._encode_each(*from_binary(texts))
-        return encoded.ids, offsets_of(encoded.sizes)
+        ids, sizes = self._one_by_one(texts.to_pylist())
+        return ids, offsets_of(sizes)
 
     def _by_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         marks = np.flatnonzero(is_one_of(data, b".,"))
@@ -79,13 +76,27 @@ class TextEncoder:
         encoded = self._cache.encode(words)
         return encoded.ids, offsets_of(encoded.sizes)[words.offsets]
 
-    def _encode_each(self, data: np.ndarray, offsets: np.ndarray) -> Encoded:
-        texts = to_binary(data, offsets).cast(pa.large_string()).to_pylist()
-        # One text at a time keeps the library on the task's own core.
-        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        ids = np.fromiter(chain.from_iterable(lists), np.int32)
-        sizes = np.fromiter(map(len, lists), np.int64)
-        return Encoded(ids, sizes, np.zeros((len(lists), 0), np.int64))
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> Encoded:
+        words = to_binary(data, offsets).cast(pa.large_string()).to_pylist()
+        ids, sizes = map(np.concatenate, zip(*map(self._together, batched(words, _WORDS_PER_CALL))))
+        return Encoded(ids, sizes, np.zeros((len(words), 0), np.int64))
+
+    def _together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._divider) == 1:
+            ids = self._ids_of(_DIVIDER.join(words) + _DIVIDER)
+            ends = np.flatnonzero(ids == self._divider)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self._one_by_one(words)
+
+    def _one_by_one(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = list(map(self._ids_of, texts))
+        return np.concatenate(lists), np.array(list(map(len, lists)))
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        # A batch of one keeps the library on the task's own core.
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int) -> None:
@@ -120,41 +131,20 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _pack(batches: Batches, encoder: Callable[[], TextEncoder], end_id: int) -> Iterator[Columns]:
-    def segment(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    part, offset = TaskContext.get().partitionId(), 0
+    for batch in small_batches(batches):
         ids, offsets = encoder().encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
-        blocks = np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS))
-        return batch["doc_id"].to_numpy().copy(), np.diff(offsets) + 1, blocks
-
-    part, offset = TaskContext.get().partitionId(), 0
-    for group in _lockstep_groups(map(segment, small_batches(batches)), lambda row: len(row[2])):
-        doc_ids, lengths, blocks = map(list, zip(*group))
-        coded = pa.array(encode_blocks(list(chain.from_iterable(blocks))))
-        coded = to_lists(coded, offsets_of([len(row) for row in blocks]))
-        offsets = offset + offsets_of([row.sum() for row in lengths])
-        yield [part] * len(group), offsets[:-1], np.diff(offsets), doc_ids, lengths, coded
-        offset = offsets[-1]
+        blocks = [encode_block(ids[at : at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
+        segment = part, offset, len(ids), batch["doc_id"].to_numpy(), np.diff(offsets) + 1, blocks
+        yield [[value] for value in segment]
+        offset += len(ids)
 
 
 def _unpack(batches: Batches) -> Iterator[Columns]:
-    rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-    for group in _lockstep_groups(rows, lambda row: len(row["blocks"][0])):
-        segments = pa.concat_batches(group)
-        ids = np.concatenate(decode_blocks(segments["blocks"].flatten().to_pylist()))
-        lengths, firsts = from_lists(segments["lengths"])
-        offsets = offsets_of(lengths)
-        shifts = segments["start"].to_numpy() - offsets[firsts[:-1]]
-        starts = offsets[:-1] + shifts[owners_of(np.diff(firsts))]
-        yield segments["doc_ids"].flatten(), starts, lengths, to_binary(ids, offsets)
-
-
-def _lockstep_groups[T](segments: Iterable[T], n_blocks: Callable[[T], int]) -> Iterator[list[T]]:
-    group, size = [], 0
-    for segment in segments:
-        group.append(segment)
-        size += n_blocks(segment)
-        if size >= _BLOCKS_IN_LOCKSTEP:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+    for batch in batches:
+        for start, doc_ids, lengths, blocks in zip(*batch.columns):
+            ids = np.concatenate([decode_block(block) for block in blocks.as_py()])
+            offsets = offsets_of(lengths.values.to_numpy())
+            starts = start.as_py() + offsets[:-1]
+            yield doc_ids.values, starts, lengths.values, to_binary(ids, offsets)
