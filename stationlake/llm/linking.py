@@ -57,7 +57,8 @@ def with_classes(
     compare = partial(_link_tile, threshold=Fraction(str(threshold)), screen=screen)
 
     def links(members: DataFrame, labelled_sets: DataFrame) -> DataFrame:
-        return compare_in_buckets(members, labelled_sets, compare, "node bigint, other bigint")
+        found = compare_in_buckets(members, labelled_sets, compare, "node bigint, other bigint")
+        return scratch.store(found)
 
     leader_links = links(scratch.store(_stars(followers)), sets.withColumn("label", F.col("id")))
     labels = with_components(colliding.selectExpr("id AS node"), leader_links)

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.frames import Batches, Columns, map_groups
+from stationlake.llm.frames import Batches, Columns, attach, map_groups
 from stationlake.operators.keyed import skew_join
+from stationlake.session import materialize
 
 Comparison = Callable[[pa.RecordBatch, int], Iterable[Columns]]
 
@@ -35,7 +36,7 @@ def compare_in_buckets(
         lacks_a_side = tile["two_blocks"][0].as_py() and n_left in (0, len(tile))
         return () if lacks_a_side else compare(tile, n_left)
 
-    placed = skew_join(_tiles(members), contents, ["id"])
+    placed = attach(contents, materialize(_tiles(members)), "id", "inner")
     return map_groups(placed, "tile", compare_tile, schema, order=["right"])
 
 
