@@ -384,11 +384,23 @@ def polling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POLLING_EFFICIENCY_SQL = """
-SELECT geohash, count(DISTINCT fetched_at) AS n_polls, count(DISTINCT datetime) AS n_readings,
-    n_readings / n_polls AS new_readings_per_poll,
-    greatest(0, n_polls - 1 - ceil(epoch(max(fetched_at) - min(fetched_at)) / 172800))::BIGINT
-        AS n_spare_polls
-FROM readings GROUP BY geohash
+WITH polls AS (
+    SELECT *, (fetched_at <= INTERVAL 48 HOUR + lag(fetched_at) OVER (
+        PARTITION BY geohash ORDER BY fetched_at)) IS NOT TRUE AS starts
+    FROM (SELECT DISTINCT geohash, fetched_at FROM readings)),
+spans AS (
+    SELECT geohash, count(*) AS n,
+        n - 1 - ceil(epoch(max(fetched_at) - min(fetched_at)) / 172800) AS spare
+    FROM (
+        SELECT *, count_if(starts) OVER (PARTITION BY geohash ORDER BY fetched_at) AS span
+        FROM polls)
+    GROUP BY geohash, span)
+SELECT geohash, sum(n)::BIGINT AS n_polls, n_readings,
+    n_readings / n_polls AS new_readings_per_poll, sum(spare)::BIGINT AS n_spare_polls
+FROM spans
+JOIN (SELECT geohash, count(DISTINCT datetime) AS n_readings FROM readings GROUP BY ALL)
+    USING (geohash)
+GROUP BY geohash, n_readings
 """
 
 
