@@ -51,7 +51,7 @@ def start_gold(lake: Lake, readings: DataFrame, files: DataFrame, before: dateti
     lake = lake.pinned()
     # Should the job stop in between, gold is still unwritten and is started again.
     taken = files.withColumn("taken_before", F.lit(before).cast("timestamp"))
-    lake.gold_sources.overwrite(taken)
+    lake.gold_sources.overwrite(taken, upstream=lake.gold.version().number + 1)
     if before:
         readings = readings.where(F.col("fetched_at") < before)
     lake.gold.overwrite(daily_metrics(current_readings(readings)))
@@ -78,7 +78,7 @@ def refresh_gold(lake: Lake, readings: DataFrame, files: DataFrame) -> DataFrame
         is_new = reduce(operator.or_, (_has_arrived(*group) for group in pending))
         _recompute(lake, readings, with_utc_day(readings.where(is_new)).select(*STATION_DAY))
         whole = files.withColumn("taken_before", F.lit(None).cast("timestamp"))
-        lake.gold_sources.overwrite(whole)
+        lake.gold_sources.overwrite(whole, upstream=lake.gold.version().number)
     refreshed = skew_join(lake.gold.read(), lake.gold_actions.read(), STATION_DAY, "left")
     return refreshed.fillna({"refresh_action": "kept"})
 
@@ -125,13 +125,15 @@ def _has_arrived(since: int | None, paths: list[str]) -> Column:
 
 
 def _recompute(lake: Lake, readings: DataFrame, arrived: DataFrame) -> None:
-    n_arrived = materialize(arrived.groupBy(*STATION_DAY).agg(F.count("*").alias("n_arrived")))
-    days = lake.gold.days_of(n_arrived)
-    candidates = with_utc_day(readings.where(on_days("datetime", days)))
-    action = F.when(F.col("count") > F.col("n_arrived"), "recomputed").otherwise("inserted")
-    compared = candidates.groupBy(*STATION_DAY).count().join(n_arrived, list(STATION_DAY))
+    touched = materialize(arrived.distinct())
+    days = lake.gold.days_of(touched)
+    # A stopped attempt may have written gold already, so compare with the last finished refresh.
+    former = lake.gold.read(days, lake.gold_sources.version().upstream or None)
+    action = F.when(F.col("n_readings").isNull(), "inserted").otherwise("recomputed")
+    actions = touched.join(former, list(STATION_DAY), "left").withColumn("refresh_action", action)
 
-    fresh = daily_metrics(skew_join(current_readings(candidates), n_arrived, STATION_DAY, "semi"))
-    unaffected = skew_join(lake.gold.read(days), n_arrived, STATION_DAY, "anti")
+    candidates = with_utc_day(readings.where(on_days("datetime", days)))
+    fresh = daily_metrics(skew_join(current_readings(candidates), touched, STATION_DAY, "semi"))
+    unaffected = skew_join(lake.gold.read(days), touched, STATION_DAY, "anti")
     lake.gold.replace_days(unaffected.unionByName(fresh), days)
-    lake.gold_actions.overwrite(compared.withColumn("refresh_action", action))
+    lake.gold_actions.overwrite(actions)

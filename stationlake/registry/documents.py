@@ -38,7 +38,8 @@ def check_documents(files: DataFrame) -> Checked:
     judged = materialize(
         # No filter can be pushed through a generator, so each file is parsed exactly once.
         files.select(*file, F.inline(F.array(split_member("file_text", "items"))))
-        .select(*file, fault.alias("fault"), F.posexplode_outer("elements").alias("pos", "element"))
+        .withColumn("fault", fault)
+        .select(*file, "fault", F.posexplode_outer("elements").alias("pos", "element"))
         .hint("rebalance")
         .withColumn("item", read_record("element", REGISTRY_ITEM_FORMAT))
         .select(*file, "pos", "item", F.coalesce("fault", bad_item).alias("reason"))

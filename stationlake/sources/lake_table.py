@@ -109,15 +109,18 @@ class LakeTable:
         return {day for (day,) in days.collect()}
 
     def unused_folders(self, keep_from: int) -> list[str]:
-        """The URIs that only versions before `keep_from` need, for a retention job to expire."""
+        """The URIs that only versions before `keep_from` need, for a retention job to expire.
+
+        Keep at least the `upstream` version of every table that is derived from this one.
+        """
         if keep_from > self.version().number:
             raise ValueError("the newest version must be kept")
         once_used = {name for number in range(keep_from) for name in self.version(number).folders}
         return sorted(map(self.uri_of, once_used - {*self.version(keep_from).folders}))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, upstream: int | None = None) -> None:
         """Replace all rows."""
-        self.pinned().publish(self.stage(rows))
+        self.pinned().publish(self.stage(rows), upstream)
 
     def append(self, rows: DataFrame, upstream: int | None = None) -> None:
         """Add rows."""
