@@ -10,9 +10,10 @@ with one MinHash value as its band, and is removed where it repeats word for wor
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def repeated_spans(
     """For each document that repeats an earlier one, its `doc_id` and the spans to be `removed`.
 
     A span has `start` and `end`, which count UTF-8 bytes from 0, and `kept_in`, the least `doc_id`
-    that holds any part of it. Spans are sorted and do not overlap. They cover
+    found to share part of it. Spans are sorted and do not overlap. They cover
 
     - every paragraph of at least `min_words` words that links of Jaccard similarity `threshold`
       connect with a paragraph of a document with a smaller id. The bands are tuned to miss a pair
@@ -121,7 +122,8 @@ def _similar_paragraphs(
         band_bytes=4 * width,
         threshold=threshold,
     )
-    return _later_holders(scratch.store(classes), "component")
+    later = _later_holders(scratch.store(classes), "component")
+    return later.withColumnRenamed("first", "kept_in").select(*_REMOVAL)
 
 
 def _equal_windows(texts: DataFrame, scratch: Scratch, width: int) -> DataFrame:
@@ -143,10 +145,14 @@ def _equal_windows(texts: DataFrame, scratch: Scratch, width: int) -> DataFrame:
         .where("kept_in < last")
     )
     colliding = scratch.store(skew_join(stretches, buckets, ["band"]).select(*_REMOVAL, "uniform"))
-    doubtful = _excerpts(texts, colliding.where("NOT uniform").select(*_REMOVAL[:3]), scratch)
-    windows = map_texts(doubtful, partial(_windows, width=width), f"{_SPAN}, content bigint")
-    settled = colliding.where("uniform AND doc_id > kept_in").select(*_REMOVAL)
-    return settled.union(_later_holders(scratch.store(windows), "content"))
+    settled = colliding.where("uniform AND doc_id > kept_in")
+    doubtful = _excerpts(texts, colliding.where("NOT uniform").select(*_REMOVAL), scratch)
+    schema = f"{_SPAN}, kept_in bigint, content bigint"
+    windows = scratch.store(
+        map_texts(doubtful.sortWithinPartitions("kept_in"), partial(_windows, width=width), schema)
+    )
+    parts = settled, windows.where("content IS NULL"), _later_holders(windows, "content")
+    return reduce(lambda a, b: a.union(b), (part.select(*_REMOVAL) for part in parts))
 
 
 def _stretches(batch: pa.RecordBatch, width: int) -> Columns:
@@ -173,12 +179,25 @@ def _stretches(batch: pa.RecordBatch, width: int) -> Columns:
 
 
 def _windows(excerpts: pa.RecordBatch, width: int) -> Columns:
+    """The windows of some stretches, each with its `content`.
+
+    Those that an earlier document in this very batch has are settled here, and leave as merged runs
+    without `content`. So a very common passage is shuffled once per batch, not per document.
+    """
     words = split_words(excerpts["text"])
     firsts = _window_starts(words, width)
-    doc_ids, starts, ends = _spans(excerpts, words, firsts, firsts + width)
-    origins = excerpts["start"].to_numpy()[words.texts_at(firsts)]
-    content = Runs(words.hashes()).hashes(firsts, firsts + width)
-    return doc_ids, origins + starts, origins + ends, content.view(np.int64)
+    rows = words.texts_at(firsts)
+    content = Runs(words.hashes()).hashes(firsts, firsts + width).view(np.int64)
+    holders = pd.Series(excerpts["doc_id"].to_numpy()[rows])
+    repeated = (holders > holders.groupby(content, sort=False).transform("min")).to_numpy()
+
+    is_edge = np.ones(len(firsts) + 1, bool)
+    is_edge[1:-1] = ~(repeated[1:] & repeated[:-1]) | (rows[1:] != rows[:-1])
+    opens, closes = is_edge[:-1], is_edge[1:]
+    doc_ids, starts, ends = _spans(excerpts, words, firsts[opens], firsts[closes] + width)
+    origins, kept_in = (excerpts[name].to_numpy()[rows[opens]] for name in ("start", "kept_in"))
+    content = pa.array(content[opens], mask=repeated[opens])
+    return doc_ids, origins + starts, origins + ends, kept_in, content
 
 
 def _window_starts(words: Words, width: int) -> np.ndarray:
@@ -206,13 +225,13 @@ def _excerpts(texts: DataFrame, spans: DataFrame, scratch: Scratch) -> DataFrame
 
 
 def _later_holders(spans: DataFrame, key: str) -> DataFrame:
-    """The spans whose `key` also occurs in a document with a smaller id."""
+    """The spans whose `key` also occurs in a document with a smaller id, and the `first` such."""
     holders = (
         spans.groupBy(key)
-        .agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
-        .where("kept_in < last")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last")
     )
-    return skew_join(spans, holders, [key]).where("doc_id > kept_in").select(*_REMOVAL)
+    return skew_join(spans, holders, [key]).where("doc_id > first")
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
