@@ -53,6 +53,8 @@ def map_batches(
         for columns in function(batches):
             if len(columns[0]):
                 yield pa.record_batch(list(map(typed, columns, fields)), schema=fields)
+        # The worker lives on, and would otherwise keep this task's peak for itself.
+        pa.default_memory_pool().release_unused()
 
     return map_partitions(rows, run, schema)
 

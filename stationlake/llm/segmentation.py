@@ -35,6 +35,8 @@ _PATCH = "struct<position: int, n_replaced: int, ids: array<int>>"
 _SCHEMA = f"""doc_id bigint, n_pieces bigint, ids array<int>, score double,
     alternatives array<struct<score: double, patches: array<{_PATCH}>>>, lossless boolean"""
 _DECODED_ROWS = 256
+# Segmenting a word again is cheap, so little memory goes to avoiding it.
+_CACHE_CAPACITY = 1_500_000
 
 
 def segment_texts(docs: DataFrame, model_file: str, *, n_best: int = 4) -> DataFrame:
@@ -89,7 +91,7 @@ class Segmenter:
 
     def __init__(self, serialized_model: bytes, n_best: int):
         self._model, self._n_alternatives = PieceModel(serialized_model), n_best - 1
-        self._cache = WordCache(self._viterbi, n_measures=2)
+        self._cache = WordCache(self._viterbi, n_measures=2, capacity=_CACHE_CAPACITY)
 
     def __call__(self, texts: pa.Array) -> Columns:
         words = _spaced_words(texts)

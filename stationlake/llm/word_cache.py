@@ -11,7 +11,6 @@ from stationlake.llm.arrays import expand_ranges, offsets_of
 from stationlake.llm.text import Words
 
 _SLOT_BITS = 22
-_MAX_IDS = 5_000_000
 _WORDS_PER_CALL = 20_000
 
 
@@ -24,15 +23,23 @@ class Encoded(NamedTuple):
 
 
 class WordCache:
-    """A direct-mapped cache in front of `encode(data, offsets)`. It starts afresh when full."""
-
-    def __init__(self, encode: Callable[[np.ndarray, np.ndarray], Encoded], n_measures: int = 0):
-        self._encode, self._n_measures = encode, n_measures
+    """A direct-mapped cache in front of `encode(data, offsets)`.
+
+    It starts afresh when its words and their ids together exceed `capacity`.
+    """
+
+    def __init__(
+        self,
+        encode: Callable[[np.ndarray, np.ndarray], Encoded],
+        n_measures: int = 0,
+        capacity: int = 5_000_000,
+    ):
+        self._encode, self._n_measures, self._capacity = encode, n_measures, capacity
         self._clear()
 
     def encode(self, words: Words) -> Encoded:
         """The encodings of all these words."""
-        if self._n_ids + self._n_entries > _MAX_IDS:
+        if self._n_ids + self._n_entries > self._capacity:
             self._clear()
         hashes = words.hashes().view(np.int64)
         slots = hashes & (2**_SLOT_BITS - 1)

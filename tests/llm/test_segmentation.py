@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stationlake.llm import word_cache
+from stationlake.llm import segmentation, word_cache
 from stationlake.llm.inputs import tokenizer_file
 from stationlake.llm.piece_lattice import SCORE_UNIT, PieceModel
 from stationlake.llm.segmentation import Segmenter, decode_pieces, nth_best, segment_texts
@@ -103,7 +103,8 @@ def test_a_crowded_or_cleared_cache_changes_nothing(monkeypatch):
         return np.concatenate([segmenter(texts)[1].flatten() for texts in batches])
 
     roomy = best_ids()
-    for name, value in {"_SLOT_BITS": 4, "_MAX_IDS": 2_500, "_WORDS_PER_CALL": 50}.items():
+    monkeypatch.setattr(segmentation, "_CACHE_CAPACITY", 2_500)
+    for name, value in {"_SLOT_BITS": 4, "_WORDS_PER_CALL": 50}.items():
         monkeypatch.setattr(word_cache, name, value)
     assert np.array_equal(best_ids(), roomy)
 
