@@ -1,8 +1,10 @@
 """The named corpus jobs: functions of `(spark, data_dir)` that apply one operator to whole tables.
 
 Further parameters are keyword-only and become options of `python -m stationlake.llm`. A job that
-writes files puts them in the new folder `store_at`, or else in the shared scratch folder. Where a
-result is fully determined, brute-force DuckDB SQL beside the job states it for the tests.
+writes files puts them in the new folder `store_at`, or else in the shared scratch folder. A job
+that learns keeps its model in `store_at`; given such a folder as `model_at`, it uses that model
+and learns nothing. Where a result is fully determined, brute-force DuckDB SQL beside the job
+states it for the tests.
 """
 
 from __future__ import annotations
@@ -33,21 +35,35 @@ _WORDS_SQL = rf"""regexp_extract_all(
     translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+')"""
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.3,
+    store_at: str | None = None,
+    model_at: str | None = None,
+) -> DataFrame:
     """Score every document for toxicity. A quarter is held out, so the model can be judged."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
-    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    scores = toxicity.fit_toxicity(docs, labels).score(docs, threshold)
+    if model_at:
+        model = toxicity.ToxicityModel.load(spark, model_at)
+    else:
+        labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+        model = toxicity.fit_toxicity(docs, labels)
+    if store_at:
+        model.save(spark, store_at)
+    scores = model.score(docs, threshold)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def language_model_scores(
-    spark: SparkSession, data_dir: str, *, store_at: str | None = None
+    spark: SparkSession, data_dir: str, *, store_at: str | None = None, model_at: str | None = None
 ) -> DataFrame:
     """Score every document with an n-gram model of four fifths of the corpus."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 5)
-    path = store_at or scratch_path(spark, "language-model")
-    language_model.train_model(docs.where(~held_out), path)
+    path = model_at or store_at or scratch_path(spark, "language-model")
+    if not model_at:
+        language_model.train_model(docs.where(~held_out), path)
     scores = language_model.score_texts(docs, path)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
@@ -92,11 +108,24 @@ def substring_removal(spark: SparkSession, data_dir: str, *, min_words: int = 50
     return cleaned.selectExpr("doc_id", "text", f"{n_bytes} AS removed_bytes", "removed")
 
 
-def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
+def quality_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.3,
+    store_at: str | None = None,
+    model_at: str | None = None,
+) -> DataFrame:
     """Score every document for quality. A fifth is held out, so the model can be judged."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(0, 5)
-    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    scores = quality.fit_quality(docs, labels, metadata=["n_chars"]).score(docs, threshold)
+    if model_at:
+        model = quality.QualityModel.load(spark, model_at)
+    else:
+        labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+        model = quality.fit_quality(docs, labels, metadata=["n_chars"])
+    if store_at:
+        model.save(spark, store_at)
+    scores = model.score(docs, threshold)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

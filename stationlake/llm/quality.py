@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -25,7 +25,13 @@ from stationlake.llm.arrays import (
 from stationlake.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from stationlake.llm.frames import Columns, Scratch, map_texts, per_worker, texts_of
 from stationlake.llm.text import Words, byte_shares, shingle_sets, split_words
-from stationlake.llm.training import MAX_TRAINING_ROWS, labelled_sample, with_prediction
+from stationlake.llm.training import (
+    MAX_TRAINING_ROWS,
+    labelled_sample,
+    load_parameters,
+    save_parameters,
+    with_prediction,
+)
 
 _WORD_BUCKETS = 2**14
 _METADATA_BUCKETS = 2**10
@@ -113,6 +119,23 @@ class QualityModel:
         scores = map_texts(_inputs(docs, self.metadata), score_batch, "doc_id bigint, score double")
         return with_prediction(scores, threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, on any file system that the session can reach."""
+        parameters = {"prior": self.prior, "metadata": list(self.metadata)}
+        if self.machine is not None:
+            parameters |= {"space": astuple(self.space), "machine": self.machine}
+        save_parameters(spark, path, "quality", parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that was saved at `path`, which scores exactly as it did."""
+        saved = load_parameters(spark, path, "quality")
+        if "machine" not in saved:
+            return cls(saved["prior"])
+        space = FeatureSpace(*map(np.array, saved["space"]))
+        machine = FactorizationMachine(*map(np.array, saved["machine"]))
+        return cls(saved["prior"], tuple(saved["metadata"]), space, machine)
+
 
 def fit_quality(
     docs: DataFrame,

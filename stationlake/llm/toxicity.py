@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm.arrays import owners_of, to_lists
@@ -24,7 +24,13 @@ from stationlake.llm.toxicity_features import (
     plain_words,
     terms_of,
 )
-from stationlake.llm.training import MAX_TRAINING_ROWS, labelled_sample, with_prediction
+from stationlake.llm.training import (
+    MAX_TRAINING_ROWS,
+    labelled_sample,
+    load_parameters,
+    save_parameters,
+    with_prediction,
+)
 
 _CALIBRATION_PARTS = 4
 _TREE_ROWS_PER_TASK = 10_000
@@ -34,10 +40,14 @@ _TIE_BREAK = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What `fit_toxicity` learned. Without trees, every text scores `prior`."""
+    """What `fit_toxicity` learned. Without trees, every text scores `prior`.
+
+    `terms` has the hashes of the learned terms, and their numbers of toxic and of all documents.
+    """
 
     prior: float
-    lexicon: Callable[[], Lexicon] | None = None
+    insults: str = INSULTS
+    terms: Sequence[np.ndarray] = ()
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
@@ -50,11 +60,36 @@ class ToxicityModel:
         if self.trees is None:
             scores = texts.withColumn("score", F.lit(self.prior))
         else:
-            estimates = _with_estimate(self.trees, _features(texts, self.lexicon))
+            estimates = _with_estimate(self.trees, _features(texts, self.insults, self.terms))
             blend = (1 - _TIE_BREAK) * F.col("calibrated") + _TIE_BREAK * F.col("estimate")
             scores = self.calibration.transform(estimates).withColumn("score", blend)
         return with_prediction(scores.select("doc_id", "score"), threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder that all executors can reach.
+
+        The lexicon comes last, so that a save that was stopped cannot be loaded.
+        """
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+        parameters = {"prior": self.prior, "insults": self.insults, "terms": self.terms}
+        save_parameters(spark, path, "toxicity", parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that was saved at `path`, which scores exactly as it did."""
+        saved = load_parameters(spark, path, "toxicity")
+        if not saved["terms"]:
+            return cls(saved["prior"])
+        return cls(
+            saved["prior"],
+            saved["insults"],
+            [np.array(column, np.int64) for column in saved["terms"]],
+            GBTClassificationModel.load(f"{path}/trees"),
+            IsotonicRegressionModel.load(f"{path}/calibration"),
+        )
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -84,8 +119,8 @@ def fit_toxicity(
         if prior in (0, 1):
             return ToxicityModel(prior)
 
-        lexicon = per_worker(docs.sparkSession, Lexicon, *_toxic_terms(sample, max_terms), insults)
-        features = scratch.store(_features(sample, lexicon))
+        terms = _toxic_terms(sample, max_terms)
+        features = scratch.store(_features(sample, insults, terms))
         growing = calibrating = features.coalesce(1 + n_rows // _TREE_ROWS_PER_TASK)
         if len(cells) == 4:
             growing, calibrating = growing.where(~calibrates), calibrating.where(calibrates)
@@ -95,7 +130,7 @@ def fit_toxicity(
         trees = boosting.fit(growing)
         isotonic = IsotonicRegression(featuresCol="estimate", predictionCol="calibrated")
         calibration = isotonic.fit(_with_estimate(trees, calibrating))
-        return ToxicityModel(prior, lexicon, trees, calibration)
+        return ToxicityModel(prior, insults, terms, trees, calibration)
 
 
 def _toxic_terms(sample: DataFrame, max_terms: int) -> list[np.ndarray]:
@@ -122,9 +157,10 @@ def _count_terms(batch: pa.RecordBatch) -> Columns:
     return encoded.dictionary, np.bincount(term[toxic], minlength=len(n_docs)), n_docs
 
 
-def _features(texts: DataFrame, lexicon: Callable[[], Lexicon]) -> DataFrame:
+def _features(texts: DataFrame, insults: str, terms: Sequence[np.ndarray]) -> DataFrame:
     """The vector `features` in place of `text`. Rows with a `label` are the lexicon's own."""
     kept = [name for name in texts.columns if name != "text"]
+    lexicon = per_worker(texts.sparkSession, Lexicon, *terms, insults)
 
     def describe(batch: pa.RecordBatch) -> Columns:
         labels = batch["label"].to_numpy() if "label" in kept else None

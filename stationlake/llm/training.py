@@ -1,12 +1,16 @@
-"""Choosing the documents that a model learns from."""
+"""Choosing the documents that a model learns from, and keeping what it has learned."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm.frames import Scratch, attach
 from stationlake.operators.keyed import first_per_key
+from stationlake.sources.storage import Folder
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -37,3 +41,14 @@ def labelled_sample(
 def with_prediction(scores: DataFrame, threshold: float) -> DataFrame:
     """Add `predicted`: 1 where `score` reaches `threshold`, else 0."""
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def save_parameters(spark: SparkSession, path: str, kind: str, parameters: dict) -> None:
+    """Publish a model's values and arrays in the folder `path`. No saved model is ever replaced."""
+    text = json.dumps(parameters, default=np.ndarray.tolist)
+    Folder(spark, path).publish_text(f"{kind}.json", text)
+
+
+def load_parameters(spark: SparkSession, path: str, kind: str) -> dict:
+    """What `save_parameters` was given, with lists in place of arrays."""
+    return json.loads(Folder(spark, path).read_text(f"{kind}.json"))

@@ -78,6 +78,16 @@ def test_without_two_classes_the_score_is_constant(spark, fit, unlabelled):
     assert fit(documents(spark, []), no_labels).score(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
+def test_a_constant_model_is_saved_but_never_over_another(spark, tmp_path, fit):
+    model = fit(documents(spark, [(1, "a")]), frame(spark, [(1, 1, 0)], LABELS))
+    path = str(tmp_path / "model")
+    model.save(spark, path)
+    with pytest.raises(FileExistsError):
+        type(model)(0.5).save(spark, path)
+    assert type(model).load(spark, path) == model
+
+
 def test_the_training_sample_is_bounded_and_the_same_for_any_partitioning(spark):
     texts = texts_of(documents(spark, [(n, "text") for n in range(60)] * 2))
     labels = frame(spark, [(n, n % 2, 0) for n in range(30, 500)], LABELS)

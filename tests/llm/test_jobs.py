@@ -80,6 +80,20 @@ def test_held_out_labels_are_predicted(spark, job, label, fold):
     assert (unseen[label] == unseen.predicted).mean() >= 0.95
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.toxicity_scores, jobs.quality_scores, jobs.language_model_scores]
+)
+def test_a_stored_model_scores_another_folder_without_labels(
+    spark, table, medium_dir, tmp_path, job
+):
+    model = str(tmp_path / "model")
+    learned = job(spark, medium_dir, store_at=model).toArrow()
+    some = table("documents").head(200)
+    some.to_parquet(tmp_path / "documents.parquet")
+    expected = learned.filter(np.isin(learned["doc_id"], some.doc_id))
+    assert_same_table(job(spark, str(tmp_path), model_at=model).toArrow(), expected)
+
+
 def test_the_language_model_beats_its_baseline_on_held_out_texts(per_document):
     unseen = per_document(jobs.language_model_scores).query("held_out")
     assert (unseen.score > unseen.base_score).mean() > 0.85
