@@ -42,16 +42,27 @@ def build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np
 
 
 class LogFrequencyFilter:
-    """The cells of all shards, end to end, with the offset at which each shard starts."""
-
-    def __init__(self, cells: np.ndarray, offsets: np.ndarray):
+    """The cells of consecutive shards, end to end, with the offset at which each shard starts.
+
+    They are the whole filter, or else the part of its `n_shards` that begins at `first_shard`. A
+    part may be asked only for the keys of its own shards.
+    """
+
+    def __init__(
+        self,
+        cells: np.ndarray,
+        offsets: np.ndarray,
+        first_shard: int = 0,
+        n_shards: int | None = None,
+    ):
         self._cells = cells
+        self._first_shard, self._n_shards = first_shard, n_shards or len(offsets) - 1
         self._starts, self._sizes = offsets[:-1], np.diff(offsets).astype(np.uint64)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """For each key, how many probes in a row it passes."""
         levels = np.zeros(len(keys), np.int8)
-        shards = shard_of(keys, len(self._starts))
+        shards = shard_of(keys, self._n_shards) - self._first_shard
         passing = np.flatnonzero(self._sizes[shards])
         keys, shards = keys[passing], shards[passing]
         for level in range(1, len(LEVEL_COUNTS)):

@@ -66,11 +66,11 @@ def map_texts(
     return map_batches(rows, lambda batches: map(function, small_batches(batches)), schema)
 
 
-def small_batches(batches: Batches) -> Batches:
+def small_batches(batches: Batches, n_bytes: int = _BATCH_BYTES) -> Batches:
     """Slice batches by the size of `text`, so that working arrays stay small. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-        yield from _slices(batch, (sizes.cumsum() - sizes) // _BATCH_BYTES)
+        yield from _slices(batch, (sizes.cumsum() - sizes) // n_bytes)
 
 
 def map_groups(

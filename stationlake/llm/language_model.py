@@ -10,7 +10,7 @@ filter, and the exact counts of its words, from which a plain unigram baseline i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -24,10 +24,8 @@ from stationlake.llm.arrays import (
     GOLDEN,
     expand_ranges,
     from_binary,
-    from_lists,
     mix,
     offsets_of,
-    owners_of,
     sum_groups,
     to_binary,
     to_lists,
@@ -53,7 +51,9 @@ _END = GOLDEN
 _PSEUDO_COUNT = 0.5
 _TEXT_BYTES_PER_SHARD = 2**21
 _KEYS_IN_MEMORY = 3_000_000
-_PROBES_PER_SALT = 2**20
+_BLOCK_BYTES = 2**22
+_RANGE_BYTES = 2**24
+_BLOCKS_PER_TASK = 16
 _SHARD = "shard int, n_grams bigint, cells binary, words array<bigint>, counts array<bigint>"
 
 
@@ -128,9 +128,9 @@ def score_texts(
     `base_score`, the log10 probability under exact unigram counts with a half added to each; and
     `score`, the log10 probability under the smoothed model. A model of no documents scores 0.
 
-    A filter of up to `max_filter_bytes` is broadcast; a larger one stays in shards and the n-grams
-    travel to it. Likewise up to `max_common_words` exact counts are broadcast, and those of all
-    rarer words are joined. Neither limit changes a result.
+    A filter of up to `max_filter_bytes` is broadcast; a larger one stays in shards, and blocks of
+    texts send their distinct n-grams to it. Likewise up to `max_common_words` exact counts are
+    broadcast, and those of all rarer words are joined. Neither limit changes a result.
     """
     if not 0 <= context_weight <= 1:
         raise ValueError("the context weight must lie between 0 and 1")
@@ -154,10 +154,13 @@ def score_texts(
     )
 
     with Scratch(spark) as scratch:
-        texts = texts_of(docs).withColumn("row", F.monotonically_increasing_id())
         if bloom is None:
-            texts = scratch.store(texts)
-        scored = scratch.store(map_texts(texts, lambda batch: scorer()(batch), _Scorer.SCHEMA))
+            blocks = scratch.store(_blocks_of(texts_of(docs)))
+            levels = _probe_shards(blocks, model, totals.order, totals.n_shards, totals.n_bytes)
+            scored = _score_blocks(blocks, scratch.store(levels), scorer)
+        else:
+            scored = map_texts(texts_of(docs), lambda batch: scorer()(batch), _Scorer.SCHEMA)
+        scored = scratch.store(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = scored.select("row", F.explode("rare").alias("word"))
         rare = (
             skew_join(rare, vocabulary.where(~is_common), ["word"])
@@ -167,9 +170,6 @@ def score_texts(
                 F.sum(F.log10(F.col("count") / _PSEUDO_COUNT + 1)).alias("rare_gain"),
             )
         )
-        if bloom is None:
-            scores = _score_at_shards(texts, model, totals.n_shards, smoothing)
-            scored = scored.drop("score").join(scores, "row")
         unseen = F.col("n_tokens") * math.log10(_PSEUDO_COUNT / mass)
         result = scored.join(rare, "row", "left").select(
             "doc_id",
@@ -252,7 +252,7 @@ def _whole_filter(model: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarr
 class _Scorer:
     """All that a worker can work out with the broadcast parts of a model."""
 
-    SCHEMA = """row bigint, doc_id bigint, n_tokens bigint, n_common bigint, common_gain double,
+    SCHEMA = """doc_id bigint, n_tokens bigint, n_common bigint, common_gain double,
         rare array<bigint>, score double"""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, bloom: tuple | None, *smoothing):
@@ -262,14 +262,18 @@ class _Scorer:
         self._filter = bloom and LogFrequencyFilter(*bloom)
         self._smoothing = Smoothing(*smoothing)
 
-    def __call__(self, batch: pa.RecordBatch) -> Columns:
+    def __call__(self, batch: pa.RecordBatch, probed: np.ndarray | None = None) -> Columns:
+        """Without a filter at hand, `probed` has the levels of the distinct n-grams, by hash."""
         keys, exists, offsets = gram_keys(batch["text"], self._smoothing.order)
-        scores = pa.nulls(len(batch))
-        if self._filter:
-            distinct = pa.array(keys.ravel()).dictionary_encode()
-            levels = self._filter.levels(distinct.dictionary.to_numpy())
-            levels = levels[distinct.indices.to_numpy()].reshape(keys.shape) * exists
-            scores = self._smoothing.log_probabilities(levels, offsets)
+        encoded = pa.array(keys.ravel()).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy()
+        if probed is None:
+            levels = self._filter.levels(distinct)
+        else:
+            levels = np.empty_like(probed)
+            levels[np.argsort(distinct)] = probed
+        levels = levels[encoded.indices.to_numpy()].reshape(keys.shape) * exists
+        scores = self._smoothing.log_probabilities(levels, offsets)
 
         tokens = np.delete(keys[0], offsets[:-1]).view(np.int64)
         n_tokens = np.diff(offsets) - 1
@@ -277,56 +281,73 @@ class _Scorer:
         n_common = sum_groups(entries >= 0, offsets_of(n_tokens))
         gains = sum_groups(self._gains[entries], offsets_of(n_tokens))
         rare = to_lists(tokens[entries < 0], offsets_of(n_tokens - n_common))
-        return batch["row"], batch["doc_id"], n_tokens, n_common, gains, rare, scores
+        return batch["doc_id"], n_tokens, n_common, gains, rare, scores
+
+
+def _blocks_of(texts: DataFrame) -> DataFrame:
+    """The whole texts, packed into rows of a few megabytes, each with a number `block`."""
+
+    def pack(batches: Batches) -> Iterator[Columns]:
+        for batch in small_batches(batches, _BLOCK_BYTES):
+            yield [to_lists(column, np.array([0, len(batch)])) for column in batch.columns]
 
+    blocks = map_batches(texts, pack, "doc_id array<bigint>, text array<string>")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
-def _score_at_shards(
-    texts: DataFrame, model: DataFrame, n_shards: int, smoothing: Smoothing
+
+def _probe_shards(
+    blocks: DataFrame, model: DataFrame, order: int, n_shards: int, n_bytes: int
 ) -> DataFrame:
-    """Send each text's distinct n-grams to their shards, and score it from the levels they return.
+    """The `levels` of each block's distinct n-grams, by hash, in the range that begins at `shard`.
 
-    A shard that holds very frequent n-grams is copied, and the texts are dealt over its copies.
+    A block sends one row to each range of shards, and asks for even the commonest n-gram once, so
+    the ranges are loaded evenly. If there are few for the blocks, they are copied.
     """
-
-    def ask(batch: pa.RecordBatch) -> Columns:
-        keys, exists, offsets = gram_keys(batch["text"], smoothing.order)
-        places = np.flatnonzero(exists.T)
-        keys, texts = keys.T.ravel()[places], owners_of(np.diff(offsets) * smoothing.order)[places]
-        by_key = np.lexsort((keys, texts))
-        keys, places = keys[by_key], places[by_key] - offsets[texts] * smoothing.order
-        firsts = np.flatnonzero((keys != np.roll(keys, 1)) | (np.diff(texts, prepend=-1) > 0))
-        rows, keys = batch["row"].to_numpy()[texts[firsts]], keys[firsts]
-        places = to_lists(places, np.append(firsts, len(places)))
-        return rows, shard_of(keys, n_shards), keys.view(np.int64), places
+    width = math.ceil(n_shards / (1 + n_bytes // _RANGE_BYTES))
+    n_copies = 1 + blocks.count() * width // (n_shards * _BLOCKS_PER_TASK)
+
+    def ask(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for block, texts in zip(batch["block"].to_pylist(), batch["text"]):
+                keys = np.sort(pd.unique(gram_keys(texts.values, order)[0].ravel()))
+                ranges = shard_of(keys, n_shards) // width
+                firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
+                packed = to_binary(keys, np.append(firsts, len(keys)))
+                yield np.full(len(firsts), block), ranges[firsts] * width, packed
 
     def answer(parts: Batches) -> Iterator[Columns]:
-        shard = None
+        held, bloom = {}, None
         for part in parts:
-            if shard is None:
-                shard = LogFrequencyFilter(*from_binary(part["cells"][:1], np.uint64))
-                part = part[1:]
-            yield part["row"], part["places"], shard.levels(part["key"].to_numpy().view(np.uint64))
+            # The shards have no `block`, and so sort before the questions for them.
+            shards, asked = part[: part["block"].null_count], part[part["block"].null_count :]
+            held.update(zip(shards["shard"].to_pylist(), shards["cells"].to_pylist()))
+            if not len(asked):
+                continue
+            if bloom is None:
+                first = asked["shard"][0].as_py()
+                cells = pa.array([held.pop(shard, b"") for shard in range(first, first + width)])
+                bloom = LogFrequencyFilter(*from_binary(cells, np.uint64), first, n_shards)
+            keys, offsets = from_binary(asked["keys"], np.uint64)
+            yield asked["block"], asked["shard"], to_binary(bloom.levels(keys), offsets)
+
+    questions = map_batches(blocks.drop("doc_id"), ask, "block bigint, shard int, keys binary")
+    questions = questions.withColumn("copy", F.pmod(F.xxhash64("block"), n_copies))
+    copies = model.selectExpr("shard", "cells", f"explode(sequence(0L, {n_copies - 1})) AS copy")
+    meetings = copies.unionByName(questions, allowMissingColumns=True).withColumn(
+        "meeting", F.expr(f"copy * {n_shards} + shard div {width}")
+    )
+    schema = "block bigint, shard int, levels binary"
+    return map_groups(meetings, "meeting", answer, schema, order=["block"])
+
+
+def _score_blocks(blocks: DataFrame, levels: DataFrame, scorer: Callable[[], _Scorer]) -> DataFrame:
+    """Bring each block together with the levels that it asked for, and score its texts."""
 
     def score(parts: Batches) -> Iterator[Columns]:
-        answers = pa.concat_batches(list(parts))
-        places, offsets = from_lists(answers["places"])
-        levels = np.zeros((places.max() // smoothing.order + 1, smoothing.order), np.int8)
-        levels.flat[places] = np.repeat(answers["level"].to_numpy(), np.diff(offsets))
-        yield answers["row"][:1], smoothing.log_probabilities(levels.T, np.array([0, len(levels)]))
-
-    shards = texts.sparkSession.range(n_shards).selectExpr("int(id) AS shard")
-    shards = shards.join(model, "shard", "left").selectExpr(
-        "shard", "cells", f"1 + coalesce(n_grams, 0) div {_PROBES_PER_SALT} AS n_copies"
-    )
-    copies = shards.selectExpr("shard", "cells", "explode(sequence(0, n_copies - 1)) AS copy")
-    questions = map_texts(texts, ask, "row bigint, shard int, key bigint, places array<int>")
-    questions = skew_join(questions, shards.drop("cells"), ["shard"]).selectExpr(
-        "shard", "pmod(xxhash64(row), n_copies) AS copy", "row", "key", "places"
-    )
-    # A shard has no `row`, and so sorts before the questions for it.
-    meetings = copies.unionByName(questions, allowMissingColumns=True).selectExpr(
-        f"copy * {n_shards} + shard AS meeting", "cells", "row", "key", "places"
-    )
-    schema = "row bigint, places array<int>, level tinyint"
-    answers = map_groups(meetings, "meeting", answer, schema, order=["row"])
-    return map_groups(answers, "row", score, "row bigint, score double")
+        # The block itself has no `shard`, and so comes first.
+        rows = pa.concat_batches(list(parts))
+        texts = pa.record_batch({name: rows[name][0].values for name in ("doc_id", "text")})
+        yield scorer()(texts, from_binary(rows["levels"], np.int8)[0])
+
+    together = blocks.unionByName(levels, allowMissingColumns=True)
+    return map_groups(together, "block", score, _Scorer.SCHEMA, order=["shard"])

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stationlake.llm import bloom
+from stationlake.llm import bloom, language_model
 from stationlake.llm.arrays import mix
 from stationlake.llm.language_model import score_texts, train_model
 from tests.llm.corpus import documents, identified, odd_rows, prose, words_of
@@ -81,6 +81,18 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, scor
     assert joined == [pytest.approx(row, rel=1e-9) for row in scores]
 
 
+@pytest.mark.parametrize("training", [TRAINING[:200], [(1, "a " * 2000)]], ids=["full", "sparse"])
+def test_many_blocks_ranges_and_copies_give_the_same_scores(spark, tmp_path, monkeypatch, training):
+    sizes = {"_TEXT_BYTES_PER_SHARD": 2**9, "_BLOCK_BYTES": 2**12, "_RANGE_BYTES": 2**10}
+    for name, value in {**sizes, "_BLOCKS_PER_TASK": 2}.items():
+        monkeypatch.setattr(language_model, name, value)
+    path = str(tmp_path / "model")
+    train_model(documents(spark, training), path, order=ORDER)
+    docs = documents(spark, [*TRAINING[:200], *TESTING[:8], *[(7, FLUENT)] * 100])
+    joined = tuples(score_texts(docs, path, max_filter_bytes=0))
+    assert joined == [pytest.approx(row, rel=1e-9) for row in tuples(score_texts(docs, path))]
+
+
 def test_levels_are_never_too_low_and_seldom_too_high():
     counts = np.random.default_rng(9).zipf(1.7, 50_000)
     keys, absent = np.split(mix(np.arange(100_000)), 2)
@@ -94,6 +106,7 @@ def test_levels_are_never_too_low_and_seldom_too_high():
 
 def test_empty_tables(spark, model, tmp_path):
     assert score_texts(documents(spark, []), model).isEmpty()
+    assert score_texts(documents(spark, []), model, max_filter_bytes=0).isEmpty()
     train_model(documents(spark, []), str(tmp_path / "empty"))
     scored = score_texts(documents(spark, [(1, "a b")]), str(tmp_path / "empty"))
     assert tuples(scored) == [(1, 3, 0, 0, 0.0, 0.0)]
