@@ -34,8 +34,8 @@ def assign_shards(
     several. Their row counts are at most one apart or, given a positive whole `weight`, their
     weights differ from the mean by less than the heaviest row's.
 
-    Nulls sort first, in `doc_id` too. Repeated rows stay together in one shard. Columns that are
-    already called `shard`, `slot` or `curve_index` are dropped.
+    Nulls sort first, in `doc_id` too. Repeated rows are neighbours, and a cut may fall among them,
+    so that shards stay even. Columns already called `shard`, `slot` or `curve_index` are dropped.
     """
     if n_shards < 1 or not 0 < bits * len(dimensions) <= _MAX_INDEX_BITS:
         raise ValueError(f"need a shard, and from 1 to {_MAX_INDEX_BITS} bits in all dimensions")
@@ -48,9 +48,12 @@ def assign_shards(
         value = F.col("row")[dimension]
         cells = _with_cell(cells, axis, value, _cuts(source, value, F.lit(1), 2**bits), 2**bits)
     on_curve = with_hilbert_index(cells, axes, bits)
-    place = F.struct("curve_index", "row.doc_id")
-    cuts = _cuts(on_curve, place, F.col("weight"), n_shards)
-    sharded = _with_cell(on_curve, "shard", place, cuts, n_shards)
+    on_curve = on_curve.withColumn("place", F.struct("curve_index", "row.doc_id"))
+    cuts = materialize(_cuts(on_curve, F.col("place"), F.col("weight"), n_shards))
+    sharded = _sealed(_with_cell(on_curve, "shard", F.col("place"), cuts, n_shards), "shard")
+    ties = cuts.where("n_rows > 1").selectExpr("key AS place", "before", "total")
+    if not ties.isEmpty():
+        sharded = _split_ties(sharded, ties, n_shards)
     return sharded.select("row.*", "curve_index", "shard")
 
 
@@ -122,15 +125,18 @@ def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> Data
     for power in range((bits * len(axes) - 1).bit_length()):
         decoded = F.expr(f"curve_index ^ shiftright(curve_index, {2**power})")
         cells = cells.withColumn("curve_index", decoded)
-    return cells.drop(*axes)
+    return _sealed(cells.drop(*axes), "curve_index")
 
 
-def _cuts(rows: DataFrame, key: Column, weight: Column, n_cells: int) -> Column:
-    """The sorted array of the keys at which the running weight reaches each `n_cells`-th part.
+def _cuts(rows: DataFrame, key: Column, weight: Column, n_cells: int) -> DataFrame:
+    """Each `key` at which the running weight reaches `n_cuts` further `n_cells`-th parts.
 
-    Ranges of keys are summed in parallel. Only one total per range meets in a single task.
+    A key comes with its `n_rows`, the weight `before` it and the `total` weight. Ranges of keys are
+    summed in parallel. Only one total per range meets in a single task.
     """
-    weights = rows.groupBy(key.alias("key")).agg(F.sum(weight).alias("weight"))
+    weights = rows.groupBy(key.alias("key")).agg(
+        F.sum(weight).alias("weight"), F.count("*").alias("n_rows")
+    )
     in_order = weights.repartitionByRange("key")
     ranges = materialize(in_order.withColumn("part", F.spark_partition_id()))
     parts = ranges.groupBy("part").agg(F.sum("weight").cast("decimal(20)").alias("subtotal"))
@@ -140,22 +146,52 @@ def _cuts(rows: DataFrame, key: Column, weight: Column, n_cells: int) -> Column:
         "sum(subtotal) OVER () AS total",
     )
     running = ranges.join(parts, "part").withColumn(
-        "reached", F.expr("offset + sum(weight) OVER (PARTITION BY part ORDER BY key)")
+        "before", F.expr("offset + sum(weight) OVER (PARTITION BY part ORDER BY key) - weight")
     )
-    n_cuts = f"reached * {n_cells} div total - (reached - weight) * {n_cells} div total"
-    cuts = running.select(F.explode(F.array_repeat(F.struct("key"), F.expr(f"int({n_cuts})"))))
-    return materialize(cuts.agg(F.sort_array(F.collect_list("col")).alias("cuts"))).scalar()
+    n_cuts = f"(before + weight) * {n_cells} div total - before * {n_cells} div total"
+    cuts = running.selectExpr("key", f"int({n_cuts}) AS n_cuts", "n_rows", "before", "total")
+    return cuts.where("n_cuts > 0")
+
+
+def _split_ties(sharded: DataFrame, ties: DataFrame, n_shards: int) -> DataFrame:
+    """Deal the rows of each `place` that a cut falls within over the shards that it spans.
 
+    The rows are counted per input partition, so even a place that holds much of the table never
+    meets in one task. There is at most one tie per shard, which bounds the broadcast.
+    """
+    ties = F.broadcast(ties)
+    tied = materialize(sharded.join(ties, "place").withColumn("part", F.spark_partition_id()))
+    parts = tied.groupBy("place", "part").agg(F.sum("weight").alias("size"))
+    parts = parts.selectExpr(
+        "place", "part", "sum(size) OVER (PARTITION BY place ORDER BY part) - size AS offset"
+    )
+    reached = "sum(weight) OVER (PARTITION BY place, part ORDER BY weight ROWS UNBOUNDED PRECEDING)"
+    shard = F.expr(f"int((before + offset + {reached} - weight) * {n_shards} div total)")
+    # Tied rows have no order of their own, so a retried task could deal them differently.
+    dealt = materialize(tied.join(parts, ["place", "part"]).withColumn("shard", shard))
+    return sharded.join(ties, "place", "anti").unionByName(dealt.select(*sharded.columns))
 
-def _with_cell(rows: DataFrame, name: str, key: Column, cuts: Column, n_cells: int) -> DataFrame:
+
+def _with_cell(rows: DataFrame, name: str, key: Column, cuts: DataFrame, n_cells: int) -> DataFrame:
     """Add the number of `cuts` below `key`, by a binary search with a projection per step."""
-    rows = rows.withColumns({name: F.lit(0), "cuts": cuts, "key": F.struct(key.alias("key"))})
+    repeated = cuts.select(F.explode(F.array_repeat(F.struct("key"), F.col("n_cuts"))))
+    listed = materialize(repeated.agg(F.sort_array(F.collect_list("col")).alias("cuts"))).scalar()
+    rows = rows.withColumns({name: F.lit(0), "cuts": listed, "key": F.struct(key.alias("key"))})
     for power in reversed(range((n_cells - 1).bit_length())):
         step = f"IF(get(cuts, {name} + {2**power - 1}) < key, {2**power}, 0)"
         rows = rows.withColumn(name, F.expr(f"{name} + {step}"))
     return rows.drop("cuts", "key")
 
 
+def _sealed(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, with a column passed through a generator, below which no filter on it moves.
+
+    The column is computed in steps that each use the one before several times. Catalyst would
+    inline them all into a filter or join that it pushes down, which takes exponential space.
+    """
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(f"{path}/data")
     metadata = stored.metadataColumn("_metadata")

@@ -50,6 +50,31 @@ def test_written_shards_are_even_runs_of_the_curve_that_filters_can_skip(spark,
         assert sum(n for (n,) in tuples(needed, "n_rows")) < 0.4 * len(places)
 
 
+def test_cuts_fall_among_repeated_rows_and_rows_without_an_id(spark, tmp_path):
+    rows = [(n, f"site{n % 9}", 1 + n % 50) for n in range(300)] * 3
+    rows += [(7, "hot", 20)] * 700 + [(None, None, 1 + n % 50) for n in range(401)]
+    docs = frame(spark, rows, "doc_id bigint, source string, size bigint").repartition(5)
+    sharding.write_shards(docs, str(tmp_path), ["source"], 24)
+    stored = sharding.read_shards(spark, str(tmp_path))
+    assert tuples(stored, *docs.columns) == tuples(docs)
+    places = tuples(stored, "shard", "slot", "curve_index")
+    counts = Counter(shard for shard, *_ in places)
+    gapless = [(shard, slot) for shard in range(24) for slot in range(counts[shard])]
+    assert [row[:2] for row in places] == gapless
+    assert set(counts.values()) == {83, 84}
+    assert all(earlier[2] <= later[2] for earlier, later in pairwise(places))
+
+    weighed = sharding.assign_shards(docs, ["source"], 7, weight=F.col("size"))
+    totals = [total for _, total in tuples(weighed.groupBy("shard").sum("size"))]
+    assert sum(totals) == sum(size for *_, size in rows)
+    assert max(abs(total - sum(totals) / 7) for total in totals) < 50
+
+
+def test_assigned_shards_can_be_filtered_before_they_are_written(skewed):
+    sharded = sharding.assign_shards(skewed, ["source", "size"], 3)
+    assert sharded.where("shard = 1 AND curve_index >= 0").count() == 5001 / 3
+
+
 def test_shards_can_be_balanced_by_weight_without_python(skewed):
     sharded = sharding.assign_shards(skewed, ["source", "size"], 7, weight=F.col("size"))
     rows = tuples(sharded, "shard", "size")
