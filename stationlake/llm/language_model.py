@@ -53,7 +53,9 @@ _TEXT_BYTES_PER_SHARD = 2**21
 _KEYS_IN_MEMORY = 3_000_000
 _BLOCK_BYTES = 2**22
 _RANGE_BYTES = 2**24
-_BLOCKS_PER_TASK = 16
+_MIN_RANGES = 64
+# A range is copied only for so many questions that the copy is small beside them.
+_BLOCKS_PER_TASK = 64
 _SHARD = "shard int, n_grams bigint, cells binary, words array<bigint>, counts array<bigint>"
 
 
@@ -303,7 +305,7 @@ def _probe_shards(
     A block sends one row to each range of shards, and asks for even the commonest n-gram once, so
     the ranges are loaded evenly. If there are few for the blocks, they are copied.
     """
-    width = math.ceil(n_shards / (1 + n_bytes // _RANGE_BYTES))
+    width = math.ceil(n_shards / max(_MIN_RANGES, n_bytes / _RANGE_BYTES))
     n_copies = 1 + blocks.count() * width // (n_shards * _BLOCKS_PER_TASK)
 
     def ask(batches: Batches) -> Iterator[Columns]:

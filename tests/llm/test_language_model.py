@@ -84,7 +84,7 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, scor
 @pytest.mark.parametrize("training", [TRAINING[:200], [(1, "a " * 2000)]], ids=["full", "sparse"])
 def test_many_blocks_ranges_and_copies_give_the_same_scores(spark, tmp_path, monkeypatch, training):
     sizes = {"_TEXT_BYTES_PER_SHARD": 2**9, "_BLOCK_BYTES": 2**12, "_RANGE_BYTES": 2**10}
-    for name, value in {**sizes, "_BLOCKS_PER_TASK": 2}.items():
+    for name, value in {**sizes, "_MIN_RANGES": 4, "_BLOCKS_PER_TASK": 2}.items():
         monkeypatch.setattr(language_model, name, value)
     path = str(tmp_path / "model")
     train_model(documents(spark, training), path, order=ORDER)
