@@ -112,10 +112,11 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
     return built
 
 
-def attach(rows: DataFrame, side: DataFrame, key: str, how: JoinKind) -> DataFrame:
+def attach(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: JoinKind) -> DataFrame:
     """Join wide rows to a stored, narrow table, without shuffling them if it measures small."""
     small = fits_broadcast(side, _MAX_BROADCAST_BYTES)
-    return skew_join(rows, F.broadcast(side) if small else side, [key], how)
+    keys = [on] if isinstance(on, str) else on
+    return skew_join(rows, F.broadcast(side) if small else side, keys, how)
 
 
 class Scratch:

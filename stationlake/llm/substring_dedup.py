@@ -10,6 +10,7 @@ with one MinHash value as its band, and is removed where it repeats word for wor
 
 from __future__ import annotations
 
+import uuid
 from functools import partial, reduce
 
 import numpy as np
@@ -26,8 +27,11 @@ from stationlake.llm.text import Runs, Words, shingle_sets, split_words
 from stationlake.operators.keyed import skew_join
 from stationlake.session import materialize
 
-_SPAN = "doc_id bigint, start int, end int"
-_REMOVAL = ("doc_id", "start", "end", "kept_in")
+# Positions hold for one text only, so a span names the text as well as its document.
+_TEXT_KEY = ("doc_id", "text_hash")
+_SPAN = "doc_id bigint, text_hash bigint, start int, end int"
+_CUT = ("start", "end", "kept_in")
+_REMOVAL = (*_TEXT_KEY, *_CUT)
 
 
 def repeated_spans(
@@ -39,7 +43,7 @@ def repeated_spans(
     n_hashes: int = 64,
     max_miss: float = 1e-3,
 ) -> DataFrame:
-    """For each document that repeats an earlier one, its `doc_id` and the spans to be `removed`.
+    """For each text that repeats an earlier one: `doc_id`, `text_hash` and the spans `removed`.
 
     A span has `start` and `end`, which count UTF-8 bytes from 0, and `kept_in`, the least `doc_id`
     found to share part of it. Spans are sorted and do not overlap. They cover
@@ -51,12 +55,13 @@ def repeated_spans(
       these is missed.
 
     The case of A to Z and the kind of white space make no difference. Repeats within a document
-    are not reported, and rows with the same id count as one document. Null, empty and short texts
-    have no spans, and long ones are searched whole.
+    are not reported. Rows with the same id count as one document, but each of their different texts
+    gets its own spans, under its `xxhash64`. Null, empty and short texts have no spans, and long
+    ones are searched whole.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts = texts_of(docs)
+    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     width = band_width(n_hashes, threshold, max_miss)
     with Scratch(docs.sparkSession) as scratch:
         paragraphs = _similar_paragraphs(
@@ -74,9 +79,11 @@ def remove_repeats(docs: DataFrame, *, listed_in: str = "removed", **options) ->
     White space around a span stays. A row without spans, or without an id, keeps its text, even a
     null one. A column that already has the name `listed_in` is replaced.
     """
-    spans = repeated_spans(docs, **options).withColumnRenamed("removed", listed_in)
-    text, removed = F.col("text"), F.col(listed_in)
-    return attach(docs.drop(listed_in), spans, "doc_id", "left").withColumns(
+    text, removed, text_hash = F.col("text"), F.col(listed_in), f"hash_{uuid.uuid4().hex}"
+    spans = repeated_spans(docs, **options).toDF("doc_id", text_hash, listed_in)
+    hashed = docs.drop(listed_in).withColumn(text_hash, F.xxhash64(text))
+    listed = attach(hashed, spans, ["doc_id", text_hash], "left").drop(text_hash)
+    return listed.withColumns(
         {
             "text": F.when(removed.isNull(), text).otherwise(_without(text, removed)),
             listed_in: F.coalesce(removed, F.array()),
@@ -109,7 +116,7 @@ def _similar_paragraphs(
         return batch["id"], to_binary(*sets)
 
     def load_sets(ids: DataFrame) -> DataFrame:
-        chosen = skew_join(paragraphs.select("doc_id", "start", "end", "id"), ids, ["id"], "semi")
+        chosen = skew_join(paragraphs.select(*_TEXT_KEY, "start", "end", "id"), ids, ["id"], "semi")
         return map_texts(_excerpts(texts, chosen, scratch), shingle, "id bigint, shingles binary")
 
     signed = map_texts(texts, sign, f"{_SPAN}, n_shingles int, digest binary, sketch binary")
@@ -194,10 +201,10 @@ def _windows(excerpts: pa.RecordBatch, width: int) -> Columns:
     is_edge = np.ones(len(firsts) + 1, bool)
     is_edge[1:-1] = ~(repeated[1:] & repeated[:-1]) | (rows[1:] != rows[:-1])
     opens, closes = is_edge[:-1], is_edge[1:]
-    doc_ids, starts, ends = _spans(excerpts, words, firsts[opens], firsts[closes] + width)
+    *text_key, starts, ends = _spans(excerpts, words, firsts[opens], firsts[closes] + width)
     origins, kept_in = (excerpts[name].to_numpy()[rows[opens]] for name in ("start", "kept_in"))
     content = pa.array(content[opens], mask=repeated[opens])
-    return doc_ids, origins + starts, origins + ends, kept_in, content
+    return *text_key, origins + starts, origins + ends, kept_in, content
 
 
 def _window_starts(words: Words, width: int) -> np.ndarray:
@@ -205,21 +212,21 @@ def _window_starts(words: Words, width: int) -> np.ndarray:
 
 
 def _spans(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.ndarray) -> Columns:
-    """Runs of words as their document and the bytes that they take in its text."""
+    """Runs of words as the key of their text and the bytes that they take in it."""
     rows = words.texts_at(firsts)
     origins = words.text_offsets[rows]
-    doc_ids = batch["doc_id"].to_numpy()[rows]
-    return doc_ids, words.starts[firsts] - origins, words.ends[ends - 1] - origins
+    text_key = (batch[name].to_numpy()[rows] for name in _TEXT_KEY)
+    return *text_key, words.starts[firsts] - origins, words.ends[ends - 1] - origins
 
 
 def _excerpts(texts: DataFrame, spans: DataFrame, scratch: Scratch) -> DataFrame:
     """The spans with their `text`, cut out in one visit to each document."""
-    fields = [name for name in spans.columns if name != "doc_id"]
-    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("spans"))
-    joined = attach(texts, scratch.store(by_doc), "doc_id", "inner")
-    listed = joined.select("doc_id", F.col("text").cast("binary").alias("utf8"), "spans")
+    fields = [name for name in spans.columns if name not in _TEXT_KEY]
+    by_text = spans.groupBy(*_TEXT_KEY).agg(F.collect_set(F.struct(*fields)).alias("spans"))
+    joined = attach(texts, scratch.store(by_text), _TEXT_KEY, "inner")
+    listed = joined.select(*_TEXT_KEY, F.col("text").cast("binary").alias("utf8"), "spans")
     excerpt = F.expr("substring(utf8, start + 1, end - start)").cast("string")
-    return listed.select("doc_id", "utf8", F.inline("spans")).select(
+    return listed.select(*_TEXT_KEY, "utf8", F.inline("spans")).select(
         *spans.columns, excerpt.alias("text")
     )
 
@@ -235,19 +242,19 @@ def _later_holders(spans: DataFrame, key: str) -> DataFrame:
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    in_order = Window.partitionBy(*_TEXT_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("island", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "island")
+        .groupBy(*_TEXT_KEY, "island")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.min("kept_in").alias("kept_in"),
         )
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*_REMOVAL[1:]))).alias("removed"))
+        .groupBy(*_TEXT_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct(*_CUT))).alias("removed"))
     )
 
 

@@ -15,7 +15,8 @@ from tests.samples import frame
 SYLLABLES = "ka lo mi ne ru sa ti vo ze pa qué öl an er in st".split()
 # Names that the operators use for their own columns.
 CLASHING = """id row label score predicted features metadata shard slot curve_index start end count
-    kept component bucket ids removed part key cuts weight file _metadata _other_doc_id""".split()
+    kept component bucket ids removed part key cuts weight file _metadata _other_doc_id
+    text_hash""".split()
 
 
 def prose(dice: random.Random, n_words: int) -> str:

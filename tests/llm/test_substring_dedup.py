@@ -29,6 +29,9 @@ HAND_MADE = {
     4: f"before\n{REWORDED}\nafter",
     5: f"{SHORT}\n{SHORT}",
 }
+BEFORE, AFTER, UNTOUCHED = (prose(random.Random(n_words), n_words) for n_words in (30, 40, 200))
+SHARED_ID = 6
+UNDER_ONE_ID = [f"{PASSAGE} {AFTER}", f"{BEFORE} {PASSAGE}", REWORDED, UNTOUCHED]
 
 
 def quilts():
@@ -68,10 +71,12 @@ def plain_removal(rows):
 @pytest.fixture(scope="module")
 def run(spark):
     rows = [*HAND_MADE.items(), *enumerate(quilts(), 100), *odd_rows()]
-    docs = documents(spark, rows)
+    docs = documents(spark, [*rows, *((SHARED_ID, text) for text in UNDER_ONE_ID)])
     cleaned = remove_repeats(docs)
     assert sorted(cleaned.columns) == sorted(docs.columns)
-    return rows, cleaned.toArrow().to_pylist()
+    found = cleaned.toArrow().to_pylist()
+    sharing = [row for row in found if row["doc_id"] == SHARED_ID]
+    return rows, [row for row in found if row["doc_id"] != SHARED_ID], sharing
 
 
 def test_the_first_document_keeps_what_later_ones_lose(run):
@@ -82,7 +87,7 @@ def test_the_first_document_keeps_what_later_ones_lose(run):
 
 
 def test_spans_and_texts_equal_the_plain_version(run):
-    rows, cleaned = run
+    rows, cleaned, _ = run
     expected, texts = plain_removal(identified(rows)), dict(rows)
     assert len(cleaned) == len(rows)
     for row in cleaned:
@@ -99,5 +104,10 @@ def gap(numbered_position):
     return numbered_position[1] - numbered_position[0]
 
 
+def test_texts_that_share_an_id_are_each_cut_by_their_own_spans(run):
+    texts = sorted(row["text"] for row in run[2])
+    assert texts == sorted([f" {AFTER}", f"{BEFORE} ", "", UNTOUCHED])
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
