@@ -16,7 +16,8 @@ from stationlake.llm.frames import Columns, Scratch, attach, map_texts, texts_of
 from stationlake.llm.linking import SETS_PER_BLOCK, with_classes
 from stationlake.llm.sketches import band_width, joint_similarity, set_digests, set_sketches
 from stationlake.llm.text import shingle_sets, split_words
-from stationlake.operators.keyed import first_per_key
+from stationlake.operators.components import with_components
+from stationlake.operators.keyed import first_per_key, skew_join
 from stationlake.session import materialize
 
 # A pair is verified unless its estimate is this many standard errors below the threshold.
@@ -40,7 +41,8 @@ def near_duplicates(
     of at most `max_miss`. Colliding pairs are screened by the joint estimate and then verified.
 
     A text with fewer words than a shingle is one shingle. A null, empty or blank text has none and
-    links with nothing. Repeated rows each get the same result. Other columns are ignored.
+    links with nothing. Repeated rows each get the same result. Different texts under one id are
+    one document, which has the links of them all. Other columns are ignored.
     """
     width = band_width(n_registers, threshold, max_miss)
     margin = _STANDARD_ERRORS * math.sqrt(threshold * (1 - threshold) / n_registers)
@@ -67,11 +69,10 @@ def near_duplicates(
             screen=partial(_estimate_reaches, threshold - margin),
             sets_per_block=sets_per_block,
         )
-        return materialize(
-            classes.selectExpr(
-                "id AS doc_id", "n_shingles", "component AS component_id", "id = component AS kept"
-            )
-        )
+        classes = materialize(classes)
+    return _one_class_per_id(classes).selectExpr(
+        "id AS doc_id", "n_shingles", "component AS component_id", "id = component AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -87,6 +88,19 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return single.union(first_per_key(packed, ["doc_id"], ["row.text"]).select("row.*"))
 
 
+def _one_class_per_id(classes: DataFrame) -> DataFrame:
+    """Join the classes into which the different texts of one id have fallen."""
+    split = (
+        classes.groupBy("id")
+        .agg(F.min("component").alias("other"), F.max("component").alias("last"))
+        .where("other < last")
+    )
+    if split.isEmpty():
+        return classes
+    nodes = classes.withColumnRenamed("component", "node")
+    return with_components(nodes, skew_join(nodes, split, ["id"]))
+
+
 def _estimate_reaches(
     least: float, tile: pa.RecordBatch
 ) -> Callable[[int, np.ndarray], np.ndarray]:

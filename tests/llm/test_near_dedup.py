@@ -75,3 +75,13 @@ def test_tiles_are_small_and_hold_each_unsettled_pair_once(spark, n_open):
     met = tuples(compare_in_buckets(members, spark.range(200), list_pairs, "a long, b long, n int"))
     assert [row[:2] for row in met] == [p for p in combinations(range(200), 2) if p[0] < n_open]
     assert max(row[2] for row in met) < 40
+
+
+def test_texts_that_share_an_id_are_one_document(spark):
+    dice = random.Random(21)
+    first, second, third, alone = (prose(dice, 80) for _ in range(4))
+    rows = [(1, first), (2, second), (3, first), (3, second), (3, third), (3, None)]
+    rows += [(4, f"{third} more"), (5, alone)]
+    found = near_duplicates(documents(spark, rows)).collect()
+    assert len(found) == len(rows)
+    assert all(row.component_id == (5 if row.doc_id == 5 else 1) for row in found)
