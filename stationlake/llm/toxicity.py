@@ -18,6 +18,7 @@ from stationlake.llm.frames import Columns, Scratch, map_texts, per_worker, text
 from stationlake.llm.toxicity_features import (
     FEATURES,
     INSULTS,
+    MAX_USES,
     TIERS,
     Lexicon,
     evidence,
@@ -42,7 +43,7 @@ _TIE_BREAK = 0.01
 class ToxicityModel:
     """What `fit_toxicity` learned. Without trees, every text scores `prior`.
 
-    `terms` has the hashes of the learned terms, and their numbers of toxic and of all documents.
+    `terms` has the hashes of the learned terms, and their uses in toxic and in all documents.
     """
 
     prior: float
@@ -134,13 +135,13 @@ def fit_toxicity(
 
 
 def _toxic_terms(sample: DataFrame, max_terms: int) -> list[np.ndarray]:
-    """The terms with the best evidence, and the numbers of toxic and all documents with each."""
+    """The terms with the best evidence, and their uses in toxic and in all documents."""
     counts = (
-        map_texts(sample, _count_terms, "term bigint, n_toxic bigint, n_docs bigint")
+        map_texts(sample, _count_terms, "term bigint, n_toxic bigint, n_uses bigint")
         .groupBy("term")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_docs").alias("n_docs"))
+        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_uses").alias("n_uses"))
     )
-    strength = evidence(F.col("n_toxic"), F.col("n_docs"))
+    strength = evidence(F.col("n_toxic"), F.col("n_uses"))
     best = counts.where(strength >= TIERS[0]).orderBy(strength.desc(), "term").limit(max_terms)
     return [column.to_numpy() for column in best.toArrow().columns]
 
@@ -150,11 +151,11 @@ def _count_terms(batch: pa.RecordBatch) -> Columns:
     terms = terms_of(words)
     encoded = pa.array(terms.ravel()).dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.int64).reshape(terms.shape)
-    pairs = pa.array((codes * len(batch) + owners_of(words.counts)).ravel()).unique()
-    term, row = np.divmod(pairs.to_numpy(), len(batch))
-    n_docs = np.bincount(term)
-    toxic = batch["label"].to_numpy()[row] == 1
-    return encoded.dictionary, np.bincount(term[toxic], minlength=len(n_docs)), n_docs
+    pairs = pa.array((codes * len(batch) + owners_of(words.counts)).ravel()).value_counts()
+    term, row = np.divmod(pairs.field("values").to_numpy(), len(batch))
+    uses = np.minimum(pairs.field("counts").to_numpy(), MAX_USES)
+    toxic_uses = uses * batch["label"].to_numpy()[row]
+    return encoded.dictionary, *(np.bincount(term, n).astype(np.int64) for n in (toxic_uses, uses))
 
 
 def _features(texts: DataFrame, insults: str, terms: Sequence[np.ndarray]) -> DataFrame:

@@ -28,6 +28,9 @@ _LETTERS = _ASCII_LETTERS + bytes(range(128, 256))
 _STEM_BYTES = range(4, 8)
 # The evidence from which a learned term belongs to the weak, the fair and the strong lexicon.
 TIERS = (0.3, 0.5, 0.7)
+# Abuse repeats itself, so a term counts up to this many times in one text. That lets a few examples
+# teach a term, while no single text can put one into the strong lexicon.
+MAX_USES = 8
 _NEAR_WORDS = 3
 _BYTE_CLASSES = {
     "capitals": string.ascii_uppercase.encode(),
@@ -49,13 +52,13 @@ FEATURES = (
 )
 
 
-def evidence(n_toxic, n_docs):
-    """The lower Wilson bound, at two standard errors, of the toxic share of a term's documents.
+def evidence(n_toxic, n_uses):
+    """The lower Wilson bound, at two standard errors, of the toxic share of a term's uses.
 
     The counts may be arrays or Spark columns.
     """
-    spread = (n_toxic * (n_docs - n_toxic) / (n_docs + 1e-9) + 1) ** 0.5
-    return (n_toxic + 2 - 2 * spread) / (n_docs + 4)
+    spread = (n_toxic * (n_uses - n_toxic) / (n_uses + 1e-9) + 1) ** 0.5
+    return (n_toxic + 2 - 2 * spread) / (n_uses + 4)
 
 
 def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -91,10 +94,10 @@ def terms_of(words: Words) -> np.ndarray:
 
 
 class Lexicon:
-    """Learned terms with their document counts, beside the fixed insults and pronouns."""
+    """Learned terms with their counts of uses, beside the fixed insults and pronouns."""
 
-    def __init__(self, terms: np.ndarray, n_toxic: np.ndarray, n_docs: np.ndarray, insults: str):
-        self._terms, self._n_toxic, self._n_docs = pd.Index(terms), n_toxic, n_docs
+    def __init__(self, terms: np.ndarray, n_toxic: np.ndarray, n_uses: np.ndarray, insults: str):
+        self._terms, self._n_toxic, self._n_uses = pd.Index(terms), n_toxic, n_uses
         self._insults, self._pronouns = (
             pd.Index(terms_of(plain_words(pa.array([listed]))[0])[0]).unique()
             for listed in (insults, SECOND_PERSON)
@@ -133,10 +136,14 @@ class Lexicon:
         for hashes in terms:
             entries = self._terms.get_indexer(hashes)
             found = np.flatnonzero(entries >= 0)
-            n_toxic, n_docs = self._n_toxic[entries[found]], self._n_docs[entries[found]]
+            n_toxic, n_uses = self._n_toxic[entries[found]], self._n_uses[entries[found]]
             if labels is not None:
-                n_toxic, n_docs = n_toxic - labels[words.texts_at(found)], n_docs - 1
-            strength[found] = np.maximum(strength[found], evidence(n_toxic, n_docs))
+                rows = words.texts_at(found)
+                pairs = entries[found] * len(labels) + rows
+                _, pair, repeats = np.unique(pairs, return_inverse=True, return_counts=True)
+                own = np.minimum(repeats, MAX_USES)[pair]
+                n_toxic, n_uses = n_toxic - own * labels[rows], n_uses - own
+            strength[found] = np.maximum(strength[found], evidence(n_toxic, n_uses))
         return strength
 
 

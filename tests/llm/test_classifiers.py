@@ -13,7 +13,16 @@ from stationlake.llm.factorization import FactorizationMachine, SparseRows, fit_
 from stationlake.llm.frames import Scratch, texts_of
 from stationlake.llm.quality import fit_quality
 from stationlake.llm.toxicity import fit_toxicity
-from stationlake.llm.toxicity_features import FEATURES, INSULTS, Lexicon
+from stationlake.llm.toxicity_features import (
+    FEATURES,
+    INSULTS,
+    MAX_USES,
+    TIERS,
+    Lexicon,
+    evidence,
+    plain_words,
+    terms_of,
+)
 from stationlake.llm.training import labelled_sample
 from tests.llm.corpus import area_under_roc, documents, identified, odd_rows, prose
 from tests.samples import frame, tuples
@@ -112,6 +121,14 @@ def test_toxicity_features_see_through_disguises_and_measure_aim():
     assert not values[-2:].any()
 
 
+def test_a_text_does_not_vouch_for_its_own_terms_however_often_it_repeats_them():
+    texts = pa.array(["grolb " * 50])
+    term, uses = terms_of(plain_words(texts)[0])[0, :1], np.array([MAX_USES])
+    lexicon, top = Lexicon(term, uses, uses, INSULTS), FEATURES.index("top_evidence")
+    assert lexicon.features(texts, labels=np.array([1]))[0, top] == 0
+    assert TIERS[1] < lexicon.features(texts)[0, top] == evidence(MAX_USES, MAX_USES) < TIERS[2]
+
+
 def random_machine():
     dice = np.random.default_rng(7)
     features = np.concatenate([dice.permutation(9)[:size] for size in (5, 0, 1, 9)])

@@ -80,18 +80,8 @@ def test_held_out_labels_are_predicted(spark, job, label, fold):
     assert (unseen[label] == unseen.predicted).mean() >= 0.95
 
 
-TOO_FEW_EXAMPLES = pytest.mark.xfail(
-    reason="two toxic German training texts are too few to learn that language's lexicon",
-    raises=AssertionError,
-)
-
-
 @pytest.mark.parametrize(
-    "job, label",
-    [
-        pytest.param(jobs.toxicity_scores, "toxic", marks=TOO_FEW_EXAMPLES),
-        (jobs.quality_scores, "quality"),
-    ],
+    "job, label", [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")]
 )
 def test_a_few_hundred_labels_are_enough_to_rank_texts(per_document, table, job, label):
     unseen = per_document(job).query("held_out").merge(table("labels"))
