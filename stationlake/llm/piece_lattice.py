@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count, pairwise
 
 import numpy as np
@@ -58,6 +58,7 @@ class PieceModel:
         scores[self.byte_ids] = scores[usable].min()
         self.scores = np.rint(scores / SCORE_UNIT).astype(np.int64)
         self._build_trie({piece: spellings[piece] for piece in usable})
+        self._apart = _never_adjacent(spellings[piece] for piece in usable)
 
         for byte, piece in enumerate(self.byte_ids):
             spellings[piece] = bytes([byte])
@@ -65,6 +66,10 @@ class PieceModel:
         self._unknown = model.unk_id()
         self._bytes, self._offsets = from_binary(pa.array(spellings))
 
+    def breaks(self, data: np.ndarray) -> np.ndarray:
+        """The places between characters that no piece can span, so that every path passes them."""
+        return np.flatnonzero(self._apart[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
+
     def matches(self, data: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Every piece that occurs, as rows of starts, ends and ids. None passes its start's limit.
 
@@ -110,16 +115,33 @@ class PieceModel:
         self._piece_at[list(piece_at)] = list(piece_at.values())
 
 
+def _never_adjacent(spellings: Iterable[bytes]) -> np.ndarray:
+    """For each pair of bytes, at 256 * first + second, whether no piece or character holds it."""
+    apart = np.ones((256, 256), bool)
+    apart[:, 0x80:0xC0] = False
+    for pair in {pair for spelling in spellings for pair in pairwise(spelling)}:
+        apart[pair] = False
+    return apart.ravel()
+
+
 class Lattice:
     """The lattices of many strings side by side: a node per byte boundary, an edge per piece.
 
     Building it runs the forward Viterbi pass, for all strings in lockstep. `best` then holds the
-    score of the best path from its string's first node to each node.
+    score of the best path from its string's first node to each node. Where the strings are put
+    together from words, `word_offsets` keeps every piece within one of them.
     """
 
-    def __init__(self, model: PieceModel, data: np.ndarray, offsets: np.ndarray):
+    def __init__(
+        self,
+        model: PieceModel,
+        data: np.ndarray,
+        offsets: np.ndarray,
+        word_offsets: np.ndarray | None = None,
+    ):
         string = owners_of(np.diff(offsets))
-        starts, ends, pieces = model.matches(data, offsets[1:][string])
+        bounds = offsets if word_offsets is None else word_offsets
+        starts, ends, pieces = model.matches(data, np.repeat(bounds[1:], np.diff(bounds)))
         depths = ends - offsets[string[starts]]
         by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), stable=True)
         starts, self._pieces = starts[by_depth], pieces[by_depth]

@@ -1,8 +1,9 @@
 """The N best segmentations of whole texts into SentencePiece pieces, and the way back to text.
 
-No piece spans two words, so a text's lattice is a chain of its words' lattices. The best path comes
-from a Viterbi pass over each distinct word. The next N - 1 can differ from it only in the N - 1
-words with the smallest lead over their own second best, so A* searches just those.
+A word here ends wherever no piece could go on: before spaces, but also within scripts and encoded
+data that have none. So a text's lattice is a chain of its words' small lattices. The best path
+comes from a Viterbi pass over each distinct word. The next N - 1 can differ from it only in the
+N - 1 words with the smallest lead over their own second best, so A* searches just those.
 """
 
 from __future__ import annotations
@@ -94,7 +95,7 @@ class Segmenter:
         self._cache = WordCache(self._viterbi, n_measures=2, capacity=_CACHE_CAPACITY)
 
     def __call__(self, texts: pa.Array) -> Columns:
-        words = _spaced_words(texts)
+        words = _unspanned_words(texts, self._model)
         best = self._cache.encode(words)
         offsets = offsets_of(best.sizes)[words.offsets]
         scores = sum_groups(best.measures[:, 0], words.offsets)
@@ -119,8 +120,9 @@ class Segmenter:
         ]
         n_bytes, chosen = words.ends - words.starts, np.concatenate(doubtful)
         data = words.data[expand_ranges(words.starts[chosen], n_bytes[chosen])]
-        offsets = offsets_of(n_bytes[chosen])[offsets_of([len(group) for group in doubtful])]
-        lattice = Lattice(self._model, data, offsets)
+        word_offsets = offsets_of(n_bytes[chosen])
+        offsets = word_offsets[offsets_of([len(group) for group in doubtful])]
+        lattice = Lattice(self._model, data, offsets, word_offsets)
 
         def differing_paths(text: int, group: np.ndarray) -> Iterator[tuple[float, list]]:
             word_ends = n_bytes[group].cumsum().tolist()
@@ -139,11 +141,9 @@ class Segmenter:
             yield list(islice(differing_paths(text, group), self._n_alternatives))
 
 
-def _spaced_words(texts: pa.Array) -> Words:
-    """All bytes of the texts, after one added space each, cut before every run of spaces."""
+def _unspanned_words(texts: pa.Array, model: PieceModel) -> Words:
+    """All bytes of the texts, after one added space each, cut wherever no piece can span."""
     data, offsets = from_binary(texts)
     filled = np.diff(offsets) > 0
     data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
-    space = data == ord(" ")
-    cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    return words_where(data, offsets, np.ones(len(data), bool), cuts)
+    return words_where(data, offsets, np.ones(len(data), bool), model.breaks(data))

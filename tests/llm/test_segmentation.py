@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 from pathlib import Path
 
@@ -22,6 +23,7 @@ MODEL_FILE, N_BEST = tokenizer_file("piece_bpe_32k.model"), 6
 DICE = random.Random(14)
 SHORT_TEXTS = ["the the the", "aaaaaaaa", "  two   gaps ", "▁mark▁", "\U0010ffff é\n", "<s> <0x41>"]
 SHORT_TEXTS += [prose(DICE, 4)[:14] for _ in range(30)] + ["a b c d e f g h"]
+SHORT_TEXTS += ["in1ing2er3s", "the字re,for.e", "一个人\n12ab"]
 ROWS = [*enumerate(SHORT_TEXTS), *odd_rows()]
 
 
@@ -87,6 +89,16 @@ def test_the_best_path_is_about_as_short_as_the_merges_of_the_library(segmented,
     assert len(best) < 1.05 * len(library.encode(text))
 
 
+def test_a_text_without_spaces_falls_into_short_words():
+    model = PieceModel(Path(MODEL_FILE).read_bytes())
+    dice = random.Random(22)
+    ideographs = "".join(chr(dice.randrange(0x4E00, 0x9000)) for _ in range(20_000))
+    for data in (ideographs.encode(), base64.b64encode(dice.randbytes(50_000))):
+        breaks = model.breaks(np.frombuffer(data, np.uint8))
+        assert np.diff([0, *breaks, len(data)]).max() < 50
+        assert all(data[place] & 0xC0 != 0x80 for place in breaks)
+
+
 def test_decoding(spark, library):
     text = " Grüße,\n 字 \U0010ffff"
     lists = [library.encode(text, add_bos=True, add_eos=True), None, [], [None, -1, 32_000, 0, 250]]
