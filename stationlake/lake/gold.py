@@ -54,7 +54,8 @@ def start_gold(lake: Lake, readings: DataFrame, files: DataFrame, before: dateti
     lake.gold_sources.overwrite(taken, upstream=lake.gold.version().number + 1)
     if before:
         readings = readings.where(F.col("fetched_at") < before)
-    lake.gold.overwrite(daily_metrics(current_readings(readings)))
+    # The sources name this version, so it must exist even if no reading is old enough for it.
+    lake.gold.publish(lake.gold.stage(daily_metrics(current_readings(readings))), always=True)
 
 
 def refresh_gold(lake: Lake, readings: DataFrame, files: DataFrame) -> DataFrame:

@@ -174,11 +174,13 @@ class LakeTable:
             return [name]
         return [f"{name}/{day}" for day in self.folder.names(f"{name}/{self.day}=*")]
 
-    def publish(self, folders: list[str], upstream: int | None = None) -> None:
-        """Make these folders the table's newest version, unless they already are."""
+    def publish(
+        self, folders: list[str], upstream: int | None = None, *, always: bool = False
+    ) -> None:
+        """Make these folders the table's next version, if that changes anything or `always`."""
         before = self.version()
         upstream = before.upstream if upstream is None else upstream
-        if (folders, upstream) != (before.folders, before.upstream):
+        if always or (folders, upstream) != (before.folders, before.upstream):
             after = Version(before.number + 1, folders, upstream)
             self.folder.publish_text(_version_file(after.number), json.dumps(after._asdict()))
             self._pin = self._pin and after

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pytest
 
@@ -81,6 +82,14 @@ def test_reports_read_stored_silver_without_removing_repeats_again(spark, awkwar
         list(pool.map(check, SILVER_REPORTS))
 
 
+def test_gold_starts_empty_when_every_reading_is_new(spark, small_dir, lake):
+    options = {"lake_root": lake.root, "last_refresh": datetime(1980, 1, 1, tzinfo=UTC)}
+    inserted = f"SELECT * REPLACE ('inserted' AS refresh_action) FROM ({sql_of('refresh_gold')})"
+    for _ in range(2):
+        refreshed = JOBS["refresh_gold"](spark, small_dir, **options)
+        assert_same_table(refreshed.toArrow(), run_sql(small_dir, inserted))
+
+
 def test_a_report_refuses_a_lake_that_nothing_has_filled(spark, awkward_dir, lake):
     with pytest.raises(FileNotFoundError, match="silver"):
         JOBS["wind_rose"](spark, awkward_dir, lake_root=lake.root)
