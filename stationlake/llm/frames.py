@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from typing import Self
@@ -53,12 +55,18 @@ def map_batches(
         for columns in function(batches):
             if len(columns[0]):
                 yield pa.record_batch(list(map(typed, columns, fields)), schema=fields)
-        # The worker lives on, and would otherwise keep this task's peak for itself.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return map_partitions(rows, run, schema)
 
 
+def _release_memory() -> None:
+    """Hand back what Arrow and numpy have freed; the worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
