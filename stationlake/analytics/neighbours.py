@@ -16,13 +16,17 @@ from stationlake.analytics.network import REACH_KM
 from stationlake.functions import grid
 from stationlake.functions.geo import haversine_km
 from stationlake.functions.measures import is_plausible
+from stationlake.functions.times import DAY, time_slot
 from stationlake.operators.coordinates import on_globe
 from stationlake.operators.keyed import join_dimension, skew_join
 from stationlake.operators.proximity import SITE, cell_pairs, on_grid, refining_levels
 from stationlake.schemas import COORDINATE, READING_KEY
-from stationlake.session import materialize
+from stationlake.session import materialize, tasks_for
 
 _CELLS_PER_RADIUS = 3
+# On this grid level a region is 64 cells wide, so a cell's partners mostly lie in one.
+_REGION_LEVEL = 15
+_READINGS_PER_TASK = 200_000
 _CELL_TIME = ("cell", "datetime")
 _SPOT_TIME = (*COORDINATE, "datetime")
 
@@ -68,7 +72,11 @@ def neighbour_check(
 
 
 def _surroundings(usable: DataFrame, near_cells: DataFrame) -> DataFrame:
-    """Per cell and time: its own extremes, and sums over every reading that may be in range."""
+    """Per cell and time: its own extremes, and sums over every reading that may be in range.
+
+    A cell's totals travel once to each region that it reaches. Only there are they copied to its
+    partners and added up, so the copies are never shuffled and a task sums whole region-days.
+    """
     totals = usable.groupBy(*_CELL_TIME).agg(
         F.count("*").alias("n"),
         F.sum("temperature").alias("total"),
@@ -76,15 +84,24 @@ def _surroundings(usable: DataFrame, near_cells: DataFrame) -> DataFrame:
         F.min("temperature").alias("low"),
         F.max("temperature").alias("high"),
     )
+    region = grid.coarsen("cell", _REGION_LEVEL).alias("region")
+    partners = near_cells.groupBy("other", region).agg(
+        F.collect_list(F.struct("cell", "is_certain")).alias("partners")
+    )
+    # A merge join keeps the rows of a cell together, so that their equal `partners` compress away.
     return (
-        skew_join(totals.withColumnRenamed("cell", "other"), near_cells, ["other"])
-        .groupBy(*_CELL_TIME)
+        skew_join(totals.withColumnRenamed("cell", "other"), partners.hint("merge"), ["other"])
+        .withColumn("day", time_slot("datetime", DAY))
+        .repartition(tasks_for(usable, _READINGS_PER_TASK), "region", "day")
+        .select("*", F.inline("partners"))
+        .groupBy("region", "day", *_CELL_TIME)
         .agg(
             *(F.sum(name).alias(name) for name in ("n", "total", "squares")),
             F.expr("sum(n) FILTER (WHERE is_certain) AS n_certain"),
             F.expr("min(low) FILTER (WHERE cell = other) AS low"),
             F.expr("max(high) FILTER (WHERE cell = other) AS high"),
         )
+        .drop("region", "day")
     )
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import ColumnOrName
-from stationlake.session import materialize
+from stationlake.session import materialize, tasks_for
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _HASH_TABLE_BYTES_PER_ROW = 80
 _N_SALTS = 16
+_ROWS_PER_RANGE = 1_000_000
 
 JoinKind = Literal["inner", "left", "semi", "anti"]
 
@@ -40,6 +41,15 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(rows, keys, keys)
 
 
+def in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal stored or materialised rows into ranges of `keys`, as many as their number calls for.
+
+    A window over these keys then needs no other shuffle, and sorts one range at a time instead of
+    a whole input split. Only rows that agree in all the keys have to share a task.
+    """
+    return rows.repartitionByRange(tasks_for(rows, _ROWS_PER_RANGE), *keys)
+
+
 def skew_join(
     rows: DataFrame,
     other: DataFrame,

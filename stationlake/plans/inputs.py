@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from stationlake.feed.payloads import distinct_answers
 from stationlake.lake.layout import Lake, first_filled
+from stationlake.operators.keyed import in_key_ranges
 from stationlake.operators.readings import current_readings
 from stationlake.registry.records import dedupe_locations
-from stationlake.schemas import MEASURES
+from stationlake.schemas import MEASURES, READING_KEY
 from stationlake.sources.calls import CallLimits
 from stationlake.sources.lake_table import LakeTable
 from stationlake.sources.service import LIVE_LIMITS, Endpoint, RecordedTransport, WeatherService
@@ -30,10 +31,17 @@ CONCURRENCY = LIVE_LIMITS.concurrency
 _READING = ("reading_id", "geohash", "fetched_at", "datetime", *MEASURES)
 
 
-def current(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """The current reading of each station and time: a lake's silver, or else from `readings`."""
+def current(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, *, in_ranges: bool = False
+) -> DataFrame:
+    """The current reading of each station and time: a lake's silver, or else from `readings`.
+
+    Repeats are thinned before the shuffle, by sorting each input split. `in_ranges` shuffles them
+    all instead, in return for sorts whose size does not depend on the splits.
+    """
     if lake_root is None:
-        return current_readings(read_table(spark, data_dir, "readings"))
+        readings = read_table(spark, data_dir, "readings")
+        return current_readings(in_key_ranges(readings, READING_KEY) if in_ranges else readings)
     lake = Lake.open(spark, lake_root)
     return _stored(lake.silver, lake.silver_observations).select(*_READING, "utc_day")
 

@@ -313,9 +313,8 @@ def neighbour_check(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None
 ) -> DataFrame:
     """Catch spikes and biased thermometers by comparing readings with nearby stations."""
-    return neighbours.neighbour_check(
-        inputs.current(spark, data_dir, lake_root), inputs.stations(spark, data_dir)
-    )
+    current = inputs.current(spark, data_dir, lake_root, in_ranges=True)
+    return neighbours.neighbour_check(current, inputs.stations(spark, data_dir))
 
 
 NEIGHBOUR_CHECK_SQL = f"""{WITH_SHARED},
