@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from stationlake.feed.payloads import distinct_answers, judge_histories, unpack_histories
 from stationlake.lake.bronze import ANSWER_KEY, with_ingest_date
 from stationlake.lake.layout import Lake
+from stationlake.operators.keyed import KeyFilter
 from stationlake.operators.readings import current_readings, with_utc_day
 from stationlake.operators.stations import with_station
-from stationlake.schemas import READING_KEY, STATION_DESCRIPTION
+from stationlake.schemas import READING_KEY, STATION_DAY, STATION_DESCRIPTION
 from stationlake.session import materialize
 from stationlake.sources.service import HISTORY
 
@@ -30,10 +31,11 @@ def upsert_silver(lake: Lake, readings: DataFrame, upstream: int | None = None)
     lake.silver.merge(with_utc_day(readings), current_readings, upstream)
 
 
-def merge_answers(lake: Lake, responses: DataFrame) -> None:
+def merge_answers(lake: Lake, responses: DataFrame) -> DataFrame:
     """Merge the readings of history answers into silver, and quarantine the rejected answers.
 
-    A stored row gives way only to one that was fetched strictly later.
+    A stored row gives way only to one that was fetched strictly later. Returns the readings that
+    were offered, whether they won or not.
     """
     judged = materialize(distinct_answers(judge_histories(responses), HISTORY))
     readings, rejected = unpack_histories(judged)
@@ -41,6 +43,7 @@ def merge_answers(lake: Lake, responses: DataFrame) -> None:
     incoming = with_utc_day(readings).withColumn("is_incoming", F.lit(True))
     stored_first = F.asc_nulls_first("is_incoming")
     lake.silver.merge(incoming, lambda both: current_readings(both, stored_first))
+    return readings
 
 
 def follow_bronze(lake: Lake) -> None:
@@ -51,23 +54,27 @@ def follow_bronze(lake: Lake) -> None:
         upsert_silver(lake, lake.bronze_readings.read_added(done, available), available)
 
 
-def with_merge_actions(lake: Lake, since: int) -> DataFrame:
+def with_merge_actions(lake: Lake, since: int, offered: DataFrame) -> DataFrame:
     """All of silver, saying whether each row was 'inserted', 'updated' or 'kept' since a version.
 
-    Only the days that were rewritten have to be compared with their former state.
+    `offered` holds all readings that were merged since then. Only their station-days have to be
+    compared with their former state; the other rows are kept, and are not shuffled.
     """
     rewritten = lake.silver.changed_days(since)
-    former = lake.silver.read(rewritten, since).selectExpr(*READING_KEY, "fetched_at AS former")
+    touched = KeyFilter(with_utc_day(offered), STATION_DAY)
+    merged = lake.silver.read(rewritten)
+    former = touched.possible(lake.silver.read(rewritten, since))
     action = (
         F.when(F.col("former").isNull(), "inserted")
         .when(F.col("fetched_at") > F.col("former"), "updated")
         .otherwise("kept")
     )
     compared = (
-        lake.silver.read(rewritten)
-        .join(former, list(READING_KEY), "left")
+        touched.possible(merged)
+        .join(former.selectExpr(*READING_KEY, "fetched_at AS former"), list(READING_KEY), "left")
         .withColumn("merge_action", action)
         .drop("former")
     )
-    untouched = lake.silver.read(lake.silver.stored_days() - rewritten)
+    other_days = lake.silver.read(lake.silver.stored_days() - rewritten)
+    untouched = touched.ruled_out(merged).unionByName(other_days)
     return compared.unionByName(untouched.withColumn("merge_action", F.lit("kept")))

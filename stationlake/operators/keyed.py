@@ -15,6 +15,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _HASH_TABLE_BYTES_PER_ROW = 80
 _N_SALTS = 16
 _ROWS_PER_RANGE = 1_000_000
+_FILTER_WORDS = 2**19
 
 JoinKind = Literal["inner", "left", "semi", "anti"]
 
@@ -105,3 +106,27 @@ def having_key_in(rows: DataFrame, other: DataFrame, key: str, spread_by: str) -
     """The rows whose `key` occurs in `other`, not multiplied by how often it does."""
     keys = materialize(other.select(key).dropna().distinct())
     return join_dimension(rows, keys, key, "semi", spread_by)
+
+
+class KeyFilter:
+    """The keys of a table as a bitmap of their hashes, small enough to broadcast at any number.
+
+    It divides another table, whose keys have the same types, without shuffling it. A few absent
+    keys count as possible, so an exact join has to follow.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        hashed = f"xxhash64({', '.join(keys)})"
+        word = F.expr(f"pmod(shiftright({hashed}, 6), {_FILTER_WORDS})")
+        bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+        bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        self._bitmap = F.broadcast(materialize(bitmap))
+        self._is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """All the rows that have one of the keys, and a few that don't."""
+        return rows.join(self._bitmap, self._is_set, "semi")
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that `possible` leaves out."""
+        return rows.join(self._bitmap, self._is_set, "anti")

@@ -14,11 +14,13 @@ def current_readings(readings: DataFrame, *tie_breaks: Column) -> DataFrame:
     """The row with the latest `fetched_at` for each station and time.
 
     Equally late rows go by any `tie_breaks`. Then the lowest `reading_id` wins; then, for rows
-    decoded from answers, the highest `response_id` and the lowest `pos`.
+    decoded from answers, the highest `response_id` and the lowest `pos`. Any `utc_day` joins the
+    key, so that rows which are laid out by day stay where they are.
     """
     precedence = {"reading_id": F.asc_nulls_last, "response_id": F.desc, "pos": F.asc}
     order = [direction(name) for name, direction in precedence.items() if name in readings.columns]
-    return first_per_key(readings, READING_KEY, [F.desc("fetched_at"), *tie_breaks, *order])
+    key = ("utc_day", *READING_KEY) if "utc_day" in readings.columns else READING_KEY
+    return first_per_key(readings, key, [F.desc("fetched_at"), *tie_breaks, *order])
 
 
 def observed_between(readings: DataFrame, start: Column, end: Column) -> DataFrame:

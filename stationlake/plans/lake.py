@@ -125,8 +125,8 @@ def merge_silver(spark: SparkSession, data_dir: str, *, lake_root: str | None =
     if not lake.silver.stored_days():
         silver.upsert_silver(lake, read_table(spark, data_dir, "readings"))
     before = lake.silver.version().number
-    silver.merge_answers(lake, inputs.responses(spark, data_dir, HISTORY))
-    merged = silver.with_merge_actions(lake, since=before)
+    offered = silver.merge_answers(lake, inputs.responses(spark, data_dir, HISTORY))
+    merged = silver.with_merge_actions(lake, before, offered)
     return merged.select(*READING_KEY, "fetched_at", *MEASURES, "merge_action")
 
 

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators.keyed import skew_join
+from stationlake.operators.keyed import in_key_ranges, skew_join
 from stationlake.sources.storage import Folder
 from stationlake.sources.tables import empty_table
 
@@ -127,12 +127,17 @@ class LakeTable:
         self.replace_days(rows, (), upstream)
 
     def replace_days(
-        self, rows: DataFrame, days: Collection[str], upstream: int | None = None
+        self,
+        rows: DataFrame,
+        days: Collection[str],
+        upstream: int | None = None,
+        *,
+        rebalance: bool = True,
     ) -> None:
         """Add `rows` and drop what `days` held before. Other days are not read or rewritten."""
         table = self.pinned()
         kept = [name for name in table.version().folders if _day_of(name) not in days]
-        table.publish([*kept, *table.stage(rows)], upstream)
+        table.publish([*kept, *table.stage(rows, rebalance=rebalance)], upstream)
         table._fold_appends()
 
     def drop_days(self, days: Collection[str]) -> None:
@@ -153,20 +158,29 @@ class LakeTable:
         combine: Callable[[DataFrame], DataFrame],
         upstream: int | None = None,
     ) -> None:
-        """Rewrite the days that `rows` touch with `combine` of their stored and new rows."""
+        """Rewrite the days that `rows` touch with `combine` of their stored and new rows.
+
+        A table with an `order` hands them over in ranges of day and order, and writes the result
+        as it lies. If `combine` works per day and order, each row is thus shuffled only once.
+        """
         table = self.pinned()
         days = table.days_of(rows) if table.version().folders else set()
         both = table.read(days).unionByName(rows, allowMissingColumns=True)
-        table.replace_days(combine(both), days, upstream)
+        if self.order:
+            both = in_key_ranges(both, [self.day, *self.order] if self.day else self.order)
+        table.replace_days(combine(both), days, upstream, rebalance=not self.order)
 
-    def stage(self, rows: DataFrame, prefix: str = "") -> list[str]:
+    def stage(self, rows: DataFrame, prefix: str = "", *, rebalance: bool = True) -> list[str]:
         """Write rows where no reader sees them yet, and return the names of their folders.
 
         Files are evenly sized: a busy day is shared among tasks, and a quiet one gets one file.
+        Rows that already lie in even ranges of days need no `rebalance` for that.
         """
         name = f"write={prefix}{uuid.uuid4()}"
         days = [self.day] if self.day else []
-        rows = rows.selectExpr(*self._empty.columns).hint("rebalance", *days)
+        rows = rows.selectExpr(*self._empty.columns)
+        if rebalance:
+            rows = rows.hint("rebalance", *days)
         if self.order:
             rows = rows.sortWithinPartitions(*days, *self.order)
         rows.write.options(**self.write_options).partitionBy(days).parquet(self.uri_of(name))

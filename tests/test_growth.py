@@ -6,8 +6,10 @@ from itertools import product
 
 import pytest
 
-from stationlake.plans import readings
-from tests.samples import at, plan_nodes, tuples, write_tables
+from stationlake.operators import keyed
+from stationlake.plans import lake, readings
+from tests.compare import assert_matches_sql
+from tests.samples import at, body, element, plan_nodes, tuples, write_tables
 
 
 @pytest.fixture
@@ -56,3 +58,24 @@ def test_totals_are_copied_to_nearby_cells_only_after_the_shuffle(large_scale, s
     flagged = readings.neighbour_check(large_scale, write_tables(tmp_path, tables)).checkpoint()
     assert tuples(flagged, "geohash", "datetime", "deviation") == [("s112", at(2), 20.0)]
     assert max(shuffled_rows(steps, "datetime")) < 3 * len(tables["readings"])
+
+
+def test_a_kept_reading_is_shuffled_once_for_each_write_of_silver(large_scale, steps, tmp_path):
+    tables = network(7, 20)
+    answer = body(element(19, temperature=11.0), element(20, temperature=12.0))
+    data_dir = write_tables(
+        tmp_path, {**tables, "history_responses": [(1, "s3", at(21), 200, answer)]}
+    )
+    merged = lake.merge_silver(large_scale, data_dir).checkpoint()
+    assert_matches_sql(merged, data_dir, lake.MERGE_SILVER_SQL)
+    assert sum(shuffled_rows(steps, "temperature")) < 2.1 * len(tables["readings"])
+
+
+def test_a_crowded_key_filter_divides_rows_without_losing_a_key(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "_FILTER_WORDS", 4)
+    rows = spark.range(1_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key < 100")
+    bitmap = keyed.KeyFilter(wanted, ["key"])
+    possible, ruled_out = bitmap.possible(rows), bitmap.ruled_out(rows)
+    assert set(tuples(wanted)) < set(tuples(possible)) < set(tuples(rows))
+    assert tuples(possible.union(ruled_out)) == tuples(rows)
