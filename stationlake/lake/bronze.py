@@ -84,8 +84,9 @@ def poll_stations(
         keys = materialize(station_keys(registry))
         n_steps = max(1, math.ceil(keys.count() / stations_per_step))
         queue.overwrite(keys.withColumn("step", F.pmod(F.xxhash64("geohash"), n_steps)))
+    service_for = service.by_step(queue.read(), HISTORY)
     for step in sorted(queue.stored_days()):
-        write_bronze(lake, service.fetch_observations(queue.read({step})))
+        write_bronze(lake, service_for(step).fetch_observations(queue.read({step})))
         queue.drop_days({step})
     structure_answers(lake)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.geo import canonical_coordinate
 from stationlake.operators.checked import Checked
 from stationlake.operators.coordinates import check_coordinates
-from stationlake.operators.keyed import first_per_key
+from stationlake.operators.keyed import first_per_key, skew_join
 from stationlake.schemas import ANSWER_COLUMNS
 from stationlake.session import map_partitions, scratch_path
 from stationlake.sources.calls import (
@@ -27,6 +27,7 @@ from stationlake.sources.calls import (
     ReplayConnection,
     make_calls,
 )
+from stationlake.sources.lake_table import LakeTable
 
 # The service's paths, and the header that carries the key.
 HISTORY_PATH = "/observation-land/1/%s"
@@ -102,8 +103,7 @@ class RecordedTransport:
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def prepare(self, calls: DataFrame, endpoint: Endpoint) -> DataFrame:
-        newest_first = [F.desc("fetched_at"), F.desc(endpoint.answer_id)]
-        latest = first_per_key(self.recordings[endpoint], endpoint.key, newest_first).select(
+        latest = self._latest(endpoint).select(
             *endpoint.key, F.struct("fetched_at", "status", "body").alias("recording")
         )
         unknown = F.struct(
@@ -118,6 +118,18 @@ class RecordedTransport:
     def connector(self) -> Callable[[], Connection]:
         return ReplayConnection
 
+    def by_step(self, calls: DataFrame, endpoint: Endpoint) -> Callable[[str], RecordedTransport]:
+        """File the answers to `calls` under their `step`, so that each step reads only its own."""
+        spark = calls.sparkSession
+        needed = skew_join(self._latest(endpoint), calls, endpoint.key)
+        filed = LakeTable(spark, scratch_path(spark, "recordings"), needed.schema.toDDL(), "step")
+        filed.overwrite(needed)
+        return lambda step: replace(self, recordings={endpoint: filed.read({step}).drop("step")})
+
+    def _latest(self, endpoint: Endpoint) -> DataFrame:
+        newest_first = [F.desc("fetched_at"), F.desc(endpoint.answer_id)]
+        return first_per_key(self.recordings[endpoint], endpoint.key, newest_first)
+
 
 @dataclass(frozen=True)
 class WeatherService:
@@ -147,6 +159,13 @@ class WeatherService:
         """The same service, keeping its raw answers below `folder`."""
         return replace(self, archive=folder)
 
+    def by_step(self, calls: DataFrame, endpoint: Endpoint) -> Callable[[str], WeatherService]:
+        """The service to ask in each step, given all the keys to call and their `step`."""
+        if not isinstance(self.transport, RecordedTransport):
+            return lambda step: self
+        transport_for = self.transport.by_step(calls, endpoint)
+        return lambda step: replace(self, transport=transport_for(step))
+
     def fetch_observations(self, keys: DataFrame, strict: bool = False) -> DataFrame:
         """The history of each distinct non-null `geohash`, exactly as it is spelled."""
         keys = keys.select("geohash").dropna().distinct()

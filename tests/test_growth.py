@@ -9,7 +9,16 @@ import pytest
 from stationlake.operators import keyed
 from stationlake.plans import lake, readings
 from tests.compare import assert_matches_sql
-from tests.samples import at, body, element, plan_nodes, tuples, write_tables
+from tests.samples import (
+    at,
+    body,
+    element,
+    executed_plan,
+    plan_nodes,
+    station,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -79,3 +88,20 @@ def test_a_crowded_key_filter_divides_rows_without_losing_a_key(spark, monkeypat
     possible, ruled_out = bitmap.possible(rows), bitmap.ruled_out(rows)
     assert set(tuples(wanted)) < set(tuples(possible)) < set(tuples(rows))
     assert tuples(possible.union(ruled_out)) == tuples(rows)
+
+
+def test_a_replayed_poll_reads_the_recordings_once_for_all_steps(large_scale, steps, tmp_path):
+    large_scale.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    tables = {
+        "registry_entries": [(n, n, 0.0, station(f"s{n}"), None) for n in range(9)],
+        "history_responses": [
+            (n, f"s{s}", at(hour), 200, body(*map(element, range(hour))))
+            for n, (s, hour) in enumerate(product(range(1, 12), (1, 3, 2)))
+        ],
+    }
+    report = lake.ingest_live_feed(large_scale, write_tables(tmp_path, tables), stations_per_step=3)
+    assert tuples(report, "geohash", "status", "n_readings") == [
+        ("s0", 404, 0),
+        *((f"s{n}", 200, 3) for n in range(1, 9)),
+    ]
+    assert sum("history_responses.parquet" in executed_plan(rows) for rows in steps) == 1
