@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.grid import clique_cell
 from stationlake.functions.measures import plausible
 from stationlake.functions.times import HOUR, time_slot
 from stationlake.operators.coordinates import on_globe
-from stationlake.operators.keyed import skew_join
 from stationlake.operators.sequences import with_hourly_lags
 from stationlake.operators.stations import with_station
 from stationlake.schemas import READING_KEY
@@ -25,6 +26,8 @@ _MIN_SCATTER = {
     "wind_speed": 0.3,
     "wind_gust": 0.4,
 }
+# Of signals with equal scores, the first in this order is reported.
+_SIGNALS = sorted(product(_MIN_SCATTER, ("jump", "drift")), reverse=True)
 _PEER_KM = 200.0
 _MIN_PEERS = 4
 _QUANTILE_ACCURACY = 200
@@ -43,31 +46,40 @@ def score_sensor_anomalies(
     hilltop that is always colder is not a fault, and faults don't widen their own limits.
     """
     residuals = materialize(_residuals(current, stations))
-    signals = [(kind, measure) for kind in ("jump", "drift") for measure in _MIN_SCATTER]
-    normal = residuals.groupBy("geohash").agg(
-        *(
-            F.percentile_approx(f"{kind}_{measure}", [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias(
-                f"usual_{kind}_{measure}"
+    usual = residuals.groupBy("geohash").agg(
+        F.array(
+            *(
+                F.percentile_approx(f"{kind}_{measure}", [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
+                for measure, kind in _SIGNALS
             )
-            for kind, measure in signals
-        )
+        ).alias("quartiles")
     )
 
-    def finding(kind: str, measure: str) -> Column:
-        usual = F.col(f"usual_{kind}_{measure}")
-        scatter = F.greatest((usual[2] - usual[0]) / _QUARTILE_RANGE, F.lit(_MIN_SCATTER[measure]))
-        return F.struct(
-            (F.abs(F.col(f"{kind}_{measure}") - usual[1]) / scatter).alias("anomaly_score"),
-            F.lit(measure).alias("measure_name"),
-            F.lit(kind).alias("evidence"),
-        )
+    def scatter(index: int, measure: str) -> Column:
+        spread = F.col("quartiles")[index][2] - F.col("quartiles")[index][0]
+        return F.greatest(spread / _QUARTILE_RANGE, F.lit(_MIN_SCATTER[measure]))
+
+    def score(index: int, measure: str, kind: str) -> Column:
+        distance = F.abs(F.col(f"{kind}_{measure}") - F.col("levels")[index])
+        return distance / F.col("scatters")[index]
 
+    def of_worst(labels: tuple[str, ...]) -> Column:
+        return F.get(F.lit(list(labels)), F.array_position("scores", F.col("anomaly_score")) - 1)
+
+    measures, kinds = zip(*_SIGNALS)
+    indexes = range(len(_SIGNALS))
+    normal = usual.select(
+        "geohash",
+        F.transform("quartiles", lambda quartiles: quartiles[1]).alias("levels"),
+        F.array(*map(scatter, indexes, measures)).alias("scatters"),
+    )
     return (
-        with_station(residuals, materialize(normal), *normal.columns[1:])
-        .withColumn("worst", F.greatest(*(finding(*signal) for signal in signals)))
-        .withColumn("worst", F.when(F.col("worst.anomaly_score").isNotNull(), F.col("worst")))
-        .select(*READING_KEY, "worst.*")
+        with_station(residuals, materialize(normal), "levels", "scatters")
+        .select(*READING_KEY, F.array(*map(score, indexes, measures, kinds)).alias("scores"))
+        .withColumn("anomaly_score", F.array_max("scores"))
+        .withColumns({"measure_name": of_worst(measures), "evidence": of_worst(kinds)})
         .withColumn("is_anomaly", (F.col("anomaly_score") > threshold).eqNullSafe(True))
+        .drop("scores")
     )
 
 
@@ -76,32 +88,31 @@ def _residuals(current: DataFrame, stations: DataFrame) -> DataFrame:
     for measure, scale in (("visibility", F.log1p), ("wind_speed", F.sqrt), ("wind_gust", F.sqrt)):
         values[measure] = scale(values[measure])
     areas = on_globe(stations).select("geohash", clique_cell(_PEER_KM).alias("area"))
-    readings = materialize(
-        with_station(current, areas, "area").select(
-            *READING_KEY,
-            "area",
-            time_slot("datetime", HOUR).alias("hour"),
-            *(value.alias(measure) for measure, value in values.items()),
-        )
+    readings = with_station(current, areas, "area").select(
+        *READING_KEY, "area", *(value.alias(measure) for measure, value in values.items())
     )
+    # Stations without a place have no peers, and must not pile up in one group.
+    unplaced = F.when(F.col("area").isNull(), F.col("geohash"))
+    peers = Window.partitionBy("area", unplaced, time_slot("datetime", HOUR))
 
-    def peer_median(measure: str) -> Column:
-        median = F.percentile_approx(measure, 0.5, _QUANTILE_ACCURACY)
-        return F.when(F.count(measure) >= _MIN_PEERS, median).alias(f"peer_{measure}")
+    def drift(measure: str) -> Column:
+        median = F.percentile_approx(measure, 0.5, _QUANTILE_ACCURACY).over(peers)
+        has_peers = F.col("area").isNotNull() & (F.count(measure).over(peers) >= _MIN_PEERS)
+        return F.when(has_peers, F.col(measure) - median).alias(f"drift_{measure}")
 
     def jump(measure: str) -> Column:
         rise, fall = (F.col(measure) - F.col(f"{side}_{measure}") for side in ("before", "after"))
         return F.when(F.abs(rise) <= F.abs(fall), rise).when(F.abs(rise) > F.abs(fall), fall)
 
-    peers = readings.dropna(subset="area").groupBy("area", "hour").agg(*map(peer_median, values))
     adjacent = {
         f"{side}_{measure}": (measure, hours)
         for side, hours in (("before", 1), ("after", -1))
         for measure in values
     }
-    in_context = with_hourly_lags(readings, ["geohash"], "datetime", adjacent)
-    return skew_join(in_context, peers, ["area", "hour"], "left").select(
+    # Lags come last: they leave a station's readings together, so its quartiles need few sketches.
+    compared = readings.select(*READING_KEY, *values, *map(drift, values))
+    return with_hourly_lags(compared, ["geohash"], "datetime", adjacent).select(
         *READING_KEY,
         *(jump(name).alias(f"jump_{name}") for name in values),
-        *((F.col(name) - F.col(f"peer_{name}")).alias(f"drift_{name}") for name in values),
+        *(f"drift_{name}" for name in values),
     )

@@ -55,8 +55,8 @@ def learn_sensor_anomalies(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None
 ) -> DataFrame:
     """Learn each station's normal behaviour, and score readings for faults that rules miss."""
-    current, stations = inputs.current(spark, data_dir, lake_root), inputs.stations(spark, data_dir)
-    return anomalies.score_sensor_anomalies(current, stations)
+    current = inputs.current(spark, data_dir, lake_root, in_ranges=True)
+    return anomalies.score_sensor_anomalies(current, inputs.stations(spark, data_dir))
 
 
 def health_outcome_association(

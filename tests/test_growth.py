@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from stationlake.operators import keyed
-from stationlake.plans import lake, readings
+from stationlake.plans import lake, models, readings
 from tests.compare import assert_matches_sql
 from tests.samples import (
     at,
@@ -105,3 +105,11 @@ def test_a_replayed_poll_reads_the_recordings_once_for_all_steps(large_scale, st
         *((f"s{n}", 200, 3) for n in range(1, 9)),
     ]
     assert sum("history_responses.parquet" in executed_plan(rows) for rows in steps) == 1
+
+
+def test_a_stations_quartiles_are_not_pieced_together_from_every_task(large_scale, steps, tmp_path):
+    tables = network(10, 48, spike=(4, 20))
+    scored = models.learn_sensor_anomalies(large_scale, write_tables(tmp_path, tables))
+    # The spike is as far from its adjacent hours as from its peers, and then counts as a jump.
+    assert tuples(scored.where("is_anomaly")) == [("s4", at(20), 50.0, "temperature", "jump", True)]
+    assert 0 < sum(shuffled_rows(steps, "buf")) <= 2 * len(tables["stations"])
