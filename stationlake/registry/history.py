@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import DAY, floor_div, time_slot
-from stationlake.operators.keyed import skew_join
+from stationlake.operators.keyed import join_dimension
 from stationlake.operators.sequences import collapse_runs, number_rows
 from stationlake.registry.documents import check_documents, document_records, saved_documents
 from stationlake.schemas import COORDINATE
+from stationlake.session import materialize
 
 _VERSIONS_PER_BLOCK = 10_000
 
@@ -81,4 +82,6 @@ def _versioned_records(files: DataFrame) -> DataFrame:
     block = time_slot("saved_at", DAY)
     sequence = number_rows(versions, ["folder"], ["saved_at", "file_id"], block)
     records = document_records(items).select("file_id", *COORDINATE, "station_meta.geohash")
-    return skew_join(records, sequence, ["file_id"])
+    # Judged by their compressed files, the records look small enough to broadcast. All of them
+    # would then land in the few tasks that hold the versions, so the versions are measured instead.
+    return join_dimension(records, materialize(sequence), "file_id", "inner", spread_by="lon")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from itertools import product
 
 import pytest
 
 from stationlake.operators import keyed
-from stationlake.plans import lake, models, readings
+from stationlake.plans import lake, models, readings, registry
 from tests.compare import assert_matches_sql
 from tests.samples import (
     at,
@@ -113,3 +114,15 @@ def test_a_stations_quartiles_are_not_pieced_together_from_every_task(large_scal
     # The spike is as far from its adjacent hours as from its peers, and then counts as a jump.
     assert tuples(scored.where("is_anomaly")) == [("s4", at(20), 50.0, "temperature", "jump", True)]
     assert 0 < sum(shuffled_rows(steps, "buf")) <= 2 * len(tables["stations"])
+
+
+def test_the_records_of_one_folder_are_spread_by_coordinate(large_scale, steps, tmp_path):
+    large_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    items = [{"lat": n / 10, "lon": 0, "station_meta": station("s")} for n in range(200)]
+    files = [(n, "team", "registry.json", at(n), json.dumps({"items": items})) for n in range(3)]
+    data_dir = write_tables(tmp_path, {"registry_files": files})
+    periods = registry.registry_mapping_history(large_scale, data_dir).checkpoint()
+    assert tuples(periods, "lat", "n_versions") == [(n / 10, 3) for n in range(200)]
+    assert not operators(steps, "BroadcastExchange", "geohash")
+    per_task = periods.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(tuples(per_task, "count")) < (100,)
