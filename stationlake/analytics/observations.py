@@ -26,7 +26,7 @@ from stationlake.functions.times import (
 )
 from stationlake.operators.checked import Checked
 from stationlake.operators.coordinates import check_coordinates
-from stationlake.operators.keyed import having_key_in, join_dimension, skew_join
+from stationlake.operators.keyed import KeyFilter, having_key_in, in_key_ranges, skew_join
 from stationlake.operators.readings import current_readings, observed_between
 from stationlake.operators.sequences import join_best_so_far, number_rows
 from stationlake.operators.stations import with_nearest_station
@@ -40,8 +40,8 @@ def location_observations(
     """What each request's nearest station recorded in the 48 hours up to the request.
 
     Stations are resolved first. The requests' span of time then reaches the scan of the readings,
-    and the station-days that no request needs are dropped before any shuffle. The join is on
-    station and day, so a popular station is spread over its days.
+    and a bitmap drops station-days that no request needs before any shuffle, however many requests
+    there are. The join is on station and day, so a popular station is spread over its days.
     """
     valid, invalid = check_coordinates(requests)
     catalogue = stations.select("station_ord", "geohash", *COORDINATE)
@@ -53,14 +53,13 @@ def location_observations(
 
     days = F.sequence(time_slot(since, DAY), time_slot("requested_at", DAY))
     matched = located.withColumn("day", F.explode(days))
-    station_day = F.xxhash64("geohash", "day").alias("station_day")
-    dated = in_span.withColumn("day", time_slot("datetime", DAY)).select("*", station_day)
-    wanted = matched.select(station_day).distinct()
-    needed = join_dimension(dated, wanted, "station_day", "semi", spread_by="datetime")
+    station_day = ["geohash", "day"]
+    dated = in_span.withColumn("day", time_slot("datetime", DAY))
+    needed = KeyFilter(matched, station_day).possible(dated)
     observed = skew_join(
         matched,
-        needed if are_current else current_readings(needed),
-        ["geohash", "day"],
+        needed if are_current else current_readings(in_key_ranges(needed, READING_KEY)),
+        station_day,
         condition=in_trailing("datetime", F.col("requested_at"), HISTORY_SPAN),
     )
     return Checked(

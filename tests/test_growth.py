@@ -126,3 +126,13 @@ def test_the_records_of_one_folder_are_spread_by_coordinate(large_scale, steps,
     assert not operators(steps, "BroadcastExchange", "geohash")
     per_task = periods.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(tuples(per_task, "count")) < (100,)
+
+
+def test_unwanted_readings_stay_unshuffled_however_many_days_are_wanted(
+    large_scale, steps, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed, "fits_broadcast", lambda *arguments: False)
+    tables = {**network(7, 20), "location_requests": [(1, 51.0, 0.0, at(20))]}
+    found = readings.location_observations(large_scale, write_tables(tmp_path, tables)).checkpoint()
+    assert tuples(found, "geohash", "datetime") == [("s0", at(hour)) for hour in range(20)]
+    assert max(shuffled_rows(steps, "temperature")) == 20
