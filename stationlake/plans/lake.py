@@ -105,7 +105,7 @@ def silver_observations(
     """Publish one current reading per station and time, with the station's description."""
     lake = Lake.open(spark, lake_root)
     silver.publish_observations(
-        lake, inputs.current(spark, data_dir), inputs.stations(spark, data_dir)
+        lake, inputs.current(spark, data_dir, in_ranges=True), inputs.stations(spark, data_dir)
     )
     return lake.silver_observations.read().select(
         *READING_KEY, "reading_id", "fetched_at", *MEASURES, *STATION_DESCRIPTION

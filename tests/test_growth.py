@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 
 from stationlake.operators import keyed
-from stationlake.plans import lake, models, readings, registry
+from stationlake.plans import lake, models, readings, registry, streams
 from tests.compare import assert_matches_sql
 from tests.samples import (
     at,
@@ -136,3 +136,19 @@ def test_unwanted_readings_stay_unshuffled_however_many_days_are_wanted(
     found = readings.location_observations(large_scale, write_tables(tmp_path, tables)).checkpoint()
     assert tuples(found, "geohash", "datetime") == [("s0", at(hour)) for hour in range(20)]
     assert max(shuffled_rows(steps, "temperature")) == 20
+
+
+def test_a_trigger_is_sorted_in_bounded_ranges_and_not_by_input_split(
+    large_scale, steps, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed, "_ROWS_PER_RANGE", 100, raising=False)
+    polls = [
+        (n, "busy", at(24 + poll), at(minute / 60), None, None, None, poll)
+        for n, (poll, minute) in enumerate(product(range(2), range(1_000)))
+    ]
+    stored = streams.stream_silver_upsert(large_scale, write_tables(tmp_path, {"readings": polls}))
+    assert tuples(stored, "datetime", "temperature") == [(at(n / 60), 1.0) for n in range(1_000)]
+    (written,) = steps
+    assert "Sort" not in executed_plan(written).rpartition("Exchange")[2]
+    per_file = stored.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(tuples(per_file, "count")) <= (100,)
